@@ -1,0 +1,117 @@
+"""Starting centers for K-Means. Both kinds depend on the data alone, not on how it is partitioned."""
+
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from tastemap.functions.kernels import as_matrix, group_totals, nearest_center, sq_norms
+from tastemap.functions.numbers import uniform_from_id
+from tastemap.operators.centers import Centers
+from tastemap.operators.points import Points
+from tastemap.operators.ranking import number_in_place, top_per_group
+
+DEFAULT_SEED = 42
+
+# Points drawn per pass and seed as candidates for a random start.
+DRAW_SIZE = 64
+# Candidates are narrowed to k centers this many times, each refined this often; the cheapest wins.
+NARROWING_TRIES = 5
+NARROWING_ITERATIONS = 10
+
+# A way to start: given the points and the cluster counts, the starting centers for each count.
+Start = Callable[[Points, Sequence[int]], dict[int, Centers]]
+
+
+def spaced_starts(points: Points, k_values: Sequence[int]) -> dict[int, Centers]:
+    """Start center j of k at the point in place ``min(ceil(j * n / k), n - 1)`` of ascending id order."""
+    n = points.n_rows
+    if not n:
+        return {k: Centers.numbered(np.empty((0, points.width))) for k in k_values}
+    places = {k: [min((j * n + k - 1) // k, n - 1) for j in range(k)] for k in k_values}
+    wanted = F.col("position").isin(sorted(set().union(*places.values())))
+    vectors = dict(number_in_place(points.frame).where(wanted).select("position", "features").collect())
+    return {k: Centers.numbered(np.array([vectors[place] for place in places[k]])) for k in k_values}
+
+
+def random_starts(points: Points, k_values: Sequence[int], seed: int = DEFAULT_SEED) -> dict[int, Centers]:
+    """A k-means|| start (Bahmani et al., 2012) for each k; fewer centers if fewer points differ."""
+    ((candidates, weights),) = _candidates(points, [seed], max(k_values))
+    return {k: _narrow(candidates, weights, k, seed) for k in k_values}
+
+
+def starts_per_seed(points: Points, k: int, seeds: Sequence[int]) -> dict[int, Centers]:
+    """The start that ``random_starts`` gives for each seed, with the passes shared among the seeds."""
+    return {seed: _narrow(*pool, k, seed) for seed, pool in zip(seeds, _candidates(points, seeds, k))}
+
+
+def _candidates(points: Points, seeds: Sequence[int], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per seed, a pool of distinct candidate points and the number of points nearest to each.
+
+    The first draw is uniform and later ones favor points far from all candidates. Two draws are
+    the rule; more follow only while a pool is short of 2k candidates and other points remain.
+    """
+    pools = [np.empty((0, points.width)) for _ in seeds]
+    for draw_no in range(2 * k if points.n_rows else 0):
+        drawn = _draw(points, pools, seeds, draw_no)
+        pools = [np.array(list(dict.fromkeys(map(tuple, [*pool, *new])))) for pool, new in zip(pools, drawn)]
+        if draw_no and all(len(pool) >= 2 * k or len(new) < DRAW_SIZE for pool, new in zip(pools, drawn)):
+            break
+    weights = points.total(
+        lambda batch: [np.bincount(nearest_center(batch, pool), minlength=len(pool)) for pool in pools]
+    )
+    return list(zip(pools, weights))
+
+
+def _draw(points: Points, pools: list[np.ndarray], seeds: Sequence[int], draw_no: int) -> list[list]:
+    """Draw vectors for each pool, with chances in proportion to their squared distance from it.
+
+    Dividing each weight by an exponential variate and keeping the largest results is a weighted
+    sample (Efraimidis and Spirakis, 2006) that needs no earlier pass for the total weight.
+    """
+    width = points.width
+
+    def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = as_matrix(batch["features"], width)
+            variates = -np.log(as_matrix(batch["chances"], len(pools)))
+            for pool_no, pool in enumerate(pools):
+                weight = sq_norms(matrix - pool[nearest_center(matrix, pool)]) if len(pool) else 1.0
+                priority = weight / variates[:, pool_no]
+                best = np.argsort(priority)[-DRAW_SIZE:]
+                columns = [np.full(len(best), pool_no), priority[best], batch["features"].take(best)]
+                yield pa.record_batch(columns, ["pool_no", "priority", "features"])
+
+    chances = F.array(*(uniform_from_id("id", seed, draw_no) for seed in seeds))
+    listed = points.frame.select("features", chances.alias("chances")).mapInArrow(
+        shortlist, "pool_no BIGINT, priority DOUBLE, features ARRAY<DOUBLE>"
+    )
+    winners = top_per_group(listed.where("priority > 0"), ["pool_no"], [-F.col("priority")], DRAW_SIZE)
+    rows = sorted(winners.collect())
+    return [[row.features for row in rows if row.pool_no == pool_no] for pool_no in range(len(pools))]
+
+
+def _narrow(candidates: np.ndarray, weights: np.ndarray, k: int, seed: int) -> Centers:
+    """Reduce the weighted candidates to k centers with k-means++."""
+    if len(candidates) <= k:
+        return Centers.numbered(candidates)
+    generator = np.random.default_rng([abs(seed), k])
+
+    def costs(centers: np.ndarray) -> np.ndarray:
+        return weights * sq_norms(candidates - centers[nearest_center(candidates, centers)])
+
+    def attempt() -> np.ndarray:
+        chosen, odds = [], weights
+        while len(chosen) < k and odds.any():
+            chosen.append(generator.choice(len(candidates), p=odds / odds.sum()))
+            odds = costs(candidates[chosen])
+        centers = candidates[chosen]
+        weighted = np.column_stack([weights, candidates * weights[:, None]])
+        for _ in range(NARROWING_ITERATIONS):
+            totals = group_totals(weighted, nearest_center(candidates, centers), len(centers))
+            np.divide(totals[:, 2:], totals[:, 1:2], out=centers, where=totals[:, 1:2] > 0)
+        return centers
+
+    attempts = (attempt() for _ in range(NARROWING_TRIES))
+    return Centers.numbered(min(attempts, key=lambda centers: costs(centers).sum()))
