@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +38,15 @@ class Centers:
     coordinates: np.ndarray
 
     @classmethod
-    def numbered(cls, coordinates: np.ndarray) -> Centers:
+    def numbered(cls, coordinates: ArrayLike) -> Centers:
         """Centers with the ids 0, 1, 2 and so on."""
-        return cls(np.arange(len(coordinates), dtype=np.int32), coordinates)
+        matrix = np.array(coordinates, dtype=float)
+        return cls(np.arange(len(matrix), dtype=np.int32), matrix)
+
+    @classmethod
+    def none(cls, width: int = 0) -> Centers:
+        """No centers, which is what a fit on no points gives."""
+        return cls.numbered(np.empty((0, width)))
 
     @classmethod
     def from_table(cls, table: DataFrame, width: int) -> Centers:

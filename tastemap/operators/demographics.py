@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tastemap.operators.joins import broadcast_limit, look_up, measure
-from tastemap.operators.ranking import number_large, number_small
+from tastemap.operators.joins import look_up, measure
+from tastemap.operators.ranking import number
 
 DEMOGRAPHIC_FEATURES = ("age", "gender_num", "occupation_idx")
 OCCUPATION_SCHEMA = "occupation STRING, n_users BIGINT, occupation_idx DOUBLE"
@@ -29,14 +29,16 @@ class OccupationIndex:
 
     @classmethod
     def fit(cls, users: DataFrame) -> OccupationIndex:
-        counts = users.where("occupation IS NOT NULL").groupBy("occupation").agg(F.count("*").alias("n_users"))
+        """Index the occupations of these users."""
+        counts = users.where("occupation IS NOT NULL").groupBy("occupation").count()
         n_labels, n_bytes = measure(counts)
-        number = number_small if n_bytes <= broadcast_limit(users.sparkSession) else number_large
-        labels = number(counts, [-F.col("n_users"), "occupation"])
-        return cls(labels.selectExpr("occupation", "n_users", "double(position) AS occupation_idx"), n_labels, n_bytes)
+        numbered = number(counts, [-F.col("count"), "occupation"], n_bytes)
+        labels = numbered.selectExpr("occupation", "count AS n_users", "double(position) AS occupation_idx")
+        return cls(labels, n_labels, n_bytes)
 
     @classmethod
     def from_table(cls, labels: DataFrame) -> OccupationIndex:
+        """Restore an index from its stored ``labels``."""
         return cls(labels, *measure(labels.drop("n_users")))
 
     def encode(self, users: DataFrame) -> DataFrame:

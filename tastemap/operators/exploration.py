@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from tastemap.functions.genres import flags_from_bits, row_per_genre
 from tastemap.operators.features import clean_ratings, user_totals, with_genres
 from tastemap.operators.ranking import top
-from tastemap.runtime import small_table
+from tastemap.runtime import stack
 
 # 2^14 HyperLogLog buckets give a standard error of 0.8% in 8 kB per sketch.
 SKETCH_LOG_BUCKETS = 14
 # Quantiles land within 1/4000 of the rows from the exact place.
 QUANTILE_ACCURACY = 4_000
 
-_FIGURE_SCHEMA = "section STRING, label STRING, rating DOUBLE, value DOUBLE"
-
 
 def estimate_distinct(ids: Column | str) -> Column:
     """Aggregate that estimates the number of distinct non-null ids."""
@@ -24,11 +22,16 @@ def estimate_distinct(ids: Column | str) -> Column:
 
 
 def overview(ratings: DataFrame) -> DataFrame:
-    """One row: distinct users and movies, null counting as one value of each, and all rows."""
-    return ratings.agg(
-        F.count_distinct(F.struct("user_id")).alias("n_users"),
-        F.count_distinct(F.struct("movie_id")).alias("n_movies"),
-        F.count("*").alias("n_ratings"),
+    """One row: distinct users and movies, null counting as one value of each, and all rows.
+
+    Each id column is scanned by itself, which costs half as much as two distinct counts in one aggregation.
+    """
+    users = ratings.groupBy("user_id").count().select(F.lit(1).alias("user"), "count")
+    movies = ratings.select("movie_id").distinct().select(F.lit(1).alias("movie"))
+    return stack([users, movies]).agg(
+        F.count("user").alias("n_users"),
+        F.count("movie").alias("n_movies"),
+        F.zeroifnull(F.sum("count")).alias("n_ratings"),
     )
 
 
@@ -105,45 +108,18 @@ def estimated_quantiles(frame: DataFrame, names: Sequence[str], percentiles: Seq
 def exploration_figures(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """The whole exploratory report, one figure per row: section, label, rating and value.
 
-    The sections are overview, rating_distribution, rating_summary, gender and occupation.
+    Each section reads only its own columns, so the inputs should be columnar tables, not parsed text.
     """
-    genders = users_per(users, "gender").selectExpr("'gender'", "gender", "NULL", "n_users")
-    occupations = frequent_occupations(users).selectExpr("'occupation'", "occupation", "NULL", "n_users")
-    return _rating_figures(ratings).union(genders).union(occupations)
 
-
-def _rating_figures(ratings: DataFrame) -> DataFrame:
-    """The three rating sections from a single scan, since the ratings may be costly parsed text.
-
-    Grouping sets give one row per user, per movie, per rating value and for the whole table. Each
-    of those rows then adds its share to the figures that it bears on.
-    """
-    groups = (
-        clean_ratings(ratings)
-        .withColumn("stars", F.col("rating"))
-        .groupingSets([["user_id"], ["movie_id"], ["rating"], []], "user_id", "movie_id", "rating")
-    )
-    shares = F.expr("""
-        CASE WHEN grouping(user_id) = 0 THEN map(array('overview', 'users'), 1D)
-             WHEN grouping(movie_id) = 0 THEN map(array('overview', 'movies'), 1D)
-             WHEN grouping(rating) = 0 THEN map(array('rating_distribution', NULL), double(count(*)))
-             ELSE map(array('overview', 'ratings'), double(count(*)),
-                      array('rating_summary', 'count'), double(count(stars)),
-                      array('rating_summary', 'mean'), avg(stars),
-                      array('rating_summary', 'stddev'), stddev_samp(stars),
-                      array('rating_summary', 'min'), min(stars),
-                      array('rating_summary', 'max'), max(stars))
-        END""")
-    figures = (
-        groups.agg(shares.alias("shares"))
-        .select("rating", F.explode("shares"))
-        .selectExpr("key[0] AS section", "key[1] AS label", "rating", "value")
-    )
-    # What the figures are when there are no ratings, and so no groups.
-    baseline = [
-        *(("overview", label, None, 0.0) for label in ("users", "movies", "ratings")),
-        ("rating_summary", "count", None, 0.0),
-        *(("rating_summary", label, None, None) for label in ("mean", "stddev", "min", "max")),
-    ]
-    figures = figures.union(small_table(ratings.sparkSession, baseline, _FIGURE_SCHEMA))
-    return figures.groupBy("section", "label", "rating").agg(F.sum("value").alias("value"))
+    def one_per_label(row: DataFrame, *labels: str) -> DataFrame:
+        return row.toDF(*labels).unpivot([], list(labels), "label", "value")
+
+    sections = {
+        "overview": one_per_label(overview(ratings), "users", "movies", "ratings"),
+        "rating_distribution": rows_per_rating(ratings).toDF("rating", "value"),
+        "rating_summary": one_per_label(describe_ratings(ratings), "count", "mean", "stddev", "min", "max"),
+        "gender": users_per(users, "gender").toDF("label", "value"),
+        "occupation": frequent_occupations(users).drop("place").toDF("label", "value"),
+    }
+    figures = stack(rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
+    return figures.select("section", "label", "rating", "value")

@@ -1,7 +1,10 @@
 """Making the ids of a user or movie file unique, since a repeated id would multiply rows in joins.
 
-Everything here groups on whole rows first. Copies of one line collapse before the shuffle, and many
-differing lines under one id spread over all tasks.
+Equal rows count once. A row is set aside if its id is null or also stands on a different row:
+nothing says which version is right, and picking one would make results depend on line order.
+
+Every grouping here is combined inside the tasks first, so neither copies of one line nor many
+differing lines under one id pile up anywhere.
 """
 
 from pyspark.sql import DataFrame
@@ -11,30 +14,38 @@ from tastemap.operators.joins import look_up
 from tastemap.storage.folders import materialize
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, with the number of its occurrences in ``n_rows``."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("n_rows"))
-
-
 def repeated_ids(rows: DataFrame, key: str) -> DataFrame:
     """The non-null ids on several rows: ``key``, ``n_rows`` and the distinct rows' ``n_versions``."""
-    return _versions_per_id(distinct_rows(rows), key).where("n_rows > 1")
-
-
-def screen_ids(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split the distinct rows into those to keep and those to set aside; both carry ``n_rows``.
-
-    A row is set aside, with a ``reason``, if its id is null ('null_id') or also stands on a different
-    row ('conflicting_id'): nothing says which version is right, and picking one would make results
-    depend on line order.
-    """
-    versions = materialize(distinct_rows(rows))
-    conflicts = _versions_per_id(versions, key).where("n_versions > 1").select(key, "n_versions")
-    reason = F.when(F.isnull(key), "null_id").when(F.isnotnull("n_versions"), "conflicting_id")
-    judged = look_up(versions, conflicts, key).withColumn("reason", reason).drop("n_versions")
-    return judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL")
-
-
-def _versions_per_id(versions: DataFrame, key: str) -> DataFrame:
-    with_id = versions.where(F.isnotnull(key))
-    return with_id.groupBy(key).agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_versions"))
+    versions = _distinct_rows(rows.where(F.isnotnull(key)))
+    per_id = versions.groupBy(key).agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_versions"))
+    return per_id.where("n_rows > 1")
+
+
+class ScreenedRows:
+    """Rows divided into those to keep and those to set aside. Both carry ``n_rows``, their copies."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._rows = rows
+        self._key = key
+        row = F.struct(*rows.columns)
+        per_id = rows.groupBy(key).agg(
+            F.min(row).alias("row"),
+            F.count("*").alias("n_rows"),
+            (F.min(row) != F.max(row)).alias("conflicts"),
+        )
+        self._per_id = materialize(per_id.select("row.*", "n_rows", "conflicts"))
+
+    def kept(self) -> DataFrame:
+        """One row per id, from a stored table, so it is cheap to read again and again."""
+        return self._per_id.where(F.isnotnull(self._key) & ~F.col("conflicts")).drop("conflicts")
+
+    def set_aside(self) -> DataFrame:
+        """The other distinct rows, each with its ``reason``: null_id or conflicting_id."""
+        conflicting = self._per_id.where("conflicts").select(self._key, "conflicts")
+        reason = F.when(F.isnull(self._key), "null_id").when(F.col("conflicts"), "conflicting_id")
+        judged = look_up(self._rows, conflicting, self._key).withColumn("reason", reason).drop("conflicts")
+        return _distinct_rows(judged.where("reason IS NOT NULL"))
+
+
+def _distinct_rows(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("n_rows"))

@@ -17,11 +17,16 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def row_bytes(n_columns: int) -> int:
+    """The size of a row in Spark's memory, without the contents of its strings."""
+    return 8 * (n_columns + 1)
+
+
 def measure(frame: DataFrame) -> tuple[int, int]:
     """Count the rows of a frame of numbers and strings, and their bytes in memory."""
     text = (f" + ifnull(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string")
-    row_bytes = f"{8 * (len(frame.columns) + 1)}L{''.join(text)}"
-    n_rows, n_bytes = frame.selectExpr("count(*)", f"ifnull(sum({row_bytes}), 0)").first()
+    size = f"{row_bytes(len(frame.columns))}L{''.join(text)}"
+    n_rows, n_bytes = frame.selectExpr("count(*)", f"ifnull(sum({size}), 0)").first()
     return n_rows, n_bytes
 
 

@@ -1,110 +1,87 @@
-"""Lloyd's algorithm on Spark.
+"""The two ways to fit K-Means from nothing: ``RANDOM`` and ``REPEATABLE``."""
 
-Spark ML's ``KMeans`` cannot start from given centers, gives other clusters when the same rows are
-partitioned differently, and reads the data once per fit. Here an iteration is one pass over the
-cached points however many fits are running, and only the counts and sums per cluster leave a task.
-"""
-
-from collections.abc import Hashable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import TypeVar
+from functools import partial
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 
-from tastemap.functions.kernels import ROUNDING, group_totals, nearest_center, sq_norms
+from tastemap.operators import lloyd
 from tastemap.operators.centers import Centers
 from tastemap.operators.points import Points
-from tastemap.operators.starts import Start, random_starts, spaced_starts
-
-MAX_ITERATIONS = 20
-# The shift below which a center counts as settled, unless a fit asks for a standstill.
-DEFAULT_TOLERANCE = 1e-4
+from tastemap.runtime import as_finished
 
-Name = TypeVar("Name", bound=Hashable)
+DEFAULT_K = 5
+DEFAULT_SEED = 42
+# The shift up to which a center counts as settled.
+TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
 class Fit:
-    """The centers of one fit: at the start, then after each iteration."""
+    """Final centers and the number of iterations that led to them."""
+
+    centers: Centers
+    n_iterations: int
+
+
+Fits = Iterator[tuple[int, Fit]]
+
 
-    history: tuple[Centers, ...]
+def fits_per_seed(points: Points, k: int, seeds: Sequence[int]) -> Fits:
+    """One fit from a random start for each seed, yielded under its seed as it finishes."""
+    return _spark_ml_fits(points, {seed: _estimator(k, seed) for seed in seeds})
 
-    @property
-    def centers(self) -> Centers:
-        return self.history[-1]
 
-    @property
-    def n_iterations(self) -> int:
-        return len(self.history) - 1
+def _random_fits(points: Points, k_values: Sequence[int]) -> Fits:
+    return _spark_ml_fits(points, {k: _estimator(k, DEFAULT_SEED) for k in k_values})
 
 
-def lloyd(
-    points: Points, starts: Mapping[Name, Centers], tolerance: float, max_iterations: int = MAX_ITERATIONS
-) -> Iterator[tuple[Name, Fit]]:
-    """Run one fit from each start, side by side, and yield each under its name as it finishes.
+def _repeatable_fits(points: Points, k_values: Sequence[int]) -> Fits:
+    for k, history in lloyd.iterate(points, lloyd.spaced_starts(points, k_values), tolerance=0):
+        yield k, Fit(history[-1], len(history) - 1)
 
-    In an iteration every point joins its nearest center, and every center moves to the mean of its
-    members or stays if it has none. A fit ends after the first iteration in which no center moves
-    farther than ``tolerance``, or after ``max_iterations``.
-    """
-    running = {}
-    for name, start in starts.items():
-        if len(start) and max_iterations:
-            running[name] = Fit((start,))
-        else:
-            yield name, Fit((start,))
 
-    while running:
-        totals = _cluster_totals(points, [fit.centers.coordinates for fit in running.values()])
-        for (name, fit), fit_totals in zip(list(running.items()), totals):
-            moved = _move(fit.centers, fit_totals)
-            running[name] = Fit((*fit.history, moved))
-            shift = np.sqrt(sq_norms(moved.coordinates - fit.centers.coordinates).max())
-            if shift <= tolerance or running[name].n_iterations == max_iterations:
-                yield name, running.pop(name)
+def _estimator(k: int, seed: int) -> KMeans:
+    return KMeans(k=k, seed=seed, maxIter=lloyd.MAX_ITERATIONS, tol=TOLERANCE)
 
 
-def refine(points: Points, start: Centers, tolerance: float = DEFAULT_TOLERANCE) -> Fit:
-    """A single fit from the given centers, which keep their ids."""
-    ((_, fit),) = lloyd(points, {"only": start}, tolerance)
-    return fit
+def _spark_ml_fits(points: Points, estimators: Mapping[int, KMeans]) -> Fits:
+    """Each fit caches its own copy of the points, so fits overlap only while cores would stand idle."""
+    spark = points.frame.sparkSession
+    vectors = points.frame.select(array_to_vector("features").alias("features"))
+
+    def fit(estimator: KMeans) -> Fit:
+        if not points.n_rows:
+            return Fit(Centers.none(points.width), 0)
+        model = estimator.fit(vectors)
+        return Fit(Centers.numbered(model.clusterCenters()), model.summary.numIter)
+
+    at_once = max(1, spark.sparkContext.defaultParallelism // points.n_partitions)
+    return as_finished(spark, {key: partial(fit, one) for key, one in estimators.items()}, at_once)
 
 
 @dataclass(frozen=True)
 class Method:
-    """How fits start, and how far a center may still move when they stop."""
+    """A way to fit, for any cluster count from ``lowest_k`` up."""
 
     name: str
-    start: Start
-    tolerance: float
+    lowest_k: int
+    run: Callable[[Points, Sequence[int]], Fits]
 
-    def fit_each(self, points: Points, k_values: Sequence[int]) -> Iterator[tuple[int, Fit]]:
-        """One fit per cluster count, each yielded as it finishes."""
-        if any(k < 1 for k in k_values):
-            raise ValueError(f"Cluster counts must be positive, not {list(k_values)}")
-        return lloyd(points, self.start(points, k_values) if k_values else {}, self.tolerance)
+    def fit_each(self, points: Points, k_values: Sequence[int]) -> Fits:
+        """One fit per cluster count, yielded under its count as it finishes."""
+        if any(k < self.lowest_k for k in k_values):
+            raise ValueError(f"A {self.name} fit needs at least {self.lowest_k} clusters: {list(k_values)}")
+        return self.run(points, k_values)
 
     def fit(self, points: Points, k: int) -> Fit:
+        """A single fit with at most ``k`` centers."""
         return dict(self.fit_each(points, [k]))[k]
 
 
-# From a seeded random start until the centers have all but settled.
-RANDOM = Method("random", random_starts, DEFAULT_TOLERANCE)
-# From evenly spaced points until nothing moves: a result that can be restated in plain SQL.
-REPEATABLE = Method("repeatable", spaced_starts, 0.0)
-
-
-def _cluster_totals(points: Points, center_sets: list[np.ndarray]) -> list[np.ndarray]:
-    """For each set, one row per center: the count of the points nearest to it, then their sum."""
-    return points.total(
-        lambda batch: [group_totals(batch, nearest_center(batch, one), len(one)) for one in center_sets]
-    )
-
-
-def _move(centers: Centers, totals: np.ndarray) -> Centers:
-    old = centers.coordinates
-    counts = totals[:, :1]
-    means = np.divide(totals[:, 1:], counts, out=old.copy(), where=counts > 0)
-    # A mean of equal points can miss them by a last bit, which would hand them to a twin center.
-    stays = sq_norms(means - old) <= ROUNDING**2 * sq_norms(old)
-    return Centers(centers.ids, np.where(stays[:, None], old, means))
+# Spark ML's K-Means from a seeded k-means|| start, until the centers have all but settled.
+RANDOM = Method("random", 2, _random_fits)
+# From evenly spaced points until nothing moves: a result that any engine can reproduce.
+REPEATABLE = Method("repeatable", 1, _repeatable_fits)

@@ -1,5 +1,6 @@
 """Vectors held ready across the cluster for the many passes of a clustering."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,7 +13,10 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tastemap.functions.kernels import as_matrix
 from tastemap.operators.scaling import Standardized
-from tastemap.runtime import partitions_for
+
+# A task on fewer points is mostly overhead; one on more strains an executor's memory.
+MIN_ROWS_PER_TASK = 10_000
+MAX_ROWS_PER_TASK = 1_000_000
 
 # Up to this many numbers are collected straight from the tasks; more are first added up by Spark.
 MAX_COLLECTED_VALUES = 500_000
@@ -24,7 +28,7 @@ Measure = Callable[[np.ndarray], Sequence[np.ndarray]]
 
 @dataclass(frozen=True)
 class Points:
-    """``n_rows`` cached rows of ``id`` and ``features``, lying in ascending id order."""
+    """``n_rows`` cached rows of ``id`` and ``features``, each vector ``width`` long."""
 
     frame: DataFrame
     n_rows: int
@@ -50,7 +54,7 @@ class Points:
                 sums += np.concatenate(measure(as_matrix(batch["features"], width)), axis=None)
             yield pa.record_batch({"sums": [sums]})
 
-        per_task = self.frame.select("features").mapInArrow(add_up, _SUMS_SCHEMA)
+        per_task = self.frame.mapInArrow(add_up, _SUMS_SCHEMA)
         if self.n_partitions * ends[-1] <= MAX_COLLECTED_VALUES:
             sums = np.sum([row.sums for row in per_task.collect()], axis=0)
         else:
@@ -59,16 +63,23 @@ class Points:
         return [part.reshape(zero.shape) for part, zero in zip(np.split(sums, ends[:-1]), zeros)]
 
 
+def partitions_for(n_rows: int) -> int:
+    """How many partitions hold ``n_rows`` points: their number and size grow together up to the limit."""
+    return max(1, math.isqrt(n_rows // MIN_ROWS_PER_TASK), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+
+
 @contextmanager
 def cached_points(vectors: Standardized) -> Iterator[Points]:
     """Cache just the ids and vectors, in evenly filled partitions, for the length of a ``with`` block.
 
-    Partitions lost with an executor are rebuilt from the stored table behind ``vectors``.
+    A seed alone does not repeat a random start, which is drawn partition by partition. So the layout
+    is made to follow from the ids and nothing else, neither the input files nor the cluster's size.
+    A partition lost with an executor is rebuilt with the same rows in the same order.
     """
-    n_partitions = partitions_for(vectors.frame.sparkSession, vectors.n_rows)
+    n_partitions = partitions_for(vectors.n_rows)
     frame = (
         vectors.frame.select(F.col(vectors.id_column).alias("id"), "features")
-        .repartitionByRange(n_partitions, "id")
+        .repartition(n_partitions, "id")
         .sortWithinPartitions("id")
         .persist()
     )

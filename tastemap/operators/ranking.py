@@ -9,6 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemap.operators.joins import broadcast_limit
 from tastemap.runtime import small_table
 from tastemap.storage.folders import checkpoint
 
@@ -17,7 +18,7 @@ Order = Sequence[Column | str]
 
 def top(frame: DataFrame, order: Order, n: int) -> DataFrame:
     """The first ``n`` rows, with their ``place`` from 1."""
-    first = number_small(frame.orderBy(*order).limit(n), order)
+    first = _number_in_one_task(frame.orderBy(*order).limit(n), order)
     return first.select((F.col("position") + 1).cast("int").alias("place"), *frame.columns)
 
 
@@ -32,26 +33,27 @@ def top_per_group(frame: DataFrame, groups: Sequence[str], order: Order, n: int)
     return frame.select(*groups, place.alias("place"), *others).where(F.col("place") <= n)
 
 
-def number_small(frame: DataFrame, order: Order) -> DataFrame:
-    """Add ``position``, from 0, to a frame that is known to fit in one task."""
-    entry = F.struct(F.struct(*order).alias("key"), F.struct(*frame.columns).alias("row"))
-    entries = frame.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    numbered = entries.select(F.posexplode("entries.row").alias("position", "row"))
-    return numbered.select("row.*", F.col("position").cast("bigint"))
+def number(frame: DataFrame, order: Order, n_bytes: int) -> DataFrame:
+    """Add ``position``, from 0, to a frame that was measured at ``n_bytes``."""
+    if n_bytes <= broadcast_limit(frame.sparkSession):
+        return _number_in_one_task(frame, order)
+    return _number_by_ranges(frame, order)
 
 
-def number_large(frame: DataFrame, order: Order) -> DataFrame:
-    """Add ``position``, from 0, to a frame of any size."""
-    return number_in_place(checkpoint(frame.repartitionByRange(*order).sortWithinPartitions(*order)))
+def _number_in_one_task(frame: DataFrame, order: Order) -> DataFrame:
+    """The increasing ids of the first partition, which is the only one here, are 0, 1, 2 and so on."""
+    in_order = frame.repartition(1).sortWithinPartitions(*order)
+    return in_order.withColumn("position", F.monotonically_increasing_id())
 
 
-def number_in_place(frame: DataFrame) -> DataFrame:
-    """Add ``position``, from 0, in the order in which the rows lie, partition after partition.
+def _number_by_ranges(frame: DataFrame, order: Order) -> DataFrame:
+    """Sort ranges of rows side by side, then shift each range's own numbers by the rows before it.
 
-    The frame is read twice, so it must be cached or checkpointed: range boundaries are drawn anew
-    whenever a plan is. Only one row per partition is collected and broadcast.
+    The ranges are read twice and so are checkpointed: their boundaries are drawn anew whenever a
+    plan runs. Only one row per range is collected and broadcast.
     """
-    marked = frame.withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+    ranges = checkpoint(frame.repartitionByRange(*order).sortWithinPartitions(*order))
+    marked = ranges.withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     parts = sorted(marked.groupBy("_part").agg(F.min("_row"), F.count("*")).collect())
     rows_before = accumulate((n_rows for _, _, n_rows in parts), initial=0)
     shifts = [(part, before - first_row) for (part, first_row, _), before in zip(parts, rows_before)]

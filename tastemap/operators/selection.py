@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +38,7 @@ class Comparison:
     def best_centers(self) -> Centers:
         """The winner's centers; none without a winner."""
         best = self.scores.get(self.best_k)
-        return best.clusters.centers if best else Centers.numbered(np.empty((0, 0)))
+        return best.clusters.centers if best else Centers.none()
 
     def assign(self, frame: DataFrame) -> DataFrame:
         """Assign rows to the winner's centers and add its best_k, silhouette and wssse."""

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.functions.numbers import uniform_from_id
-from tastemap.operators import evaluation, profiles
+from tastemap.operators import evaluation, lloyd, profiles
 from tastemap.operators.demographics import OccupationIndex
-from tastemap.operators.kmeans import DEFAULT_TOLERANCE, RANDOM, REPEATABLE, lloyd, refine
+from tastemap.operators.kmeans import DEFAULT_K, DEFAULT_SEED, RANDOM, REPEATABLE, TOLERANCE, fits_per_seed
 from tastemap.operators.model import SegmentModel
 from tastemap.operators.points import cached_points
-from tastemap.operators.starts import DEFAULT_SEED, starts_per_seed
 from tastemap.plans.features import user_vectors
 from tastemap.plans.stored_segments import vectors_and_given_centers
 from tastemap.runtime import concurrently, small_table
@@ -22,7 +21,6 @@ from tastemap.storage.folders import TableFolder
 
 log = logging.getLogger(__name__)
 
-DEFAULT_K = 5
 RESTART_SEEDS = tuple(range(DEFAULT_SEED, DEFAULT_SEED + 5))
 
 # A sample takes this share of the users, or more if it would otherwise expect fewer than this many.
@@ -89,7 +87,7 @@ def kmeans_restarts(
     """
     vectors = user_vectors(read_rating_data(spark, data_dir))
     with cached_points(vectors) as points:
-        fits = dict(lloyd(points, starts_per_seed(points, k, seeds), DEFAULT_TOLERANCE))
+        fits = dict(fits_per_seed(points, k, seeds))
         center_sets = [fits[seed].centers for seed in seeds]
         costs = [float(one.scatter.sum()) for one in evaluation.measure_clusters(points, center_sets)]
         best = costs.index(min(costs))
@@ -117,13 +115,13 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     vectors, start = vectors_and_given_centers(spark, data_dir)
     with cached_points(vectors) as points:
-        fit = refine(points, start)
-        (clusters,) = evaluation.measure_clusters(points, [fit.centers])
-    refitted = fit.centers.to_table(spark).withColumnRenamed("cluster", "center_id")
+        *earlier, centers = lloyd.refine(points, start, TOLERANCE)
+        (clusters,) = evaluation.measure_clusters(points, [centers])
+    refitted = centers.to_table(spark).withColumnRenamed("cluster", "center_id")
     TableFolder(spark, output_dir).write("refitted_centers", refitted)
-    rows = zip(fit.centers.ids, fit.centers.coordinates, clusters.sizes, clusters.errors)
+    rows = zip(centers.ids, centers.coordinates, clusters.sizes, clusters.errors)
     table = small_table(spark, rows, "cluster BIGINT, center ARRAY<DOUBLE>, n_users BIGINT, wssse DOUBLE")
-    return table.withColumn("n_rounds", F.lit(fit.n_iterations))
+    return table.withColumn("n_rounds", F.lit(len(earlier)))
 
 
 def _repeatable_members(spark: SparkSession, data_dir: str, k: int) -> DataFrame:

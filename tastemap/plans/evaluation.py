@@ -1,19 +1,17 @@
 """Jobs that choose the number of clusters and judge the quality of a fit."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.operators import evaluation
-from tastemap.operators.kmeans import MAX_ITERATIONS, RANDOM, REPEATABLE
+from tastemap.operators import evaluation, lloyd
+from tastemap.operators.kmeans import DEFAULT_K, RANDOM, REPEATABLE
 from tastemap.operators.points import cached_points
 from tastemap.operators.profiles import NEGLIGIBLE
 from tastemap.operators.selection import DEFAULT_K_VALUES, sweep
-from tastemap.plans.clustering import DEFAULT_K
 from tastemap.plans.features import user_vectors
-from tastemap.runtime import small_table
+from tastemap.runtime import small_table, stack
 from tastemap.sources.tables import read_rating_data
 from tastemap.storage.folders import TableFolder
 
@@ -38,9 +36,7 @@ def k_sweep(
         fitted, label = score.clusters.centers, F.lit(k).alias("k")
         centers.append(fitted.to_table(spark).select(label, "*"))
         assignments.append(fitted.assign(vectors.frame).select(label, "user_id", "cluster", "sq_distance"))
-    TableFolder(spark, output_dir).write_all(
-        {"centers": reduce(DataFrame.union, centers), "assignments": reduce(DataFrame.union, assignments)}
-    )
+    TableFolder(spark, output_dir).write_all({"centers": stack(centers), "assignments": stack(assignments)})
     return comparison.to_table(spark)
 
 
@@ -74,10 +70,10 @@ def kmeans_cost_trace(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) ->
     Each row has the error, the users who changed cluster and the occupied clusters.
     """
     with cached_points(user_vectors(read_rating_data(spark, data_dir))) as points:
-        fit = REPEATABLE.fit(points, k)
-        steps = evaluation.trace(points, fit.history if points.n_rows else [])
+        history = lloyd.refine(points, lloyd.spaced_starts(points, [k])[k], tolerance=0)
+        steps = evaluation.trace(points, history if points.n_rows else [])
     standstill = [(wssse, 0, n_clusters) for wssse, _, n_clusters in steps[-1:]]
-    steps += standstill * (MAX_ITERATIONS - fit.n_iterations)
+    steps += standstill * (lloyd.MAX_ITERATIONS + 1 - len(history))
     rows = [(no, wssse, moved if no else None, occupied) for no, (wssse, moved, occupied) in enumerate(steps)]
     return small_table(spark, rows, "round_no INT, wssse DOUBLE, n_moved BIGINT, n_clusters INT")
 

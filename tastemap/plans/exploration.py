@@ -1,13 +1,17 @@
 """Jobs that describe and validate the input before anything is fitted."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.operators import exploration, quality
 from tastemap.operators.features import FEATURE_NAMES, build_features
-from tastemap.sources.layouts import DIALECTS
+from tastemap.runtime import concurrently, stack
+from tastemap.sources.layouts import DIALECTS, Dialect
 from tastemap.sources.tables import read_movies, read_rating_data, read_table
 from tastemap.sources.text_files import read_rows
+from tastemap.storage.folders import materialize
 
 PERCENTILES = (1, 25, 50, 75, 99)
 
@@ -18,13 +22,17 @@ def exploratory_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Per dialect: the counts of users, movies and ratings, the distribution and summary of the
     ratings, the users per gender, and the ten most frequent occupations. Repeated rows all count.
     """
-    first, second = (
-        exploration.exploration_figures(
-            read_rows(spark, data_dir, dialect.ratings), read_rows(spark, data_dir, dialect.users)
-        ).select(F.lit(dialect.code).alias("dialect"), "*")
-        for dialect in DIALECTS
-    )
-    return first.union(second)
+
+    def figures(dialect: Dialect) -> DataFrame:
+        ratings, users = concurrently(
+            spark,
+            lambda: materialize(read_rows(spark, data_dir, dialect.ratings).drop("ts")),
+            lambda: materialize(read_rows(spark, data_dir, dialect.users).select("gender", "occupation")),
+        )
+        report = exploration.exploration_figures(ratings, users)
+        return report.select(F.lit(dialect.code).alias("dialect"), "*")
+
+    return stack(concurrently(spark, *(partial(figures, dialect) for dialect in DIALECTS)))
 
 
 def rating_overview(spark: SparkSession, data_dir: str) -> DataFrame:

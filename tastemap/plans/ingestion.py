@@ -8,14 +8,14 @@ to the session's query listeners under the file's source name.
 """
 
 import logging
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.functions.genres import bits_from_flags, names_from_bits
-from tastemap.operators.identifiers import repeated_ids, screen_ids
-from tastemap.runtime import concurrently, small_table
+from tastemap.operators.identifiers import ScreenedRows, repeated_ids
+from tastemap.runtime import concurrently, small_table, stack
 from tastemap.sources.layouts import DIALECT_A, DIALECT_B, DIALECTS, Dialect, Layout
 from tastemap.sources.tables import RatingData
 from tastemap.sources.text_files import is_blank, parse_lines, parse_rows, read_lines, read_rows
@@ -64,10 +64,10 @@ def normalize_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def catalogue(dialect: Dialect) -> DataFrame:
-        kept, _ = screen_ids(read_rows(spark, data_dir, dialect.movies), "movie_id")
+        kept = ScreenedRows(read_rows(spark, data_dir, dialect.movies), "movie_id").kept()
         return _canonical_movies(kept).select(F.lit(dialect.code).alias("dialect"), "*")
 
-    return _stack(concurrently(spark, *(partial(catalogue, dialect) for dialect in DIALECTS)))
+    return stack(concurrently(spark, *(partial(catalogue, dialect) for dialect in DIALECTS)))
 
 
 def bad_line_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -116,13 +116,13 @@ def load_canonical_tables(
         rows = parse_rows(lines, layout)
         counts = [lines.agg(F.count("*").alias("n_lines"), F.count_if(is_blank()).alias("n_blank"))]
         if table != "ratings":
-            kept, set_aside = screen_ids(rows, layout.id_column)
-            set_aside = output.write(f"set_aside/{layout.source}", set_aside)
+            screened = ScreenedRows(rows, layout.id_column)
+            kept, set_aside = screened.kept(), output.write(f"set_aside/{layout.source}", screened.set_aside())
             counts.append(kept.selectExpr("sum(n_rows - 1) AS n_copies"))
             counts.append(set_aside.selectExpr("sum(n_rows - 1) AS n_copies", "count(*) AS n_set_aside"))
             rows = _canonical_users(kept) if table == "users" else _canonical_movies(kept)
         counts.append(output.write(f"{table}/dialect={code}", rows).selectExpr("count(*) AS n_stored"))
-        return _stack(counts).withColumns({"dialect": F.lit(code), "table_name": F.lit(table)})
+        return stack(counts).withColumns({"dialect": F.lit(code), "table_name": F.lit(table)})
 
     loads = (
         partial(load, one.code, table, layout)
@@ -130,7 +130,7 @@ def load_canonical_tables(
         for table, layout in zip(("ratings", "users", "movies"), one.layouts)
     )
     figures = ("n_lines", "n_blank", "n_copies", "n_set_aside", "n_stored")
-    account = _stack(concurrently(spark, *loads)).groupBy("dialect", "table_name")
+    account = stack(concurrently(spark, *loads)).groupBy("dialect", "table_name")
     return account.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures))
 
 
@@ -142,7 +142,7 @@ def faulty_lines(spark: SparkSession, data_dir: str, layouts: tuple[Layout, ...]
         .select(F.lit(layout.source).alias("source"), F.col("line").alias("line_text"), "fault")
         for layout in layouts
     ]
-    return _stack(per_file)
+    return stack(per_file)
 
 
 def repeats_in_files(spark: SparkSession, data_dir: str, layouts: tuple[Layout, ...]) -> DataFrame:
@@ -153,7 +153,7 @@ def repeats_in_files(spark: SparkSession, data_dir: str, layouts: tuple[Layout,
         )
         for layout in layouts
     ]
-    return _stack(per_file)
+    return stack(per_file)
 
 
 def read_dialect(spark: SparkSession, data_dir: str, dialect: Dialect, output: TableFolder) -> RatingData:
@@ -164,9 +164,9 @@ def read_dialect(spark: SparkSession, data_dir: str, dialect: Dialect, output: T
     """
 
     def screened(layout: Layout) -> DataFrame:
-        kept, set_aside = screen_ids(read_rows(spark, data_dir, layout), layout.id_column)
-        output.write(f"set_aside/{layout.source}", set_aside)
-        return kept.drop("n_rows")
+        rows = ScreenedRows(read_rows(spark, data_dir, layout), layout.id_column)
+        output.write(f"set_aside/{layout.source}", rows.set_aside())
+        return rows.kept().drop("n_rows")
 
     users, movies = concurrently(spark, partial(screened, dialect.users), partial(screened, dialect.movies))
     movies = movies.select("movie_id", "title", bits_from_flags().alias("genre_bits"))
@@ -184,7 +184,3 @@ def _canonical_users(rows: DataFrame) -> DataFrame:
 def _canonical_movies(rows: DataFrame) -> DataFrame:
     with_bits = rows.withColumn("genre_bits", bits_from_flags())
     return with_bits.select("movie_id", "title", names_from_bits().alias("genres"))
-
-
-def _stack(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tastemap.operators import profiles
 from tastemap.operators.demographics import OccupationIndex
-from tastemap.operators.kmeans import REPEATABLE
+from tastemap.operators.kmeans import DEFAULT_K, REPEATABLE
 from tastemap.operators.model import SegmentModel
 from tastemap.operators.points import cached_points
-from tastemap.plans.clustering import DEFAULT_K
 from tastemap.plans.features import DEFAULT_CUTOFF, user_vectors
 from tastemap.sources.tables import RatingData, read_rating_data
 from tastemap.storage.folders import TableFolder

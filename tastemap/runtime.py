@@ -1,9 +1,9 @@
 """Small helpers around the Spark session that all layers share."""
 
-import math
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor, as_completed
+from functools import reduce
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -11,25 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# A task on fewer user-sized rows is mostly overhead; one on more strains an executor's memory.
-MIN_ROWS_PER_TASK = 5_000
-MAX_ROWS_PER_TASK = 1_000_000
+Key = TypeVar("Key", bound=Hashable)
+Result = TypeVar("Result")
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Submit independent steps at once, so that one's idle cores serve the others.
+def as_finished(
+    spark: SparkSession, steps: Mapping[Key, Callable[[], Result]], at_once: int
+) -> Iterator[tuple[Key, Result]]:
+    """Run independent steps, ``at_once`` at a time, and yield each result under its key when it is ready.
 
-    Returns their results in order. Job groups and scheduler pools of the caller carry over.
+    Job groups and scheduler pools of the caller carry over. After a failure no further step starts.
     """
-    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+    pool = ThreadPoolExecutor(max_workers=max(1, at_once))
+    try:
+        running = {pool.submit(inheritable_thread_target(spark)(step)): key for key, step in steps.items()}
+        for step in as_completed(running):
+            yield running[step], step.result()
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
-def partitions_for(spark: SparkSession, n_rows: int) -> int:
-    """How many partitions keep the cluster busy on ``n_rows`` rows without overfilling any task."""
-    busy = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TASK))
-    return max(1, busy, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Submit independent steps at once, so that one's idle cores serve the others; results come in order."""
+    results = dict(as_finished(spark, dict(enumerate(steps)), len(steps)))
+    return [results[no] for no in range(len(steps))]
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
@@ -41,3 +46,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, matched by column name; a column that a frame lacks is null in its rows."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -17,7 +17,8 @@ from tastemap.storage.paths import SharedPath
 _WHOLE_NUMBER = r"^ *[+-]?[0-9]+ *\z"
 _DECIMAL_NUMBER = r"^ *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
 
-_IS_BLANK = "btrim(line, ' \t') = ''"
+# The cheap comparison settles every line that starts with a visible character.
+_IS_BLANK = "(line < '!' AND btrim(line, ' \t') = '')"
 
 # Genre lists name real genres only, so the word 'unknown' in one means nothing.
 _LISTED_GENRES = tuple(genre for genre in GENRES if genre != "unknown")
