@@ -37,7 +37,7 @@ FLAG_COLUMNS = tuple(f"genre_{slug}" for slug in GENRE_SLUGS)
 
 def has_genre(slug: str) -> str:
     """SQL condition that ``genre_bits`` includes the genre; null where the bits are null."""
-    return f"getbit(genre_bits, {GENRE_SLUGS.index(slug)}) = 1"
+    return f"genre_bits & {1 << GENRE_SLUGS.index(slug)} != 0"
 
 
 def bits_from_text(column: str, genres: tuple[str, ...] = GENRES) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,7 +55,7 @@ class Centers:
         most = MAX_COORDINATES // width
         judged = table.withColumn("fault", center_fault(width))
         judged = judged.selectExpr("cluster", "fault", "if(fault IS NULL, center, NULL) AS center")
-        rows = judged.orderBy("cluster").take(most + 1)
+        rows = sorted(judged.take(most + 1), key=lambda row: row.cluster)
         if len(rows) > most:
             raise ValueError(f"A model may have at most {most} centers of {width} features")
         for row in rows:
@@ -94,3 +95,11 @@ class Centers:
         """Add ``cluster`` and ``sq_distance`` to rows with ``features``. No centers, no rows."""
         rows = frame if len(self) else frame.limit(0)
         return rows.withColumn("_nearest", self.nearest()).select("*", "_nearest.*").drop("_nearest")
+
+
+def assign_to_each(frame: DataFrame, center_sets: Mapping[int, Centers], label: str) -> DataFrame:
+    """``Centers.assign`` for several sets in one scan: each row once per set, whose key is in ``label``."""
+    keys = F.array(*map(F.lit, center_sets))
+    nearest = F.map_from_arrays(keys, F.array(*(centers.nearest() for centers in center_sets.values())))
+    per_set = frame.withColumn("_each", nearest).select("*", F.explode_outer("_each").alias(label, "_nearest"))
+    return per_set.select(*frame.columns, label, "_nearest.*")

@@ -8,19 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tastemap.operators.joins import look_up, measure
+from tastemap.operators.joins import broadcast_limit, look_up, row_bytes, size_in_bytes
 from tastemap.operators.ranking import number
+from tastemap.runtime import small_table
 
 DEMOGRAPHIC_FEATURES = ("age", "gender_num", "occupation_idx")
 OCCUPATION_SCHEMA = "occupation STRING, n_users BIGINT, occupation_idx DOUBLE"
 
+# With labels no longer than this, their number alone shows whether they fit the broadcast limit.
+SHORT_LABEL_BYTES = 4096
+
 
 @dataclass(frozen=True)
 class OccupationIndex:
     """Free-text occupations numbered from 0: the most frequent first, ties in code point order.
 
-    This is the numbering of Spark ML's ``StringIndexer``. Free text has no bounded vocabulary, so the
-    labels stay in a DataFrame instead of being collected into a model.
+    This is the numbering of Spark ML's ``StringIndexer``, which collects its labels however many
+    there are. Free text has no bounded vocabulary, so here the ``labels`` are a DataFrame, weighing
+    ``n_bytes`` at most, that is collected only once it is known to be small.
     """
 
     labels: DataFrame
@@ -30,22 +35,40 @@ class OccupationIndex:
     @classmethod
     def fit(cls, users: DataFrame) -> OccupationIndex:
         """Index the occupations of these users."""
-        counts = users.where("occupation IS NOT NULL").groupBy("occupation").count()
-        n_labels, n_bytes = measure(counts)
-        numbered = number(counts, [-F.col("count"), "occupation"], n_bytes)
-        labels = numbered.selectExpr("occupation", "count AS n_users", "double(position) AS occupation_idx")
-        return cls(labels, n_labels, n_bytes)
+        named = users.where("occupation IS NOT NULL")
+        counts = named.groupBy("occupation").agg(F.count("*").alias("n_users"))
+        if small := cls._collect_if_small(counts):
+            return small
+        numbered = number(counts, [-F.col("n_users"), "occupation"])
+        return cls._measure(numbered.selectExpr("occupation", "n_users", "double(position) AS occupation_idx"))
 
     @classmethod
     def from_table(cls, labels: DataFrame) -> OccupationIndex:
         """Restore an index from its stored ``labels``."""
-        return cls(labels, *measure(labels.drop("n_users")))
+        return cls._collect_if_small(labels) or cls._measure(labels)
 
     def encode(self, users: DataFrame) -> DataFrame:
         """Add ``occupation_idx``. Null and unseen occupations get the number of labels."""
         indexed = look_up(users, self.labels.drop("n_users"), "occupation", dimension_bytes=self.n_bytes)
         return indexed.fillna({"occupation_idx": float(self.n_labels)})
 
+    @classmethod
+    def _collect_if_small(cls, counts: DataFrame) -> OccupationIndex | None:
+        spark = counts.sparkSession
+        bytes_per_label = row_bytes(2) + SHORT_LABEL_BYTES
+        most = broadcast_limit(spark) // bytes_per_label
+        is_short = (F.octet_length("occupation") <= SHORT_LABEL_BYTES) & F.is_valid_utf8("occupation")
+        rows = counts.select(F.when(is_short, F.col("occupation")).alias("label"), "n_users").take(most + 1)
+        if len(rows) > most or any(row.label is None for row in rows):
+            return None
+        rows.sort(key=lambda row: (-row.n_users, row.label))
+        labels = small_table(spark, ((*row, index) for index, row in enumerate(rows)), OCCUPATION_SCHEMA)
+        return cls(labels, len(rows), len(rows) * bytes_per_label)
+
+    @classmethod
+    def _measure(cls, labels: DataFrame) -> OccupationIndex:
+        return cls(labels, labels.count(), size_in_bytes(labels.drop("n_users")))
+
 
 def has_text_occupations(users: DataFrame) -> bool:
     """Whether occupations are free text, which needs an index, rather than numeric codes."""

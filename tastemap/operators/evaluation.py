@@ -67,9 +67,9 @@ def measure_clusters(points: Points, center_sets: Sequence[Centers]) -> list[Clu
     """
     sets = [centers.coordinates for centers in center_sets]
 
-    def offset_totals(batch: np.ndarray, centers: np.ndarray) -> np.ndarray:
-        nearest = nearest_center(batch, centers)
-        offsets = batch - centers[nearest]
+    def offset_totals(block: np.ndarray, centers: np.ndarray) -> np.ndarray:
+        nearest = nearest_center(block, centers)
+        offsets = block - centers[nearest]
         return group_totals(np.hstack([offsets, offsets**2]), nearest, len(centers))
 
     def summarize(centers: Centers, totals: np.ndarray) -> Clusters:
@@ -78,7 +78,7 @@ def measure_clusters(points: Points, center_sets: Sequence[Centers]) -> list[Clu
         means, scatter = centers.coordinates + shifts, np.maximum(squares - sums * shifts, 0)
         return Clusters(centers, sizes[:, 0].astype(int), squares.sum(axis=1), means, scatter)
 
-    totals = points.total(lambda batch: [offset_totals(batch, centers) for centers in sets])
+    totals = points.total(lambda block: [offset_totals(block, centers) for centers in sets])
     return list(map(summarize, center_sets, totals))
 
 
@@ -87,12 +87,12 @@ def score_clusters(points: Points, center_sets: Sequence[Centers]) -> list[Score
     measured = measure_clusters(points, center_sets)
     groups = [(one.centers.coordinates, one.sizes, one.means, one.scatter.sum(axis=1)) for one in measured]
 
-    def silhouette_totals(batch: np.ndarray, centers: np.ndarray, *moments: np.ndarray) -> np.ndarray:
-        nearest = nearest_center(batch, centers)
-        scores = np.nan_to_num(silhouette(*mean_distances(batch, nearest, *moments)))
+    def silhouette_totals(block: np.ndarray, centers: np.ndarray, *moments: np.ndarray) -> np.ndarray:
+        nearest = nearest_center(block, centers)
+        scores = np.nan_to_num(silhouette(*mean_distances(block, nearest, *moments)))
         return group_totals(np.column_stack([scores, scores < 0]), nearest, len(centers))
 
-    totals = points.total(lambda batch: [silhouette_totals(batch, *group) for group in groups])
+    totals = points.total(lambda block: [silhouette_totals(block, *group) for group in groups])
     return [Score(clusters, sums[:, 1], sums[:, 2].astype(int)) for clusters, sums in zip(measured, totals)]
 
 
@@ -100,10 +100,10 @@ def trace(points: Points, history: Sequence[Centers]) -> list[tuple[float, int,
     """For successive sets of centers: the error, the points that changed cluster, the occupied clusters."""
     sets = [centers.coordinates for centers in history]
 
-    def step_totals(batch: np.ndarray) -> list[np.ndarray]:
-        steps = [nearest_center(batch, centers) for centers in sets]
+    def step_totals(block: np.ndarray) -> list[np.ndarray]:
+        steps = [nearest_center(block, centers) for centers in sets]
         return [
-            group_totals(np.column_stack([sq_norms(batch - centers[now]), now != before]), now, len(centers))
+            group_totals(np.column_stack([sq_norms(block - centers[now]), now != before]), now, len(centers))
             for centers, now, before in zip(sets, steps, steps[:1] + steps)
         ]
 
@@ -117,9 +117,9 @@ def agreement(points: Points, center_sets: Sequence[Centers], standard: Centers)
     """The adjusted Rand index (Hubert and Arabie, 1985) of each set's clusters against ``standard``'s."""
     sets, base = [centers.coordinates for centers in center_sets], standard.coordinates
 
-    def cross_counts(batch: np.ndarray) -> list[np.ndarray]:
-        column = nearest_center(batch, base)
-        cells = [nearest_center(batch, one) * len(base) + column for one in sets]
+    def cross_counts(block: np.ndarray) -> list[np.ndarray]:
+        column = nearest_center(block, base)
+        cells = [nearest_center(block, one) * len(base) + column for one in sets]
         return [
             np.bincount(cell, minlength=len(one) * len(base)).reshape(len(one), len(base))
             for one, cell in zip(sets, cells)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tastemap.functions.genres import flags_from_bits, row_per_genre
 from tastemap.operators.features import clean_ratings, user_totals, with_genres
 from tastemap.operators.ranking import top
-from tastemap.runtime import stack
+from tastemap.runtime import small_table, stack
 
 # 2^14 HyperLogLog buckets give a standard error of 0.8% in 8 kB per sketch.
 SKETCH_LOG_BUCKETS = 14
@@ -21,17 +21,19 @@ def estimate_distinct(ids: Column | str) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(ids, SKETCH_LOG_BUCKETS))
 
 
-def overview(ratings: DataFrame) -> DataFrame:
+def overview(ratings: DataFrame, per_user: DataFrame | None = None) -> DataFrame:
     """One row: distinct users and movies, null counting as one value of each, and all rows.
 
-    Each id column is scanned by itself, which costs half as much as two distinct counts in one aggregation.
+    Each id column is scanned by itself, which costs half as much as two distinct counts in one
+    aggregation. A table of the ``n_rows`` ``per_user``, if one is at hand, spares the users' scan.
     """
-    users = ratings.groupBy("user_id").count().select(F.lit(1).alias("user"), "count")
+    if per_user is None:
+        per_user = ratings.groupBy("user_id").agg(F.count("*").alias("n_rows"))
     movies = ratings.select("movie_id").distinct().select(F.lit(1).alias("movie"))
-    return stack([users, movies]).agg(
-        F.count("user").alias("n_users"),
+    return stack([per_user.select("n_rows"), movies]).agg(
+        F.count("n_rows").alias("n_users"),
         F.count("movie").alias("n_movies"),
-        F.zeroifnull(F.sum("count")).alias("n_ratings"),
+        F.zeroifnull(F.sum("n_rows")).alias("n_ratings"),
     )
 
 
@@ -91,31 +93,36 @@ def genre_evidence(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def estimated_quantiles(frame: DataFrame, names: Sequence[str], percentiles: Sequence[int]) -> DataFrame:
     """Per named column and percentile: the exact count of non-null values and an estimated quantile."""
-    shares = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
-    columns = ", ".join(
-        f"struct('{name}' AS feature, count(`{name}`) AS n_values,"
-        f" percentile_approx(`{name}`, array({shares}), {QUANTILE_ACCURACY}) AS quantiles)"
-        for name in names
+    shares = [percentile / 100 for percentile in percentiles]
+    per_feature = (
+        frame.select(F.posexplode(F.array(*names)).alias("feature_no", "value"))
+        .groupBy("feature_no")
+        .agg(
+            F.count("value").alias("n_values"),
+            F.percentile_approx("value", shares, QUANTILE_ACCURACY).alias("quantiles"),
+        )
     )
+    features = small_table(frame.sparkSession, enumerate(names), "feature_no INT, feature STRING")
     return (
-        frame.selectExpr(f"array({columns}) AS columns")
-        .select(F.inline("columns"))
+        features.join(per_feature, "feature_no", "left")
+        .fillna({"n_values": 0})
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("place", "percentile"))
         .select("feature", "percentile", "n_values", F.get("quantiles", "place").alias("value"))
     )
 
 
-def exploration_figures(ratings: DataFrame, users: DataFrame) -> DataFrame:
+def exploration_figures(ratings: DataFrame, users: DataFrame, per_user: DataFrame | None = None) -> DataFrame:
     """The whole exploratory report, one figure per row: section, label, rating and value.
 
     Each section reads only its own columns, so the inputs should be columnar tables, not parsed text.
+    See ``overview`` for ``per_user``.
     """
 
     def one_per_label(row: DataFrame, *labels: str) -> DataFrame:
         return row.toDF(*labels).unpivot([], list(labels), "label", "value")
 
     sections = {
-        "overview": one_per_label(overview(ratings), "users", "movies", "ratings"),
+        "overview": one_per_label(overview(ratings, per_user), "users", "movies", "ratings"),
         "rating_distribution": rows_per_rating(ratings).toDF("rating", "value"),
         "rating_summary": one_per_label(describe_ratings(ratings), "count", "mean", "stddev", "min", "max"),
         "gender": users_per(users, "gender").toDF("label", "value"),

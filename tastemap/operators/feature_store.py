@@ -13,6 +13,7 @@ from tastemap.operators.features import (
     user_totals,
     with_genres,
 )
+from tastemap.runtime import concurrently
 from tastemap.sources.tables import RatingData
 from tastemap.storage.folders import TableFolder, materialize
 from tastemap.storage.upserts import UpsertTable
@@ -48,11 +49,11 @@ class FeatureStore:
         """Add ``data.ratings`` and rewrite the users they touch. A batch name counts only once."""
         if self._table.has_batch(batch):
             return
-        new = user_totals(with_genres(data.ratings.where("user_id IS NOT NULL"), data.movies))
-        if not self._table.is_empty():
-            new = materialize(new)
-        totals = merge_totals(new, self._table.read(only=new))
-        demographics = frozen_demographics(self._folder, data.users).withColumn("has_profile", F.lit(True))
+        totals, demographics = concurrently(
+            self._folder.spark,
+            lambda: self._updated_totals(data),
+            lambda: frozen_demographics(self._folder, data.users),
+        )
         rows = features_from_totals(totals, demographics, [*TOTAL_NAMES, "has_profile", "had_totals"], "left")
         self._table.upsert(batch, rows.withColumn("last_batch", F.lit(batch)))
 
@@ -69,5 +70,13 @@ class FeatureStore:
         )
         return self._visible_rows().select("user_id", *FEATURE_NAMES, status.alias("status"))
 
+    def _updated_totals(self, data: RatingData) -> DataFrame:
+        """The totals over all ratings so far, for just the users who rate in ``data``."""
+        new = user_totals(with_genres(data.ratings.where("user_id IS NOT NULL"), data.movies))
+        if self._table.is_empty():
+            return new.withColumn("had_totals", F.lit(False))
+        new = materialize(new)
+        return merge_totals(new, self._table.read().join(new.select("user_id"), "user_id", "left_semi"))
+
     def _visible_rows(self) -> DataFrame:
         return self._table.read().where("has_profile")

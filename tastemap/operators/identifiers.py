@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.operators.joins import look_up
-from tastemap.storage.folders import materialize
 
 
 def repeated_ids(rows: DataFrame, key: str) -> DataFrame:
@@ -21,30 +20,28 @@ def repeated_ids(rows: DataFrame, key: str) -> DataFrame:
     return per_id.where("n_rows > 1")
 
 
-class ScreenedRows:
-    """Rows divided into those to keep and those to set aside. Both carry ``n_rows``, their copies."""
-
-    def __init__(self, rows: DataFrame, key: str):
-        self._rows = rows
-        self._key = key
-        row = F.struct(*rows.columns)
-        per_id = rows.groupBy(key).agg(
-            F.min(row).alias("row"),
-            F.count("*").alias("n_rows"),
-            (F.min(row) != F.max(row)).alias("conflicts"),
-        )
-        self._per_id = materialize(per_id.select("row.*", "n_rows", "conflicts"))
-
-    def kept(self) -> DataFrame:
-        """One row per id, from a stored table, so it is cheap to read again and again."""
-        return self._per_id.where(F.isnotnull(self._key) & ~F.col("conflicts")).drop("conflicts")
-
-    def set_aside(self) -> DataFrame:
-        """The other distinct rows, each with its ``reason``: null_id or conflicting_id."""
-        conflicting = self._per_id.where("conflicts").select(self._key, "conflicts")
-        reason = F.when(F.isnull(self._key), "null_id").when(F.col("conflicts"), "conflicting_id")
-        judged = look_up(self._rows, conflicting, self._key).withColumn("reason", reason).drop("conflicts")
-        return _distinct_rows(judged.where("reason IS NOT NULL"))
+def fold_by_id(rows: DataFrame, key: str) -> DataFrame:
+    """One of the rows of each id, with the id's ``n_rows`` and whether any of them ``conflicts``."""
+    row = F.struct(*rows.columns)
+    per_id = rows.groupBy(key).agg(
+        F.min(row).alias("row"),
+        F.count("*").alias("n_rows"),
+        (F.min(row) != F.max(row)).alias("conflicts"),
+    )
+    return per_id.select("row.*", "n_rows", "conflicts")
+
+
+def kept_rows(folded: DataFrame, key: str) -> DataFrame:
+    """The rows of ``fold_by_id`` that are safe to join: one per id, with ``n_rows``, its copies."""
+    return folded.where(F.isnotnull(key) & ~F.col("conflicts")).drop("conflicts")
+
+
+def rows_set_aside(rows: DataFrame, folded: DataFrame, key: str) -> DataFrame:
+    """The distinct rows that are not kept, with their ``reason`` (null_id, conflicting_id) and ``n_rows``."""
+    conflicting = folded.where("conflicts").select(key, "conflicts")
+    reason = F.when(F.isnull(key), "null_id").when(F.col("conflicts"), "conflicting_id")
+    judged = look_up(rows, conflicting, key).withColumn("reason", reason).drop("conflicts")
+    return _distinct_rows(judged.where("reason IS NOT NULL"))
 
 
 def _distinct_rows(rows: DataFrame) -> DataFrame:

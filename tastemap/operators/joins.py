@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 BROADCAST_SETTING = "spark.tastemap.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
-# A key is hot if a 1% sample holds it ten times or more; only the most frequent are singled out.
+# A key is hot if it has at least this share of a 1% sample, so no more than 10,000 keys can be.
+HOT_KEY_SHARE = 1e-4
 HOT_KEY_SAMPLE = 0.01
 HOT_KEY_MIN_SAMPLED = 10
-MAX_HOT_KEYS = 10_000
+# The most that the hot keys' rows of a dimension may weigh to be broadcast by themselves.
+MAX_HOT_BYTES = 256 << 20
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -22,12 +24,10 @@ def row_bytes(n_columns: int) -> int:
     return 8 * (n_columns + 1)
 
 
-def measure(frame: DataFrame) -> tuple[int, int]:
-    """Count the rows of a frame of numbers and strings, and their bytes in memory."""
+def size_in_bytes(frame: DataFrame) -> int:
+    """Measure what a frame of numbers and strings weighs in memory."""
     text = (f" + ifnull(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string")
-    size = f"{row_bytes(len(frame.columns))}L{''.join(text)}"
-    n_rows, n_bytes = frame.selectExpr("count(*)", f"ifnull(sum({size}), 0)").first()
-    return n_rows, n_bytes
+    return frame.selectExpr(f"ifnull(sum({row_bytes(len(frame.columns))}L{''.join(text)}), 0)").first()[0]
 
 
 def look_up(
@@ -39,22 +39,23 @@ def look_up(
     dimension_bytes: int | None = None,
     typical_facts: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to a ``dimension`` that holds each key once; ``how`` is left or inner.
+    """Join ``facts`` to a ``dimension`` that has one or a few rows per key; ``how`` is left or inner.
 
     A dimension measured to fit the broadcast limit is broadcast and the facts stay where they are.
     Beyond the limit, only the dimension rows of the hot keys are broadcast and the other facts are
-    shuffled, so no task receives a whole hot key. Which keys count as hot never changes the result.
+    shuffled, so no task receives a whole hot key; Spark's adaptive skew join splits what skew is
+    left. Which keys count as hot never changes the result.
 
     ``dimension_bytes`` spares the measurement if the caller has made it. A stream cannot be
     sampled, so streaming facts need a batch of ``typical_facts`` to find the hot keys in.
     """
     if dimension_bytes is None:
-        _, dimension_bytes = measure(dimension)
+        dimension_bytes = size_in_bytes(dimension)
     if dimension_bytes <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(dimension), key, how)
 
     is_hot = _hot_key_condition(facts if typical_facts is None else typical_facts, key)
-    if is_hot is None:
+    if is_hot is None or size_in_bytes(dimension.where(is_hot)) > MAX_HOT_BYTES:
         return facts.join(dimension, key, how)
     hot = facts.where(is_hot).join(F.broadcast(dimension.where(is_hot)), key, how)
     return hot.unionByName(facts.where(~is_hot).join(dimension, key, how))
@@ -64,7 +65,8 @@ def _hot_key_condition(facts: DataFrame, key: str) -> Column | None:
     """Keys are compared by hash, which bounds their size and makes null a key like any other."""
     digest = f"xxhash64(`{key}`)"
     counts = facts.selectExpr(f"{digest} AS digest").sample(HOT_KEY_SAMPLE, seed=0).groupBy("digest").count()
-    hot = counts.where(F.col("count") >= HOT_KEY_MIN_SAMPLED).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    threshold = counts.select(F.greatest(F.sum("count") * HOT_KEY_SHARE, F.lit(HOT_KEY_MIN_SAMPLED)))
+    hot = counts.where(F.col("count") >= threshold.scalar()).collect()
     if not hot:
         return None
     return F.expr(f"{digest} IN ({', '.join(f'{row.digest}L' for row in hot)})")

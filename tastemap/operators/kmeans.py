@@ -1,5 +1,6 @@
 """The two ways to fit K-Means from nothing: ``RANDOM`` and ``REPEATABLE``."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,6 +18,10 @@ DEFAULT_SEED = 42
 # The shift up to which a center counts as settled.
 TOLERANCE = 1e-4
 
+# A task on fewer points is mostly overhead; one on more strains an executor's memory.
+MIN_ROWS_PER_TASK = 2_500
+MAX_ROWS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -48,9 +53,16 @@ def _estimator(k: int, seed: int) -> KMeans:
 
 
 def _spark_ml_fits(points: Points, estimators: Mapping[int, KMeans]) -> Fits:
-    """Each fit caches its own copy of the points, so fits overlap only while cores would stand idle."""
-    spark = points.frame.sparkSession
-    vectors = points.frame.select(array_to_vector("features").alias("features"))
+    """Run the estimators on one layout of the points that follows from their ids and nothing else.
+
+    A seed alone does not repeat a random start, which is drawn partition by partition. With this
+    layout it does, whatever the input files and the cluster's size, and a partition that is lost with
+    an executor is rebuilt with the same rows in the same order.
+    """
+    spark = points.rows.sparkSession
+    n_partitions = _partitions_for(points.n_rows)
+    arranged = points.rows.repartition(n_partitions, "id").sortWithinPartitions("id").persist()
+    vectors = arranged.select(array_to_vector("features").alias("features"))
 
     def fit(estimator: KMeans) -> Fit:
         if not points.n_rows:
@@ -58,8 +70,17 @@ def _spark_ml_fits(points: Points, estimators: Mapping[int, KMeans]) -> Fits:
         model = estimator.fit(vectors)
         return Fit(Centers.numbered(model.clusterCenters()), model.summary.numIter)
 
-    at_once = max(1, spark.sparkContext.defaultParallelism // points.n_partitions)
-    return as_finished(spark, {key: partial(fit, one) for key, one in estimators.items()}, at_once)
+    # Each fit caches its own copy of the points, so fits overlap only while cores would stand idle.
+    at_once = math.ceil(spark.sparkContext.defaultParallelism / n_partitions)
+    try:
+        yield from as_finished(spark, {key: partial(fit, one) for key, one in estimators.items()}, at_once)
+    finally:
+        arranged.unpersist()
+
+
+def _partitions_for(n_rows: int) -> int:
+    """The number and the size of the partitions grow together, until the size reaches its limit."""
+    return max(2, math.isqrt(n_rows // MIN_ROWS_PER_TASK), math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.kernels import ROUNDING, group_totals, nearest_center, sq_norms
 from tastemap.operators.centers import Centers
-from tastemap.operators.joins import row_bytes
 from tastemap.operators.points import Points
 from tastemap.operators.ranking import number
 
@@ -31,9 +30,9 @@ def spaced_starts(points: Points, k_values: Sequence[int]) -> dict[int, Centers]
         return {k: Centers.none(points.width) for k in k_values}
     places = {k: [min((j * n + k - 1) // k, n - 1) for j in range(k)] for k in k_values}
     is_wanted = F.col("position").isin(sorted(set().union(*places.values())))
-    ids = number(points.frame.select("id"), ["id"], n * row_bytes(1))
+    ids = number(points.rows.select("id"), ["id"])
     id_at = {row.position: row.id for row in ids.where(is_wanted).collect()}
-    vector_of = dict(points.frame.where(F.col("id").isin(list(id_at.values()))).collect())
+    vector_of = dict(points.rows.where(F.col("id").isin(list(id_at.values()))).collect())
     return {k: Centers.numbered([vector_of[id_at[place]] for place in places[k]]) for k in k_values}
 
 
@@ -66,7 +65,7 @@ def refine(points: Points, start: Centers, tolerance: float) -> History:
 def _cluster_totals(points: Points, center_sets: list[np.ndarray]) -> list[np.ndarray]:
     """For each set, one row per center: the count of the points nearest to it, then their sum."""
     return points.total(
-        lambda batch: [group_totals(batch, nearest_center(batch, one), len(one)) for one in center_sets]
+        lambda block: [group_totals(block, nearest_center(block, one), len(one)) for one in center_sets]
     )
 
 

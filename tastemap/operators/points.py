@@ -1,9 +1,9 @@
 """Vectors held ready across the cluster for the many passes of a clustering."""
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,32 +14,34 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from tastemap.functions.kernels import as_matrix
 from tastemap.operators.scaling import Standardized
 
-# A task on fewer points is mostly overhead; one on more strains an executor's memory.
-MIN_ROWS_PER_TASK = 10_000
-MAX_ROWS_PER_TASK = 1_000_000
-
 # Up to this many numbers are collected straight from the tasks; more are first added up by Spark.
 MAX_COLLECTED_VALUES = 500_000
 
 _SUMS_SCHEMA = StructType([StructField("sums", ArrayType(DoubleType()))])
 
+Batches = Iterator[pa.RecordBatch]
 Measure = Callable[[np.ndarray], Sequence[np.ndarray]]
 
 
 @dataclass(frozen=True)
 class Points:
-    """``n_rows`` cached rows of ``id`` and ``features``, each vector ``width`` long."""
+    """``n_rows`` vectors of ``width`` features, in two forms.
+
+    ``rows`` has one row of ``id`` and ``features`` per vector. ``blocks`` is cached and has one row
+    per few thousand vectors, packed as the bytes of a matrix. A pass over blocks converts no single
+    value on its way to NumPy, which makes it about twice as fast as a pass over rows.
+    """
 
-    frame: DataFrame
+    rows: DataFrame
+    blocks: DataFrame
     n_rows: int
     width: int
-    n_partitions: int
 
     def total(self, measure: Measure) -> list[np.ndarray]:
         """Add up ``measure`` over all points, in one pass that shuffles no point.
 
-        ``measure`` runs in the tasks. It turns a batch of points into arrays whose shapes do not
-        depend on the batch, such as counts and sums per cluster. Returning one array per fit lets
+        ``measure`` runs in the tasks. It turns a block of points into arrays whose shapes do not
+        depend on the block, such as counts and sums per cluster. Returning one array per fit lets
         any number of fits share the pass.
         """
         width = self.width
@@ -48,42 +50,42 @@ class Points:
             return zeros
         ends = np.cumsum([array.size for array in zeros])
 
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def add_up(batches: Batches) -> Batches:
             sums = np.zeros(ends[-1])
             for batch in batches:
-                sums += np.concatenate(measure(as_matrix(batch["features"], width)), axis=None)
+                for block in batch["block"]:
+                    matrix = np.frombuffer(block.as_buffer()).reshape(-1, width)
+                    sums += np.concatenate(measure(matrix), axis=None)
             yield pa.record_batch({"sums": [sums]})
 
-        per_task = self.frame.mapInArrow(add_up, _SUMS_SCHEMA)
-        if self.n_partitions * ends[-1] <= MAX_COLLECTED_VALUES:
+        per_task = self.blocks.mapInArrow(add_up, _SUMS_SCHEMA)
+        if self._n_tasks * ends[-1] <= MAX_COLLECTED_VALUES:
             sums = np.sum([row.sums for row in per_task.collect()], axis=0)
         else:
             slots = per_task.select(F.posexplode("sums")).groupBy("pos").sum("col")
             sums = np.array([value for _, value in sorted(slots.collect())])
         return [part.reshape(zero.shape) for part, zero in zip(np.split(sums, ends[:-1]), zeros)]
 
-
-def partitions_for(n_rows: int) -> int:
-    """How many partitions hold ``n_rows`` points: their number and size grow together up to the limit."""
-    return max(1, math.isqrt(n_rows // MIN_ROWS_PER_TASK), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    @cached_property
+    def _n_tasks(self) -> int:
+        return self.blocks.rdd.getNumPartitions()
 
 
 @contextmanager
 def cached_points(vectors: Standardized) -> Iterator[Points]:
-    """Cache just the ids and vectors, in evenly filled partitions, for the length of a ``with`` block.
+    """Cache the vectors where they lie, without a shuffle, for the length of a ``with`` block.
 
-    A seed alone does not repeat a random start, which is drawn partition by partition. So the layout
-    is made to follow from the ids and nothing else, neither the input files nor the cluster's size.
-    A partition lost with an executor is rebuilt with the same rows in the same order.
+    A block that is lost with its executor is packed again from the table behind ``vectors``.
     """
-    n_partitions = partitions_for(vectors.n_rows)
-    frame = (
-        vectors.frame.select(F.col(vectors.id_column).alias("id"), "features")
-        .repartition(n_partitions, "id")
-        .sortWithinPartitions("id")
-        .persist()
-    )
+    width = len(vectors.scaler.names)
+
+    def pack(batches: Batches) -> Batches:
+        for batch in batches:
+            yield pa.record_batch({"block": [as_matrix(batch["features"], width).tobytes()]})
+
+    rows = vectors.frame.select(F.col(vectors.id_column).alias("id"), "features")
+    blocks = rows.select("features").mapInArrow(pack, "block BINARY").persist()
     try:
-        yield Points(frame, vectors.n_rows, len(vectors.scaler.names), n_partitions)
+        yield Points(rows, blocks, vectors.n_rows, width)
     finally:
-        frame.unpersist()
+        blocks.unpersist()

@@ -1,16 +1,18 @@
 """Checks on typed ratings, users and movies."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.operators.demographics import has_text_occupations
 from tastemap.operators.features import clean_ratings, rating_totals
+from tastemap.runtime import stack
 from tastemap.sources.tables import RatingData
 
 LOWEST_STARS, HIGHEST_STARS = 1, 5
 
+# What tells whether a user has a profile, rating rows and usable ratings.
+PRESENCE_COLUMNS = ("has_profile", "n_rows", "n_ratings")
+
 
 def input_checks(data: RatingData) -> DataFrame:
     """One row per check: how many rows it found, and how many the checked table has."""
@@ -32,25 +34,31 @@ def input_checks(data: RatingData) -> DataFrame:
             movie_without_ratings=("count_if(n IS NULL)", "count(listed)"),
         ),
     ]
-    return reduce(DataFrame.unionByName, checks)
+    return stack(checks)
 
 
 def users_left_out(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """The users who get no feature vector: user_id, the first ``reason`` and their rating ``n_rows``."""
+    # Any text gets an index, even null, so only a code can be missing.
+    occupation_idx = F.lit(0) if has_text_occupations(users) else F.col("occupation")
+    profiles = users.withColumns({"has_profile": F.lit(True), "occupation_idx": occupation_idx})
+    return reasons_left_out(rating_totals(ratings).join(profiles, "user_id", "full"))
+
+
+def reasons_left_out(everyone: DataFrame) -> DataFrame:
+    """``users_left_out``, from a table of all raters and all profiles that is at hand.
+
+    It needs the features age and occupation_idx and the ``PRESENCE_COLUMNS``.
+    """
     reason = (
-        F.when(F.isnull("listed"), "no_profile")
+        F.when(F.isnull("has_profile"), "no_profile")
         .when(F.isnull("n_rows"), "no_ratings")
         .when(F.col("n_ratings") == 0, "no_usable_rating")
         .when(F.isnull("age"), "no_age")
+        .when(F.isnull("occupation_idx"), "no_occupation_code")
     )
-    if not has_text_occupations(users):
-        reason = reason.when(F.isnull("occupation"), "no_occupation_code")
-    raters = rating_totals(ratings.where("user_id IS NOT NULL"))
-    return (
-        raters.join(users.withColumn("listed", F.lit(True)), "user_id", "full")
-        .select("user_id", reason.alias("reason"), F.zeroifnull("n_rows").alias("n_rows"))
-        .where("reason IS NOT NULL")
-    )
+    judged = everyone.select("user_id", reason.alias("reason"), F.zeroifnull("n_rows").alias("n_rows"))
+    return judged.where("user_id IS NOT NULL AND reason IS NOT NULL")
 
 
 def _rating_rows_per_id(ratings: DataFrame, register: DataFrame, key: str) -> DataFrame:

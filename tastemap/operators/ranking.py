@@ -9,7 +9,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemap.operators.joins import broadcast_limit
 from tastemap.runtime import small_table
 from tastemap.storage.folders import checkpoint
 
@@ -18,8 +17,9 @@ Order = Sequence[Column | str]
 
 def top(frame: DataFrame, order: Order, n: int) -> DataFrame:
     """The first ``n`` rows, with their ``place`` from 1."""
-    first = _number_in_one_task(frame.orderBy(*order).limit(n), order)
-    return first.select((F.col("position") + 1).cast("int").alias("place"), *frame.columns)
+    first = frame.orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
+    # Within a single partition the increasing ids are 0, 1, 2 and so on.
+    return first.select((F.monotonically_increasing_id() + 1).cast("int").alias("place"), "*")
 
 
 def top_per_group(frame: DataFrame, groups: Sequence[str], order: Order, n: int) -> DataFrame:
@@ -33,24 +33,12 @@ def top_per_group(frame: DataFrame, groups: Sequence[str], order: Order, n: int)
     return frame.select(*groups, place.alias("place"), *others).where(F.col("place") <= n)
 
 
-def number(frame: DataFrame, order: Order, n_bytes: int) -> DataFrame:
-    """Add ``position``, from 0, to a frame that was measured at ``n_bytes``."""
-    if n_bytes <= broadcast_limit(frame.sparkSession):
-        return _number_in_one_task(frame, order)
-    return _number_by_ranges(frame, order)
+def number(frame: DataFrame, order: Order) -> DataFrame:
+    """Add every row's ``position``, from 0.
 
-
-def _number_in_one_task(frame: DataFrame, order: Order) -> DataFrame:
-    """The increasing ids of the first partition, which is the only one here, are 0, 1, 2 and so on."""
-    in_order = frame.repartition(1).sortWithinPartitions(*order)
-    return in_order.withColumn("position", F.monotonically_increasing_id())
-
-
-def _number_by_ranges(frame: DataFrame, order: Order) -> DataFrame:
-    """Sort ranges of rows side by side, then shift each range's own numbers by the rows before it.
-
-    The ranges are read twice and so are checkpointed: their boundaries are drawn anew whenever a
-    plan runs. Only one row per range is collected and broadcast.
+    Ranges of rows are sorted side by side, and each range's own numbers are shifted by the rows
+    before it. The ranges are read twice and so are checkpointed, since their boundaries are drawn
+    anew whenever a plan runs. Only one row per range is collected and broadcast.
     """
     ranges = checkpoint(frame.repartitionByRange(*order).sortWithinPartitions(*order))
     marked = ranges.withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.kernels import as_matrix, mean_distances, silhouette
 from tastemap.operators.centers import MAX_COORDINATES
+from tastemap.operators.ranking import number
 from tastemap.storage.folders import materialize
 
 _COLUMNS = ["own_distance", "other_distance", "silhouette"]
@@ -26,13 +27,15 @@ def with_silhouettes(vectors: DataFrame, group: str, width: int, page_size: int
     scored = vectors.withColumns(dict.fromkeys(_COLUMNS, F.lit(None).cast("double")))
 
     moments = _group_moments(vectors, group)
-    page = moments.orderBy("id").take(page_size)
-    if len(page) == page_size:
-        moments = materialize(moments)
-    while len(page) == page_size:
-        scored = materialize(_compare_with(scored, group, page))
-        page = moments.where(F.col("id") > page[-1].id).orderBy("id").take(page_size)
-    return _compare_with(scored, group, page) if page else scored
+    page = moments.take(page_size + 1)
+    if len(page) <= page_size:
+        return _compare_with(scored, group, page) if page else scored
+
+    numbered = number(moments, ["id"])
+    for first in range(0, numbered.count(), page_size):
+        page = numbered.where(F.col("position").between(first, first + page_size - 1)).drop("position")
+        scored = materialize(_compare_with(scored, group, page.collect()))
+    return scored
 
 
 def _group_moments(vectors: DataFrame, group: str) -> DataFrame:
@@ -54,8 +57,8 @@ def _group_moments(vectors: DataFrame, group: str) -> DataFrame:
 
 
 def _compare_with(scored: DataFrame, group: str, page: list[Row]) -> DataFrame:
-    """Bring the three columns up to date with one more page of groups, given in id order."""
-    ids, sizes, means, scatter = map(np.array, zip(*page))
+    """Bring the three columns up to date with one more page of groups."""
+    ids, sizes, means, scatter = map(np.array, zip(*sorted(page)))
 
     @F.arrow_udf(", ".join(f"{name} DOUBLE" for name in _COLUMNS))
     def update(features: pa.Array, groups: pa.Array, own_yet: pa.Array, other_yet: pa.Array) -> pa.Array:

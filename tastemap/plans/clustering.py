@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.numbers import uniform_from_id
 from tastemap.operators import evaluation, lloyd, profiles
+from tastemap.operators.centers import assign_to_each
 from tastemap.operators.demographics import OccupationIndex
 from tastemap.operators.kmeans import DEFAULT_K, DEFAULT_SEED, RANDOM, REPEATABLE, TOLERANCE, fits_per_seed
 from tastemap.operators.model import SegmentModel
@@ -93,18 +94,10 @@ def kmeans_restarts(
         best = costs.index(min(costs))
         agreements = evaluation.agreement(points, center_sets, center_sets[best])
 
-    outcomes = (
-        F.struct(
-            F.lit(seed).alias("seed"),
-            "user_id",
-            center_sets[no].nearest()["cluster"].alias("cluster"),
-            F.lit(costs[no]).alias("wssse"),
-            F.lit(no == best).alias("is_best"),
-            F.lit(agreements[no]).alias("agreement"),
-        )
-        for no, seed in enumerate(seeds)
-    )
-    return vectors.frame.select(F.array(*outcomes).alias("outcomes")).select(F.inline_outer("outcomes"))
+    rows = [(seed, costs[no], no == best, agreements[no]) for no, seed in enumerate(seeds)]
+    outcomes = small_table(spark, rows, "seed INT, wssse DOUBLE, is_best BOOLEAN, agreement DOUBLE")
+    members = assign_to_each(vectors.frame, dict(zip(seeds, center_sets)), "seed")
+    return members.select("seed", "user_id", "cluster").join(F.broadcast(outcomes), "seed")
 
 
 def kmeans_warm_start(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.operators import evaluation, lloyd
+from tastemap.operators.centers import assign_to_each
 from tastemap.operators.kmeans import DEFAULT_K, RANDOM, REPEATABLE
 from tastemap.operators.points import cached_points
 from tastemap.operators.profiles import NEGLIGIBLE
@@ -31,12 +32,10 @@ def k_sweep(
     """
     vectors = user_vectors(read_rating_data(spark, data_dir))
     comparison = sweep(vectors, RANDOM, k_values)
-    centers, assignments = [], []
-    for k, score in comparison.scores.items():
-        fitted, label = score.clusters.centers, F.lit(k).alias("k")
-        centers.append(fitted.to_table(spark).select(label, "*"))
-        assignments.append(fitted.assign(vectors.frame).select(label, "user_id", "cluster", "sq_distance"))
-    TableFolder(spark, output_dir).write_all({"centers": stack(centers), "assignments": stack(assignments)})
+    fitted = {k: score.clusters.centers for k, score in comparison.scores.items()}
+    centers = stack(one.to_table(spark).select(F.lit(k).alias("k"), "*") for k, one in fitted.items())
+    assignments = assign_to_each(vectors.frame, fitted, "k").select("k", "user_id", "cluster", "sq_distance")
+    TableFolder(spark, output_dir).write_all({"centers": centers, "assignments": assignments})
     return comparison.to_table(spark)
 
 

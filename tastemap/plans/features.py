@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from tastemap.operators.demographics import OccupationIndex, encode_demographics
 from tastemap.operators.feature_store import FeatureStore
 from tastemap.operators.features import FEATURE_NAMES, build_features
 from tastemap.operators.scaling import Scaler, Standardized, assemble, standardize
-from tastemap.plans.ingestion import read_dialect
-from tastemap.sources.layouts import DIALECT_A, DIALECT_B
+from tastemap.plans.staging import StagedFiles
+from tastemap.runtime import concurrently
+from tastemap.sources.layouts import DIALECT_A, DIALECT_B, Dialect
 from tastemap.sources.tables import RatingData, read_movies, read_rating_data, read_table
 from tastemap.storage.folders import TableFolder, materialize
 
@@ -74,8 +76,7 @@ def user_features_dialect_a(spark: SparkSession, data_dir: str, output_dir: str
 
     User and movie rows with a null or conflicting id are reported under ``set_aside``.
     """
-    output = TableFolder(spark, output_dir)
-    return _write_features(read_dialect(spark, data_dir, DIALECT_A, output), output)
+    return _write_features_of_files(data_dir, DIALECT_A, TableFolder(spark, output_dir))
 
 
 def user_features_dialect_b(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -83,8 +84,7 @@ def user_features_dialect_b(spark: SparkSession, data_dir: str, output_dir: str
 
     User and movie rows with a null or conflicting id are reported under ``set_aside``.
     """
-    output = TableFolder(spark, output_dir)
-    return _write_features(read_dialect(spark, data_dir, DIALECT_B, output), output)
+    return _write_features_of_files(data_dir, DIALECT_B, TableFolder(spark, output_dir))
 
 
 def feature_scaler_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -130,9 +130,20 @@ def user_vectors(
 
 
 def standardize_users(stored_features: DataFrame, strict: bool = False) -> Standardized:
+    """Fit a scaler on the users of a stored feature table who have no null feature, and apply it."""
     return standardize(assemble(stored_features, FEATURE_NAMES), "user_id", FEATURE_NAMES, strict)
 
 
+def _write_features_of_files(data_dir: str, dialect: Dialect, output: TableFolder) -> DataFrame:
+    files = StagedFiles(data_dir, dialect, TableFolder(output.spark))
+    table, _ = concurrently(
+        output.spark,
+        partial(_write_features, files.rating_data(), output),
+        lambda: output.write_all({name: build() for name, build in files.set_aside().items()}),
+    )
+    return table
+
+
 def _write_features(data: RatingData, output: TableFolder) -> DataFrame:
     table = output.write("features", build_features(data))
     log.info("Wrote %d features per user: %s", len(FEATURE_NAMES), ", ".join(FEATURE_NAMES))

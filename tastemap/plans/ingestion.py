@@ -10,21 +10,20 @@ to the session's query listeners under the file's source name.
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.functions.genres import bits_from_flags, names_from_bits
-from tastemap.operators.identifiers import ScreenedRows, repeated_ids
+from tastemap.operators.identifiers import fold_by_id, kept_rows, repeated_ids, rows_set_aside
 from tastemap.runtime import concurrently, small_table, stack
 from tastemap.sources.layouts import DIALECT_A, DIALECT_B, DIALECTS, Dialect, Layout
-from tastemap.sources.tables import RatingData
 from tastemap.sources.text_files import is_blank, parse_lines, parse_rows, read_lines, read_rows
-from tastemap.storage.folders import TableFolder
+from tastemap.storage.folders import TableFolder, materialize
 
 log = logging.getLogger(__name__)
 
 ALL_LAYOUTS = (*DIALECT_A.layouts, *DIALECT_B.layouts)
-KEYED_LAYOUTS = (DIALECT_A.users, DIALECT_A.movies, DIALECT_B.users, DIALECT_B.movies)
+KEYED_LAYOUTS = (*DIALECT_A.keyed, *DIALECT_B.keyed)
 
 
 def read_ratings_tab(spark: SparkSession, data_dir: str, tally: Observation | None = None) -> DataFrame:
@@ -64,10 +63,10 @@ def normalize_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def catalogue(dialect: Dialect) -> DataFrame:
-        kept = ScreenedRows(read_rows(spark, data_dir, dialect.movies), "movie_id").kept()
-        return _canonical_movies(kept).select(F.lit(dialect.code).alias("dialect"), "*")
+        folded = fold_by_id(read_rows(spark, data_dir, dialect.movies), "movie_id")
+        return _canonical_movies(kept_rows(folded, "movie_id")).select(F.lit(dialect.code).alias("dialect"), "*")
 
-    return stack(concurrently(spark, *(partial(catalogue, dialect) for dialect in DIALECTS)))
+    return stack(map(catalogue, DIALECTS))
 
 
 def bad_line_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,8 +76,9 @@ def bad_line_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
     those rows to ``quarantine`` and the number of lines per file and fault to ``fault_totals``.
     """
     output = TableFolder(spark, output_dir)
-    lines = faulty_lines(spark, data_dir, ALL_LAYOUTS).groupBy("source", "line_text", "fault")
-    quarantine = output.write("quarantine", lines.agg(F.count("*").alias("n_lines")))
+    lines = stack(_faulty_lines(spark, data_dir, layout) for layout in ALL_LAYOUTS)
+    distinct = lines.groupBy("source", "line_text", "fault").agg(F.count("*").alias("n_lines"))
+    quarantine = output.write("quarantine", distinct)
     output.write("fault_totals", quarantine.groupBy("source", "fault").agg(F.sum("n_lines").alias("n_lines")))
     return quarantine
 
@@ -106,23 +106,16 @@ def load_canonical_tables(
 
     Each table has one schema and is partitioned by ``dialect``. A load replaces only the partitions
     of its own dialect, so it is safe to rerun. User and movie rows with a null or conflicting id go
-    to ``set_aside/<source>``. Returns an account of every line of each file: it was blank, a surplus
-    copy, set aside, or is found in the stored table.
+    to ``set_aside/<source>``. Returns, and writes to ``last_load``, an account of every line of each
+    file: it was blank, a surplus copy, set aside, or is found in the stored table.
     """
     output = TableFolder(spark, output_dir)
 
     def load(code: str, table: str, layout: Layout) -> DataFrame:
-        lines = read_lines(spark, data_dir, layout)
-        rows = parse_rows(lines, layout)
-        counts = [lines.agg(F.count("*").alias("n_lines"), F.count_if(is_blank()).alias("n_blank"))]
-        if table != "ratings":
-            screened = ScreenedRows(rows, layout.id_column)
-            kept, set_aside = screened.kept(), output.write(f"set_aside/{layout.source}", screened.set_aside())
-            counts.append(kept.selectExpr("sum(n_rows - 1) AS n_copies"))
-            counts.append(set_aside.selectExpr("sum(n_rows - 1) AS n_copies", "count(*) AS n_set_aside"))
-            rows = _canonical_users(kept) if table == "users" else _canonical_movies(kept)
-        counts.append(output.write(f"{table}/dialect={code}", rows).selectExpr("count(*) AS n_stored"))
-        return stack(counts).withColumns({"dialect": F.lit(code), "table_name": F.lit(table)})
+        lines, partition = read_lines(spark, data_dir, layout), f"{table}/dialect={code}"
+        store = _load_ratings if table == "ratings" else _load_keyed
+        counts = store(lines, layout, output, partition)
+        return counts.withColumns({"dialect": F.lit(code), "table_name": F.lit(table)})
 
     loads = (
         partial(load, one.code, table, layout)
@@ -130,19 +123,8 @@ def load_canonical_tables(
         for table, layout in zip(("ratings", "users", "movies"), one.layouts)
     )
     figures = ("n_lines", "n_blank", "n_copies", "n_set_aside", "n_stored")
-    account = stack(concurrently(spark, *loads)).groupBy("dialect", "table_name")
-    return account.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures))
-
-
-def faulty_lines(spark: SparkSession, data_dir: str, layouts: tuple[Layout, ...]) -> DataFrame:
-    """Every faulty line of the files: source, line_text and fault."""
-    per_file = [
-        parse_lines(read_lines(spark, data_dir, layout), layout)
-        .where("fault IS NOT NULL")
-        .select(F.lit(layout.source).alias("source"), F.col("line").alias("line_text"), "fault")
-        for layout in layouts
-    ]
-    return stack(per_file)
+    per_file = stack(concurrently(spark, *loads)).groupBy("dialect", "table_name")
+    return output.write("last_load", per_file.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures)))
 
 
 def repeats_in_files(spark: SparkSession, data_dir: str, layouts: tuple[Layout, ...]) -> DataFrame:
@@ -156,21 +138,42 @@ def repeats_in_files(spark: SparkSession, data_dir: str, layouts: tuple[Layout,
     return stack(per_file)
 
 
-def read_dialect(spark: SparkSession, data_dir: str, dialect: Dialect, output: TableFolder) -> RatingData:
-    """One dialect's three files, ready for building features.
+def _faulty_lines(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
+    faulty = parse_lines(read_lines(spark, data_dir, layout), layout).where("fault IS NOT NULL")
+    return faulty.select(F.lit(layout.source).alias("source"), F.col("line").alias("line_text"), "fault")
+
+
+def _line_counts() -> list[Column]:
+    return [F.count("*").alias("n_lines"), F.count_if(is_blank()).alias("n_blank")]
 
-    Every rating row is kept. Users and movies are reduced to one row per id, and the rows that this
-    sets aside are written to ``set_aside/<source>`` with their reason.
-    """
 
-    def screened(layout: Layout) -> DataFrame:
-        rows = ScreenedRows(read_rows(spark, data_dir, layout), layout.id_column)
-        output.write(f"set_aside/{layout.source}", rows.set_aside())
-        return rows.kept().drop("n_rows")
+def _load_ratings(lines: DataFrame, layout: Layout, output: TableFolder, partition: str) -> DataFrame:
+    """Store every row, counting the lines in the same pass. Returns rows that sum to the account."""
+    seen = Observation()
+    stored = output.write(partition, parse_rows(lines.observe(seen, *_line_counts()), layout))
+    read = small_table(output.spark, [tuple(seen.get.values())], "n_lines BIGINT, n_blank BIGINT")
+    return stack([read, stored.selectExpr("1 AS n_stored")])
 
-    users, movies = concurrently(spark, partial(screened, dialect.users), partial(screened, dialect.movies))
-    movies = movies.select("movie_id", "title", bits_from_flags().alias("genre_bits"))
-    return RatingData(read_rows(spark, data_dir, dialect.ratings), users, movies)
+
+def _load_keyed(lines: DataFrame, layout: Layout, output: TableFolder, partition: str) -> DataFrame:
+    """Store one row per id and set the rest aside. Returns rows that sum to the account."""
+    rows, key = parse_rows(lines, layout), layout.id_column
+    folded = materialize(fold_by_id(rows, key))
+    kept = kept_rows(folded, key)
+    canonical = _canonical_users(kept) if key == "user_id" else _canonical_movies(kept)
+    stored, set_aside = concurrently(
+        output.spark,
+        lambda: output.write(partition, canonical),
+        lambda: output.write(f"set_aside/{layout.source}", rows_set_aside(rows, folded, key)),
+    )
+    return stack(
+        [
+            lines.agg(*_line_counts()),
+            kept.selectExpr("n_rows - 1 AS n_copies"),
+            set_aside.selectExpr("n_rows - 1 AS n_copies", "1 AS n_set_aside"),
+            stored.selectExpr("1 AS n_stored"),
+        ]
+    )
 
 
 def _read_counted(spark: SparkSession, data_dir: str, layout: Layout, tally: Observation | None) -> DataFrame:

@@ -33,16 +33,17 @@ from tastemap.operators.features import build_features
 from tastemap.operators.kmeans import RANDOM, REPEATABLE, Method
 from tastemap.operators.model import SegmentModel
 from tastemap.operators.points import cached_points
-from tastemap.operators.quality import users_left_out
+from tastemap.operators.quality import PRESENCE_COLUMNS, reasons_left_out
 from tastemap.operators.scaling import Standardized
 from tastemap.operators.selection import DEFAULT_K_VALUES, Comparison, compare, sweep
 from tastemap.plans.features import standardize_users, user_vectors
-from tastemap.plans.ingestion import faulty_lines, read_dialect, repeats_in_files
+from tastemap.plans.ingestion import repeats_in_files
+from tastemap.plans.staging import StagedFiles
 from tastemap.runtime import concurrently
 from tastemap.sources.layouts import DIALECT_A, DIALECT_B, Dialect, dialect_of
 from tastemap.sources.tables import RatingData, read_rating_data, table_path
 from tastemap.sources.text_files import locate
-from tastemap.storage.folders import TableFolder
+from tastemap.storage.folders import TableFolder, materialize
 from tastemap.storage.paths import SharedPath
 
 log = logging.getLogger(__name__)
@@ -82,6 +83,7 @@ def segment_files(
     output_dir: str | None = None,
     k_values: Sequence[int] = DEFAULT_K_VALUES,
     dialect: Dialect | None = None,
+    method: Method = RANDOM,
 ) -> DataFrame:
     """Segment the users of a folder of raw files, telling the dialect from the folder's name.
 
@@ -89,20 +91,14 @@ def segment_files(
     """
     dialect = dialect or dialect_of(data_dir)
     output = TableFolder(spark, output_dir)
-    _claim(output, [locate(spark, data_dir, layout) for layout in dialect.layouts], RANDOM, k_values)
-    parsed = read_dialect(spark, data_dir, dialect, output)
-    # The ratings are read three times from here on, and parsing them costs far more than Parquet.
-    data = replace(parsed, ratings=output.write_once("stages/ratings", lambda: parsed.ratings))
-
-    def malformed_lines() -> DataFrame:
-        lines = faulty_lines(spark, data_dir, dialect.layouts)
-        return lines.groupBy("source", "fault").agg(F.count("*").alias("n_lines"))
-
+    _claim(output, [locate(spark, data_dir, layout) for layout in dialect.layouts], method, k_values)
+    files = StagedFiles(data_dir, dialect, output.subfolder("stages"))
     file_reports = {
-        "malformed_lines": malformed_lines,
-        "repeated_ids": partial(repeats_in_files, spark, data_dir, (dialect.users, dialect.movies)),
+        "reports/malformed_lines": files.malformed_lines,
+        "reports/repeated_ids": partial(repeats_in_files, spark, data_dir, dialect.keyed),
+        **files.set_aside(),
     }
-    return _segment(data, output, RANDOM, k_values, file_reports).drop("sq_distance", "wssse")
+    return _segment(files.rating_data(), output, method, k_values, file_reports).drop("sq_distance", "wssse")
 
 
 def segment_users_dialect_a(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -121,7 +117,8 @@ def segment_report(
     """Describe each cluster of the best repeatable fit: size, demographics, habits, occupations, center."""
     data = read_rating_data(spark, data_dir)
     vectors = user_vectors(data)
-    return _describe_winner(sweep(vectors, REPEATABLE, k_values), vectors, data.users)
+    comparison = sweep(vectors, REPEATABLE, k_values)
+    return _describe_winner(comparison, materialize(_assignments(comparison, vectors)), data.users)
 
 
 def _segment_tables(
@@ -152,39 +149,51 @@ def _segment(
     k_values: Sequence[int],
     extra_reports: Mapping[str, Callable[[], DataFrame]],
 ) -> DataFrame:
-    """Write the reports on the input alongside the clustering, which depends on none of them."""
-    reports = {
-        "exploration": lambda: exploration_figures(data.ratings, data.users),
-        "users_left_out": lambda: users_per(users_left_out(data.ratings, data.users), "reason"),
+    """Aggregate the ratings once, then cluster the users while the reports on the input are written.
+
+    The stored features include the raters without a profile and the profiles without ratings, so the
+    reports need not group the ratings by user again.
+    """
+    occupations = OccupationIndex.fit(data.users) if has_text_occupations(data.users) else None
+    everyone = output.write_once(
+        "stages/features", lambda: build_features(data, occupations, keep=PRESENCE_COLUMNS, how="full")
+    )
+    input_reports = {
+        "reports/exploration": lambda: exploration_figures(data.ratings, data.users, everyone),
+        "reports/users_left_out": lambda: users_per(reasons_left_out(everyone), "reason"),
         **extra_reports,
     }
-    assignments, *_ = concurrently(
-        output.spark,
-        partial(_cluster, data, output, method, k_values),
-        *(partial(output.write_once, f"reports/{name}", build) for name, build in reports.items()),
-    )
-    return assignments
+    steps = [partial(output.write_missing, input_reports)]
+    if not all(map(output.has, ("assignments", "model", "reports/k_comparison", "reports/segments"))):
+        steps.append(partial(_cluster, everyone, data.users, occupations, output, method, k_values))
+    concurrently(output.spark, *steps)
+    return output.read("assignments").drop("age", "gender_num")
 
 
-def _cluster(data: RatingData, output: TableFolder, method: Method, k_values: Sequence[int]) -> DataFrame:
+def _cluster(
+    features: DataFrame,
+    users: DataFrame,
+    occupations: OccupationIndex | None,
+    output: TableFolder,
+    method: Method,
+    k_values: Sequence[int],
+) -> None:
+    """Choose the best fit and write its model, its assignments and the reports on it."""
     spark = output.spark
-    occupations = OccupationIndex.fit(data.users) if has_text_occupations(data.users) else None
-    features = output.write_once("stages/features", lambda: build_features(data, occupations))
     vectors = standardize_users(features)
     comparison = _stored_sweep(vectors, output.subfolder("stages"), method, k_values)
     log.info("Best cluster count for %d users: %s", vectors.n_rows, comparison.best_k)
 
-    tables = {
-        "assignments": lambda: comparison.assign(vectors.frame).select(
-            "user_id", "cluster", "sq_distance", "best_k", "silhouette", "wssse", "num_ratings", "avg_rating"
-        ),
-        "reports/k_comparison": lambda: comparison.to_table(spark).drop("centers"),
-        "reports/segments": lambda: _describe_winner(comparison, vectors, data.users),
-    }
-    steps = [partial(output.write_once, name, build) for name, build in tables.items()]
-    if not output.has("model"):
-        steps.append(partial(SegmentModel(occupations, vectors.scaler, comparison.best_centers).save, output))
-    return concurrently(spark, *steps)[0]
+    def write_segments() -> None:
+        members = output.write_once("assignments", lambda: _assignments(comparison, vectors))
+        output.write_once("reports/segments", lambda: _describe_winner(comparison, members, users))
+
+    def write_choice() -> None:
+        output.write_once("reports/k_comparison", lambda: comparison.to_table(spark).drop("centers"))
+        if not output.has("model"):
+            SegmentModel(occupations, vectors.scaler, comparison.best_centers).save(output)
+
+    concurrently(spark, write_segments, write_choice)
 
 
 def _stored_sweep(
@@ -200,8 +209,14 @@ def _stored_sweep(
         return compare(points, centers)
 
 
-def _describe_winner(comparison: Comparison, vectors: Standardized, users: DataFrame) -> DataFrame:
-    centers = comparison.best_centers
-    described = profiles.describe(centers.assign(vectors.frame), users, centers.to_table(users.sparkSession))
+def _assignments(comparison: Comparison, vectors: Standardized) -> DataFrame:
+    """Each user's cluster in the winning fit, with the few features that describe a segment."""
+    fit = ("cluster", "sq_distance", "best_k", "silhouette", "wssse")
+    traits = ("num_ratings", "avg_rating", "age", "gender_num")
+    return comparison.assign(vectors.frame).select("user_id", *fit, *traits)
+
+
+def _describe_winner(comparison: Comparison, members: DataFrame, users: DataFrame) -> DataFrame:
+    described = profiles.describe(members, users, comparison.best_centers.to_table(users.sparkSession))
     best_k = F.lit(comparison.best_k).cast("int").alias("best_k")
     return described.select("cluster", best_k, *described.columns[1:])

@@ -1,5 +1,6 @@
 """Small helpers around the Spark session that all layers share."""
 
+import re
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from functools import reduce
@@ -15,6 +16,11 @@ Key = TypeVar("Key", bound=Hashable)
 Result = TypeVar("Result")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process on this machine, not on a cluster."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def as_finished(
     spark: SparkSession, steps: Mapping[Key, Callable[[], Result]], at_once: int
 ) -> Iterator[tuple[Key, Result]]:

@@ -40,8 +40,14 @@ class Dialect:
 
     @property
     def layouts(self) -> tuple[Layout, Layout, Layout]:
+        """All three files."""
         return self.ratings, self.users, self.movies
 
+    @property
+    def keyed(self) -> tuple[Layout, Layout]:
+        """The files that should list each id once."""
+        return self.users, self.movies
+
 
 _RATING_FIELDS = {"user_id": "BIGINT", "movie_id": "BIGINT", "rating": "DOUBLE", "ts": "BIGINT"}
 

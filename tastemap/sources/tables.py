@@ -22,9 +22,9 @@ SCHEMAS = {
 class RatingData:
     """The three inputs of a segmentation, whatever they were read from.
 
-    ``ratings`` has user_id, movie_id, rating and ts. ``users`` has one row per user_id with age,
-    gender, zip_code and an occupation that is either text or a numeric code. ``movies`` has one row
-    per movie_id with title and genre_bits.
+    ``ratings`` has user_id, movie_id and rating, and ts if it is to be split by time. ``users`` has
+    one row per user_id with age, gender, zip_code and an occupation that is either text or a numeric
+    code. ``movies`` has one row per movie_id with title and genre_bits.
     """
 
     ratings: DataFrame
@@ -37,6 +37,7 @@ class RatingData:
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> SharedPath:
+    """Where a data folder keeps the named Parquet table."""
     return SharedPath(spark, str(data_dir)) / f"{name}.parquet"
 
 
@@ -51,6 +52,7 @@ def read_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_rating_data(spark: SparkSession, data_dir: str) -> RatingData:
+    """The typed tables ratings, user_profiles and movies."""
     return RatingData(
         ratings=read_table(spark, data_dir, "ratings"),
         users=read_table(spark, data_dir, "user_profiles"),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import time
 import uuid
@@ -12,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tastemap.runtime import concurrently
+from tastemap.runtime import concurrently, is_local
 from tastemap.storage.paths import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -26,7 +25,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="tastemap-")
     if context.getCheckpointDir() is None:
@@ -57,9 +56,11 @@ class TableFolder:
             self.root = SharedPath(spark, str(path))
 
     def path(self, name: str) -> str:
+        """Where the table or subfolder ``name`` lies."""
         return (self.root / name).uri
 
     def subfolder(self, name: str) -> TableFolder:
+        """The folder of tables ``name`` within this one."""
         return TableFolder(self.spark, self.path(name))
 
     def has(self, name: str) -> bool:
@@ -75,6 +76,7 @@ class TableFolder:
         return [marker.uri.split("/")[-2] for marker in self.root.glob("*/_SUCCESS")]
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """The table ``name``. Giving its ``schema`` spares a look at the files."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
 
@@ -101,6 +103,11 @@ class TableFolder:
         """The table ``name``, built and stored only if no earlier run finished it."""
         return self.read(name) if self.has(name) else self.write(name, build())
 
+    def write_missing(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """``write_once`` for several independent tables at the same time."""
+        steps = (partial(self.write_once, name, build) for name, build in builders.items())
+        return dict(zip(builders, concurrently(self.spark, *steps)))
+
     def retire(self, name: str) -> None:
         """Free a name by moving what holds it, if anything, to ``_replaced/``."""
         current = self.root / name

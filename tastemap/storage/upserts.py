@@ -32,33 +32,52 @@ class UpsertTable:
         return not self._folder.tables()
 
     def has_batch(self, batch: str) -> bool:
-        return any(part.split("-", 1)[1] == f"batch-{batch}" for part in self._folder.tables())
+        """Whether a batch of this name is completely in."""
+        return f"batch-{batch}" in map(_label, self._folder.tables())
 
     def upsert(self, batch: str, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key once, unless this batch is already in."""
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch):
             raise ValueError(f"A batch name may hold only letters, digits and '_.-', not {batch!r}")
-        if self.has_batch(batch):
+        parts = self._folder.tables()
+        if f"batch-{batch}" in map(_label, parts):
             return
-        self._append(f"batch-{batch}", rows)
-        if len(self._live_parts()) > self._snapshot_every:
-            self._append(SNAPSHOT, self.read())
+        parts.append(self._write_after(parts, f"batch-{batch}", rows))
+        if len(_since_snapshot(parts)) > self._snapshot_every:
+            self._write_after(parts, SNAPSHOT, self.read())
+
+    def read(self) -> DataFrame:
+        """The current rows.
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those whose key occurs in ``only``."""
+        Only the later batches are ranked by age. The oldest live part, which holds most rows, is
+        just filtered by their keys, and so stays where it lies for as long as those are few.
+        """
+        parts = _since_snapshot(self._folder.tables())
+        base = self._scan(parts[:1]).drop("_version")
+        if len(parts) <= 1:
+            return base
+        changes = self._scan(parts[1:])
+        untouched = base.join(changes, [base[key].eqNullSafe(changes[key]) for key in self._keys], "left_anti")
+        if len(parts) > 2:
+            age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_version")))
+            changes = changes.withColumn("_age", age).where("_age = 1")
+        return untouched.unionByName(changes.select(*base.columns))
+
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
         schema = StructType([*self._schema, StructField("_version", IntegerType())])
-        rows = self._folder.spark.read.schema(schema).parquet(*map(self._folder.path, self._live_parts()))
-        if only is not None:
-            rows = rows.join(only.select(*self._keys), self._keys, "left_semi")
-        age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_version")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age", "_version")
+        return self._folder.spark.read.schema(schema).parquet(*map(self._folder.path, parts))
 
-    def _append(self, label: str, rows: DataFrame) -> None:
-        parts = self._folder.tables()
+    def _write_after(self, parts: Sequence[str], label: str, rows: DataFrame) -> str:
         version = int(parts[-1].split("-")[0]) + 1 if parts else 0
-        self._folder.write(f"{version:09d}-{label}", rows.to(self._schema).withColumn("_version", F.lit(version)))
+        name = f"{version:09d}-{label}"
+        self._folder.write(name, rows.to(self._schema).withColumn("_version", F.lit(version)))
+        return name
 
-    def _live_parts(self) -> list[str]:
-        parts = self._folder.tables()
-        snapshots = [place for place, part in enumerate(parts) if part.split("-", 1)[1] == SNAPSHOT]
-        return parts[max(snapshots, default=0) :]
+
+def _label(part: str) -> str:
+    return part.split("-", 1)[1]
+
+
+def _since_snapshot(parts: list[str]) -> list[str]:
+    snapshots = [place for place, part in enumerate(parts) if _label(part) == SNAPSHOT]
+    return parts[max(snapshots, default=0) :]

@@ -10,12 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tastemap.runtime import is_local
 from tastemap.sources.layouts import Layout
 from tastemap.sources.tables import SCHEMAS, read_table, table_path
 from tastemap.sources.text_files import decode_lines, read_lines
 from tastemap.storage.folders import TableFolder
 
 REPLAY_BATCHES = 3
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # State that grows with the number of users belongs on disk rather than on the executors' heap.
 STATE_ON_DISK = {
@@ -65,8 +67,7 @@ class Feed:
             writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        # Stateful streams cannot coalesce their partitions at run time, so size them by the cluster.
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        partitions = {SHUFFLE_PARTITIONS: str(_state_partitions(spark))}
         with _session_defaults(spark, partitions | (defaults or {})):
             query = writer.option("checkpointLocation", output.path("checkpoint")).start()
         try:
@@ -133,6 +134,16 @@ def _files_per_batch(n_files: int) -> int:
     return max(1, round(n_files / REPLAY_BATCHES))
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """A stream keeps its number of partitions for life and never coalesces them.
+
+    One machine needs no more than it has cores. A cluster may still be growing when the stream
+    starts, so it gets at least Spark's default.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Fill in unset settings while a stream starts, which is when it takes its own copy of them."""
