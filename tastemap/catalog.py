@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tastemap.plans import (
     clustering,
+    diagnostics,
     embeddings,
     evaluation,
     exploration,
@@ -26,6 +27,7 @@ _MODULES = (
     clustering,
     evaluation,
     scoring,
+    diagnostics,
     embeddings,
     stored_segments,
     loading,
@@ -34,6 +36,11 @@ _MODULES = (
 )
 
 
+def summary(job: Callable) -> str:
+    """What a job does, in the first line of its docstring."""
+    return inspect.getdoc(job).splitlines()[0].replace("``", "")
+
+
 def _is_job(function: Callable) -> bool:
     """A job returns a DataFrame and needs nothing but a session and a data folder."""
     signature = inspect.signature(function)

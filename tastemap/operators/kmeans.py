@@ -49,7 +49,8 @@ def _repeatable_fits(points: Points, k_values: Sequence[int]) -> Fits:
 
 
 def _estimator(k: int, seed: int) -> KMeans:
-    return KMeans(k=k, seed=seed, maxIter=lloyd.MAX_ITERATIONS, tol=TOLERANCE)
+    # The block solver, which Spark would pick for dense vectors, fails on fewer than k distinct points.
+    return KMeans(k=k, seed=seed, maxIter=lloyd.MAX_ITERATIONS, tol=TOLERANCE, solver="row")
 
 
 def _spark_ml_fits(points: Points, estimators: Mapping[int, KMeans]) -> Fits:

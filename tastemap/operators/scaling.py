@@ -26,11 +26,17 @@ class IncompleteFeaturesError(ValueError):
 
 
 def assemble(frame: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add ``features_raw``: the named columns as an array, or null if any of them is null."""
+    """Add ``features_raw``, the named columns as an array, and whether it ``is_complete`` without a null.
+
+    Filter on ``is_complete`` rather than on the array. Spark splits it into one condition per column,
+    whereas a single condition on 27 computed columns takes it exponential time to optimize.
+    """
     columns = [f"`{name}`" for name in names]
-    complete = " AND ".join(f"{column} IS NOT NULL" for column in columns)
-    vector = f"CAST(array({', '.join(columns)}) AS ARRAY<DOUBLE>)"
-    return frame.withColumn("features_raw", F.expr(f"if({complete}, {vector}, NULL)"))
+    return frame.selectExpr(
+        "*",
+        f"CAST(array({', '.join(columns)}) AS ARRAY<DOUBLE>) AS features_raw",
+        " AND ".join(f"{column} IS NOT NULL" for column in columns) + " AS is_complete",
+    )
 
 
 @dataclass(frozen=True)
@@ -47,14 +53,14 @@ class Scaler:
 
     @classmethod
     def fit(cls, frame: DataFrame, names: Sequence[str], strict: bool = False) -> Scaler:
-        """Measure ``features_raw`` in one pass.
+        """Measure the vectors of ``assemble`` in one pass.
 
-        Rows whose vector is null are counted and left out; in ``strict`` mode they stop the job.
+        Incomplete rows are counted and left out; in ``strict`` mode they stop the job.
         """
         # Values that differ only by the order of summation must not be blown up to unit variance.
         is_constant = f"max(value) - min(value) <= {ROUNDING} * abs(max(value))"
         positions = (
-            frame.select(F.posexplode_outer("features_raw").alias("position", "value"))
+            frame.selectExpr("posexplode_outer(if(is_complete, features_raw, NULL)) AS (position, value)")
             .groupBy("position")
             .agg(
                 F.expr("count(*) AS n_rows"),
@@ -84,7 +90,7 @@ class Scaler:
         return small_table(spark, rows, SCALER_SCHEMA)
 
     def transform(self, frame: DataFrame) -> DataFrame:
-        """Keep the rows that have ``features_raw`` and add the standardized ``features``.
+        """Keep the complete rows of ``assemble`` and add the standardized ``features``.
 
         A scaler that was fitted on no rows can scale none.
         """
@@ -92,7 +98,7 @@ class Scaler:
             f"(features_raw[{no}] - double('{mean!r}')) / double('{std!r}')" if std else "0D"
             for no, (mean, std) in enumerate(zip(self.means, self.stds))
         )
-        usable = frame.where("features_raw IS NOT NULL") if self.n_rows else frame.limit(0)
+        usable = frame.where("is_complete") if self.n_rows else frame.limit(0)
         return usable.withColumn("features", F.expr(f"array({', '.join(scaled)})"))
 
 
@@ -112,6 +118,6 @@ class Standardized:
 
 
 def standardize(frame: DataFrame, id_column: str, names: Sequence[str], strict: bool = False) -> Standardized:
-    """Fit a scaler on ``features_raw`` and apply it. The frame is read more than once, so store it first."""
+    """Fit a scaler on assembled vectors and apply it. The frame is read more than once, so store it first."""
     scaler = Scaler.fit(frame, names, strict)
     return Standardized(scaler.transform(frame), id_column, scaler.n_rows, scaler)

@@ -22,16 +22,16 @@ def segment_embeddings(
     width: int = EMBEDDING_WIDTH,
 ) -> DataFrame:
     """Standardize the embeddings, fit several cluster counts repeatably and assign them to the best."""
-    embeddings = _usable_embeddings(spark, data_dir, width).withColumnRenamed("embedding", "features_raw")
-    vectors = standardize(embeddings, "vec_id", [f"embedding_{position}" for position in range(width)])
+    names = [f"embedding_{position}" for position in range(width)]
+    vectors = standardize(_read_vectors(spark, data_dir, width), "vec_id", names)
     assigned = sweep(vectors, REPEATABLE, k_values).assign(vectors.frame)
     return assigned.select("vec_id", "cluster", "sq_distance", "best_k", "silhouette")
 
 
 def embedding_label_silhouette(spark: SparkSession, data_dir: str, width: int = EMBEDDING_WIDTH) -> DataFrame:
     """Judge a grouping made elsewhere: size, within-group error and silhouette of each label."""
-    labelled = _usable_embeddings(spark, data_dir, width).where("label IS NOT NULL")
-    scored = with_silhouettes(labelled.select("label", F.col("embedding").alias("features")), "label", width)
+    labelled = _read_vectors(spark, data_dir, width).where("is_complete AND label IS NOT NULL")
+    scored = with_silhouettes(labelled.select("label", F.col("features_raw").alias("features")), "label", width)
     return scored.groupBy("label").agg(
         F.count("*").alias("n_vectors"),
         # The mean distance between two members is twice their sample variance.
@@ -40,7 +40,11 @@ def embedding_label_silhouette(spark: SparkSession, data_dir: str, width: int =
     )
 
 
-def _usable_embeddings(spark: SparkSession, data_dir: str, width: int) -> DataFrame:
-    """The rows whose embedding has exactly ``width`` finite values, taken as doubles."""
-    usable = read_table(spark, data_dir, "embeddings").where(is_finite_vector("embedding", width))
-    return usable.withColumn("embedding", F.col("embedding").cast("array<double>"))
+def _read_vectors(spark: SparkSession, data_dir: str, width: int) -> DataFrame:
+    """The embeddings as assembled vectors of doubles, complete if they hold exactly ``width`` finite values."""
+    return read_table(spark, data_dir, "embeddings").select(
+        "vec_id",
+        "label",
+        F.col("embedding").cast("array<double>").alias("features_raw"),
+        is_finite_vector("embedding", width).alias("is_complete"),
+    )

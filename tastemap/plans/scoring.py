@@ -11,10 +11,32 @@ from tastemap.operators.kmeans import DEFAULT_K, REPEATABLE
 from tastemap.operators.model import SegmentModel
 from tastemap.operators.points import cached_points
 from tastemap.plans.features import DEFAULT_CUTOFF, user_vectors
+from tastemap.plans.staging import StagedFiles
+from tastemap.sources.layouts import Dialect
 from tastemap.sources.tables import RatingData, read_rating_data
 from tastemap.storage.folders import TableFolder
 
 
+def score_users(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    output_dir: str | None = None,
+    dialect: Dialect | None = None,
+) -> DataFrame:
+    """Write the table ``scores``: every user's segment under the model that a run saved in ``model_dir``.
+
+    The users come from typed tables, or from raw files if a ``dialect`` is given. Nothing is refitted.
+    """
+    model = SegmentModel.load(TableFolder(spark, model_dir))
+    if dialect:
+        data = StagedFiles(data_dir, dialect, TableFolder(spark)).rating_data()
+    else:
+        data = read_rating_data(spark, data_dir)
+    scores = model.score(data).select("user_id", "cluster", "sq_distance")
+    return TableFolder(spark, output_dir).write("scores", scores)
+
+
 def score_new_users(
     spark: SparkSession,
     data_dir: str,
@@ -29,7 +51,7 @@ def score_new_users(
     """
     output = TableFolder(spark, output_dir)
     data = read_rating_data(spark, data_dir)
-    model, trained = _train(data.where(F.col("ts") < cutoff), k)
+    model, trained = train(data.where(F.col("ts") < cutoff), k)
     model.save(output)
 
     newcomers = replace(data, users=data.users.join(trained, "user_id", "left_anti"))
@@ -44,11 +66,11 @@ def segment_migration(
     Each period's features come from its own ratings; undated ratings belong to neither.
     """
     data = read_rating_data(spark, data_dir)
-    model, trained = _train(data.where(F.col("ts") < cutoff), k)
+    model, trained = train(data.where(F.col("ts") < cutoff), k)
     return profiles.migration(trained, model.score(data.where(F.col("ts") >= cutoff)))
 
 
-def _train(data: RatingData, k: int) -> tuple[SegmentModel, DataFrame]:
+def train(data: RatingData, k: int) -> tuple[SegmentModel, DataFrame]:
     """A repeatable model, and the users that it was trained on with their clusters."""
     occupations = OccupationIndex.fit(data.users)
     vectors = user_vectors(data, occupations)

@@ -19,7 +19,7 @@ only the rest. If the input or the settings have changed, it starts afresh.
 import hashlib
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +60,8 @@ def segment_users(
     Fits each cluster count from a seeded random start and keeps the best silhouette. Writes the
     assignments, the reports and the winning model, and returns each user's cluster.
     """
-    return _segment_tables(spark, data_dir, output_dir, RANDOM, k_values).drop("sq_distance", "wssse")
+    run = _Run(TableFolder(spark, output_dir), RANDOM, k_values)
+    return run.on_tables(data_dir).drop("sq_distance", "wssse")
 
 
 def segment_users_repeatable(
@@ -73,8 +74,8 @@ def segment_users_repeatable(
 
     Writes the same tables as ``segment_users`` and likewise resumes after a stop.
     """
-    assignments = _segment_tables(spark, data_dir, output_dir, REPEATABLE, k_values)
-    return assignments.drop("num_ratings", "avg_rating")
+    run = _Run(TableFolder(spark, output_dir), REPEATABLE, k_values)
+    return run.on_tables(data_dir).drop("num_ratings", "avg_rating")
 
 
 def segment_files(
@@ -89,16 +90,8 @@ def segment_files(
 
     Works like ``segment_users`` and also reports malformed lines and repeated ids.
     """
-    dialect = dialect or dialect_of(data_dir)
-    output = TableFolder(spark, output_dir)
-    _claim(output, [locate(spark, data_dir, layout) for layout in dialect.layouts], method, k_values)
-    files = StagedFiles(data_dir, dialect, output.subfolder("stages"))
-    file_reports = {
-        "reports/malformed_lines": files.malformed_lines,
-        "reports/repeated_ids": partial(repeats_in_files, spark, data_dir, dialect.keyed),
-        **files.set_aside(),
-    }
-    return _segment(files.rating_data(), output, method, k_values, file_reports).drop("sq_distance", "wssse")
+    run = _Run(TableFolder(spark, output_dir), method, k_values)
+    return run.on_files(data_dir, dialect or dialect_of(data_dir)).drop("sq_distance", "wssse")
 
 
 def segment_users_dialect_a(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -111,9 +104,7 @@ def segment_users_dialect_b(spark: SparkSession, data_dir: str, output_dir: str
     return segment_files(spark, data_dir, output_dir, dialect=DIALECT_B)
 
 
-def segment_report(
-    spark: SparkSession, data_dir: str, k_values: Sequence[int] = DEFAULT_K_VALUES
-) -> DataFrame:
+def segment_report(spark: SparkSession, data_dir: str, k_values: Sequence[int] = DEFAULT_K_VALUES) -> DataFrame:
     """Describe each cluster of the best repeatable fit: size, demographics, habits, occupations, center."""
     data = read_rating_data(spark, data_dir)
     vectors = user_vectors(data)
@@ -121,92 +112,94 @@ def segment_report(
     return _describe_winner(comparison, materialize(_assignments(comparison, vectors)), data.users)
 
 
-def _segment_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None, method: Method, k_values: Sequence[int]
-) -> DataFrame:
-    output = TableFolder(spark, output_dir)
-    inputs = [table_path(spark, data_dir, name) for name in ("ratings", "user_profiles", "movies")]
-    _claim(output, inputs, method, k_values)
-    return _segment(read_rating_data(spark, data_dir), output, method, k_values, {})
-
-
-def _claim(output: TableFolder, inputs: list[SharedPath], method: Method, k_values: Sequence[int]) -> None:
-    """Tie the output folder to this input and these settings, moving aside the results of any others."""
-    run = repr(([path.fingerprint() for path in inputs], method.name, sorted(k_values)))
-    marker = output.root / "stages" / f"_run-{hashlib.sha256(run.encode()).hexdigest()}"
-    if marker.exists():
-        log.info("Resuming the run in %s", output.root.uri)
-        return
-    for name in ("assignments", "model", "reports", "set_aside", "stages"):
-        output.retire(name)
-    marker.touch()
-
-
-def _segment(
-    data: RatingData,
-    output: TableFolder,
-    method: Method,
-    k_values: Sequence[int],
-    extra_reports: Mapping[str, Callable[[], DataFrame]],
-) -> DataFrame:
-    """Aggregate the ratings once, then cluster the users while the reports on the input are written.
-
-    The stored features include the raters without a profile and the profiles without ratings, so the
-    reports need not group the ratings by user again.
-    """
-    occupations = OccupationIndex.fit(data.users) if has_text_occupations(data.users) else None
-    everyone = output.write_once(
-        "stages/features", lambda: build_features(data, occupations, keep=PRESENCE_COLUMNS, how="full")
-    )
-    input_reports = {
-        "reports/exploration": lambda: exploration_figures(data.ratings, data.users, everyone),
-        "reports/users_left_out": lambda: users_per(reasons_left_out(everyone), "reason"),
-        **extra_reports,
-    }
-    steps = [partial(output.write_missing, input_reports)]
-    if not all(map(output.has, ("assignments", "model", "reports/k_comparison", "reports/segments"))):
-        steps.append(partial(_cluster, everyone, data.users, occupations, output, method, k_values))
-    concurrently(output.spark, *steps)
-    return output.read("assignments").drop("age", "gender_num")
-
-
-def _cluster(
-    features: DataFrame,
-    users: DataFrame,
-    occupations: OccupationIndex | None,
-    output: TableFolder,
-    method: Method,
-    k_values: Sequence[int],
-) -> None:
-    """Choose the best fit and write its model, its assignments and the reports on it."""
-    spark = output.spark
-    vectors = standardize_users(features)
-    comparison = _stored_sweep(vectors, output.subfolder("stages"), method, k_values)
-    log.info("Best cluster count for %d users: %s", vectors.n_rows, comparison.best_k)
-
-    def write_segments() -> None:
-        members = output.write_once("assignments", lambda: _assignments(comparison, vectors))
-        output.write_once("reports/segments", lambda: _describe_winner(comparison, members, users))
-
-    def write_choice() -> None:
-        output.write_once("reports/k_comparison", lambda: comparison.to_table(spark).drop("centers"))
-        if not output.has("model"):
-            SegmentModel(occupations, vectors.scaler, comparison.best_centers).save(output)
-
-    concurrently(spark, write_segments, write_choice)
-
-
-def _stored_sweep(
-    vectors: Standardized, stages: TableFolder, method: Method, k_values: Sequence[int]
-) -> Comparison:
-    """A sweep that stores each fit as it finishes and runs only those that are not stored yet."""
-    with cached_points(vectors) as points:
-        stored = [k for k in k_values if stages.has(f"fit_k{k}")]
-        centers = {k: Centers.from_table(stages.read(f"fit_k{k}"), points.width) for k in stored}
-        for k, fit in method.fit_each(points, [k for k in k_values if k not in stored]):
-            stages.write(f"fit_k{k}", fit.centers.to_table(stages.spark))
-            centers[k] = fit.centers
-        return compare(points, centers)
+@dataclass(frozen=True)
+class _Run:
+    """One segmentation. Every stage ends in a table of ``output`` and is skipped if that is there."""
+
+    output: TableFolder
+    method: Method
+    k_values: Sequence[int]
+
+    def on_tables(self, data_dir: str) -> DataFrame:
+        spark = self.output.spark
+        self._claim_output([table_path(spark, data_dir, name) for name in ("ratings", "user_profiles", "movies")])
+        data = read_rating_data(spark, data_dir)
+        return self._segment(data, data.users, {})
+
+    def on_files(self, data_dir: str, dialect: Dialect) -> DataFrame:
+        spark = self.output.spark
+        self._claim_output([locate(spark, data_dir, layout) for layout in dialect.layouts])
+        files = StagedFiles(data_dir, dialect, self.output.subfolder("stages"))
+        file_reports = {
+            "reports/malformed_lines": files.malformed_lines,
+            "reports/repeated_ids": partial(repeats_in_files, spark, data_dir, dialect.keyed),
+            **files.set_aside(),
+        }
+        return self._segment(files.rating_data(), files.rows_as_listed(dialect.users), file_reports)
+
+    def _claim_output(self, inputs: list[SharedPath]) -> None:
+        """Tie the output folder to this input and these settings, moving aside the results of any others."""
+        run = repr(([path.fingerprint() for path in inputs], self.method.name, sorted(self.k_values)))
+        marker = self.output.root / "stages" / f"_run-{hashlib.sha256(run.encode()).hexdigest()}"
+        if marker.exists():
+            log.info("Resuming the run in %s", self.output.root.uri)
+            return
+        for name in ("stages", "assignments", "model", "reports", "set_aside"):
+            self.output.retire(name)
+        marker.touch()
+
+    def _segment(
+        self, data: RatingData, listed_users: DataFrame, extra_reports: Mapping[str, Callable[[], DataFrame]]
+    ) -> DataFrame:
+        """Aggregate the ratings once, then cluster the users while the reports on the input are written.
+
+        The stored features include the raters without a profile and the profiles without ratings, so
+        the reports need not group the ratings by user again.
+        """
+        output = self.output
+        occupations = OccupationIndex.fit(data.users) if has_text_occupations(data.users) else None
+        everyone = output.write_once(
+            "stages/features", lambda: build_features(data, occupations, keep=PRESENCE_COLUMNS, how="full")
+        )
+        input_reports = {
+            "reports/exploration": lambda: exploration_figures(data.ratings, listed_users, everyone),
+            "reports/users_left_out": lambda: users_per(reasons_left_out(everyone), "reason"),
+            **extra_reports,
+        }
+        steps = [partial(output.write_missing, input_reports)]
+        if not all(map(output.has, ("assignments", "model", "reports/k_comparison", "reports/segments"))):
+            steps.append(partial(self._cluster, everyone, data.users, occupations))
+        concurrently(output.spark, *steps)
+        return output.read("assignments").drop("age", "gender_num")
+
+    def _cluster(self, features: DataFrame, users: DataFrame, occupations: OccupationIndex | None) -> None:
+        """Choose the best fit and write its model, its assignments and the reports on it."""
+        output = self.output
+        vectors = standardize_users(features)
+        comparison = self._sweep(vectors)
+        log.info("Best cluster count for %d users: %s", vectors.n_rows, comparison.best_k)
+
+        def write_segments() -> None:
+            members = output.write_once("assignments", lambda: _assignments(comparison, vectors))
+            output.write_once("reports/segments", lambda: _describe_winner(comparison, members, users))
+
+        def write_choice() -> None:
+            output.write_once("reports/k_comparison", lambda: comparison.to_table(output.spark).drop("centers"))
+            if not output.has("model"):
+                SegmentModel(occupations, vectors.scaler, comparison.best_centers).save(output)
+
+        concurrently(output.spark, write_segments, write_choice)
+
+    def _sweep(self, vectors: Standardized) -> Comparison:
+        """A sweep that stores each fit as it finishes and runs only those that are not stored yet."""
+        stages = self.output.subfolder("stages")
+        with cached_points(vectors) as points:
+            stored = [k for k in self.k_values if stages.has(f"fit_k{k}")]
+            centers = {k: Centers.from_table(stages.read(f"fit_k{k}"), points.width) for k in stored}
+            for k, fit in self.method.fit_each(points, [k for k in self.k_values if k not in stored]):
+                stages.write(f"fit_k{k}", fit.centers.to_table(stages.spark))
+                centers[k] = fit.centers
+            return compare(points, centers)
 
 
 def _assignments(comparison: Comparison, vectors: Standardized) -> DataFrame:

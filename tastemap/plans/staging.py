@@ -39,6 +39,10 @@ class StagedFiles:
             kept_rows(movies, "movie_id").select("movie_id", "title", bits_from_flags().alias("genre_bits")),
         )
 
+    def rows_as_listed(self, layout: Layout) -> DataFrame:
+        """All rows of one file, before copies are dropped or any are set aside."""
+        return parse_rows(self._lines[layout], layout)
+
     def set_aside(self) -> dict[str, Callable[[], DataFrame]]:
         """Per table name ``set_aside/<source>``, how to list the rows with a null or conflicting id."""
         return {f"set_aside/{layout.source}": partial(self._set_aside, layout) for layout in self._dialect.keyed}
@@ -53,8 +57,7 @@ class StagedFiles:
     def _parse(self, layout: Layout) -> DataFrame:
         if layout is self._dialect.ratings:
             return parse_lines(self._lines[layout], layout).drop("line", "ts")
-        return fold_by_id(parse_rows(self._lines[layout], layout), layout.id_column)
+        return fold_by_id(self.rows_as_listed(layout), layout.id_column)
 
     def _set_aside(self, layout: Layout) -> DataFrame:
-        rows = parse_rows(self._lines[layout], layout)
-        return rows_set_aside(rows, self._stored[layout.source], layout.id_column)
+        return rows_set_aside(self.rows_as_listed(layout), self._stored[layout.source], layout.id_column)
