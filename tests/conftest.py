@@ -7,17 +7,26 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tastemap.operators.joins import BROADCAST_SETTING
+from tastemap.storage.folders import TableFolder
 from tests import samples
 from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")
-def spark():
+def shared_dir(tmp_path_factory):
+    """Stands in for the folder that a cluster shares among its executors."""
+    return str(tmp_path_factory.mktemp("shared"))
+
+
+@pytest.fixture(scope="session")
+def spark(shared_dir):
     session = (
         SparkSession.builder.master("local[*]")
         .appName("tastemap-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.checkpoint.dir", shared_dir)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -41,6 +50,12 @@ def awkward_dir(tmp_path_factory):
     return samples.write_tables(tmp_path_factory.mktemp("awkward"), samples.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def awkward_files_dir(tmp_path_factory):
+    """The same lines as real text files of both dialects, in a folder named for dialect B."""
+    return samples.write_text_files(tmp_path_factory.mktemp("files") / "ml-1m", samples.awkward_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return samples.write_tables(tmp_path_factory.mktemp("empty"), {})
@@ -56,6 +71,11 @@ def two_kinds_dir(tmp_path_factory):
     return samples.write_tables(tmp_path_factory.mktemp("two_kinds"), samples.cloned_tables(n_kinds=2))
 
 
+@pytest.fixture
+def output(spark, tmp_path):
+    return TableFolder(spark, str(tmp_path / "out"))
+
+
 @pytest.fixture
 def nothing_fits_a_broadcast(spark):
     """Makes every operator take the path that it takes on very large tables."""

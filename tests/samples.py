@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tastemap.functions.genres import GENRES
+from tastemap.plans.ingestion import ALL_LAYOUTS
 
 NAN, INF = float("nan"), float("inf")
 NEW_YEAR_2023 = 1_672_531_200
@@ -52,6 +53,15 @@ def write_tables(folder, tables):
     return str(folder)
 
 
+def write_text_files(folder, tables):
+    """Write the tables of raw lines as the text files that they stand for."""
+    folder.mkdir()
+    for layout in ALL_LAYOUTS:
+        lines = (line if isinstance(line, bytes) else line.encode() for (line,) in tables[layout.source])
+        (folder / layout.file_name).write_bytes(b"".join(line + b"\n" for line in lines))
+    return str(folder)
+
+
 def awkward_tables():
     """Some sixty users, with every kind of odd row that the tables may hold."""
     chance = random.Random(7)
@@ -130,7 +140,8 @@ def _as_lines(tables, spoil):
             made += [separator.join(row[:-1]), made[2] + separator, separator * (len(row) - 1), ":" + made[3]]
             made += [separator.join([*rows[4][:-1], "9"]), separator.join([row[0] + ":", *row[1:]])]
             for no, number in enumerate(ODD_NUMBERS):
-                made += [separator.join([number, *row[1:]]), separator.join([str(500 + no), *[number] * (len(row) - 1)])]
+                made.append(separator.join([number, *row[1:]]))
+                made.append(separator.join([str(500 + no), *[number] * (len(row) - 1)]))
         return made
 
     def latin_1(made):

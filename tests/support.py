@@ -6,9 +6,31 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pytest
 
 from tastemap.operators.scaling import Scaler, Standardized
 from tastemap.runtime import small_table
+from tastemap.storage.folders import TableFolder
+
+
+class Stop(Exception):
+    """Stands in for whatever ends a job early."""
+
+
+@contextmanager
+def stopping_at_write(suffix, finished=False):
+    """Fail at the table whose name ends so, leaving its rows behind, and its marker too if ``finished``."""
+    write = TableFolder.write
+
+    def write_or_stop(folder, name, frame, **options):
+        if not name.endswith(suffix):
+            return write(folder, name, frame, **options)
+        frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finished).parquet(folder.path(name))
+        raise Stop(name)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(TableFolder, "write", write_or_stop)
+        yield
 
 
 @contextmanager
@@ -70,11 +92,19 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def as_vectors(spark, matrix, ids=None):
+def plain_vectors(features_sql, data_dir):
+    """The ids of the users without a null feature, in order, and the matrix of their standardized features."""
+    rows = sorted(row for row in run_sql(features_sql, data_dir)[1] if None not in row)
+    matrix = np.array([row[1:] for row in rows])
+    stds = np.where(np.ptp(matrix, axis=0) > 0, matrix.std(axis=0, ddof=1), np.inf)
+    return [row[0] for row in rows], (matrix - matrix.mean(axis=0)) / stds
+
+
+def as_vectors(spark, matrix, ids=None, n_partitions=1):
     """A matrix as if it were standardized rows, keyed by ``id``."""
     matrix = np.asarray(matrix, dtype=float)
     ids = range(len(matrix)) if ids is None else ids
-    frame = small_table(spark, zip(ids, matrix), "id BIGINT, features ARRAY<DOUBLE>")
+    frame = small_table(spark, zip(ids, matrix), "id BIGINT, features ARRAY<DOUBLE>").repartition(n_partitions)
     width = matrix.shape[1]
     scaler = Scaler(tuple(f"x{no}" for no in range(width)), len(matrix), (0.0,) * width, (1.0,) * width)
     return Standardized(frame, "id", len(matrix), scaler)

@@ -1,41 +1,31 @@
 """Every job whose result can be stated exactly returns what its DuckDB statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tastemap.catalog import JOBS
-from tastemap.plans import (
-    clustering_sql,
-    embeddings_sql,
-    evaluation_sql,
-    exploration_sql,
-    features_sql,
-    ingestion_sql,
-    scoring_sql,
-    segmentation_sql,
-    stored_segments_sql,
-)
-from tastemap.streaming import final_tables_sql
+from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql
 
-SQL_MODULES = (
-    clustering_sql,
-    embeddings_sql,
-    evaluation_sql,
-    exploration_sql,
-    features_sql,
-    final_tables_sql,
-    ingestion_sql,
-    scoring_sql,
-    segmentation_sql,
-    stored_segments_sql,
-)
-STATEMENTS = {
-    job: getattr(module, job.upper()) for job in JOBS for module in SQL_MODULES if hasattr(module, job.upper())
-}
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run several at a time because one small job leaves most cores idle."""
+
+    def compare(job, data_dir):
+        assert_matches_sql(JOBS[job](spark, data_dir), STATEMENTS[job], data_dir)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (case["folder"], case["job"]): pool.submit(compare, case["job"], request.getfixturevalue(case["folder"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir", "empty_dir"])
-def test_job_matches_its_sql(spark, request, folder, job):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(JOBS[job](spark, data_dir), STATEMENTS[job], data_dir)
+def test_job_matches_its_sql(comparisons, folder, job):
+    comparisons[folder, job].result()
