@@ -19,7 +19,17 @@ def input_checks(data: RatingData) -> DataFrame:
     per_user = _rating_rows_per_id(data.ratings, data.users, "user_id")
     per_movie = _rating_rows_per_id(data.ratings, data.movies, "movie_id")
     checks = [
-        _rating_checks(data.ratings),
+        _report(
+            clean_ratings(data.ratings),
+            null_ts=("count_if(ts IS NULL)", "count(*)"),
+            missing_rating=("count_if(rating IS NULL)", "count(*)"),
+            off_scale_rating=(f"count_if(rating NOT BETWEEN {LOWEST_STARS} AND {HIGHEST_STARS})", "count(*)"),
+        ),
+        _report(
+            _rating_rows_per_pair(data.ratings),
+            repeated_row=("sum(n - n_distinct)", "sum(n)"),
+            repeated_pair=("sum(n - 1) FILTER (WHERE user_id IS NOT NULL AND movie_id IS NOT NULL)", "sum(n)"),
+        ),
         _report(
             per_user,
             null_user_id=("sum(n) FILTER (WHERE user_id IS NULL)", "sum(n)"),
@@ -70,24 +80,10 @@ def _rating_rows_per_id(ratings: DataFrame, register: DataFrame, key: str) -> Da
     return counts.join(register.withColumn("listed", F.lit(True)), key, "full")
 
 
-def _rating_checks(ratings: DataFrame) -> DataFrame:
-    """Checks on the rating table alone: rows are folded into distinct rows, and those into pairs."""
-    rows = clean_ratings(ratings.groupBy("user_id", "movie_id", "rating", "ts").agg(F.count("*").alias("n")))
-    pairs = rows.groupBy("user_id", "movie_id").agg(
-        F.expr("sum(n) AS n"),
-        F.expr("count(*) AS n_distinct"),
-        F.expr("sum(n) FILTER (WHERE ts IS NULL) AS n_undated"),
-        F.expr("sum(n) FILTER (WHERE rating IS NULL) AS n_missing"),
-        F.expr(f"sum(n) FILTER (WHERE rating NOT BETWEEN {LOWEST_STARS} AND {HIGHEST_STARS}) AS n_off_scale"),
-    )
-    return _report(
-        pairs,
-        null_ts=("sum(n_undated)", "sum(n)"),
-        missing_rating=("sum(n_missing)", "sum(n)"),
-        off_scale_rating=("sum(n_off_scale)", "sum(n)"),
-        repeated_row=("sum(n - n_distinct)", "sum(n)"),
-        repeated_pair=("sum(n - 1) FILTER (WHERE user_id IS NOT NULL AND movie_id IS NOT NULL)", "sum(n)"),
-    )
+def _rating_rows_per_pair(ratings: DataFrame) -> DataFrame:
+    """Every pair of user and movie with its ``n`` rows, of which ``n_distinct`` differ."""
+    distinct = ratings.groupBy("user_id", "movie_id", "rating", "ts").count()
+    return distinct.groupBy("user_id", "movie_id").agg(F.sum("count").alias("n"), F.count("*").alias("n_distinct"))
 
 
 def _report(frame: DataFrame, **checks: tuple[str, str]) -> DataFrame:

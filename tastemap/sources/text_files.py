@@ -4,6 +4,8 @@ The files have no header, comments or quoting, and no line may stop a job. Spark
 used because it takes 'NaN', '1e3' or '4,5' for numbers and cannot say what is wrong with a line.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from tastemap.storage.paths import SharedPath
 # An optional sign and ASCII digits, with spaces around them; decimals may add a point and digits.
 _WHOLE_NUMBER = r"^ *[+-]?[0-9]+ *\z"
 _DECIMAL_NUMBER = r"^ *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
+# At index n, the least number of n digits. A field of n bytes that reaches it holds nothing but digits.
+_LEAST_BY_DIGITS = f"array(NULL, {', '.join(f'{10**zeros}L' for zeros in range(19))})"
 
 # The cheap comparison settles every line that starts with a visible character.
 _IS_BLANK = "(line < '!' AND btrim(line, ' \t') = '')"
@@ -61,10 +65,8 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     Missing, empty and unreadable fields are null and extra fields are ignored. ``fault`` is null
     for a sound line, else the first of blank, too_few_fields, too_many_fields and bad_number.
     """
-    # No line holds a line feed, and splitting at one character spares a regular expression per line.
-    pieces = F.split(F.replace("line", F.lit(layout.separator), F.lit("\n")), "\n")
     # Filters cannot pass a generator, so later conditions reuse this split instead of repeating it.
-    split = lines.select("line", F.explode(F.array(pieces)).alias("pieces"))
+    split = lines.select("line", F.explode(F.array(_split(layout.separator))).alias("pieces"))
     typed = split.selectExpr(
         "*", *(f"{_field(place, kind)} AS {name}" for place, (name, kind) in enumerate(layout.fields.items()))
     )
@@ -95,12 +97,23 @@ def read_rows(
     return parse_rows(read_lines(spark, data_dir, layout), layout, tally)
 
 
+def _split(separator: str) -> Column:
+    """Splitting at one character spares a regular expression, and no line holds a line feed of its own."""
+    if len(separator) == 1:
+        return F.split("line", re.escape(separator))
+    return F.split(F.replace("line", F.lit(separator), F.lit("\n")), "\n")
+
+
 def _field(place: int, kind: str) -> str:
+    """Spark's cast takes more than the patterns allow. Bare digits, the usual case, are spared the pattern."""
     piece = f"get(pieces, {place})"
     if kind == "STRING":
         return f"nullif({piece}, '')"
+    number = f"try_cast({piece} AS {kind})"
+    size = f"octet_length({piece})"
+    is_bare = f"{number} >= get({_LEAST_BY_DIGITS}, {size})" if kind == "BIGINT" else f"{size} = 1"
     pattern = _DECIMAL_NUMBER if kind == "DOUBLE" else _WHOLE_NUMBER
-    return f"if({piece} RLIKE r'{pattern}', try_cast({piece} AS {kind}), NULL)"
+    return f"if({is_bare} OR {piece} RLIKE r'{pattern}', {number}, NULL)"
 
 
 def _fault(layout: Layout) -> Column:

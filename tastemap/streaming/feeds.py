@@ -15,8 +15,13 @@ from tastemap.sources.layouts import Layout
 from tastemap.sources.tables import SCHEMAS, read_table, table_path
 from tastemap.sources.text_files import decode_lines, read_lines
 from tastemap.storage.folders import TableFolder
+from tastemap.storage.paths import SharedPath
 
 REPLAY_BATCHES = 3
+MIN_ROWS_PER_FILE = 100_000
+# Spark takes files whose names start with an underscore or a dot for its own records.
+_DATA_FILES = "[!_.]*"
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # State that grows with the number of users belongs on disk rather than on the executors' heap.
@@ -102,36 +107,36 @@ class Feed:
 
 
 def replay_ratings(spark: SparkSession, data_dir: str, output: TableFolder) -> Feed:
-    """Feed the stored rating table in several batches. A table of enough files is read where it lies."""
-    table = table_path(spark, data_dir, "ratings")
-    n_files = table.count("*.parquet")
-    if n_files >= REPLAY_BATCHES:
-        return Feed(table.uri, _files_per_batch(n_files))
-    return _replay(read_table(spark, data_dir, "ratings"), "parquet", output)
+    """Feed the stored rating table in several batches, to start a stream from history."""
+    return _replay(table_path(spark, data_dir, "ratings"), read_table(spark, data_dir, "ratings"), "parquet", output)
 
 
 def replay_lines(spark: SparkSession, data_dir: str, layout: Layout, output: TableFolder) -> Feed:
     """Feed the lines of a stored raw file in several batches of text files."""
-    return _replay(read_lines(spark, data_dir, layout), "text", output)
-
-
-def _replay(rows: DataFrame, file_format: str, output: TableFolder) -> Feed:
-    """Cut the rows into files under ``replay/``, once per output folder, without a shuffle."""
-    folder = output.root / "replay" / "files"
-    if not output.has("replay"):
-        output.retire("replay")
-        rows_per_file = max(1, math.ceil(rows.count() / REPLAY_BATCHES))
-        rows.write.option("maxRecordsPerFile", rows_per_file).save(folder.uri, file_format)
-        # Files are streamed oldest first; dating them by name keeps the table's own order.
-        now = int(time.time())
-        for age, file in enumerate(reversed(folder.glob("part-*"))):
-            file.set_modified((now - age) * 1000)
-        output.mark_finished("replay")
-    return Feed(folder.uri, _files_per_batch(folder.count("part-*")))
-
-
-def _files_per_batch(n_files: int) -> int:
-    return max(1, round(n_files / REPLAY_BATCHES))
+    source = SharedPath(spark, str(data_dir)) / layout.file_name
+    return _replay(source, read_lines(spark, data_dir, layout), "text", output)
+
+
+def _replay(source: SharedPath, rows: DataFrame, file_format: str, output: TableFolder) -> Feed:
+    """A ``source`` of enough files is read where it lies; otherwise its ``rows`` are cut into files first."""
+    if source.count(_DATA_FILES) < REPLAY_BATCHES:
+        source = output.root / "replay" / "files"
+        if not output.has("replay"):
+            output.retire("replay")
+            _cut_into_files(rows, file_format, source)
+            output.mark_finished("replay")
+    return Feed(source.uri, files_per_batch=max(1, round(source.count(_DATA_FILES) / REPLAY_BATCHES)))
+
+
+def _cut_into_files(rows: DataFrame, file_format: str, folder: SharedPath) -> None:
+    """Write enough files for every batch to keep the cores busy, without a shuffle."""
+    rows_per_batch = max(1, math.ceil(rows.count() / REPLAY_BATCHES))
+    n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows_per_batch / MIN_ROWS_PER_FILE))
+    rows.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / n_tasks)).save(folder.uri, file_format)
+    # Files are streamed oldest first; dating them by name keeps the table's own order.
+    now = int(time.time())
+    for age, file in enumerate(reversed(folder.glob(_DATA_FILES))):
+        file.set_modified((now - age) * 1000)
 
 
 def _state_partitions(spark: SparkSession) -> int:
