@@ -62,13 +62,13 @@ def _spark_ml_fits(points: Points, estimators: Mapping[int, KMeans]) -> Fits:
     """
     spark = points.rows.sparkSession
     n_partitions = _partitions_for(points.n_rows)
-    arranged = points.rows.repartition(n_partitions, "id").sortWithinPartitions("id").persist()
-    vectors = arranged.select(array_to_vector("features").alias("features"))
+    in_order = points.rows.repartition(n_partitions, "id").sortWithinPartitions("id")
+    arranged = in_order.withColumn("features", array_to_vector("features")).persist()
 
     def fit(estimator: KMeans) -> Fit:
         if not points.n_rows:
             return Fit(Centers.none(points.width), 0)
-        model = estimator.fit(vectors)
+        model = estimator.fit(arranged.select("features"))
         return Fit(Centers.numbered(model.clusterCenters()), model.summary.numIter)
 
     # Each fit caches its own copy of the points, so fits overlap only while cores would stand idle.

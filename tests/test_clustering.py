@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 
@@ -11,7 +12,7 @@ from tastemap.operators import centers as centers_module
 from tastemap.operators import evaluation, lloyd
 from tastemap.operators import points as points_module
 from tastemap.operators.centers import Centers
-from tastemap.operators.kmeans import RANDOM, REPEATABLE
+from tastemap.operators.kmeans import DEFAULT_SEED, RANDOM, REPEATABLE, TOLERANCE
 from tastemap.operators.online import OnlineCenters
 from tastemap.operators.points import cached_points
 from tastemap.operators.selection import compare, sweep
@@ -34,6 +35,15 @@ def test_fits_that_share_passes_equal_plain_ones(spark, monkeypatch, collected_v
         np.testing.assert_allclose(fits[k].centers.coordinates, plain_lloyd(CLOUD, CLOUD[places], 20))
 
 
+def test_from_the_same_start_the_iterations_end_where_those_of_spark_ml_do(spark):
+    vectors = as_vectors(spark, CLOUD)
+    ml_rows = vectors.frame.select(array_to_vector("features").alias("features"))
+    start, end = (KMeans(k=4, seed=DEFAULT_SEED, maxIter=n).fit(ml_rows).clusterCenters() for n in (0, 20))
+    with cached_points(vectors) as points:
+        history = lloyd.refine(points, Centers.numbered(start), TOLERANCE)
+    np.testing.assert_allclose(history[-1].coordinates, end)
+
+
 def test_a_fit_survives_losing_its_cached_blocks(spark):
     with cached_points(as_vectors(spark, CLOUD, n_partitions=3)) as points:
         fits = lloyd.iterate(points, {k: Centers.numbered(CLOUD[:k]) for k in (1, 4)}, tolerance=0)

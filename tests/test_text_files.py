@@ -1,11 +1,14 @@
 """Reading raw files. Every line here, corrupted or not, is made up for the tests."""
 
 import gzip
+import re
+from itertools import product
 
 import pytest
 from pyspark.sql import Observation
 
 from tastemap.plans import ingestion
+from tastemap.runtime import small_table
 from tastemap.sources.layouts import DIALECT_A, DIALECT_B, dialect_of
 from tastemap.sources.text_files import parse_lines, read_lines, read_rows
 from tests.support import assert_same_rows
@@ -33,6 +36,24 @@ def test_every_field_is_judged_by_itself(spark, tmp_path):
     assert {line: tuple(fields) for line, *fields in parsed.collect()} == RATING_LINES
 
 
+def test_every_short_text_is_a_number_exactly_when_it_looks_like_one(spark):
+    texts = ["".join(letters) for size in range(5) for letters in product("019+-. \t\x00\x7fed٣", repeat=size)]
+    texts += [str(sign * 2**bits + step) for sign in (1, -1) for bits in (31, 63) for step in (-1, 0)]
+
+    def whole(text, bits):
+        is_number = re.fullmatch(" *[+-]?[0-9]+ *", text) and -(2**bits) <= int(text) < 2**bits
+        return int(text) if is_number else None
+
+    def parsed(layout, field):
+        lines = small_table(spark, (("::".join([text] * 4),) for text in texts), "line STRING")
+        return [value for (value,) in parse_lines(lines, layout).select(field).collect()]
+
+    assert parsed(DIALECT_B.users, "age") == [whole(text, 31) for text in texts]
+    assert parsed(DIALECT_B.ratings, "ts") == [whole(text, 63) for text in texts]
+    decimals = [float(text) if re.fullmatch(r" *[+-]?[0-9]+(\.[0-9]+)? *", text) else None for text in texts]
+    assert parsed(DIALECT_B.ratings, "rating") == decimals
+
+
 def test_malformed_lines_are_counted_while_the_rows_are_read(spark, tmp_path):
     (tmp_path / "ratings.dat").write_text("\n".join(RATING_LINES), encoding="utf-8")
     tally = Observation()
