@@ -6,7 +6,8 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime, time, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tastemap.catalog import JOBS, summary
 from tastemap.operators.feature_store import FeatureStore
@@ -21,11 +22,11 @@ from tastemap.streaming.feeds import Feed
 SHOWN_ROWS = 60
 SHOWN_CHARACTERS = 100
 
-# The reports of a segmentation in the order in which they are shown, each with its sort columns.
+# The reports of a segmentation in the order in which they are shown, each with what it is sorted by.
 REPORTS = {
     "malformed_lines": ("source", "fault"),
     "repeated_ids": ("source", "id"),
-    "exploration": ("section", "rating", "label"),
+    "exploration": ("section", "rating", "-value", "label"),
     "users_left_out": ("reason",),
     "k_comparison": ("k",),
     "segments": ("cluster",),
@@ -53,7 +54,7 @@ def _segment(arguments: argparse.Namespace) -> None:
     reports = TableFolder(spark, arguments.output_dir).subfolder("reports")
     for name, order in REPORTS.items():
         if reports.has(name):
-            _show(name, reports.read(name).orderBy(*order))
+            _show(name, reports.read(name).orderBy(*map(F.expr, order)))
 
 
 def _score(arguments: argparse.Namespace) -> None:
@@ -83,10 +84,14 @@ def _run(arguments: argparse.Namespace) -> None:
         options["output_dir"] = arguments.output_dir
 
     spark = _session()
+    if "tally" in accepted and arguments.output_dir:
+        options["tally"] = Observation()
     result = job(spark, arguments.data_dir, **options)
     if arguments.output_dir and "output_dir" not in accepted:
         result = TableFolder(spark, arguments.output_dir).write(arguments.job, result)
     _show(arguments.job, result)
+    if "tally" in options:
+        print("{n_malformed} of {n_rows} rows came from malformed lines".format(**options["tally"].get))
 
 
 def _list_jobs(_: argparse.Namespace) -> None:

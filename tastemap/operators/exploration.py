@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.functions.genres import flags_from_bits, row_per_genre
-from tastemap.operators.features import clean_ratings, user_totals, with_genres
+from tastemap.functions.genres import GENRES, names_from_bits
+from tastemap.operators.features import clean_ratings, with_genres
 from tastemap.operators.ranking import top
 from tastemap.runtime import small_table, stack
 
@@ -78,17 +78,31 @@ def frequent_occupations(users: DataFrame, n: int = 10) -> DataFrame:
 def genre_evidence(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per genre: its movies, their ratings, the distinct users behind those, and their mean.
 
-    Raters are counted from the per-user totals, so no rating is expanded into one row per genre.
+    One pass folds the ratings both per user and per combination of genres. Only the combinations are
+    expanded into one row per genre, never the ratings.
     """
-    rated = row_per_genre(
-        n_ratings="ifnull(sum(n_{slug}), 0)",
-        n_raters="count(user_id) FILTER (WHERE n_{slug} > 0)",
-        avg_rating="try_divide(sum(sum_{slug}), sum(n_{slug}))",
+    rated = with_genres(clean_ratings(ratings).where("rating IS NOT NULL"), movies)
+    folded = (
+        rated.withColumn("combination", F.col("genre_bits"))
+        .groupingSets([["user_id"], ["combination"]], "user_id", "combination")
+        .agg(
+            F.bit_or("genre_bits").alias("genre_bits"),
+            F.when(F.isnotnull("combination"), F.count("*")).alias("n_ratings"),
+            F.when(F.isnotnull("combination"), F.sum("rating")).alias("rating_sum"),
+        )
+        .withColumn("n_raters", F.isnotnull("user_id").cast("int"))
+    )
+    listed = movies.select("genre_bits", F.lit(1).alias("n_movies"))
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("n_movies", "n_ratings", "n_raters", "rating_sum")]
+    combinations = stack([folded, listed]).groupBy("genre_bits").agg(*sums)
+    every_genre = small_table(ratings.sparkSession, zip(GENRES), "genre STRING")
+    return (
+        stack([combinations.withColumn("genre", F.explode(names_from_bits())), every_genre])
+        .groupBy("genre")
+        .agg(*sums)
+        .withColumn("avg_rating", F.try_divide("rating_sum", "n_ratings"))
+        .drop("rating_sum")
     )
-    listed = row_per_genre(n_movies="count_if(genre_{slug} = 1)")
-    rating_figures = user_totals(with_genres(ratings, movies)).agg(rated.alias("rows"))
-    movie_figures = movies.select(*flags_from_bits()).agg(listed.alias("rows"))
-    return movie_figures.select(F.inline("rows")).join(rating_figures.select(F.inline("rows")), "genre")
 
 
 def estimated_quantiles(frame: DataFrame, names: Sequence[str], percentiles: Sequence[int]) -> DataFrame:

@@ -30,10 +30,9 @@ def spaced_starts(points: Points, k_values: Sequence[int]) -> dict[int, Centers]
         return {k: Centers.none(points.width) for k in k_values}
     places = {k: [min((j * n + k - 1) // k, n - 1) for j in range(k)] for k in k_values}
     is_wanted = F.col("position").isin(sorted(set().union(*places.values())))
-    ids = number(points.rows.select("id"), ["id"])
-    id_at = {row.position: row.id for row in ids.where(is_wanted).collect()}
-    vector_of = dict(points.rows.where(F.col("id").isin(list(id_at.values()))).collect())
-    return {k: Centers.numbered([vector_of[id_at[place]] for place in places[k]]) for k in k_values}
+    id_at = {row.position: row.id for row in number(points.ids(), ["id"]).where(is_wanted).collect()}
+    vector_at = dict(zip(id_at, points.fetch(list(id_at.values()))))
+    return {k: Centers.numbered([vector_at[place] for place in places[k]]) for k in k_values}
 
 
 def iterate(

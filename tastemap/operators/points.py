@@ -1,6 +1,6 @@
 """Vectors held ready across the cluster for the many passes of a clustering."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -28,8 +28,8 @@ class Points:
     """``n_rows`` vectors of ``width`` features, in two forms.
 
     ``rows`` has one row of ``id`` and ``features`` per vector. ``blocks`` is cached and has one row
-    per few thousand vectors, packed as the bytes of a matrix. A pass over blocks converts no single
-    value on its way to NumPy, which makes it about twice as fast as a pass over rows.
+    per few thousand vectors: their ``ids``, and the bytes of their matrix as ``block``. A pass over
+    blocks converts no single value on its way to NumPy, so it is about twice as fast as one over rows.
     """
 
     rows: DataFrame
@@ -58,7 +58,7 @@ class Points:
                     sums += np.concatenate(measure(matrix), axis=None)
             yield pa.record_batch({"sums": [sums]})
 
-        per_task = self.blocks.mapInArrow(add_up, _SUMS_SCHEMA)
+        per_task = self._matrices.mapInArrow(add_up, _SUMS_SCHEMA)
         if self._n_tasks * ends[-1] <= MAX_COLLECTED_VALUES:
             sums = np.sum([row.sums for row in per_task.collect()], axis=0)
         else:
@@ -66,9 +66,25 @@ class Points:
             sums = np.array([value for _, value in sorted(slots.collect())])
         return [part.reshape(zero.shape) for part, zero in zip(np.split(sums, ends[:-1]), zeros)]
 
+    def ids(self) -> DataFrame:
+        """The ``id`` of every point, from the cache."""
+        return self.blocks.select(F.explode("ids").alias("id"))
+
+    def fetch(self, ids: Sequence[Hashable]) -> list[np.ndarray]:
+        """The vectors of a few points, from the cache."""
+        found = self.blocks.withColumn("id", F.explode(F.array_intersect("ids", F.lit(list(ids)))))
+        size = self.width * np.dtype(float).itemsize
+        first_byte = (F.array_position("ids", F.col("id")) - 1) * size + 1
+        packed = dict(found.select("id", F.substring("block", first_byte, size)).collect())
+        return [np.frombuffer(packed[one]) for one in ids]
+
+    @cached_property
+    def _matrices(self) -> DataFrame:
+        return self.blocks.select("block")
+
     @cached_property
     def _n_tasks(self) -> int:
-        return self.blocks.rdd.getNumPartitions()
+        return self._matrices.rdd.getNumPartitions()
 
 
 @contextmanager
@@ -81,10 +97,11 @@ def cached_points(vectors: Standardized) -> Iterator[Points]:
 
     def pack(batches: Batches) -> Batches:
         for batch in batches:
-            yield pa.record_batch({"block": [as_matrix(batch["features"], width).tobytes()]})
+            ids = pa.ListArray.from_arrays([0, len(batch)], batch["id"])
+            yield pa.record_batch({"ids": ids, "block": [as_matrix(batch["features"], width).tobytes()]})
 
     rows = vectors.frame.select(F.col(vectors.id_column).alias("id"), "features")
-    blocks = rows.select("features").mapInArrow(pack, "block BINARY").persist()
+    blocks = rows.mapInArrow(pack, f"ids ARRAY<{dict(rows.dtypes)['id']}>, block BINARY").persist()
     try:
         yield Points(rows, blocks, vectors.n_rows, width)
     finally:

@@ -112,7 +112,7 @@ def refresh_user_features(
     ``FeatureStore.merge`` with each new batch.
     """
     data = read_rating_data(spark, data_dir)
-    is_old = (F.col("ts") < cutoff).eqNullSafe(True)
+    is_old = F.isnotnull("ts") & (F.col("ts") < cutoff)
     store = FeatureStore(TableFolder(spark, output_dir))
     store.merge("history", data.where(is_old))
     store.merge("recent", data.where(~is_old))

@@ -51,10 +51,12 @@ def score_new_users(
     """
     output = TableFolder(spark, output_dir)
     data = read_rating_data(spark, data_dir)
-    model, trained = train(data.where(F.col("ts") < cutoff), k)
+    is_past = F.isnotnull("ts") & (F.col("ts") < cutoff)
+    model, trained = train(data.where(is_past), k)
     model.save(output)
 
-    newcomers = replace(data, users=data.users.join(trained, "user_id", "left_anti"))
+    # Whoever had a usable rating before the cutoff was clustered, so those ratings are not read again.
+    newcomers = replace(data.where(~is_past), users=data.users.join(trained, "user_id", "left_anti"))
     return SegmentModel.load(output).score(newcomers).select("user_id", "cluster", "sq_distance")
 
 

@@ -175,7 +175,7 @@ class _Run:
     def _cluster(self, features: DataFrame, users: DataFrame, occupations: OccupationIndex | None) -> None:
         """Choose the best fit and write its model, its assignments and the reports on it."""
         output = self.output
-        vectors = standardize_users(features)
+        vectors = standardize_users(features.where("user_id IS NOT NULL"))
         comparison = self._sweep(vectors)
         log.info("Best cluster count for %d users: %s", vectors.n_rows, comparison.best_k)
 

@@ -3,7 +3,7 @@
 Each job takes a Spark session, a data folder, an ``output_dir`` and a ``Feed``, and returns the
 stored table once the feed is drained. The output folder holds the stream's checkpoint, so a job that
 is started again on it carries on where it stopped and counts every row exactly once. Without a feed,
-the data folder's own ratings are replayed in several batches.
+the data folder's own ratings are replayed in several batches. An output folder follows one feed for life.
 
 No watermark is set anywhere: a rating counts however late it is.
 """

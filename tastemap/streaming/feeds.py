@@ -107,7 +107,7 @@ class Feed:
 
 
 def replay_ratings(spark: SparkSession, data_dir: str, output: TableFolder) -> Feed:
-    """Feed the stored rating table in several batches, to start a stream from history."""
+    """Feed the stored rating table in several batches."""
     return _replay(table_path(spark, data_dir, "ratings"), read_table(spark, data_dir, "ratings"), "parquet", output)
 
 

@@ -36,6 +36,13 @@ def test_a_job_takes_its_options_and_has_its_result_stored(awkward_dir, output):
     assert {row.from_cluster for row in output.read("segment_migration").collect()} == {0, 1, None}
 
 
+def test_a_reader_tells_how_many_lines_were_malformed(tmp_path, output, capsys):
+    # The second line is corrupted for the test.
+    (tmp_path / "ratings.dat").write_text("1::2::3::4\n1::two::3::4\n")
+    main(["run", "read_ratings_colon", str(tmp_path), output.root.uri])
+    assert "1 of 2 rows came from malformed lines" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

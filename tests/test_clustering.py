@@ -15,6 +15,7 @@ from tastemap.operators.centers import Centers
 from tastemap.operators.kmeans import DEFAULT_SEED, RANDOM, REPEATABLE, TOLERANCE
 from tastemap.operators.online import OnlineCenters
 from tastemap.operators.points import cached_points
+from tastemap.operators.scaling import assemble, standardize
 from tastemap.operators.selection import compare, sweep
 from tastemap.operators.silhouettes import with_silhouettes
 from tastemap.runtime import small_table
@@ -66,6 +67,15 @@ def test_the_sweep_finds_planted_groups(spark, method):
     assert comparison.scores[3].clusters.sizes.tolist() == [30, 30, 30]
 
 
+@both_methods
+def test_any_numeric_columns_under_any_id_can_be_segmented(spark, method):
+    rows = [(f"customer {no}", no % 2 * 40 + no % 3, no % 2 * 9.5) for no in range(12)]
+    customers = small_table(spark, rows, "customer_id STRING, visits INT, spend DOUBLE")
+    vectors = standardize(assemble(customers, ["visits", "spend"]), "customer_id", ["visits", "spend"])
+    members = sweep(vectors, method, k_values=[2]).assign(vectors.frame)
+    assert members.select("cluster", "spend").distinct().count() == members.select("cluster").distinct().count() == 2
+
+
 @both_methods
 def test_row_order_and_partitioning_do_not_change_a_fit(spark, method):
     order = np.random.default_rng(5).permutation(len(CLOUD))

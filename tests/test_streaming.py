@@ -60,6 +60,15 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, awkward_di
     assert_matches_sql(table, features_sql.USER_FEATURES, awkward_dir)
 
 
+def test_a_table_of_several_files_is_replayed_where_it_lies(spark, awkward_dir, output, tmp_path):
+    for no in range(len(FILES)):
+        _deliver(tmp_path / "ratings.parquet", no)
+    table = activity.stream_rating_distribution(spark, str(tmp_path), output.root.uri)
+    assert_matches_sql(table, final_tables_sql.STREAM_RATING_DISTRIBUTION, awkward_dir)
+    assert len(output.subfolder("rating_distribution").tables()) == len(FILES)
+    assert not output.has("replay")
+
+
 def test_a_batch_writes_only_the_users_that_it_touches(spark, awkward_dir, output, tmp_path):
     feed = tmp_path / "feed"
     _deliver(feed, 0)
