@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Sequence
 from datetime import date, datetime, time, timezone
 
@@ -100,7 +101,11 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("tastemap").getOrCreate()
+    """Under ``spark-submit`` its settings apply as they are; a run from plain Python serves no web page."""
+    builder = SparkSession.builder.appName("tastemap")
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        builder = builder.config("spark.ui.enabled", "false")
+    return builder.getOrCreate()
 
 
 def _dialect_in(spark: SparkSession, arguments: argparse.Namespace) -> Dialect | None:

@@ -48,6 +48,9 @@ from tastemap.storage.paths import SharedPath
 
 log = logging.getLogger(__name__)
 
+# What a run owns in its output folder. The stages hold the run's marker and so are the last to give way.
+_OUTPUT_NAMES = ("assignments", "model", "reports", "set_aside", "stages")
+
 
 def segment_users(
     spark: SparkSession,
@@ -138,13 +141,17 @@ class _Run:
         return self._segment(files.rating_data(), files.rows_as_listed(dialect.users), file_reports)
 
     def _claim_output(self, inputs: list[SharedPath]) -> None:
-        """Tie the output folder to this input and these settings, moving aside the results of any others."""
+        """Tie the output folder to this input and these settings, moving aside the results of another run."""
+        root = self.output.root
         run = repr(([path.fingerprint() for path in inputs], self.method.name, sorted(self.k_values)))
-        marker = self.output.root / "stages" / f"_run-{hashlib.sha256(run.encode()).hexdigest()}"
+        marker = root / "stages" / f"_run-{hashlib.sha256(run.encode()).hexdigest()}"
         if marker.exists():
-            log.info("Resuming the run in %s", self.output.root.uri)
+            log.info("Resuming the run in %s", root.uri)
             return
-        for name in ("stages", "assignments", "model", "reports", "set_aside"):
+        taken = [name for name in _OUTPUT_NAMES if (root / name).exists()]
+        if taken and not root.count("stages/_run-*"):
+            raise FileExistsError(f"{root.uri} already holds {taken[0]!r}, which no segmentation wrote")
+        for name in taken:
             self.output.retire(name)
         marker.touch()
 

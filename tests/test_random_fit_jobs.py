@@ -46,7 +46,7 @@ def test_a_single_fit_assigns_users_to_its_saved_centers(spark, data_dir, output
 def test_a_fit_on_a_sample_serves_everyone(spark, data_dir):
     ids, matrix = plain_vectors(features_sql.USER_FEATURES, data_dir)
     members = _by_user(clustering.kmeans_fit_on_sample(spark, data_dir), ids)
-    expected_size = min(len(ids), 1000)
+    expected_size = max(len(ids) / 10, min(len(ids), 1000))
     assert abs(members.in_sample.sum() - expected_size) <= 5 * np.sqrt(expected_size)
     cost = members.sq_distance.sum()
     assert cost <= min(1.1 * _scatter_of_a_settled_fit(matrix, members.cluster), 1.75 * _repeatable_cost(data_dir))

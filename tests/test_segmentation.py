@@ -105,6 +105,13 @@ def test_changed_input_or_settings_start_afresh(spark, tmp_path, output):
     assert outcome(3) == (3, 66)
 
 
+def test_a_run_leaves_folders_that_are_not_its_own_alone(spark, awkward_dir, output):
+    output.write("reports/sales", spark.range(3))
+    with pytest.raises(FileExistsError, match="reports"):
+        segmentation.segment_users(spark, awkward_dir, output.root.uri)
+    assert output.read("reports/sales").count() == 3
+
+
 def test_an_export_holds_nothing_of_the_last_one(spark, awkward_dir, clones_dir, output):
     stored_segments.cluster_members(spark, awkward_dir, output.root.uri)
     assert len(list(Path(output.path("members")).glob("cluster=*"))) > 1
