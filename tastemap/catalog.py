@@ -36,9 +36,9 @@ _MODULES = (
 )
 
 
-def summary(job: Callable) -> str:
-    """What a job does, in the first line of its docstring."""
-    return inspect.getdoc(job).splitlines()[0].replace("``", "")
+def description(job: Callable) -> str:
+    """What a job does and returns; the first line stands alone as a summary."""
+    return inspect.getdoc(job).replace("``", "")
 
 
 def _is_job(function: Callable) -> bool:

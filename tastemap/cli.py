@@ -10,7 +10,7 @@ from datetime import date, datetime, time, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.catalog import JOBS, summary
+from tastemap.catalog import JOBS, description
 from tastemap.operators.feature_store import FeatureStore
 from tastemap.operators.kmeans import RANDOM, REPEATABLE
 from tastemap.operators.selection import DEFAULT_K_VALUES
@@ -95,9 +95,12 @@ def _run(arguments: argparse.Namespace) -> None:
         print("{n_malformed} of {n_rows} rows came from malformed lines".format(**options["tally"].get))
 
 
-def _list_jobs(_: argparse.Namespace) -> None:
+def _explain_jobs(arguments: argparse.Namespace) -> None:
+    if arguments.job:
+        print(description(JOBS[arguments.job]))
+        return
     for name, job in JOBS.items():
-        print(f"{name:32}{summary(job)}")
+        print(f"{name:32}{description(job).splitlines()[0]}")
 
 
 def _session() -> SparkSession:
@@ -174,5 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--poll-seconds", type=int, help="keep watching the feed, looking this often")
     run.set_defaults(command=_run)
 
-    commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
+    jobs = commands.add_parser("jobs", help="list the jobs, or explain one")
+    jobs.add_argument("job", nargs="?", choices=JOBS, metavar="job")
+    jobs.set_defaults(command=_explain_jobs)
     return parser

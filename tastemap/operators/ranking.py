@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap.runtime import small_table
-from tastemap.storage.folders import checkpoint
+from tastemap.storage.folders import materialize
 
 Order = Sequence[Column | str]
 
@@ -37,11 +37,11 @@ def number(frame: DataFrame, order: Order) -> DataFrame:
     """Add every row's ``position``, from 0.
 
     Ranges of rows are sorted side by side, and each range's own numbers are shifted by the rows
-    before it. The ranges are read twice and so are checkpointed, since their boundaries are drawn
-    anew whenever a plan runs. Only one row per range is collected and broadcast.
+    before it. The ranges are read twice and so are stored, since their boundaries are drawn anew
+    whenever a plan runs. Only one row per range is collected and broadcast.
     """
-    ranges = checkpoint(frame.repartitionByRange(*order).sortWithinPartitions(*order))
-    marked = ranges.withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+    ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    marked = materialize(ranges.withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
     parts = sorted(marked.groupBy("_part").agg(F.min("_row"), F.count("*")).collect())
     rows_before = accumulate((n_rows for _, _, n_rows in parts), initial=0)
     shifts = [(part, before - first_row) for (part, first_row, _), before in zip(parts, rows_before)]

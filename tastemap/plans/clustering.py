@@ -30,17 +30,28 @@ MIN_SAMPLE_SIZE = 1_000
 
 
 def kmeans_seeded(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    """Cluster the users from evenly spaced starting users, so that the result depends on the data alone."""
+    """Cluster the users from evenly spaced starting users, so that the result depends on the data alone.
+
+    One row per user with complete features: the nearest ``cluster`` after at most 20 iterations, the lowest
+    on a tie, and the ``sq_distance`` to its center.
+    """
     return _repeatable_members(spark, data_dir, k).select("user_id", "cluster", "sq_distance")
 
 
 def cluster_exemplars_and_outliers(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    """List the ten most typical and the ten most unusual users of each ``kmeans_seeded`` cluster."""
+    """List the ten most typical and the ten most unusual users of each ``kmeans_seeded`` cluster.
+
+    One row per cluster, ``kind`` (exemplar or outlier) and ``place``, going by the distance to the center.
+    """
     return profiles.extremes(_repeatable_members(spark, data_dir, k))
 
 
 def kmeans_centers(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    """Report the ``kmeans_seeded`` centers feature by feature, standardized and in their own units."""
+    """Report the ``kmeans_seeded`` centers feature by feature, standardized and in their own units.
+
+    One row per cluster and feature, empty clusters included, with ``center``, ``center_raw`` and the
+    cluster's ``n_users``.
+    """
     vectors = user_vectors(read_rating_data(spark, data_dir))
     with cached_points(vectors) as points:
         (clusters,) = evaluation.measure_clusters(points, [REPEATABLE.fit(points, k).centers])
@@ -69,7 +80,11 @@ def kmeans_fit(
 
 
 def kmeans_fit_on_sample(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    """Approximate the segments cheaply: fit on a random tenth of the users, then assign everyone."""
+    """Approximate the segments cheaply: fit on a random tenth of the users, then assign everyone.
+
+    Small audiences are sampled more densely, so that about 1,000 users take part at least. One row per
+    user, with ``in_sample`` marking those who did.
+    """
     vectors = user_vectors(read_rating_data(spark, data_dir))
     share = max(SAMPLE_SHARE, MIN_SAMPLE_SIZE / max(vectors.n_rows, 1))
     in_sample = uniform_from_id("user_id", DEFAULT_SEED) < share

@@ -14,7 +14,11 @@ from tastemap.sources.tables import read_rating_data
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate every two features, since features that move together count twice in each distance."""
+    """Correlate every two features, since features that move together count twice in each distance.
+
+    One row per pair, over the users with complete features. The ``correlation`` is null if either feature
+    is constant.
+    """
     return diagnostics.correlations(user_vectors(read_rating_data(spark, data_dir)))
 
 
@@ -22,6 +26,7 @@ def feature_drift(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTO
     """Show how far each feature's distribution has moved since ``cutoff``, to decide on a refit.
 
     Each period's features come from its own ratings, and both are put on the earlier period's scale.
+    One row per feature, with its ``mean_shift``, its ``stability_index`` and whether it ``has_drifted``.
     """
     data = read_rating_data(spark, data_dir)
     occupations = OccupationIndex.fit(data.users)
@@ -33,7 +38,11 @@ def feature_drift(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTO
 def segment_holdout_error(
     spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF, k: int = DEFAULT_K
 ) -> DataFrame:
-    """Test whether segments fitted before ``cutoff`` predict later ratings better than movie means do."""
+    """Test whether segments fitted before ``cutoff`` predict later ratings better than movie means do.
+
+    One row per segment whose members rated later, with those ``n_ratings`` and the root mean squared error
+    without the segment (``baseline_rmse``) and with it (``segment_rmse``).
+    """
     data = read_rating_data(spark, data_dir)
     _, members = train(data.where(F.col("ts") < cutoff), k)
     return diagnostics.holdout_error(data.ratings, members, cutoff)

@@ -21,7 +21,11 @@ def segment_embeddings(
     k_values: Sequence[int] = DEFAULT_K_VALUES,
     width: int = EMBEDDING_WIDTH,
 ) -> DataFrame:
-    """Standardize the embeddings, fit several cluster counts repeatably and assign them to the best."""
+    """Standardize the embeddings, fit several cluster counts repeatably and assign them to the best.
+
+    One row per embedding of ``width`` finite values, with the winning ``best_k`` and its ``silhouette``.
+    Labels play no part.
+    """
     names = [f"embedding_{position}" for position in range(width)]
     vectors = standardize(_read_vectors(spark, data_dir, width), "vec_id", names)
     assigned = sweep(vectors, REPEATABLE, k_values).assign(vectors.frame)
@@ -29,7 +33,10 @@ def segment_embeddings(
 
 
 def embedding_label_silhouette(spark: SparkSession, data_dir: str, width: int = EMBEDDING_WIDTH) -> DataFrame:
-    """Judge a grouping made elsewhere: size, within-group error and silhouette of each label."""
+    """Judge a grouping made elsewhere: size, within-group error and silhouette of each label.
+
+    One row per label, over its embeddings of ``width`` finite values, which are not standardized.
+    """
     labelled = _read_vectors(spark, data_dir, width).where("is_complete AND label IS NOT NULL")
     scored = with_silhouettes(labelled.select("label", F.col("features_raw").alias("features")), "label", width)
     return scored.groupBy("label").agg(

@@ -42,7 +42,10 @@ def k_sweep(
 def k_sweep_seeded(
     spark: SparkSession, data_dir: str, k_values: Sequence[int] = DEFAULT_K_VALUES
 ) -> DataFrame:
-    """Compare repeatable fits of several cluster counts by silhouette and error, and mark the best."""
+    """Compare repeatable fits of several cluster counts by silhouette and error, and mark the best.
+
+    One row per k. A fit with a single occupied cluster has no silhouette, and ties go to the smaller k.
+    """
     vectors = user_vectors(read_rating_data(spark, data_dir))
     return sweep(vectors, REPEATABLE, k_values).to_table(spark).drop("n_users", "centers")
 
@@ -78,7 +81,11 @@ def kmeans_cost_trace(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) ->
 
 
 def cluster_quality(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    """Find the weak clusters of ``kmeans_seeded``: size, error, silhouette and badly placed members."""
+    """Find the weak clusters of ``kmeans_seeded``: size, error, silhouette and badly placed members.
+
+    One row per occupied cluster. ``n_negative`` counts the members who on average lie closer to another
+    cluster than to their own.
+    """
     with cached_points(user_vectors(read_rating_data(spark, data_dir))) as points:
         (score,) = evaluation.score_clusters(points, [REPEATABLE.fit(points, k).centers])
     clusters = score.clusters
@@ -93,7 +100,11 @@ def cluster_quality(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> D
 
 
 def feature_separation(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    """Show which features drive ``kmeans_seeded``: the share of their variance between the clusters."""
+    """Show which features drive ``kmeans_seeded``: the share of their variance between the clusters.
+
+    One row per feature. A ``between_share`` near 1 means that the clusters differ sharply in it, and near 0
+    that it plays no part. It is null for a constant feature.
+    """
     vectors = user_vectors(read_rating_data(spark, data_dir))
     with cached_points(vectors) as points:
         (clusters,) = evaluation.measure_clusters(points, [REPEATABLE.fit(points, k).centers])

@@ -36,52 +36,87 @@ def exploratory_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the distinct users, the distinct movies and the rows of the rating table."""
+    """Count the distinct users, the distinct movies and the rows of the rating table.
+
+    One row. A null id counts as one user or movie, and every row counts, rated or not.
+    """
     return exploration.overview(read_table(spark, data_dir, "ratings"))
 
 
 def approx_rating_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct users, movies and rated pairs, for tables too large for cheap exact counts."""
+    """Estimate the distinct users, movies and rated pairs, for tables too large for cheap exact counts.
+
+    One row. The estimates leave null ids out and are typically within 1%; ``n_ratings`` is exact.
+    """
     return exploration.estimated_overview(read_table(spark, data_dir, "ratings"))
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows for each rating value."""
+    """Count the rows for each rating value.
+
+    Half stars and off-scale values keep their own rows, which is how bad input shows. Null, NaN and
+    infinite ratings share the null row.
+    """
     return exploration.rows_per_rating(read_table(spark, data_dir, "ratings"))
 
 
 def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the ratings by count, mean, standard deviation, minimum and maximum."""
+    """Describe the ratings by count, mean, standard deviation, minimum and maximum.
+
+    One row, over the finite ratings. The deviation is the sample one, and null below two ratings.
+    """
     return exploration.describe_ratings(read_table(spark, data_dir, "ratings"))
 
 
 def gender_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the users of each gender, exactly as it is spelled."""
+    """Count the users of each gender, exactly as it is spelled.
+
+    Null and the empty string are groups of their own. Only 'F' counts as female in the features, so stray
+    spellings here are worth fixing at the source.
+    """
     return exploration.users_per(read_table(spark, data_dir, "user_profiles"), "gender")
 
 
 def top_occupations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten most frequent occupations among all users."""
+    """List the ten most frequent occupations among all users.
+
+    One row per ``place`` from 1. Text is compared exactly, and ties go to null, then by code points.
+    """
     return exploration.frequent_occupations(read_table(spark, data_dir, "user_profiles"))
 
 
 def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the evidence behind each genre preference: movies, ratings, raters and mean rating."""
+    """Show the evidence behind each genre preference: movies, ratings, raters and mean rating.
+
+    One row for each of the 19 genres. A rating counts once in every genre of its movie, and nowhere if the
+    movie is unlisted.
+    """
     return exploration.genre_evidence(read_table(spark, data_dir, "ratings"), read_movies(spark, data_dir))
 
 
 def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run twelve checks for missing values, off-scale ratings, repeats and ids that match nothing."""
+    """Run twelve checks for missing values, off-scale ratings, repeats and ids that match nothing.
+
+    One row per ``check_name``, with the rows that it found (``n_found``) and the size of the table that it
+    checked (``n_rows``). Run it before a segmentation, which takes such rows as they come.
+    """
     return quality.input_checks(read_rating_data(spark, data_dir))
 
 
 def excluded_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the users that segmentation leaves out, each with the reason."""
+    """List the users that segmentation leaves out, each with the reason.
+
+    The ``reason`` is the first that applies of no_profile, no_ratings, no_usable_rating and no_age.
+    ``n_rows`` counts the user's rating rows. Every other user of either table gets a vector.
+    """
     ratings, users = (read_table(spark, data_dir, name) for name in ("ratings", "user_profiles"))
     return quality.users_left_out(ratings, users)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate five quantiles of every feature, to spot skew and outliers that would distort scaling."""
+    """Estimate five quantiles of every feature, to spot skew and outliers that would distort scaling.
+
+    One row per feature and ``percentile``. Each ``value`` occurs in the data, near the exact place.
+    """
     features = build_features(read_rating_data(spark, data_dir))
     return exploration.estimated_quantiles(features, FEATURE_NAMES, PERCENTILES)

@@ -26,40 +26,64 @@ DEFAULT_CUTOFF = 1_672_531_200
 
 
 def movie_genre_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand each movie's genre text to 19 flags, each 1 if the genre's exact name occurs in the text."""
+    """Expand each movie's genre text to 19 flags, each 1 if the genre's exact name occurs in the text.
+
+    Case matters but position does not: 'Dark Comedy' sets ``genre_comedy`` and 'comedy' does not.
+    """
     return read_movies(spark, data_dir).select("movie_id", "title", *flags_from_bits())
 
 
 def ratings_with_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the genre flags to every rating; they are null for a null or unlisted movie."""
+    """Attach the genre flags to every rating; they are null for a null or unlisted movie.
+
+    No row is lost or multiplied. NaN and infinite ratings become null.
+    """
     ratings = features.clean_ratings(read_table(spark, data_dir, "ratings"))
     joined = features.with_genres(ratings, read_movies(spark, data_dir))
     return joined.select(*ratings.columns, *flags_from_bits())
 
 
 def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize each rater's activity, strictness and consistency in five statistics."""
+    """Summarize each rater's activity, strictness and consistency in five statistics.
+
+    One row per user who has a rating row, with or without a profile: the count, mean, sample deviation,
+    lowest and highest of their finite ratings.
+    """
     return features.rating_statistics(features.rating_totals(read_table(spark, data_dir, "ratings")))
 
 
 def user_genre_prefs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each rater's taste as their mean rating in each genre, 0 where they rated none."""
+    """Measure each rater's taste as their mean rating in each genre, 0 where they rated none.
+
+    One row per user who has a rating row. A rating counts fully in every genre of its movie.
+    """
     ratings = features.with_genres(read_table(spark, data_dir, "ratings"), read_movies(spark, data_dir))
     return features.genre_preferences(features.user_totals(ratings))
 
 
 def user_tag_prefs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure taste per user and tag, for vocabularies too large for fixed columns."""
+    """Measure taste per user and tag, for vocabularies too large for fixed columns.
+
+    One row per user and tag that they rated, with the count and mean of those ratings. Unlike genres, tags
+    match whole, so 'Dark Comedy' and 'Comedy' are two.
+    """
     return features.tag_preferences(read_table(spark, data_dir, "ratings"), read_movies(spark, data_dir))
 
 
 def occupation_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the free-text occupations from 0, the most frequent first."""
+    """Number the free-text occupations from 0, the most frequent first.
+
+    One row per exact spelling, ties in code point order. The empty string is a label and null is not.
+    """
     return OccupationIndex.fit(read_table(spark, data_dir, "user_profiles")).labels
 
 
 def user_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode each user's age, gender and occupation as three numbers."""
+    """Encode each user's age, gender and occupation as three numbers.
+
+    One row per profile. Age stays as it is, gender is 1 for 'F' and else 0, and the occupation gets its
+    ``occupation_index``, or the number of labels if it is null.
+    """
     return encode_demographics(read_table(spark, data_dir, "user_profiles"))
 
 
@@ -97,6 +121,9 @@ def scaled_user_features(spark: SparkSession, data_dir: str, strict: bool = Fals
     """Assemble each user's features into a vector and standardize it.
 
     Users with a null feature are counted in the log and left out, or stop the job if ``strict``.
+
+    One row per user, with ``features_raw`` and the standardized ``features``, in which a constant feature
+    is 0.
     """
     vectors = user_vectors(read_rating_data(spark, data_dir), strict=strict)
     return vectors.frame.select("user_id", "features_raw", "features")

@@ -2,9 +2,10 @@
 
 A data folder holds each file either as text under its usual name or as a Parquet table of its lines.
 
-The ``read_`` jobs never stop at a bad line. They count malformed lines in the pass that reads the
-rows: pass an ``Observation`` as ``tally`` and read it after the first action, or else the counts go
-to the session's query listeners under the file's source name.
+The ``read_`` jobs give one row for every line that is not blank, with null for each field that is
+missing, empty or no valid number, and never stop at a bad line. They count malformed lines in the
+pass that reads the rows: pass an ``Observation`` as ``tally`` and read it after the first action, or
+else the counts go to the session's query listeners under the file's source name.
 """
 
 import logging

@@ -27,7 +27,11 @@ def assign_to_given_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how well each user fits their segment, from -1 (better off in another) to 1."""
+    """Score how well each user fits their segment, from -1 (better off in another) to 1.
+
+    One row per user, none sampled. The ``silhouette`` compares ``own_distance``, the mean squared distance
+    to fellow members, with ``other_distance``, that to the nearest other segment.
+    """
     scored = with_silhouettes(_members(spark, data_dir), "cluster", len(FEATURE_NAMES))
     return scored.select("user_id", "cluster", "own_distance", "other_distance", "silhouette")
 
@@ -42,29 +46,49 @@ def cluster_members(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each segment by size, mean age, share of women, mean rating and activity."""
+    """Profile each segment by size, mean age, share of women, mean rating and activity.
+
+    One row per occupied segment. Every member weighs the same, however much they rate, and the figures are
+    rounded for reading.
+    """
     return profiles.profile(_members(spark, data_dir))
 
 
 def cluster_top_occupations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the five most frequent occupations in each segment."""
+    """List the five most frequent occupations in each segment.
+
+    One row per segment and ``place`` from 1. Null is an occupation too and wins ties; other ties go by code
+    points.
+    """
     users = read_table(spark, data_dir, "user_profiles")
     return profiles.leading_occupations(_members(spark, data_dir), users)
 
 
 def cluster_genre_taste(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each segment watches and likes: ratings, raters, mean rating and lift per genre."""
+    """Show what each segment watches and likes: ratings, raters, mean rating and lift per genre.
+
+    One row per occupied segment and genre. A ``lift`` of 2 means that the genre has twice the share of the
+    segment's ratings that it has of everyone's.
+    """
     return profiles.genre_taste(_members(spark, data_dir, keep=TOTAL_NAMES))
 
 
 def cluster_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten movies that the most members of each segment have rated."""
+    """List the ten movies that the most members of each segment have rated.
+
+    One row per segment and ``place`` from 1. Movies rank by distinct raters, so one busy account cannot
+    push a title up. An unlisted movie competes too, with a null title.
+    """
     ratings, movies = (read_table(spark, data_dir, name) for name in ("ratings", "movies"))
     return profiles.favorite_movies(_members(spark, data_dir), ratings, movies)
 
 
 def approx_cluster_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how much of the catalogue each segment rates, and how active its median member is."""
+    """Estimate how much of the catalogue each segment rates, and how active its median member is.
+
+    One row per occupied segment. ``n_users`` and their rating ``n_rows`` are exact, while ``n_movies`` and
+    ``median_num_ratings`` come from sketches.
+    """
     return profiles.estimated_reach(_members(spark, data_dir), read_table(spark, data_dir, "ratings"))
 
 

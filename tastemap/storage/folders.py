@@ -6,7 +6,7 @@ import tempfile
 import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,15 +22,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Only a single-machine session may go without the setting; it gets a temporary folder.
     """
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root is None:
-        if not is_local(spark):
-            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="tastemap-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return root
+    if root := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return root
+    if not is_local(spark):
+        raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="tastemap-")
 
 
 def _unique_name() -> str:
@@ -122,9 +123,3 @@ def materialize(frame: DataFrame) -> DataFrame:
     from the frame's sources.
     """
     return TableFolder(frame.sparkSession).write("rows", frame)
-
-
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, but keeping the frame's partitions and the order of rows within them."""
-    checkpoint_root(frame.sparkSession)
-    return frame.checkpoint()

@@ -44,7 +44,7 @@ def stream_cluster_daily_activity(
     counted = ratings.where("rating IS NOT NULL AND rating_date IS NOT NULL")
     keys = ["rating_date", "cluster"]
     activity = (
-        look_up(counted, members.drop("sq_distance"), "user_id", typical_facts=feed.ratings_so_far(spark))
+        look_up(counted, members.drop("sq_distance"), "user_id", typical_facts=feed.typical_ratings(spark, data_dir))
         .groupBy(*keys)
         .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("avg_rating"))
     )

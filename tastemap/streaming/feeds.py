@@ -54,8 +54,10 @@ class Feed:
         """The stream of a folder of Parquet rating files."""
         return spark.readStream.options(**self._options).schema(SCHEMAS["ratings"]).parquet(self.path)
 
-    def ratings_so_far(self, spark: SparkSession) -> DataFrame:
-        """The ratings that have arrived by now, as a batch."""
+    def typical_ratings(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """A batch in which to look for hot users and movies: the stored ratings, or else what has arrived."""
+        if table_path(spark, data_dir, "ratings").exists():
+            return read_table(spark, data_dir, "ratings")
         return spark.read.schema(SCHEMAS["ratings"]).parquet(self.path)
 
     def lines(self, spark: SparkSession, layout: Layout) -> DataFrame:

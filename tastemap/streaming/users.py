@@ -107,7 +107,7 @@ def _follow_features(
     spark = output.spark
     feed = feed or replay_ratings(spark, data_dir, output)
     ratings = feed.ratings(spark).where("user_id IS NOT NULL")
-    totals = user_totals(with_genres(ratings, read_movies(spark, data_dir), feed.ratings_so_far(spark)))
+    totals = user_totals(with_genres(ratings, read_movies(spark, data_dir), feed.typical_ratings(spark, data_dir)))
 
     def deliver(batch: str, changed_totals: DataFrame) -> None:
         handle(batch, features_from_totals(changed_totals, demographics))

@@ -60,3 +60,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(JOBS)
     assert all(line.endswith(".") for line in lines)
+
+
+def test_a_job_is_explained_with_what_it_returns(capsys):
+    main(["jobs", "cluster_genre_taste"])
+    assert "One row per" in capsys.readouterr().out

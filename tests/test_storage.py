@@ -33,13 +33,12 @@ def test_a_replaced_table_is_kept_aside_and_neighbors_are_untouched(spark, outpu
 def test_scratch_tables_go_to_the_configured_shared_folder(spark, shared_dir):
     (file,) = folders.materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert shared_dir in file
-    assert folders.checkpoint(spark.range(3)).count() == 3
-    assert list(Path(shared_dir).glob("*/rdd-*"))
 
 
-def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
+def test_only_a_single_machine_may_go_without_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(folders, "CHECKPOINT_SETTING", "spark.tastemap.test.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert folders.materialize(spark.range(3)).count() == 3
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="every executor"):
         folders.TableFolder(spark)
