@@ -13,6 +13,10 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tastemap.functions.kernels import as_matrix
 from tastemap.operators.scaling import Standardized
+from tastemap.storage.folders import materialize
+
+# A pass over fewer points than this is mostly the overhead of its task.
+MIN_ROWS_PER_PASS = 5_000
 
 # Up to this many numbers are collected straight from the tasks; more are first added up by Spark.
 MAX_COLLECTED_VALUES = 500_000
@@ -87,6 +91,15 @@ class Points:
         return self._matrices.rdd.getNumPartitions()
 
 
+def spread(table: DataFrame, id_column: str) -> DataFrame:
+    """Store a table again in even parts if it has too few files to keep the cores busy.
+
+    A file that was written elsewhere may not split at all, and one task would then make every pass.
+    """
+    n_parts = min(table.sparkSession.sparkContext.defaultParallelism, table.count() // MIN_ROWS_PER_PASS)
+    return table if len(table.inputFiles()) >= n_parts else materialize(table.repartition(n_parts, id_column))
+
+
 @contextmanager
 def cached_points(vectors: Standardized) -> Iterator[Points]:
     """Cache the vectors where they lie, without a shuffle, for the length of a ``with`` block.

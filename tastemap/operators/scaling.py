@@ -22,20 +22,20 @@ SCALER_SCHEMA = "feature STRING, feature_no INT, n_users BIGINT, mean DOUBLE, st
 
 
 class IncompleteFeaturesError(ValueError):
-    """Strict scaling met rows with a null feature."""
+    """Strict scaling met rows with a null, NaN or infinite feature."""
 
 
 def assemble(frame: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add ``features_raw``, the named columns as an array, and whether it ``is_complete`` without a null.
+    """Add ``features_raw``, the named columns as an array, and ``is_complete``, true if all are finite.
 
     Filter on ``is_complete`` rather than on the array. Spark splits it into one condition per column,
     whereas a single condition on 27 computed columns takes it exponential time to optimize.
     """
-    columns = [f"`{name}`" for name in names]
+    values = [f"double(`{name}`)" for name in names]
     return frame.selectExpr(
         "*",
-        f"CAST(array({', '.join(columns)}) AS ARRAY<DOUBLE>) AS features_raw",
-        " AND ".join(f"{column} IS NOT NULL" for column in columns) + " AS is_complete",
+        f"array({', '.join(values)}) AS features_raw",
+        " AND ".join(f"abs({value}) < double('inf')" for value in values) + " AS is_complete",
     )
 
 
@@ -71,8 +71,8 @@ class Scaler:
         measured = {row.position: row for row in positions.collect()}
         n_left_out = measured.pop(None).n_rows if None in measured else 0
         if n_left_out and strict:
-            raise IncompleteFeaturesError(f"{n_left_out} rows have a null feature")
-        log.info("Left out %d rows with a null feature", n_left_out)
+            raise IncompleteFeaturesError(f"{n_left_out} rows have a missing feature")
+        log.info("Left out %d rows with a missing feature", n_left_out)
         if not measured:
             return cls(tuple(names), 0, (None,) * len(names), (None,) * len(names))
         rows = [measured[position] for position in range(len(names))]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.numbers import is_finite_vector
 from tastemap.operators.kmeans import REPEATABLE
+from tastemap.operators.points import spread
 from tastemap.operators.scaling import standardize
 from tastemap.operators.selection import DEFAULT_K_VALUES, sweep
 from tastemap.operators.silhouettes import with_silhouettes
@@ -27,7 +28,7 @@ def segment_embeddings(
     Labels play no part.
     """
     names = [f"embedding_{position}" for position in range(width)]
-    vectors = standardize(_read_vectors(spark, data_dir, width), "vec_id", names)
+    vectors = standardize(spread(_read_vectors(spark, data_dir, width), "vec_id"), "vec_id", names)
     assigned = sweep(vectors, REPEATABLE, k_values).assign(vectors.frame)
     return assigned.select("vec_id", "cluster", "sq_distance", "best_k", "silhouette")
 

@@ -70,6 +70,7 @@ def test_the_sweep_finds_planted_groups(spark, method):
 @both_methods
 def test_any_numeric_columns_under_any_id_can_be_segmented(spark, method):
     rows = [(f"customer {no}", no % 2 * 40 + no % 3, no % 2 * 9.5) for no in range(12)]
+    rows += [(f"odd {spend}", 1, spend) for spend in (None, np.nan, np.inf)]
     customers = small_table(spark, rows, "customer_id STRING, visits INT, spend DOUBLE")
     vectors = standardize(assemble(customers, ["visits", "spend"]), "customer_id", ["visits", "spend"])
     members = sweep(vectors, method, k_values=[2]).assign(vectors.frame)

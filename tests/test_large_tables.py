@@ -1,10 +1,15 @@
 """The plans that matter at scale, and the paths taken when nothing is small enough to broadcast."""
 
+import io
+import pickle
+
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
 from tastemap.catalog import JOBS
 from tastemap.operators.joins import BROADCAST_SETTING, look_up, size_in_bytes
+from tastemap.operators.points import MIN_ROWS_PER_PASS, spread
 from tastemap.operators.ranking import number, top, top_per_group
 from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, plan_of, session_settings
@@ -49,6 +54,13 @@ def test_rows_are_numbered_across_many_tasks(spark):
     assert len({row.task for row in rows}) > 4
 
 
+def test_a_table_in_one_file_is_spread_before_many_passes(spark, output):
+    table = output.write("table", spark.range(2 * MIN_ROWS_PER_PASS, numPartitions=1))
+    parts = spread(table, "id")
+    assert (len(parts.inputFiles()), parts.count()) == (min(2, spark.sparkContext.defaultParallelism), table.count())
+    assert spread(parts, "id") is parts
+
+
 def test_top_rows_are_limited_before_they_are_shuffled(spark):
     rows = spark.range(100, numPartitions=4).withColumn("group", F.col("id") % 2)
     assert "TakeOrderedAndProject" in plan_of(top(rows, [-F.col("id")], 3))
@@ -72,6 +84,25 @@ def test_work_on_ratings_is_pruned_combined_and_free_of_python(spark, small_dir,
     assert not any(word in plan for word in ("Python", "Cartesian", "NestedLoop", "SinglePartition"))
 
 
+@pytest.mark.parametrize("job", ["segment_embeddings", "embedding_label_silhouette", "kmeans_restarts"])
+def test_executors_do_not_need_the_package(spark, awkward_dir, monkeypatch, job):
+    dumps, packages = CloudPickleSerializer.dumps, set()
+
+    class Recorder(pickle.Unpickler):
+        def find_class(self, module, name):
+            packages.add(module.split(".")[0])
+            return super().find_class(module, name)
+
+    def dump_and_record(serializer, function):
+        payload = dumps(serializer, function)
+        Recorder(io.BytesIO(payload)).load()
+        return payload
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", dump_and_record)
+    assert JOBS[job](spark, awkward_dir).collect()
+    assert "numpy" in packages and "tastemap" not in packages
+
+
 @pytest.mark.parametrize(
     "job",
     [
