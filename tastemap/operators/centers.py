@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +15,13 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.kernels import as_matrix, nearest_center, sq_norms
 from tastemap.functions.numbers import is_finite_vector
+from tastemap.operators.ranking import pages
 from tastemap.runtime import small_table
+from tastemap.storage.folders import materialize
 
 log = logging.getLogger(__name__)
 
-# Centers go to every task, so a table of them may hold this many coordinates at most (32 MB).
+# Centers go to every task, so no more than this many coordinates (32 MB) are handled at a time.
 MAX_COORDINATES = 1 << 22
 
 
@@ -51,20 +54,27 @@ class Centers:
 
     @classmethod
     def from_table(cls, table: DataFrame, width: int) -> Centers:
-        """Collect a table of ``cluster`` and ``center``. Faulty centers are logged and ignored."""
-        most = MAX_COORDINATES // width
+        """Collect a table of ``cluster`` and ``center`` that is small enough to be a model."""
+        centers, *more = islice(cls.in_pages(table, width), 2)
+        if more:
+            raise ValueError(f"A model may have at most {MAX_COORDINATES // width} centers of {width} features")
+        return centers
+
+    @classmethod
+    def in_pages(cls, table: DataFrame, width: int) -> Iterator[Centers]:
+        """The centers of a table, as many at a time as a task can take. Faulty ones are logged and ignored."""
+        id_type = np.int32 if dict(table.dtypes)["cluster"] == "int" else np.int64
         judged = table.withColumn("fault", center_fault(width))
         judged = judged.selectExpr("cluster", "fault", "if(fault IS NULL, center, NULL) AS center")
-        rows = sorted(judged.take(most + 1), key=lambda row: row.cluster)
-        if len(rows) > most:
-            raise ValueError(f"A model may have at most {most} centers of {width} features")
-        for row in rows:
-            if row.fault:
-                log.warning("Ignoring unusable center %d: %s", row.cluster, row.fault)
-        usable = [row for row in rows if not row.fault]
-        id_type = np.int32 if dict(table.dtypes)["cluster"] == "int" else np.int64
-        coordinates = np.array([row.center for row in usable], dtype=float).reshape(len(usable), width)
-        return cls(np.array([row.cluster for row in usable], dtype=id_type), coordinates)
+        for page in pages(judged, ["cluster"], MAX_COORDINATES // width):
+            usable = []
+            for row in sorted(page, key=lambda row: row.cluster):
+                if row.fault:
+                    log.warning("Ignoring unusable center %d: %s", row.cluster, row.fault)
+                else:
+                    usable.append(row)
+            coordinates = np.array([row.center for row in usable], dtype=float).reshape(len(usable), width)
+            yield cls(np.array([row.cluster for row in usable], dtype=id_type), coordinates)
 
     def __len__(self) -> int:
         return len(self.ids)
@@ -97,6 +107,24 @@ class Centers:
         return rows.withColumn("_nearest", self.nearest()).select("*", "_nearest.*").drop("_nearest")
 
 
+def assign_to_table(frame: DataFrame, table: DataFrame, width: int) -> DataFrame:
+    """``Centers.assign`` for a table of any size: one pass per page of centers, keeping the nearest so far."""
+    assigned, n_centers = frame, 0
+    for centers in Centers.in_pages(table, width):
+        if not n_centers:
+            assigned = centers.assign(frame)
+        elif len(centers):
+            both = materialize(assigned).withColumn("_new", centers.nearest())
+            # Pages come in id order, so a tie stays with the earlier one.
+            nearer = {
+                name: F.expr(f"if(_new.sq_distance < sq_distance, _new.{name}, {name})")
+                for name in ("cluster", "sq_distance")
+            }
+            assigned = both.withColumns(nearer).drop("_new")
+        n_centers += len(centers)
+    return assigned
+
+
 def assign_to_each(frame: DataFrame, center_sets: Mapping[int, Centers], label: str) -> DataFrame:
     """``Centers.assign`` for several sets in one scan: each row once per set, whose key is in ``label``."""
     keys = F.array(*map(F.lit, center_sets))

@@ -3,10 +3,10 @@
 An ``order`` is a list of columns, each ascending with nulls first, that leaves no ties.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tastemap.runtime import small_table
@@ -48,3 +48,14 @@ def number(frame: DataFrame, order: Order) -> DataFrame:
     shift_table = small_table(frame.sparkSession, shifts, "_part INT, _shift BIGINT")
     position = (F.col("_row") + F.col("_shift")).alias("position")
     return marked.join(F.broadcast(shift_table), "_part").select(*frame.columns, position)
+
+
+def pages(frame: DataFrame, order: Order, page_size: int) -> Iterator[list[Row]]:
+    """Collect a frame ``page_size`` rows at a time. A small frame gives one page, even if it is empty."""
+    rows = frame.take(page_size + 1)
+    if len(rows) <= page_size:
+        yield rows
+        return
+    numbered = number(frame, order)
+    for first in range(0, numbered.count(), page_size):
+        yield numbered.where(F.col("position").between(first, first + page_size - 1)).drop("position").collect()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.kernels import as_matrix, mean_distances, silhouette
 from tastemap.operators.centers import MAX_COORDINATES
-from tastemap.operators.ranking import number
+from tastemap.operators.ranking import pages
 from tastemap.storage.folders import materialize
 
 _COLUMNS = ["own_distance", "other_distance", "silhouette"]
@@ -23,18 +23,10 @@ def with_silhouettes(vectors: DataFrame, group: str, width: int, page_size: int
     Tasks need only each group's size, mean and scatter. Should there be more groups than can be
     sent to a task at once, they are taken page by page, keeping the nearest seen so far.
     """
-    page_size = page_size or MAX_COORDINATES // width
     scored = vectors.withColumns(dict.fromkeys(_COLUMNS, F.lit(None).cast("double")))
-
-    moments = _group_moments(vectors, group)
-    page = moments.take(page_size + 1)
-    if len(page) <= page_size:
-        return _compare_with(scored, group, page) if page else scored
-
-    numbered = number(moments, ["id"])
-    for first in range(0, numbered.count(), page_size):
-        page = numbered.where(F.col("position").between(first, first + page_size - 1)).drop("position")
-        scored = materialize(_compare_with(scored, group, page.collect()))
+    for no, page in enumerate(pages(_group_moments(vectors, group), ["id"], page_size or MAX_COORDINATES // width)):
+        if page:
+            scored = _compare_with(materialize(scored) if no else scored, group, page)
     return scored
 
 

@@ -15,7 +15,7 @@ from tastemap.operators.kmeans import DEFAULT_K, DEFAULT_SEED, RANDOM, REPEATABL
 from tastemap.operators.model import SegmentModel
 from tastemap.operators.points import cached_points
 from tastemap.plans.features import user_vectors
-from tastemap.plans.stored_segments import vectors_and_given_centers
+from tastemap.plans.stored_segments import read_given_centers
 from tastemap.runtime import concurrently, small_table
 from tastemap.sources.tables import read_rating_data
 from tastemap.storage.folders import TableFolder
@@ -121,8 +121,8 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str, output_dir: str | None
     One row per center, with its members and their error. The new centers are written to
     ``refitted_centers`` in the layout of the given ones, which stay untouched.
     """
-    vectors, start = vectors_and_given_centers(spark, data_dir)
-    with cached_points(vectors) as points:
+    start = read_given_centers(spark, data_dir)
+    with cached_points(user_vectors(read_rating_data(spark, data_dir))) as points:
         *earlier, centers = lloyd.refine(points, start, TOLERANCE)
         (clusters,) = evaluation.measure_clusters(points, [centers])
     refitted = centers.to_table(spark).withColumnRenamed("cluster", "center_id")

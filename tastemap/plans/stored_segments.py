@@ -8,12 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemap.operators import profiles
-from tastemap.operators.centers import Centers
+from tastemap.operators.centers import Centers, assign_to_table
 from tastemap.operators.features import FEATURE_NAMES, TOTAL_NAMES
-from tastemap.operators.scaling import Standardized
 from tastemap.operators.silhouettes import with_silhouettes
 from tastemap.plans.features import user_vectors
-from tastemap.runtime import concurrently
 from tastemap.sources.tables import read_rating_data, read_table
 from tastemap.storage.folders import TableFolder
 
@@ -93,23 +91,15 @@ def approx_cluster_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_given_centers(spark: SparkSession, data_dir: str) -> Centers:
-    """The usable stored centers. Each unusable one is logged with its fault."""
-    table = read_table(spark, data_dir, "given_centers").withColumnRenamed("center_id", "cluster")
-    return Centers.from_table(table, len(FEATURE_NAMES))
+    """The usable stored centers as a model. Each unusable one is logged with its fault."""
+    return Centers.from_table(_center_table(spark, data_dir), len(FEATURE_NAMES))
 
 
-def vectors_and_given_centers(
-    spark: SparkSession, data_dir: str, keep: Sequence[str] = ()
-) -> tuple[Standardized, Centers]:
-    vectors, centers = concurrently(
-        spark,
-        lambda: user_vectors(read_rating_data(spark, data_dir), keep=keep),
-        lambda: read_given_centers(spark, data_dir),
-    )
-    return vectors, centers
+def _center_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "given_centers").withColumnRenamed("center_id", "cluster")
 
 
 def _members(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """Every user with complete features, with ``cluster`` and ``sq_distance``; ``keep`` adds totals."""
-    vectors, centers = vectors_and_given_centers(spark, data_dir, keep)
-    return centers.assign(vectors.frame)
+    vectors = user_vectors(read_rating_data(spark, data_dir), keep=keep)
+    return assign_to_table(vectors.frame, _center_table(spark, data_dir), len(FEATURE_NAMES))

@@ -8,6 +8,8 @@ from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
 from tastemap.catalog import JOBS
+from tastemap.operators import centers, silhouettes
+from tastemap.operators.features import FEATURE_NAMES
 from tastemap.operators.joins import BROADCAST_SETTING, look_up, size_in_bytes
 from tastemap.operators.points import MIN_ROWS_PER_PASS, spread
 from tastemap.operators.ranking import number, top, top_per_group
@@ -84,6 +86,13 @@ def test_work_on_ratings_is_pruned_combined_and_free_of_python(spark, small_dir,
     assert not any(word in plan for word in ("Python", "Cartesian", "NestedLoop", "SinglePartition"))
 
 
+@pytest.mark.parametrize("job", ["assign_to_given_centers", "user_silhouettes"])
+def test_more_centers_than_a_task_can_take_give_the_same_result(spark, awkward_dir, monkeypatch, job):
+    for module in (centers, silhouettes):
+        monkeypatch.setattr(module, "MAX_COORDINATES", 2 * len(FEATURE_NAMES))
+    assert_matches_sql(JOBS[job](spark, awkward_dir), STATEMENTS[job], awkward_dir)
+
+
 @pytest.mark.parametrize("job", ["segment_embeddings", "embedding_label_silhouette", "kmeans_restarts"])
 def test_executors_do_not_need_the_package(spark, awkward_dir, monkeypatch, job):
     dumps, packages = CloudPickleSerializer.dumps, set()
