@@ -39,7 +39,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tastemap").setLevel(logging.INFO)
-    arguments.command(arguments)
+    try:
+        arguments.command(arguments)
+    except (FileNotFoundError, FileExistsError) as error:
+        raise SystemExit(str(error)) from error
 
 
 def _segment(arguments: argparse.Namespace) -> None:
@@ -104,10 +107,10 @@ def _explain_jobs(arguments: argparse.Namespace) -> None:
 
 
 def _session() -> SparkSession:
-    """Under ``spark-submit`` its settings apply as they are; a run from plain Python serves no web page."""
+    """Under ``spark-submit`` its settings apply as they are; plain Python gets no web page or progress bar."""
     builder = SparkSession.builder.appName("tastemap")
     if "PYSPARK_GATEWAY_PORT" not in os.environ:
-        builder = builder.config("spark.ui.enabled", "false")
+        builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     return builder.getOrCreate()
 
 

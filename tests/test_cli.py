@@ -55,6 +55,11 @@ def test_options_that_make_no_sense_are_refused(arguments, complaint):
         main(["run", *arguments])
 
 
+def test_missing_input_is_named_without_a_traceback(tmp_path, output):
+    with pytest.raises(SystemExit, match="u1.base"):
+        main(["segment", str(tmp_path), output.root.uri])
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     lines = capsys.readouterr().out.splitlines()
