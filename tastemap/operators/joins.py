@@ -1,17 +1,22 @@
 """Looking up a dimension for every row of a large table, whatever its size and however skewed the keys."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemap.runtime import small_table
+
 BROADCAST_SETTING = "spark.tastemap.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
-# A key is hot if it has at least this share of a 1% sample, so no more than 10,000 keys can be.
-HOT_KEY_SHARE = 1e-4
+SALT = "_salt"
+# A hot key is cut into parts of about this share of a shuffle partition.
+PART_OF_PARTITION = 0.25
+HOT_KEY_MIN_ROWS = 1000
 HOT_KEY_SAMPLE = 0.01
-HOT_KEY_MIN_SAMPLED = 10
-# The most that the hot keys' rows of a dimension may weigh to be broadcast by themselves.
-MAX_HOT_BYTES = 256 << 20
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -30,6 +35,58 @@ def size_in_bytes(frame: DataFrame) -> int:
     return frame.selectExpr(f"ifnull(sum({row_bytes(len(frame.columns))}L{''.join(text)}), 0)").first()[0]
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of ``key`` that would crowd a task, each with the number of parts to cut it into.
+
+    Parts follow a key's share of the rows, so there are at most eight per shuffle partition in all,
+    whatever the size of the table. Keys are told by hash, which bounds their size and makes null a
+    key like any other. Which keys count as hot never changes a result.
+    """
+
+    key: str
+    parts: dict[int, int]
+
+    @classmethod
+    def sampled(cls, rows: DataFrame, key: str) -> HotKeys:
+        """Estimate the hot keys from a sample of the rows."""
+        counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).count()
+        return cls.counted(counts.select(key, (F.col("count") / HOT_KEY_SAMPLE).alias("n_rows")), key, "n_rows")
+
+    @classmethod
+    def counted(cls, counts: DataFrame, key: str, n_rows: str) -> HotKeys:
+        """Take the hot keys from a table with one row per key and that key's number of rows."""
+        n_partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        part_rows = counts.select(F.sum(n_rows) * PART_OF_PARTITION / n_partitions).scalar()
+        large = counts.where(F.col(n_rows) >= HOT_KEY_MIN_ROWS)
+        parts = large.select(F.xxhash64(key), F.ceil(F.col(n_rows) / part_rows).alias("n_parts"))
+        return cls(key, dict(parts.where("n_parts > 1").collect()))
+
+    def _with_parts(self, rows: DataFrame) -> DataFrame:
+        parts = small_table(rows.sparkSession, self.parts.items(), f"_digest BIGINT, {SALT} INT")
+        joined = rows.join(F.broadcast(parts), F.xxhash64(self.key) == F.col("_digest"), "left")
+        return joined.drop("_digest").withColumn(SALT, F.coalesce(SALT, F.lit(1)))
+
+    def salt(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``SALT``, which deals a hot key's rows to its parts, alike in a retried task."""
+        if not self.parts:
+            return rows.withColumn(SALT, F.lit(0))
+        plain = [f"`{name}`" for name, kind in rows.dtypes if "<" not in kind and kind != "binary"]
+        return self._with_parts(rows).withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *plain), F.col(SALT)))
+
+    def join(self, facts: DataFrame, dimension: DataFrame, how: str = "left") -> DataFrame:
+        """A left or inner join in which every part of a hot key meets its own copy of the dimension's rows."""
+        if not self.parts:
+            return facts.join(dimension, self.key, how)
+        copies = self._with_parts(dimension).withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col(SALT) - 1)))
+        return self.salt(facts).join(copies, [self.key, SALT], how).drop(SALT)
+
+
+def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A left or inner join, on a key of one type on both sides, that gives no task a whole hot key of ``facts``."""
+    return HotKeys.sampled(facts, key).join(facts, dimension, how)
+
+
 def look_up(
     facts: DataFrame,
     dimension: DataFrame,
@@ -42,31 +99,12 @@ def look_up(
     """Join ``facts`` to a ``dimension`` that has one or a few rows per key; ``how`` is left or inner.
 
     A dimension measured to fit the broadcast limit is broadcast and the facts stay where they are.
-    Beyond the limit, only the dimension rows of the hot keys are broadcast and the other facts are
-    shuffled, so no task receives a whole hot key; Spark's adaptive skew join splits what skew is
-    left. Which keys count as hot never changes the result.
-
-    ``dimension_bytes`` spares the measurement if the caller has made it. A stream cannot be
-    sampled, so streaming facts need a batch of ``typical_facts`` to find the hot keys in.
+    Beyond the limit this is a ``salted_join``. ``dimension_bytes`` spares the measurement if the
+    caller has made it. A stream cannot be sampled, so streaming facts need a batch of
+    ``typical_facts`` to find the hot keys in.
     """
     if dimension_bytes is None:
         dimension_bytes = size_in_bytes(dimension)
     if dimension_bytes <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(dimension), key, how)
-
-    is_hot = _hot_key_condition(facts if typical_facts is None else typical_facts, key)
-    if is_hot is None or size_in_bytes(dimension.where(is_hot)) > MAX_HOT_BYTES:
-        return facts.join(dimension, key, how)
-    hot = facts.where(is_hot).join(F.broadcast(dimension.where(is_hot)), key, how)
-    return hot.unionByName(facts.where(~is_hot).join(dimension, key, how))
-
-
-def _hot_key_condition(facts: DataFrame, key: str) -> Column | None:
-    """Keys are compared by hash, which bounds their size and makes null a key like any other."""
-    digest = f"xxhash64(`{key}`)"
-    counts = facts.selectExpr(f"{digest} AS digest").sample(HOT_KEY_SAMPLE, seed=0).groupBy("digest").count()
-    threshold = counts.select(F.greatest(F.sum("count") * HOT_KEY_SHARE, F.lit(HOT_KEY_MIN_SAMPLED)))
-    hot = counts.where(F.col("count") >= threshold.scalar()).collect()
-    if not hot:
-        return None
-    return F.expr(f"{digest} IN ({', '.join(f'{row.digest}L' for row in hot)})")
+    return HotKeys.sampled(facts if typical_facts is None else typical_facts, key).join(facts, dimension, how)
