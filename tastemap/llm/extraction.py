@@ -5,10 +5,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tastemap.llm.block_features import describe, marked_main
 from tastemap.llm.buffers import each_utf8
 from tastemap.llm.corpus import or_empty, stage
 from tastemap.llm.crf import Chain, Crf, fit_crf
-from tastemap.llm.html_blocks import Block, describe, leaf_blocks
+from tastemap.llm.html_blocks import Block, leaf_blocks
 from tastemap.llm.page_layouts import composed_pages
 from tastemap.runtime import small_table
 
@@ -72,7 +73,7 @@ def training_pages(pages: DataFrame, max_own_pages: int = 200) -> DataFrame:
 
     @F.arrow_udf("string")
     def marked_text(sample: pa.Array) -> pa.Array:
-        marked = ([block.text for block in _blocks(data) if block.is_marked_main] for data in each_utf8(sample))
+        marked = ([block.text for block in marked_main(_blocks(data))] for data in each_utf8(sample))
         return pa.array(map(BLOCK_SEPARATOR.join, marked), pa.string())
 
     own = _sample(pages.select(or_empty("html").alias("html")), max_own_pages).withColumn("text", marked_text("html"))

@@ -1,45 +1,50 @@
-"""Cutting a page into the leaf blocks of its DOM, and describing each block for the labeller."""
+"""Cutting a page into the leaf blocks of its DOM, each with what its ancestors say about it."""
 
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
-from tastemap.llm.crf import Chain
-
 # Elements by their part in a page, after the HTML standard.
-_BLOCK = frozenset(
-    """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
-    footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre search section summary table tbody
-    td tfoot th thead tr ul""".split()
+HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
+MAIN_TAGS = frozenset({"article", "main"})
+_FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "form", "header", "menu", "nav", "search"})
+_BLOCK_TAGS = frozenset(
+    """address blockquote caption center dd details div dl dt fieldset figcaption figure hgroup hr legend li ol p pre
+    section summary table tbody td tfoot th thead tr ul""".split()
+).union(HEADINGS, MAIN_TAGS, _FURNITURE_TAGS)
+_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_TEXTLESS_TAGS = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_NOT_TEXT = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
-_HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
-_MAIN = frozenset({"article", "main"})
-_FURNITURE = frozenset({"aside", "dialog", "footer", "form", "header", "menu", "nav", "search"})
 # A start tag ends these open elements, if it meets them before any other block.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_CELLS = {"td", "th"}
+_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": _CELLS, "th": _CELLS, "tr": _CELLS | {"tr"}}
 
 # Words by which a class, id or role commonly tells what an element is for.
 _FURNITURE_WORDS = re.compile(
     r"""ads?|ad(?:vert|sense|slot|box|unit).*|alert|banner|bottom|breadcrumbs?|byline|comments?|comment(?:list|form)
-    |complementary|consent|contentinfo|cookies?|copyright|dialog|disclaimer|discussion|disqus|foot|footer|gdpr|legal
-    |login|masthead|menu.*|modal|nav|nav(?:bar|igation)|newsletter|notice|pager|pagination|popup|promo.*|recommended
-    |related|repl(?:y|ies)|respond|search|share|sharing|side|sidebar|signup|social|sponsor.*|subscribe|tags|toolbar
-    |topbar|topnav|trending|widget|header""",
+    |complementary|consent|contentinfo|cookies?|copyright|dialog|disclaimer|disqus|foot|footer|gdpr|header|legal|login
+    |masthead|menu.*|modal|nav|nav(?:bar|igation)|newsletter|notice|pager|pagination|popup|promo.*|recommended|related
+    |repl(?:y|ies)|respond|search|share|sharing|side|sidebar|signup|social|sponsor.*|subscribe|tags|toolbar|topbar
+    |topnav|trending|widget""",
     re.VERBOSE,
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 _STATE_WORDS = frozenset("category has is no tag with".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_SPACES = re.compile(r"[\t\n\f\r ](?:[\t\n\f\r ]+|(?<! ))")
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element and what it inherits: its ancestors' tags and the nearest of them with each meaning."""
+    """An element and what it inherits.
+
+    ``tags`` are its own and its ancestors'. ``block`` is the nearest block element and ``furniture`` the
+    nearest that calls itself a menu, advert or the like. ``hint`` is the nearest self-description:
+    content, header, furniture or none. It holds the page's blocks from ``first`` to before ``stop``.
+    """
 
     tag: str
     parent: "Element | None" = None
@@ -48,6 +53,8 @@ class Element:
     furniture: "Element | None" = None
     hint: str = "none"
     is_hidden: bool = False
+    first: int = 0
+    stop: int = sys.maxsize
 
 
 @dataclass(slots=True)
@@ -60,17 +67,16 @@ class Block:
     furniture: Element | None
 
     @property
-    def is_marked_main(self) -> bool:
-        """Whether the page's own markup puts the block into its main text."""
-        return bool(self.element.tags & _MAIN) and (self.furniture is None or self.is_headline)
+    def n_plain_chars(self) -> int:
+        return len(self.text) - self.n_link_chars
 
     @property
     def is_headline(self) -> bool:
         """Whether the block is a heading in the header of an article."""
         header = self.furniture
-        if header is None or self.element.tag not in _HEADINGS or header.parent.furniture is not None:
+        if header is None or header.hint != "header" or self.element.tag not in HEADINGS:
             return False
-        return header.hint == "header" and (header.parent.hint == "content" or bool(header.tags & _MAIN))
+        return header.parent.hint == "content" and header.parent.furniture is None
 
 
 class _BlockParser(HTMLParser):
@@ -86,31 +92,28 @@ class _BlockParser(HTMLParser):
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
             return
-        if tag in _BLOCK:
-            while (inner := self.open.block.tag) == "p" or inner in _ENDS.get(tag, ()) or {tag, inner} <= _HEADINGS:
-                if self.open.is_hidden and not self.open.block.is_hidden:
-                    break
+        if tag in _BLOCK_TAGS and self.open.is_hidden == self.open.block.is_hidden:
+            while (inner := self.open.block.tag) == "p" or inner in _ENDS.get(tag, ()) or {tag, inner} <= HEADINGS:
                 self.handle_endtag(inner)
-            if not self.open.is_hidden:
-                self.end_block()
+            self.end_block()
         elif tag == "a":
             self.handle_endtag(tag)
         elif tag == "br":
             self.handle_data(" ")
-        if tag not in _VOID:
-            self.open = _child(self.open, tag, dict(attributes))
+        if tag not in _VOID_TAGS:
+            self.open = _child(self.open, tag, dict(attributes), len(self.blocks))
             self.n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _HEADINGS and self.open.block.tag in _HEADINGS:
+        if tag in HEADINGS and self.open.block.tag in HEADINGS:
             tag = self.open.block.tag
         closed = None
         while self.n_open[tag] and closed != tag:
             closed = self.open.tag
-            if closed in _BLOCK and not self.open.is_hidden:
+            if closed in _BLOCK_TAGS and not self.open.is_hidden:
                 self.end_block()
             self.n_open[closed] -= 1
-            self.open = self.open.parent
+            self.open.stop, self.open = len(self.blocks), self.open.parent
 
     def handle_data(self, data: str) -> None:
         if not self.open.is_hidden:
@@ -122,21 +125,33 @@ class _BlockParser(HTMLParser):
 
     def end_block(self) -> None:
         if worded := [element for data, element in self.parts if data.strip()]:
-            text = _SPACES.sub(" ", "".join([data for data, _ in self.parts])).strip()
+            text = " ".join("".join([data for data, _ in self.parts]).split())
             n_link_chars = sum(len(data.strip()) for data, element in self.parts if "a" in element.tags)
             furniture = worded[0].furniture if all(element.furniture for element in worded) else None
-            self.blocks.append(Block(text, worded[0].block, n_link_chars, furniture))
+            self.blocks.append(Block(text, worded[0].block, min(n_link_chars, len(text)), furniture))
         self.parts = []
 
 
-def _child(parent: Element, tag: str, attributes: dict[str, str | None]) -> Element:
-    hint = _hint(tag, attributes)
-    is_hidden = parent.is_hidden or tag in _NOT_TEXT or "hidden" in attributes
+def leaf_blocks(html: str) -> list[Block]:
+    """The visible blocks in page order, with character references decoded and white space squeezed."""
+    parser = _BlockParser()
+    parser.feed(html)
+    parser.close()
+    parser.end_block()
+    _free_wrapped_text(parser.blocks)
+    return parser.blocks
+
+
+def _child(parent: Element, tag: str, attributes: dict[str, str | None], first: int) -> Element:
+    # An article within an article is a comment on it.
+    is_comment = tag == "article" and tag in parent.tags and first > parent.first
+    hint = "furniture" if is_comment else _hint(tag, attributes)
+    is_hidden = parent.is_hidden or tag in _TEXTLESS_TAGS or "hidden" in attributes
     is_hidden = is_hidden or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-    counts = tag in _BLOCK or (tag == "a" and "href" in attributes)
+    counts = tag in _BLOCK_TAGS or (tag == "a" and "href" in attributes)
     tags = parent.tags | {"main" if attributes.get("role") == "main" else tag} if counts else parent.tags
-    child = Element(tag, parent, tags, parent.block, parent.furniture, hint or parent.hint, is_hidden)
-    if tag in _BLOCK:
+    child = Element(tag, parent, tags, parent.block, parent.furniture, hint or parent.hint, is_hidden, first)
+    if tag in _BLOCK_TAGS:
         child.block = child
     if hint in ("furniture", "header"):
         child.furniture = child
@@ -144,69 +159,28 @@ def _child(parent: Element, tag: str, attributes: dict[str, str | None]) -> Elem
 
 
 def _hint(tag: str, attributes: dict[str, str | None]) -> str | None:
-    """What an element says of itself. Names like 'has-sidebar' describe something else and do not count."""
+    """What an element says of itself. A heading's names, and those like 'has-sidebar', speak of something else."""
     names = " ".join([attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")]).split()
-    split_names = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
+    split_names = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names if tag not in HEADINGS)
     words = {word for name in split_names if _STATE_WORDS.isdisjoint(name) for word in name}
-    furniture = set(filter(_FURNITURE_WORDS.fullmatch, words)) | ({tag} & _FURNITURE)
+    furniture = set(filter(_FURNITURE_WORDS.fullmatch, words)) | ({tag} & _FURNITURE_TAGS)
     if furniture and tag != "main":
         return "header" if furniture == {"header"} else "furniture"
-    return "content" if tag in _MAIN or words & _CONTENT_WORDS else None
-
-
-def leaf_blocks(html: str) -> list[Block]:
-    """The visible blocks in page order, with character references decoded and white space squeezed."""
-    parser = _BlockParser()
-    parser.feed(html)
-    parser.close()
-    parser.end_block()
-    return parser.blocks
-
-
-def _container(element: Element) -> Element:
-    """The element that holds a block among its fellows; lists, tables, quotes and sections only pass it on."""
-    while element.parent is not None and element.tag not in _MAIN | _FURNITURE | {"div"}:
-        if element.furniture is element:
-            break
-        element = element.parent.block
-    return element
-
-
-def describe(blocks: list[Block]) -> Chain:
-    """The features of each block, from its ancestors, its text and where the page's running text is densest."""
-    containers = [_container((block.element.parent or block.element).block) for block in blocks]
-    running_text = Counter()
-    for block, container in zip(blocks, containers):
-        running_text[container] += (len(block.text) - block.n_link_chars) * (0.01 if block.furniture else 1)
-    densest = max(running_text, key=running_text.get, default=None)
-    has_main = any(block.is_marked_main for block in blocks)
-    has_content = any(block.element.hint == "content" and not block.furniture for block in blocks)
-
-    features, links = [], []
-    for number, (block, container) in enumerate(zip(blocks, containers)):
-        element, text = block.element, block.text
-        if block.is_marked_main:
-            zone = "main"
-        elif block.is_headline:
-            zone = "headline"
-        elif block.furniture:
-            zone = "furniture"
-        else:
-            zone = "outside" if has_main else element.hint if has_content else "unmarked"
-        outer = _container(container.parent.block) if container.parent else None
-        density = "in" if densest in (container, element) else "below" if outer is densest else "off"
-        link_share = -(-4 * block.n_link_chars // len(text))
-        tag = "heading" if element.tag in _HEADINGS and element.tag != "h1" else element.tag
-        own = [
-            f"tag={tag}",
-            f"density={density}",
-            f"links={min(link_share, 4)}",
-            f"length={min(len(text).bit_length(), 9)}",
-            f"sentence={text[-1] in '.!?。'}",
-            f"copyright={'©' in text}",
-        ]
-        within = [f"in={name}" for name in sorted(element.tags)]
-        features.append([f"zone={zone}", *within, *(f"{zone}:{name}" for name in own)])
-        before = blocks[number - 1]
-        links.append(2 if block.furniture is not before.furniture else int(container is not containers[number - 1]))
-    return Chain(features, links)
+    return "content" if tag in MAIN_TAGS or words & _CONTENT_WORDS else None
+
+
+def _free_wrapped_text(blocks: list[Block]) -> None:
+    """Some sites wrap all in a form or a 'sidebar-layout'. What holds the title and most text is no furniture."""
+    n_chars = Counter()
+    for block in blocks:
+        n_chars[block.furniture] += block.n_plain_chars
+    titled = {block.furniture for block in blocks if block.element.tag == "h1" or "main" in block.element.tags}
+    least = max(200, 2 * n_chars[None])
+    wrappers = {
+        element
+        for element in titled - {None}
+        if element.tag in ("div", "form") and not element.tags & MAIN_TAGS and n_chars[element] > least
+    }
+    for block in blocks:
+        if block.furniture in wrappers and block.furniture.hint != "header":
+            block.furniture = None

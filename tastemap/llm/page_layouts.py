@@ -29,13 +29,19 @@ class _Composer:
         self.chance, self.words, self.main_blocks = chance, words, []
 
     def page(self) -> tuple[str, str]:
-        before = self.some(0.6, self.top, self.menu, self.insert) + self.some(0.25, self.side)
+        if self.chance.random() < 0.12:
+            return self.plain_page()
+        before = self.some(0.6, self.top, self.menu, self.insert) + self.some(0.25, self.links, self.blurb, self.side)
         middle = self.some(0.93, self.article) + self.some(0.4, self.comments)
         if self.chance.random() < 0.15:
-            middle = _wrap("div", middle)
-        after = self.some(0.35, self.side, self.insert, self.teasers) + self.some(0.8, self.bottom)
+            middle = _wrap("main" if middle.startswith("<article") else "div", middle)
+        after = self.some(0.35, self.side, self.insert, self.blurb, self.teasers) + self.some(0.8, self.bottom)
         return _wrap("body", before, middle, after), "\n\n".join(self.main_blocks)
 
+    def plain_page(self) -> tuple[str, str]:
+        text = self.prose()
+        return self.some(0.3, self.menu) + _wrap(self.chance.choice(("body", "div", "p")), text), text
+
     def some(self, probability: float, *parts) -> str:
         return "".join(part() for part in parts if self.chance.random() < probability)
 
@@ -73,7 +79,8 @@ class _Composer:
         body = opening + self.several(lambda: self.article_part(paragraph), 8)
         if self.chance.random() < 0.25:
             body = _wrap(self.chance.choice(("div", "section")), body)
-        return title + body if tag == "div" and self.chance.random() < 0.3 else _wrap(tag, title, body)
+        is_bare = tag == "div" and paragraph == "p" and self.chance.random() < 0.3
+        return title + body if is_bare else _wrap(tag, title, body)
 
     def article_part(self, paragraph: str) -> str:
         def row() -> str:
@@ -84,7 +91,7 @@ class _Composer:
             lambda: self.kept("h2", self.phrase(1, 7)) + self.kept(paragraph, self.prose()): 3,
             lambda: _wrap(self.chance.choice(("ul", "ol")), self.several(lambda: self.kept("li", self.prose(15)), 4)): 2,
             lambda: _wrap("blockquote", self.kept("p", self.prose(40))): 1,
-            lambda: self.kept("pre", self.phrase(2, 20)): 1,
+            lambda: self.kept(self.chance.choice(("pre", "figcaption", "dd")), self.phrase(2, 20)): 1,
             lambda: _wrap("table", self.several(row, 3)): 1,
             self.insert: 2,
         }
@@ -105,6 +112,9 @@ class _Composer:
         tag, text = self.chance.choice(_INSERT_TAGS), self.prose(60)
         return _wrap(tag, text if tag.startswith("p ") or self.chance.random() < 0.5 else _wrap("p", text))
 
+    def blurb(self) -> str:
+        return _wrap("div", self.prose(25), self.some(0.4, self.link))
+
     def teasers(self) -> str:
         def teaser() -> str:
             return _wrap("article", _wrap("h3", self.link(8)), _wrap("p", self.prose(25)))
