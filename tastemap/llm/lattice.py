@@ -65,7 +65,7 @@ class Vocabulary:
 
 
 class Chunk(NamedTuple):
-    """Characters ``first`` to ``stop`` of ``text``, which also has the longest piece's length of context on each side."""
+    """Characters ``first`` to ``stop`` of ``text``, with a longest piece of context on each side."""
 
     text: str
     first: int

@@ -89,7 +89,7 @@ def _passages(files: DataFrame) -> DataFrame:
 
 def _term_frequencies(texts: DataFrame) -> DataFrame:
     """Replace text by a row per distinct term with its damped frequency ``tf``; a version is one word."""
-    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda left, right: F.concat(left, F.lit(" "), right))
+    pairs = F.expr("zip_with(words, slice(words, 2, size(words)), (word, next) -> word || ' ' || next)")
     keys = [column for column in texts.columns if column != "text"]
     return (
         texts.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(r"[a-z]+|\d+(?:\.\d+)?"), 0))

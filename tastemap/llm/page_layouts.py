@@ -2,6 +2,7 @@
 
 import random
 import string
+from collections.abc import Callable
 
 # Opening tags by what they hold.
 _MAIN_TAGS = ("article", "article", "main", 'div role="main"', 'div class="post"', 'div id="content"', "div", "div")
@@ -25,6 +26,8 @@ def _wrap(tag: str, *contents: str) -> str:
 
 
 class _Composer:
+    """Draws one page part by part, noting in ``main_blocks`` the texts that belong to its article."""
+
     def __init__(self, chance: random.Random, words: list[str]):
         self.chance, self.words, self.main_blocks = chance, words, []
 
@@ -42,10 +45,10 @@ class _Composer:
         text = self.prose()
         return self.some(0.3, self.menu) + _wrap(self.chance.choice(("body", "div", "p")), text), text
 
-    def some(self, probability: float, *parts) -> str:
+    def some(self, probability: float, *parts: Callable[[], str]) -> str:
         return "".join(part() for part in parts if self.chance.random() < probability)
 
-    def several(self, part, most: int) -> str:
+    def several(self, part: Callable[[], str], most: int) -> str:
         return "".join(part() for _ in range(self.chance.randint(1, most)))
 
     def phrase(self, least: int, most: int) -> str:
@@ -83,13 +86,16 @@ class _Composer:
         return title + body if is_bare else _wrap(tag, title, body)
 
     def article_part(self, paragraph: str) -> str:
+        def item() -> str:
+            return self.kept("li", self.prose(15))
+
         def row() -> str:
             return _wrap("tr", self.several(lambda: self.kept("td", self.phrase(1, 4)), 3))
 
         parts = {
             lambda: self.kept(paragraph, self.prose()): 12,
             lambda: self.kept("h2", self.phrase(1, 7)) + self.kept(paragraph, self.prose()): 3,
-            lambda: _wrap(self.chance.choice(("ul", "ol")), self.several(lambda: self.kept("li", self.prose(15)), 4)): 2,
+            lambda: _wrap(self.chance.choice(("ul", "ol")), self.several(item, 4)): 2,
             lambda: _wrap("blockquote", self.kept("p", self.prose(40))): 1,
             lambda: self.kept(self.chance.choice(("pre", "figcaption", "dd")), self.phrase(2, 20)): 1,
             lambda: _wrap("table", self.several(row, 3)): 1,

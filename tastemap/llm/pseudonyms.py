@@ -160,7 +160,8 @@ def _ssn(token: Column, network: _Network) -> Column:
     """Areas run from 1 to 899 without 666, groups from 1 to 99 and serials from 1 to 9999."""
 
     def written(ranks: Column) -> Column:
-        return F.format_string("%03d-%02d-%04d", ranks[0] + 1 + (ranks[0] >= 665).cast("int"), ranks[1] + 1, ranks[2] + 1)
+        new_area = ranks[0] + 1 + (ranks[0] >= 665).cast("int")
+        return F.format_string("%03d-%02d-%04d", new_area, ranks[1] + 1, ranks[2] + 1)
 
     area, group, serial = (F.split(token, "-")[place].cast("int") for place in range(3))
     ranks = F.array(area - 1 - (area > 666).cast("int"), group - 1, serial - 1)
@@ -209,7 +210,8 @@ def _printf(layout: str) -> str:
 
 def _phone(token: Column, network: _Network) -> Column:
     def renamed(digits: Column) -> Column:
-        n_kept = F.greatest(F.length(digits) - 10, F.when(token.rlike(r"^\+[2-9]"), 3), token.startswith("+").cast("int"))
+        n_country = F.when(token.startswith("+1"), 1).when(token.startswith("+"), 3).otherwise(0)
+        n_kept = F.greatest(F.length(digits) - 10, n_country)
         line = _let(F.substr(digits, n_kept + 1), lambda rest: network.permute_digits("phone", rest))
         return F.concat(F.left(digits, n_kept), line)
 

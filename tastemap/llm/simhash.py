@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tastemap.llm.buffers import each_utf8, even_slices, ranges, run_starts, whole_groups
+from tastemap.llm.buffers import each_utf8, even_slices, ranges, whole_groups
 from tastemap.llm.components import component_roots
 from tastemap.llm.corpus import one_row_per_id, or_empty, stage, without
 from tastemap.operators.joins import HotKeys

@@ -132,7 +132,7 @@ def _resolve(transfers: DataFrame, n_places: int, fan_in: int) -> DataFrame:
         return pa.array((list(zip(states, states[1:])) for states in paths), pa.list_(_ENDS))
 
     in_order = F.sort_array(F.collect_list(F.struct("place", "matrix"))).matrix
-    groups = transfers.groupBy("row", F.expr(f"int(place div {fan_in})").alias("parent")).agg(in_order.alias("matrices"))
+    groups = transfers.groupBy("row", F.expr(f"int(place div {fan_in}) AS parent")).agg(in_order.alias("matrices"))
     groups = groups.withColumnRenamed("parent", "place")
     if n_places <= fan_in:
         bounded = groups.withColumns({"entry": F.lit(0), "exit": F.lit(None).cast("int")})

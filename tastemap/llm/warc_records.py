@@ -45,6 +45,7 @@ _COLUMNS_OF_FIELDS = {
     "warc-refers-to": "refers_to",
 }
 _BATCH_BYTES = 4 << 20
+_HEADER_BYTES = 1024
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _RECORD_ID = re.compile(r"<[^>]*>")
@@ -67,15 +68,15 @@ def read_records(spark: SparkSession, path: str, with_payloads: bool = True) ->
         rows, weight = [], 0
         for batch in batches:
             for file, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for position, record in enumerate(_parse_file(content.as_py())):
-                    weight += record.get("payload_bytes", 0) + 1024
-                    rows.append(record | {"file": file, "position": position} | ({} if with_payloads else no_payload))
+                for position, row in enumerate(_parse_file(content.as_py())):
+                    weight += row.get("payload_bytes", 0) + _HEADER_BYTES
+                    payload = row.get("payload") if with_payloads else None
+                    rows.append(row | {"file": file, "position": position, "payload": payload})
                     if weight > _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, _RECORD)
                         rows, weight = [], 0
         yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
-    no_payload = {"payload": None}
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(parse, from_arrow_schema(_RECORD))
 
@@ -103,7 +104,7 @@ def _parse_records(stream: BinaryIO) -> Iterator[dict]:
         length = warc_fields.pop("content-length", "")
         block = _read_up_to(stream, int(length)) if length.isdecimal() and len(length) < 20 else None
         in_damage = block is None or len(block) < int(length)
-        yield {"error": "no block of the stated length"} if in_damage else _record(warc_fields, block)
+        yield {"error": "no block of the stated length"} if in_damage else _row(warc_fields, block)
 
 
 def _read_up_to(stream: BinaryIO, length: int) -> bytes:
@@ -125,19 +126,19 @@ def _named_fields(lines: bytes) -> dict[str, str]:
     return fields
 
 
-def _record(warc_fields: dict[str, str], block: bytes) -> dict:
-    record = {column: warc_fields.pop(name, None) for name, column in _COLUMNS_OF_FIELDS.items()}
-    record["concurrent_to"] = _RECORD_ID.findall(warc_fields.pop("warc-concurrent-to", ""))
+def _row(warc_fields: dict[str, str], block: bytes) -> dict:
+    row = {column: warc_fields.pop(name, None) for name, column in _COLUMNS_OF_FIELDS.items()}
+    row["concurrent_to"] = _RECORD_ID.findall(warc_fields.pop("warc-concurrent-to", ""))
     content_type, payload = warc_fields.get("content-type", "").lower(), block
     if content_type.startswith("application/http"):
         head, *body = _BLANK_LINE.split(block, 1)
         start_line, _, headers = head.partition(b"\n")
-        record |= {"start_line": start_line.decode(errors="replace").strip(), "fields": _named_fields(headers)}
+        row |= {"start_line": start_line.decode(errors="replace").strip(), "fields": _named_fields(headers)}
         payload = b"".join(body)
     elif content_type.startswith("application/warc-fields"):
-        record["fields"] = _named_fields(block)
-    digest = hashlib.sha256(payload).hexdigest()
-    return record | {"warc_fields": warc_fields, "payload": payload, "payload_bytes": len(payload), "payload_sha256": digest}
+        row["fields"] = _named_fields(block)
+    row |= {"warc_fields": warc_fields, "payload": payload}
+    return row | {"payload_bytes": len(payload), "payload_sha256": hashlib.sha256(payload).hexdigest()}
 
 
 def field_lines(fields: dict[str, Column | str]) -> Column:

@@ -49,7 +49,8 @@ def test_a_crowded_capture_is_cut_into_parts_and_loses_nothing(spark, tmp_path):
 def test_damage_is_reported_and_the_sound_records_are_read(spark, tmp_path):
     false_length = b"WARC/1.0\r\nContent-Length: many\r\n\r\nrubbish\r\n"
     (tmp_path / "a.warc").write_bytes(b"junk\n" + record("response", "a") + false_length + record("response", "b")[:-6])
-    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(record("response", "c")) + gzip.compress(record("response", "d"))[:20])
+    member = gzip.compress(record("response", "c"))
+    (tmp_path / "b.warc.gz").write_bytes(member + member[:20])
     rows = read_records(spark, str(tmp_path)).orderBy("file", "position").collect()
     assert [row.record_id or row.error.split()[0] for row in rows] == ["bytes", "<a>", "no", "no", "<c>", "cannot"]
 
@@ -69,7 +70,8 @@ def test_pages_come_back_byte_for_byte_from_ordinary_gzip_members(spark, tmp_pat
         "requests[0].start_line AS start_line",
     )
     found = by_id(captures, "html", "refers_to", "start_line")
-    assert {no: row[:2] for no, row in found.items()} == {no: (html or "", {7: 3, 9: 8}.get(no)) for no, _, html in rows}
+    expected = {page_id: (html or "", {7: 3, 9: 8}.get(page_id)) for page_id, _, html in rows}
+    assert {page_id: row[:2] for page_id, row in found.items()} == expected
     assert found[7][2] == "GET /x?y HTTP/1.1"
     files = [file.read_bytes() for file in Path(tmp_path, "out").glob("*.warc.gz")]
     assert b"".join(map(gzip.decompress, files)).count(b"WARC-Record-ID") == 3 * len(rows)

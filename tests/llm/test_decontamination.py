@@ -24,9 +24,9 @@ def brute_force(rows, items):
     for item_id, words in ((item_id, words_of(text)) for item_id, text in items):
         for first in range(max(len(words) - 9, 1) if words else 0):
             owners[words[first : first + 10]] |= {str(item_id)} - {"None"}
-    expected = {}
+    expected, sizes = {}, set(map(len, owners))
     for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in rows):
-        places = [range(first, first + size) for size in set(map(len, owners)) for first in range(len(words) - size + 1)]
+        places = [range(first, first + size) for size in sizes for first in range(len(words) - size + 1)]
         hits = {place: owners[window] for place in places if (window := words[place.start : place.stop]) in owners}
         expected[doc_id] = len(words), len(set().union(*hits)), sorted(set().union(*hits.values()))
     return expected
@@ -39,7 +39,8 @@ def benchmark(spark):
 
 @pytest.mark.parametrize("max_automaton_bytes", [1 << 20, 40])
 def test_windows_match_whole_words_in_one_automaton_or_several(spark, benchmark, max_automaton_bytes):
-    texts = [None, "", "...", QUESTION.upper(), QUESTION[4:], QUESTION[8:], f"x{QUESTION[:-7]}", "blue whales", "la la la"]
+    texts = [None, "", "...", QUESTION.upper(), QUESTION[4:], QUESTION[8:], f"x{QUESTION[:-7]}", "blue whales"]
+    texts += ["la la la"]
     texts += [f"blue_whale {QUESTION} la\nla", "same row", "blue whale", f"{prose(0, 200_000)} blue whale"]
     marked = decontamination.mark_overlap(documents(spark, texts), benchmark, max_automaton_bytes=max_automaton_bytes)
     found = {
@@ -66,7 +67,8 @@ def test_rows_are_judged_one_by_one_and_keep_their_columns(spark, benchmark):
 
 
 def test_the_job_matches_brute_force(spark, medium_dir):
-    rows, items = stored_rows(medium_dir, "documents", "doc_id", "text"), stored_rows(medium_dir, "benchmark", "item_id", "text")
+    rows = stored_rows(medium_dir, "documents", "doc_id", "text")
+    items = stored_rows(medium_dir, "benchmark", "item_id", "text")
     expected = {
         doc_id: (n_words, n_hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), n_hit > 0)
         for doc_id, (n_words, n_hit, ids) in brute_force(rows, items).items()

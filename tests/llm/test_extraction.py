@@ -21,15 +21,15 @@ MENU = "<ul><li><a href='/'>Home</a><li><a href='/n'>News</a><li><a href='/c'>Co
 STORY = f"<h1>Title</h1><p>{ONE}</p><h2>Part two</h2><p>{TWO}</p><p>Yes.</p>"
 LAYOUTS = [
     f"<header><h1>Site</h1>{MENU}</header><main><article>{STORY}</article><aside>{CHATTER}</aside></main>",
-    f"<article>{STORY}<section id=comments><article><p>{CHATTER * 9}</article></section><footer>Tags</footer></article>",
+    f"<article>{STORY}<section id=comments><article><p>{CHATTER * 9}</article></section><footer>Tags</footer>",
     f"<div class=cookie-notice>{CHATTER}</div><div class='entry-content'>{STORY}</div><form><p>Sign up.</form>",
     f"<div>{MENU}</div><div>{STORY}</div><div>&copy; 2020 Someone. <a href='/'>Terms</a></div>",
     f"<table><tr><td>{MENU}</td><td>{STORY}</td></tr></table><div id=footer>{CHATTER}</div>",
-    f"<div class='page has-sidebar'><div>{STORY.replace('<h2', '<div class=advert>Buy this now.</div><h2')}</div></div>",
+    f"<div class='page has-sidebar'><div>{STORY.replace('<h2', '<div class=advert>Buy now.</div><h2')}</div></div>",
     f"<article><header>{STORY.replace('</h1>', '</h1><p class=byline>By Someone</p></header>')}</article>",
     f"<form id=page><div class=menu>{MENU}</div><div id=content>{STORY}</div><div class=footer>Bye.</div></form>",
     f"<div class='layout sidebar-left'><article>{STORY}</article><div class=sidebar>{CHATTER}</div></div>",
-    f"<div class=x1>{MENU}</div><div class=x2>{STORY}</div><div class=x3><h3>Comments</h3><div><p>{CHATTER}</div></div>",
+    f"<div class=x1>{MENU}</div><div class=x2>{STORY}</div><div class=x3><h3>Comments</h3><div><p>{CHATTER}",
     STORY,
 ]
 

@@ -42,7 +42,8 @@ def test_files_declare_a_licence_or_inherit_the_nearest(spark, no_python_in_task
     rows = [(number, path, entry[0]) for number, (path, entry) in enumerate(tree.items())]
     files = small_table(spark, [*rows, rows[0], (None, "b/LICENSE", "MIT License")], FILES)
     scanned = scan_licenses(files.selectExpr("*", "1 AS license", "2 AS directory", "3 AS origin"))
-    assert by_id(scanned, "license", "declared_in", "origin") == {no: entry[1:] for no, entry in enumerate(tree.values())}
+    expected = {number: entry[1:] for number, entry in enumerate(tree.values())}
+    assert by_id(scanned, "license", "declared_in", "origin") == expected
 
 
 def test_similarity_is_the_cosine_of_tf_idf_vectors(spark, nothing_fits_a_broadcast):
@@ -60,7 +61,8 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark, nothing_fits_a_broadc
 
     cosine = sum(weight * vector(text).get(term, 0) for term, weight in vector(templates["open"]).items())
     table = small_table(spark, templates.items(), "license STRING, text STRING")
-    scanned = scan_licenses(small_table(spark, [(1, "LICENSE", text), (2, "a/b", "")], FILES), table, min_similarity=0.1)
+    files = small_table(spark, [(1, "LICENSE", text), (2, "a/b", "")], FILES)
+    scanned = scan_licenses(files, table, min_similarity=0.1)
     assert by_id(scanned, "license", "similarity") == dict.fromkeys([1, 2], ("open", pytest.approx(cosine, abs=1e-6)))
 
 

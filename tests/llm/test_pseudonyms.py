@@ -20,7 +20,8 @@ VALUES = {
     "phone": ["+1 (202) 555-0143", "202-555-0143", "(202)555-0143", "+12025550143", "+44 20 7946 0958", "+49301234"],
     "email": ["Jo.Doe+7@example.org", "é1ab@mail.example.com"],
 }
-INVALID = "4111111111111112 666-12-3456 000-12-3456 256.1.1.1 1.2.3.4.5 2023-02-29 13/13/2020 1899-12-31 a4111111111111111 3.14 @x"
+INVALID = """4111111111111112 a4111111111111111 666-12-3456 000-12-3456 256.1.1.1 1.2.3.4.5
+2023-02-29 13/13/2020 1899-12-31 3.14 @x"""
 
 
 def replaced(spark, texts, key=KEY):
@@ -41,7 +42,8 @@ def passes_luhn(number):
 def test_pseudonyms_keep_their_format_stay_valid_and_link_across_layouts(spark, no_python_in_tasks):
     pairs = [(kind, value) for kind, values in VALUES.items() for value in values]
     new = {kind: [] for kind in VALUES}
-    for (kind, value), (text, kinds) in zip(pairs, replaced(spark, [f"See {value}, or\n{value}." for _, value in pairs])):
+    texts = [f"See {value}, or\n{value}." for _, value in pairs]
+    for (kind, value), (text, kinds) in zip(pairs, replaced(spark, texts)):
         pseudonym = re.fullmatch(r"See (.*), or\n\1\.", text)[1]
         assert kinds == [kind, kind] and pseudonym != value
         assert re.sub(r"\w", "x", pseudonym) == re.sub(r"\w", "x", value)

@@ -41,7 +41,7 @@ def test_held_out_and_unusable_labels_do_not_reach_the_model(spark):
     assert any(held_out) and np.array_equal(first.leaves, second.leaves)
 
     kept = quality.drop_low_quality(table, first)
-    assert (kept.columns, set(by_id(kept, "score").items())) == (table.columns, {(no, "extra") for no in range(1, 60, 2)})
+    assert (kept.columns, by_id(kept, "score")) == (table.columns, dict.fromkeys(range(1, 60, 2), "extra"))
     odd = documents(spark, [*ODD_IDS, (4, ""), (5, prose(0, 300_000))]).select(quality.quality_score("text", first))
     assert [0 <= score <= 1 for (score,) in odd.collect()] == [True] * 8
 

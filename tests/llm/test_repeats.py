@@ -76,9 +76,10 @@ def test_empty_tables_and_odd_ids(spark, rows, expected):
 
 
 def test_the_job_matches_brute_force(spark, small_dir):
+    rows = stored_rows(small_dir, "documents", "doc_id", "text")
     expected = {
         doc_id: (n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, (n_bytes, spans, kept) in brute_force(stored_rows(small_dir, "documents", "doc_id", "text"), 100).items()
+        for doc_id, (n_bytes, spans, kept) in brute_force(rows, 100).items()
     }
     result = jobs.remove_repeated_passages(spark, small_dir)
     assert by_id(result, "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected

@@ -15,7 +15,7 @@ from tastemap.llm.lattice import Vocabulary, best_states, max_plus_product
 from tastemap.runtime import small_table
 from tests.llm.support import ODD_IDS, by_id, documents, prose, stored_rows
 
-FRAGMENTS = ["a", "aaaaa", " ", " " * 19, "the", "ing", "tion", "=====", "\n", "é", "😀", "𓀀", "▁", "<s>", "<0x41>", "12"]
+FRAGMENTS = [" ", " " * 19, "\n", *"a aaaaa the ing tion ===== é 😀 𓀀 ▁ <s> <0x41> 12".split()]
 
 
 @pytest.fixture(scope="module")
