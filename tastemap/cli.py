@@ -16,8 +16,9 @@ from tastemap.operators.kmeans import RANDOM, REPEATABLE
 from tastemap.operators.selection import DEFAULT_K_VALUES
 from tastemap.plans import scoring, segmentation
 from tastemap.sources.layouts import DIALECTS, Dialect, dialect_of
-from tastemap.sources.tables import read_rating_data, table_path
+from tastemap.sources.tables import rating_data_paths, read_rating_data, table_path
 from tastemap.storage.folders import TableFolder
+from tastemap.storage.paths import input_digest
 from tastemap.streaming.feeds import Feed
 
 SHOWN_ROWS = 60
@@ -71,13 +72,15 @@ def _score(arguments: argparse.Namespace) -> None:
 def _refresh(arguments: argparse.Namespace) -> None:
     spark = _session()
     store = FeatureStore(TableFolder(spark, arguments.output_dir))
-    store.merge(arguments.batch, read_rating_data(spark, arguments.data_dir))
+    source = input_digest(rating_data_paths(spark, arguments.data_dir))
+    store.merge(arguments.batch, read_rating_data(spark, arguments.data_dir), source)
 
 
 def _run(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     accepted = inspect.signature(job).parameters
-    options = {name: getattr(arguments, name) for name in ("k", "k_values", "cutoff", "strict", "dialect")}
+    names = ("k", "k_values", "cutoff", "strict", "dialect", "model_dir")
+    options = {name: getattr(arguments, name) for name in names}
     options["feed"] = arguments.feed and Feed(arguments.feed, arguments.files_per_batch, arguments.poll_seconds)
     options = {name: value for name, value in options.items() if value is not None}
     if unknown := sorted(options.keys() - accepted.keys()):
@@ -88,11 +91,13 @@ def _run(arguments: argparse.Namespace) -> None:
         options["output_dir"] = arguments.output_dir
 
     spark = _session()
-    if "tally" in accepted and arguments.output_dir:
+    if "tally" in accepted:
         options["tally"] = Observation()
     result = job(spark, arguments.data_dir, **options)
     if arguments.output_dir and "output_dir" not in accepted:
         result = TableFolder(spark, arguments.output_dir).write(arguments.job, result)
+    elif "tally" in options:
+        result.count()
     _show(arguments.job, result)
     if "tally" in options:
         print("{n_malformed} of {n_rows} rows came from malformed lines".format(**options["tally"].get))
@@ -175,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--cutoff", type=_start_of_day, help="the UTC day, as YYYY-MM-DD, on which new ratings begin")
     run.add_argument("--strict", action="store_true", default=None, help="stop at a user with a null feature")
     run.add_argument("--dialect", type=_dialect, help=dialect_help)
+    run.add_argument("--model-dir", help="the output folder of a segmentation whose model the job is to use")
     run.add_argument("--feed", help="the folder into which a stream's rating files arrive")
     run.add_argument("--files-per-batch", type=int, help="the most files of the feed that one batch takes")
     run.add_argument("--poll-seconds", type=int, help="keep watching the feed, looking this often")

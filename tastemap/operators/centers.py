@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -53,28 +52,11 @@ class Centers:
         return cls.numbered(np.empty((0, width)))
 
     @classmethod
-    def from_table(cls, table: DataFrame, width: int) -> Centers:
-        """Collect a table of ``cluster`` and ``center`` that is small enough to be a model."""
-        centers, *more = islice(cls.in_pages(table, width), 2)
-        if more:
-            raise ValueError(f"A model may have at most {MAX_COORDINATES // width} centers of {width} features")
-        return centers
-
-    @classmethod
-    def in_pages(cls, table: DataFrame, width: int) -> Iterator[Centers]:
-        """The centers of a table, as many at a time as a task can take. Faulty ones are logged and ignored."""
-        id_type = np.int32 if dict(table.dtypes)["cluster"] == "int" else np.int64
-        judged = table.withColumn("fault", center_fault(width))
-        judged = judged.selectExpr("cluster", "fault", "if(fault IS NULL, center, NULL) AS center")
-        for page in pages(judged, ["cluster"], MAX_COORDINATES // width):
-            usable = []
-            for row in sorted(page, key=lambda row: row.cluster):
-                if row.fault:
-                    log.warning("Ignoring unusable center %d: %s", row.cluster, row.fault)
-                else:
-                    usable.append(row)
-            coordinates = np.array([row.center for row in usable], dtype=float).reshape(len(usable), width)
-            yield cls(np.array([row.cluster for row in usable], dtype=id_type), coordinates)
+    def from_rows(cls, rows: Iterable[Row], id_type: str, width: int) -> Centers:
+        """The centers of collected rows of ``cluster`` and a usable ``center``."""
+        ordered = sorted(rows, key=lambda row: row.cluster)
+        ids = np.array([row.cluster for row in ordered], dtype=np.int32 if id_type == "int" else np.int64)
+        return cls(ids, np.array([row.center for row in ordered], dtype=float).reshape(len(ordered), width))
 
     def __len__(self) -> int:
         return len(self.ids)
@@ -107,22 +89,64 @@ class Centers:
         return rows.withColumn("_nearest", self.nearest()).select("*", "_nearest.*").drop("_nearest")
 
 
-def assign_to_table(frame: DataFrame, table: DataFrame, width: int) -> DataFrame:
-    """``Centers.assign`` for a table of any size: one pass per page of centers, keeping the nearest so far."""
-    assigned, n_centers = frame, 0
-    for centers in Centers.in_pages(table, width):
-        if not n_centers:
-            assigned = centers.assign(frame)
-        elif len(centers):
-            both = materialize(assigned).withColumn("_new", centers.nearest())
+@dataclass(frozen=True)
+class CenterTable:
+    """More usable centers than a task can take. They stay in a ``table`` and go to the tasks page by page."""
+
+    table: DataFrame
+    width: int
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        return self.table
+
+    def assign(self, frame: DataFrame) -> DataFrame:
+        """``Centers.assign`` with one pass per page, each of which stores the nearest center so far."""
+        id_type, assigned = dict(self.table.dtypes)["cluster"], None
+        for page in pages(self.table, ["cluster"], _page_size(self.width)):
+            centers = Centers.from_rows(page, id_type, self.width)
+            if assigned is None:
+                assigned = centers.assign(frame)
+                continue
             # Pages come in id order, so a tie stays with the earlier one.
             nearer = {
                 name: F.expr(f"if(_new.sq_distance < sq_distance, _new.{name}, {name})")
                 for name in ("cluster", "sq_distance")
             }
-            assigned = both.withColumns(nearer).drop("_new")
-        n_centers += len(centers)
-    return assigned
+            assigned = materialize(assigned).withColumn("_new", centers.nearest()).withColumns(nearer).drop("_new")
+        return assigned
+
+
+def usable_centers(table: DataFrame, width: int) -> Centers | CenterTable:
+    """The rows of ``cluster`` and ``center`` that hold ``width`` finite values, collected only if they are few."""
+    usable = table.where(center_fault(width).isNull()).select("cluster", "center")
+    rows = usable.take(_page_size(width) + 1)
+    if len(rows) > _page_size(width):
+        return CenterTable(usable, width)
+    return Centers.from_rows(rows, dict(table.dtypes)["cluster"], width)
+
+
+def report_unusable(table: DataFrame, width: int) -> None:
+    """Log, per fault, how many centers have it and the range of their ids."""
+    faults = table.groupBy(center_fault(width).alias("fault")).agg(F.count("*"), F.min("cluster"), F.max("cluster"))
+    for fault in sorted(faults.where("fault IS NOT NULL").collect()):
+        log.warning("Ignoring centers that are %s: %d, with ids from %d to %d", *fault)
+
+
+def _page_size(width: int) -> int:
+    return max(1, MAX_COORDINATES // width)
+
+
+def cluster_sums(assigned: DataFrame, width: int) -> DataFrame:
+    """Per occupied cluster: ``n_members``, the ``total`` of their features and their summed ``sq_distance``."""
+    total = F.expr(f"array({', '.join(f'sum(features[{no}])' for no in range(width))})")
+    sums = F.count("*").alias("n_members"), total.alias("total"), F.sum("sq_distance").alias("sq_distance")
+    return assigned.groupBy("cluster").agg(*sums)
+
+
+def distance_between(first: Column | str, second: Column | str) -> Column:
+    """The Euclidean distance between two arrays."""
+    squares = F.zip_with(first, second, lambda one, other: (one - other) * (one - other))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
 
 def assign_to_each(frame: DataFrame, center_sets: Mapping[int, Centers], label: str) -> DataFrame:

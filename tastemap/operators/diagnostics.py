@@ -1,6 +1,6 @@
 """Whether a segmentation can be trusted: redundant features, drift, and worth on held-out ratings."""
 
-from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from tastemap.operators.features import clean_ratings
 from tastemap.operators.joins import look_up
 from tastemap.operators.points import cached_points
 from tastemap.operators.profiles import ratings_by_cluster
-from tastemap.operators.scaling import Standardized
+from tastemap.operators.scaling import Scaler, Standardized
 from tastemap.runtime import small_table, stack
 from tastemap.storage.folders import materialize
 
@@ -41,17 +41,23 @@ def correlations(vectors: Standardized) -> DataFrame:
     return small_table(vectors.frame.sparkSession, rows, "feature STRING, other_feature STRING, correlation DOUBLE")
 
 
-def drift(before: DataFrame, after: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Compare two sets of ``features``, both on the scale of the first. No rows if either is empty.
+def drift(before: DataFrame, after: DataFrame, scaler: Scaler) -> DataFrame:
+    """Compare two sets of assembled vectors on the scale fitted to the first. No rows if either is empty.
 
     Per feature: the ``mean_shift`` in standard deviations, the population ``stability_index`` over
-    fixed bins, and whether that index says it ``has_drifted``.
+    fixed bins, and whether that index says it ``has_drifted``. A feature that was constant has no
+    deviation, so its shift is in its own units and its bins are below, at and above the old value.
     """
-    periods = stack(rows.select("features", F.lit(later).alias("later")) for later, rows in enumerate([before, after]))
+    names, unit_scaler = scaler.names, replace(scaler, stds=tuple(std or 1.0 for std in scaler.stds))
+    scaled = map((unit_scaler if scaler.n_rows else scaler).transform, (before, after))
+    periods = stack(rows.select("features", F.lit(later).alias("later")) for later, rows in enumerate(scaled))
+    was_constant = F.get(F.lit([not std for std in scaler.stds]), "feature_no")
+    side = F.signum(F.round("value", 9)) * 2 * BINNED_DEVIATIONS
+    binned = F.when(was_constant, side).otherwise(F.col("value"))
     # A plain posexplode would add a filter on the whole vector; see ``assemble`` for why to avoid one.
     bins = (
         periods.select("later", F.posexplode_outer("features").alias("feature_no", "value"))
-        .groupBy("feature_no", F.width_bucket("value", F.lit(-BINNED_DEVIATIONS), F.lit(BINNED_DEVIATIONS), N_BINS))
+        .groupBy("feature_no", F.width_bucket(binned, F.lit(-BINNED_DEVIATIONS), F.lit(BINNED_DEVIATIONS), N_BINS))
         .agg(
             F.expr("count_if(later = 0) AS n_before"),
             F.expr("count_if(later = 1) AS n_after"),

@@ -64,6 +64,15 @@ def describe_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
+def _describe_counts(counts: DataFrame) -> DataFrame:
+    """``describe_ratings`` from ``rows_per_rating``, so that one scan serves both."""
+    rating, n_rows = F.col("rating"), F.when(F.isnotnull("rating"), F.col("n_rows"))
+    count = F.zeroifnull(F.sum(n_rows))
+    mean = F.try_divide(F.sum(rating * n_rows), count)
+    centered = counts.withColumn("scatter", n_rows * (rating - counts.select(mean).scalar()) ** 2)
+    return centered.agg(count, mean, F.sqrt(F.try_divide(F.sum("scatter"), count - 1)), F.min(rating), F.max(rating))
+
+
 def users_per(users: DataFrame, *columns: Column | str) -> DataFrame:
     """``n_users`` per exact value of the columns, null included."""
     return users.groupBy(*columns).agg(F.count("*").alias("n_users"))
@@ -135,10 +144,11 @@ def exploration_figures(ratings: DataFrame, users: DataFrame, per_user: DataFram
     def one_per_label(row: DataFrame, *labels: str) -> DataFrame:
         return row.toDF(*labels).unpivot([], list(labels), "label", "value")
 
+    counts = rows_per_rating(ratings)
     sections = {
         "overview": one_per_label(overview(ratings, per_user), "users", "movies", "ratings"),
-        "rating_distribution": rows_per_rating(ratings).toDF("rating", "value"),
-        "rating_summary": one_per_label(describe_ratings(ratings), "count", "mean", "stddev", "min", "max"),
+        "rating_distribution": counts.toDF("rating", "value"),
+        "rating_summary": one_per_label(_describe_counts(counts), "count", "mean", "stddev", "min", "max"),
         "gender": users_per(users, "gender").toDF("label", "value"),
         "occupation": frequent_occupations(users).drop("place").toDF("label", "value"),
     }

@@ -1,5 +1,7 @@
 """A stored feature table that absorbs batches of new ratings."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,16 +13,18 @@ from tastemap.operators.features import (
     features_from_totals,
     merge_totals,
     user_totals,
-    with_genres,
 )
 from tastemap.runtime import concurrently
 from tastemap.sources.tables import RatingData
-from tastemap.storage.folders import TableFolder, materialize
+from tastemap.storage.folders import TableFolder
 from tastemap.storage.upserts import UpsertTable
 
 _TOTALS = ", ".join(f"{name} {'BIGINT' if name.startswith('n_') else 'DOUBLE'}" for name in TOTAL_NAMES)
 _SCHEMA = f"{FEATURES_SCHEMA}, {_TOTALS}, has_profile BOOLEAN, had_totals BOOLEAN, last_batch STRING"
 
+# From a batch of ratings to a table that holds at least the rows they refer to.
+Lookup = Callable[[DataFrame], DataFrame]
+
 
 def frozen_demographics(folder: TableFolder, users: DataFrame) -> DataFrame:
     """Demographics under the occupation index kept in the folder, which the first call creates.
@@ -45,17 +49,35 @@ class FeatureStore:
         self._folder = folder
         self._table = UpsertTable(folder.subfolder("features"), ["user_id"], _SCHEMA)
 
-    def merge(self, batch: str, data: RatingData) -> None:
-        """Add ``data.ratings`` and rewrite the users they touch. A batch name counts only once."""
-        if self._table.has_batch(batch):
+    def merge(self, batch: str, data: RatingData, source: str = "") -> None:
+        """Add ``data.ratings`` and rewrite the users they touch, reading only those users' buckets.
+
+        A batch name counts only once. Give the input's digest as ``source``, and other input under a
+        used name raises ``FileExistsError`` instead of passing for a retry.
+        """
+        self.merge_looking_up(
+            batch, data.ratings, lambda _: data.movies, lambda _: frozen_demographics(self._folder, data.users), source
+        )
+
+    def merge_looking_up(
+        self, batch: str, ratings: DataFrame, movies_for: Lookup, demographics_for: Lookup, source: str = ""
+    ) -> None:
+        """``merge`` with functions that fetch the movies and encoded demographics that the ratings need."""
+        if self._table.has_batch(batch, source):
             return
-        totals, demographics = concurrently(
+        ratings = ratings.where("user_id IS NOT NULL")
+        totals, demographics, (n_users,) = concurrently(
             self._folder.spark,
-            lambda: self._updated_totals(data),
-            lambda: frozen_demographics(self._folder, data.users),
+            lambda: self._updated_totals(ratings, movies_for(ratings)),
+            lambda: demographics_for(ratings),
+            ratings.select(F.approx_count_distinct("user_id", 0.2)).first,
         )
         rows = features_from_totals(totals, demographics, [*TOTAL_NAMES, "has_profile", "had_totals"], "left")
-        self._table.upsert(batch, rows.withColumn("last_batch", F.lit(batch)))
+        self._table.upsert(batch, rows.withColumn("last_batch", F.lit(batch)), source, n_users)
+
+    def last_changes(self) -> DataFrame:
+        """``read``, for just the users whom the newest batch touched."""
+        return self._table.last_batch().where("has_profile").select("user_id", *FEATURE_NAMES)
 
     def read(self) -> DataFrame:
         """user_id and the 27 features over all merged ratings."""
@@ -70,13 +92,13 @@ class FeatureStore:
         )
         return self._visible_rows().select("user_id", *FEATURE_NAMES, status.alias("status"))
 
-    def _updated_totals(self, data: RatingData) -> DataFrame:
-        """The totals over all ratings so far, for just the users who rate in ``data``."""
-        new = user_totals(with_genres(data.ratings.where("user_id IS NOT NULL"), data.movies))
+    def _updated_totals(self, ratings: DataFrame, movies: DataFrame) -> DataFrame:
+        """The totals over all ratings so far, for just the users of these ratings."""
+        new = user_totals(ratings, movies)
         if self._table.is_empty():
             return new.withColumn("had_totals", F.lit(False))
-        new = materialize(new)
-        return merge_totals(new, self._table.read().join(new.select("user_id"), "user_id", "left_semi"))
+        touched = ratings.select("user_id").distinct()
+        return merge_totals(new, self._table.read(near=touched).join(touched, "user_id", "left_semi"))
 
     def _visible_rows(self) -> DataFrame:
         return self._table.read().where("has_profile")

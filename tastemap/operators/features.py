@@ -2,12 +2,13 @@
 
 Features are derived from *totals*: counts, sums and extremes per user. Totals take one aggregation
 over the ratings, which Spark pre-aggregates in every task, so a very active account costs no more
-than any other. The same aggregation runs on a stream, and two sets of totals can be merged.
+than any other. Two sets of totals can be merged, so new ratings never need the old ones.
 
 Null, NaN and infinite ratings are ignored; all others count, even repeated or off-scale ones.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tastemap.functions.genres import GENRE_SLUGS, has_genre
 from tastemap.functions.numbers import finite
 from tastemap.operators.demographics import DEMOGRAPHIC_FEATURES, OccupationIndex, encode_demographics
-from tastemap.operators.joins import look_up
+from tastemap.operators.joins import SALT, HotKeys, broadcast_limit, look_up, size_in_bytes
 from tastemap.runtime import concurrently
 from tastemap.sources.tables import RatingData
 
@@ -60,9 +61,9 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.withColumn("rating", finite("rating"))
 
 
-def with_genres(ratings: DataFrame, movies: DataFrame, typical_ratings: DataFrame | None = None) -> DataFrame:
-    """Add each rating's ``genre_bits``, null for a null or unlisted movie. See ``look_up`` for streams."""
-    return look_up(ratings, movies.select("movie_id", "genre_bits"), "movie_id", typical_facts=typical_ratings)
+def with_genres(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Add each rating's ``genre_bits``, null for a null or unlisted movie."""
+    return look_up(ratings, movies.select("movie_id", "genre_bits"), "movie_id")
 
 
 def rating_totals(ratings: DataFrame) -> DataFrame:
@@ -70,10 +71,23 @@ def rating_totals(ratings: DataFrame) -> DataFrame:
     return _aggregate_per_user(clean_ratings(ratings), RATING_TOTALS)
 
 
-def user_totals(ratings_with_genres: DataFrame) -> DataFrame:
-    """``RATING_TOTALS`` and ``GENRE_TOTALS`` per user_id, null included."""
+def user_totals(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """``RATING_TOTALS`` and ``GENRE_TOTALS`` per user_id, null included.
+
+    Joining a catalogue that is too large to broadcast scatters each user's ratings, and totals taken
+    there would be one wide row per rating. So the narrow rows are first brought together by user, a
+    hot user's in several parts, and about one wide row per user is shuffled.
+    """
+    spark, genres = ratings.sparkSession, movies.select("movie_id", "genre_bits")
+    ratings = ratings.select("user_id", "movie_id", "rating")
+    if size_in_bytes(genres) <= broadcast_limit(spark):
+        joined = ratings.join(F.broadcast(genres), "movie_id", "left")
+    else:
+        samplers = (partial(HotKeys.sampled, ratings, key) for key in ("movie_id", "user_id"))
+        hot_movies, hot_users = concurrently(spark, *samplers)
+        joined = hot_users.salt(hot_movies.join(ratings, genres)).drop("movie_id").repartition("user_id", SALT)
     # The 38 genre aggregates run a third faster on inputs that cannot be null.
-    rows = clean_ratings(ratings_with_genres).selectExpr(
+    rows = clean_ratings(joined).selectExpr(
         "user_id",
         "rating",
         "coalesce(rating, 0D) AS stars",
@@ -130,7 +144,7 @@ def build_features(
     """
     totals, demographics = concurrently(
         data.ratings.sparkSession,
-        lambda: user_totals(with_genres(data.ratings, data.movies)),
+        lambda: user_totals(data.ratings, data.movies),
         lambda: encode_demographics(data.users, occupations),
     )
     return features_from_totals(totals, demographics, keep, how)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tastemap.runtime import small_table
 
@@ -45,6 +46,7 @@ class HotKeys:
     """
 
     key: str
+    key_type: DataType
     parts: dict[int, int]
 
     @classmethod
@@ -60,11 +62,12 @@ class HotKeys:
         part_rows = counts.select(F.sum(n_rows) * PART_OF_PARTITION / n_partitions).scalar()
         large = counts.where(F.col(n_rows) >= HOT_KEY_MIN_ROWS)
         parts = large.select(F.xxhash64(key), F.ceil(F.col(n_rows) / part_rows).alias("n_parts"))
-        return cls(key, dict(parts.where("n_parts > 1").collect()))
+        return cls(key, counts.schema[key].dataType, dict(parts.where("n_parts > 1").collect()))
 
     def _with_parts(self, rows: DataFrame) -> DataFrame:
         parts = small_table(rows.sparkSession, self.parts.items(), f"_digest BIGINT, {SALT} INT")
-        joined = rows.join(F.broadcast(parts), F.xxhash64(self.key) == F.col("_digest"), "left")
+        digest = F.xxhash64(F.col(self.key).try_cast(self.key_type))
+        joined = rows.join(F.broadcast(parts), digest == F.col("_digest"), "left")
         return joined.drop("_digest").withColumn(SALT, F.coalesce(SALT, F.lit(1)))
 
     def salt(self, rows: DataFrame) -> DataFrame:
@@ -83,28 +86,21 @@ class HotKeys:
 
 
 def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """A left or inner join, on a key of one type on both sides, that gives no task a whole hot key of ``facts``."""
+    """A left or inner join that gives no task a whole hot key of ``facts``."""
     return HotKeys.sampled(facts, key).join(facts, dimension, how)
 
 
 def look_up(
-    facts: DataFrame,
-    dimension: DataFrame,
-    key: str,
-    how: str = "left",
-    *,
-    dimension_bytes: int | None = None,
-    typical_facts: DataFrame | None = None,
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", *, dimension_bytes: int | None = None
 ) -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has one or a few rows per key; ``how`` is left or inner.
 
     A dimension measured to fit the broadcast limit is broadcast and the facts stay where they are.
     Beyond the limit this is a ``salted_join``. ``dimension_bytes`` spares the measurement if the
-    caller has made it. A stream cannot be sampled, so streaming facts need a batch of
-    ``typical_facts`` to find the hot keys in.
+    caller has made it.
     """
     if dimension_bytes is None:
         dimension_bytes = size_in_bytes(dimension)
     if dimension_bytes <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(dimension), key, how)
-    return HotKeys.sampled(facts if typical_facts is None else typical_facts, key).join(facts, dimension, how)
+    return salted_join(facts, dimension, key, how)

@@ -7,12 +7,14 @@ and sums per cluster leave a task.
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.functions.kernels import ROUNDING, group_totals, nearest_center, sq_norms
-from tastemap.operators.centers import Centers
+from tastemap.operators.centers import Centers, CenterTable, cluster_sums, distance_between
 from tastemap.operators.points import Points
 from tastemap.operators.ranking import number
+from tastemap.storage.folders import materialize
 
 MAX_ITERATIONS = 20
 
@@ -61,6 +63,23 @@ def refine(points: Points, start: Centers, tolerance: float) -> History:
     return history
 
 
+def refine_table(vectors: DataFrame, start: CenterTable, tolerance: float) -> tuple[CenterTable, int]:
+    """``refine`` for more centers than a task can take. Returns the final centers and the iterations run."""
+    centers, zero = start, F.array_repeat(F.lit(0.0), start.width)
+    mean = F.transform("total", lambda value: value / F.col("n_members"))
+    moves = F.col("shift") > ROUNDING * distance_between("center", zero)
+    for n_iterations in range(1, MAX_ITERATIONS + 1):
+        moved = materialize(
+            centers.table.join(cluster_sums(centers.assign(vectors), start.width), "cluster", "left")
+            .withColumn("shift", distance_between(mean, "center"))
+            .select("cluster", F.when(moves, mean).otherwise(F.col("center")).alias("center"), "shift")
+        )
+        centers = CenterTable(moved.drop("shift"), start.width)
+        if moved.where(F.col("shift") > tolerance).isEmpty():
+            break
+    return centers, n_iterations
+
+
 def _cluster_totals(points: Points, center_sets: list[np.ndarray]) -> list[np.ndarray]:
     """For each set, one row per center: the count of the points nearest to it, then their sum."""
     return points.total(

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tastemap.operators.centers import Centers
+from tastemap.operators.centers import Centers, CenterTable, usable_centers
 from tastemap.operators.demographics import OCCUPATION_SCHEMA, OccupationIndex, has_text_occupations
 from tastemap.operators.features import build_features
 from tastemap.operators.scaling import SCALER_SCHEMA, Scaler, assemble
@@ -20,7 +21,7 @@ class SegmentModel:
 
     occupations: OccupationIndex | None
     scaler: Scaler
-    centers: Centers
+    centers: Centers | CenterTable
 
     def save(self, folder: TableFolder, name: str = "model") -> None:
         """Store the parts as Parquet tables under ``name``, which counts as a model once all are in."""
@@ -38,7 +39,7 @@ class SegmentModel:
             raise FileNotFoundError(f"No complete model in {folder.path(name)}")
         parts = folder.subfolder(name)
         scaler = Scaler.from_table(parts.read("scaler", SCALER_SCHEMA))
-        centers = Centers.from_table(parts.read("centers"), len(scaler.names))
+        centers = usable_centers(parts.read("centers"), len(scaler.names))
         if not parts.has("occupations"):
             return cls(None, scaler, centers)
         return cls(OccupationIndex.from_table(parts.read("occupations", OCCUPATION_SCHEMA)), scaler, centers)
@@ -51,8 +52,12 @@ class SegmentModel:
         """``standardize``, and add ``cluster`` and ``sq_distance``."""
         return self.centers.assign(self.standardize(features))
 
-    def score(self, data: RatingData) -> DataFrame:
-        """Build the users' features with the model's occupation labels and assign them, refitting nothing."""
+    def features(self, data: RatingData, keep: Sequence[str] = (), how: str = "inner") -> DataFrame:
+        """``build_features`` with the model's occupation labels."""
         if has_text_occupations(data.users) != (self.occupations is not None):
             raise ValueError("The model and the data disagree on whether occupations are text or codes")
-        return self.assign(build_features(data, self.occupations))
+        return build_features(data, self.occupations, keep, how)
+
+    def score(self, data: RatingData) -> DataFrame:
+        """Build the users' ``features`` and ``assign`` them, refitting nothing."""
+        return self.assign(self.features(data))

@@ -1,64 +1,36 @@
-"""Centers that move with each batch of vectors: mini-batch K-Means (Sculley, 2010) with forgetting."""
+"""Centers that move with each batch of vectors: mini-batch K-Means (Sculley, 2010) with forgetting.
 
-from __future__ import annotations
+The centers are a table of any size, with the columns of ``ONLINE_SCHEMA``: per center its faded
+``weight``, the plain count ``n_updates`` of absorbed vectors, and the ``origin`` at which it started.
+"""
 
-from dataclasses import dataclass, replace
-
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.functions.kernels import sq_norms
-from tastemap.operators.centers import Centers
-from tastemap.runtime import small_table
-
-ONLINE_SCHEMA = "cluster BIGINT, center ARRAY<DOUBLE>, weight DOUBLE, n_updates BIGINT, drift DOUBLE"
-
+from tastemap.operators.centers import cluster_sums, distance_between, usable_centers
 
-@dataclass(frozen=True, eq=False)
-class OnlineCenters:
-    """Centers, where they started, and per center its faded and its plain count of absorbed vectors."""
+ONLINE_SCHEMA = "cluster BIGINT, center ARRAY<DOUBLE>, weight DOUBLE, n_updates BIGINT, origin ARRAY<DOUBLE>"
 
-    start: Centers
-    coordinates: np.ndarray
-    weights: np.ndarray
-    n_updates: np.ndarray
 
-    @classmethod
-    def starting_at(cls, start: Centers) -> OnlineCenters:
-        """Each starting center weighs as much as one vector."""
-        return cls(start, start.coordinates, np.ones(len(start)), np.zeros(len(start), dtype=int))
+def starting_at(centers: DataFrame) -> DataFrame:
+    """Each starting center weighs as much as one vector."""
+    return centers.selectExpr("bigint(cluster)", "center", "1D AS weight", "0L AS n_updates", "center AS origin")
 
-    def resumed_from(self, table: DataFrame) -> OnlineCenters:
-        """These centers as ``to_table`` stored them at some later point."""
-        rows = sorted(table.collect())
-        return replace(
-            self,
-            coordinates=np.array([row.center for row in rows]).reshape(self.coordinates.shape),
-            weights=np.array([row.weight for row in rows]),
-            n_updates=np.array([row.n_updates for row in rows], dtype=int),
-        )
 
-    def absorb(self, vectors: DataFrame, decay: float) -> OnlineCenters:
-        """Move each center to the weighted mean of itself and the ``features`` nearest to it.
+def absorb(centers: DataFrame, vectors: DataFrame, width: int, decay: float) -> DataFrame:
+    """Move each center to the weighted mean of itself and the ``features`` nearest to it.
 
-        A center's weight is first multiplied by ``decay``: 1 never forgets, 0 keeps only this batch.
-        """
-        if not 0 <= decay <= 1:
-            raise ValueError(f"decay must lie between 0 and 1, not {decay}")
-        assigned = Centers(self.start.ids, self.coordinates).assign(vectors)
-        sums = ", ".join(f"sum(features[{no}])" for no in range(self.coordinates.shape[1]))
-        per_center = assigned.groupBy("cluster").agg(F.count("*"), F.expr(f"array({sums})"))
+    A center's weight is first multiplied by ``decay``: 1 never forgets, 0 keeps only this batch.
+    """
+    if not 0 <= decay <= 1:
+        raise ValueError(f"decay must lie between 0 and 1, not {decay}")
+    arrivals = cluster_sums(usable_centers(centers, width).assign(vectors), width)
+    faded, n_new = F.col("weight") * decay, F.zeroifnull("n_members")
+    moved = F.zip_with("center", "total", lambda old, total: (old * faded + total) / (faded + n_new))
+    changes = {"center": F.coalesce(moved, "center"), "weight": faded + n_new, "n_updates": F.col("n_updates") + n_new}
+    return centers.join(arrivals, "cluster", "left").withColumns(changes).select(*centers.columns)
 
-        coordinates, weights, n_updates = self.coordinates.copy(), self.weights * decay, self.n_updates.copy()
-        for cluster, count, total in per_center.collect():
-            row = np.searchsorted(self.start.ids, cluster)
-            coordinates[row] = (coordinates[row] * weights[row] + total) / (weights[row] + count)
-            weights[row] += count
-            n_updates[row] += count
-        return OnlineCenters(self.start, coordinates, weights, n_updates)
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        drift = np.sqrt(sq_norms(self.coordinates - self.start.coordinates))
-        rows = zip(self.start.ids, self.coordinates, self.weights, self.n_updates, drift)
-        return small_table(spark, rows, ONLINE_SCHEMA)
+def with_drift(centers: DataFrame) -> DataFrame:
+    """Replace each center's origin by its Euclidean ``drift`` from there."""
+    return centers.withColumn("drift", distance_between("center", "origin")).drop("origin")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.numbers import uniform_from_id
 from tastemap.operators import evaluation, lloyd, profiles
-from tastemap.operators.centers import assign_to_each
+from tastemap.operators.centers import CenterTable, assign_to_each, cluster_sums
 from tastemap.operators.demographics import OccupationIndex
 from tastemap.operators.kmeans import DEFAULT_K, DEFAULT_SEED, RANDOM, REPEATABLE, TOLERANCE, fits_per_seed
 from tastemap.operators.model import SegmentModel
@@ -121,15 +121,19 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str, output_dir: str | None
     One row per center, with its members and their error. The new centers are written to
     ``refitted_centers`` in the layout of the given ones, which stay untouched.
     """
-    start = read_given_centers(spark, data_dir)
-    with cached_points(user_vectors(read_rating_data(spark, data_dir))) as points:
-        *earlier, centers = lloyd.refine(points, start, TOLERANCE)
-        (clusters,) = evaluation.measure_clusters(points, [centers])
-    refitted = centers.to_table(spark).withColumnRenamed("cluster", "center_id")
-    TableFolder(spark, output_dir).write("refitted_centers", refitted)
-    rows = zip(centers.ids, centers.coordinates, clusters.sizes, clusters.errors)
-    table = small_table(spark, rows, "cluster BIGINT, center ARRAY<DOUBLE>, n_users BIGINT, wssse DOUBLE")
-    return table.withColumn("n_rounds", F.lit(len(earlier)))
+    start, vectors = read_given_centers(spark, data_dir), user_vectors(read_rating_data(spark, data_dir))
+    if isinstance(start, CenterTable):
+        centers, n_rounds = lloyd.refine_table(vectors.frame.select("features"), start, TOLERANCE)
+    else:
+        with cached_points(vectors) as points:
+            *earlier, centers = lloyd.refine(points, start, TOLERANCE)
+        n_rounds = len(earlier)
+    table = centers.to_table(spark)
+    TableFolder(spark, output_dir).write("refitted_centers", table.withColumnRenamed("cluster", "center_id"))
+    members = cluster_sums(centers.assign(vectors.frame.select("features")), len(vectors.scaler.names))
+    return table.join(members, "cluster", "left").selectExpr(
+        *table.columns, "ifnull(n_members, 0) AS n_users", "ifnull(sq_distance, 0) AS wssse", f"{n_rounds} AS n_rounds"
+    )
 
 
 def _repeatable_members(spark: SparkSession, data_dir: str, k: int) -> DataFrame:

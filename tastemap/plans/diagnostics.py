@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemap.functions.dates import SECONDS_PER_DAY
 from tastemap.operators import diagnostics
 from tastemap.operators.demographics import OccupationIndex
 from tastemap.operators.features import FEATURE_NAMES, build_features
 from tastemap.operators.kmeans import DEFAULT_K
-from tastemap.operators.scaling import assemble
+from tastemap.operators.scaling import Scaler, assemble
 from tastemap.plans.features import DEFAULT_CUTOFF, user_vectors
 from tastemap.plans.scoring import train
 from tastemap.sources.tables import read_rating_data
+from tastemap.storage.folders import materialize
+
+DRIFT_WINDOW_DAYS = 365
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,17 +26,23 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.correlations(user_vectors(read_rating_data(spark, data_dir)))
 
 
-def feature_drift(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
+def feature_drift(
+    spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF, window_days: int = DRIFT_WINDOW_DAYS
+) -> DataFrame:
     """Show how far each feature's distribution has moved since ``cutoff``, to decide on a refit.
 
-    Each period's features come from its own ratings, and both are put on the earlier period's scale.
+    Counts, extremes and preferences grow with the time observed, so two periods of equal length are
+    compared: ``window_days`` on each side of the cutoff, or as many days as the ratings cover on both.
     One row per feature, with its ``mean_shift``, its ``stability_index`` and whether it ``has_drifted``.
     """
-    data = read_rating_data(spark, data_dir)
+    data, ts = read_rating_data(spark, data_dir), F.col("ts")
+    first, last = data.ratings.select(F.ifnull(F.min(ts), F.lit(cutoff)), F.ifnull(F.max(ts), F.lit(cutoff))).first()
+    length = SECONDS_PER_DAY * min(window_days, min(cutoff - 1 - first, last - cutoff) // SECONDS_PER_DAY + 1)
     occupations = OccupationIndex.fit(data.users)
-    before = user_vectors(data.where(F.col("ts") < cutoff), occupations)
-    after = assemble(build_features(data.where(F.col("ts") >= cutoff), occupations), FEATURE_NAMES)
-    return diagnostics.drift(before.frame, before.scaler.transform(after), FEATURE_NAMES)
+    before = materialize(build_features(data.where(ts.between(cutoff - length, cutoff - 1)), occupations))
+    after = build_features(data.where(ts.between(cutoff, cutoff + length - 1)), occupations)
+    before, after = (assemble(features, FEATURE_NAMES) for features in (before, after))
+    return diagnostics.drift(before, after, Scaler.fit(before, FEATURE_NAMES))
 
 
 def segment_holdout_error(

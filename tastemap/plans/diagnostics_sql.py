@@ -1,6 +1,6 @@
 """DuckDB statements of what the jobs in ``diagnostics`` return."""
 
-from tastemap.plans.common_sql import CUTOFF, repeatable_fits, standardized, using
+from tastemap.plans.common_sql import CUTOFF, column_moments, repeatable_fits, standardized, using
 from tastemap.plans.features_sql import FEATURE_PLACES, complete_vectors
 
 FEATURE_CORRELATIONS = using(
@@ -17,12 +17,18 @@ FEATURE_CORRELATIONS = using(
 
 def _bins(period: str) -> str:
     return f"""
-        SELECT place, least(greatest(floor((value + 2.25) / 0.5), -1), 9) AS bin, avg(value) AS mean,
-               count(*) / sum(count(*)) OVER (PARTITION BY place) AS share
-        FROM (SELECT unnest(x) AS value, generate_subscripts(x, 1) AS place FROM ({standardized(period, "past")}))
+        SELECT place, if(std = 0, sign(round(shift, 9)), least(greatest(floor((shift + 2.25) / 0.5), -1), 9)) AS bin,
+               avg(shift) AS mean, count(*) / sum(count(*)) OVER (PARTITION BY place) AS share
+        FROM (SELECT place, std, (value - mean) / if(std = 0, 1, std) AS shift
+              FROM (SELECT unnest(raw) AS value, generate_subscripts(raw, 1) AS place FROM {period})
+              JOIN ({column_moments("past")}) USING (place))
         GROUP BY place, bin"""
 
 
+_WINDOW = f"""(
+    SELECT 86400 * least(365, ceil(({CUTOFF} - min(ts)) / 86400), ceil((max(ts) - {CUTOFF} + 1) / 86400))
+    FROM ratings)"""
+
 FEATURE_DRIFT = using(
     f"""SELECT feature, feature_no, sum(weighted) AS mean_shift, sum((q - p) * ln(q / p)) AS stability_index,
                stability_index > 0.25 AS has_drifted
@@ -31,8 +37,8 @@ FEATURE_DRIFT = using(
               FROM ({_bins("past")}) old FULL JOIN ({_bins("later")}) new USING (place, bin))
         JOIN ({FEATURE_PLACES}) USING (place)
         GROUP BY feature, feature_no HAVING mean_shift IS NOT NULL""",
-    past=complete_vectors(f"ts < {CUTOFF}"),
-    later=complete_vectors(f"ts >= {CUTOFF}"),
+    past=complete_vectors(f"ts < {CUTOFF} AND ts >= {CUTOFF} - {_WINDOW}"),
+    later=complete_vectors(f"ts >= {CUTOFF} AND ts < {CUTOFF} + {_WINDOW}"),
 )
 
 SEGMENT_HOLDOUT_ERROR = using(

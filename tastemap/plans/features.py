@@ -16,8 +16,9 @@ from tastemap.operators.scaling import Scaler, Standardized, assemble, standardi
 from tastemap.plans.staging import StagedFiles
 from tastemap.runtime import concurrently
 from tastemap.sources.layouts import DIALECT_A, DIALECT_B, Dialect
-from tastemap.sources.tables import RatingData, read_movies, read_rating_data, read_table
+from tastemap.sources.tables import RatingData, rating_data_paths, read_movies, read_rating_data, read_table
 from tastemap.storage.folders import TableFolder, materialize
+from tastemap.storage.paths import input_digest
 
 log = logging.getLogger(__name__)
 
@@ -57,8 +58,8 @@ def user_genre_prefs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per user who has a rating row. A rating counts fully in every genre of its movie.
     """
-    ratings = features.with_genres(read_table(spark, data_dir, "ratings"), read_movies(spark, data_dir))
-    return features.genre_preferences(features.user_totals(ratings))
+    totals = features.user_totals(read_table(spark, data_dir, "ratings"), read_movies(spark, data_dir))
+    return features.genre_preferences(totals)
 
 
 def user_tag_prefs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,14 +136,16 @@ def refresh_user_features(
     """Store the features of the ratings before ``cutoff``, then merge all other ratings in as one batch.
 
     Returns the stored table with what the batch did to each user. Run again on the same output
-    folder, also after a stop midway, the job skips what is already in. For a regular refresh, call
-    ``FeatureStore.merge`` with each new batch.
+    folder, also after a stop midway, the job skips what is already in; with other input or another
+    cutoff it raises ``FileExistsError``. For a regular refresh, call ``FeatureStore.merge`` with each
+    new batch.
     """
     data = read_rating_data(spark, data_dir)
     is_old = F.isnotnull("ts") & (F.col("ts") < cutoff)
     store = FeatureStore(TableFolder(spark, output_dir))
-    store.merge("history", data.where(is_old))
-    store.merge("recent", data.where(~is_old))
+    source = input_digest(rating_data_paths(spark, data_dir), cutoff)
+    store.merge("history", data.where(is_old), source)
+    store.merge("recent", data.where(~is_old), source)
     return store.read_with_status("recent")
 
 
@@ -161,6 +164,14 @@ def standardize_users(stored_features: DataFrame, strict: bool = False) -> Stand
     return standardize(assemble(stored_features, FEATURE_NAMES), "user_id", FEATURE_NAMES, strict)
 
 
+def log_preview(stored_features: DataFrame) -> None:
+    """Log the ordered feature names and the first features of five users."""
+    if log.isEnabledFor(logging.INFO):
+        log.info("Wrote %d features per user: %s", len(FEATURE_NAMES), ", ".join(FEATURE_NAMES))
+        for row in features.preview(stored_features).collect():
+            log.info("%s", row.asDict())
+
+
 def _write_features_of_files(data_dir: str, dialect: Dialect, output: TableFolder) -> DataFrame:
     files = StagedFiles(data_dir, dialect, TableFolder(output.spark))
     table, _ = concurrently(
@@ -173,7 +184,5 @@ def _write_features_of_files(data_dir: str, dialect: Dialect, output: TableFolde
 
 def _write_features(data: RatingData, output: TableFolder) -> DataFrame:
     table = output.write("features", build_features(data))
-    log.info("Wrote %d features per user: %s", len(FEATURE_NAMES), ", ".join(FEATURE_NAMES))
-    for row in features.preview(table).collect():
-        log.info("%s", row.asDict())
+    log_preview(table)
     return table

@@ -42,11 +42,11 @@ def _occupation_index(users: str) -> str:
 _AGE_AND_GENDER = "user_id, age::DOUBLE AS age, if(gender = 'F', 1, 0)::DOUBLE AS gender_num"
 
 
-def _indexed_demographics(users: str) -> str:
+def _indexed_demographics(users: str, indexed_on: str | None = None) -> str:
     return using(
         f"""SELECT {_AGE_AND_GENDER}, coalesce(occupation_idx, (SELECT count(*) FROM labels)) AS occupation_idx
             FROM ({users}) LEFT JOIN labels USING (occupation)""",
-        labels=_occupation_index(users),
+        labels=_occupation_index(indexed_on or users),
     )
 
 
@@ -62,11 +62,15 @@ OCCUPATION_INDEX = _occupation_index("FROM user_profiles")
 USER_DEMOGRAPHICS = _indexed_demographics("FROM user_profiles")
 USER_FEATURES = _features(CLEAN_RATINGS, USER_DEMOGRAPHICS, MOVIE_GENRE_FLAGS)
 
-USER_FEATURES_DIALECT_A = _features(
-    ingestion_sql.READ_RATINGS_TAB,
-    _indexed_demographics(kept_rows(ingestion_sql.READ_USERS_PIPE, "user_id")),
-    kept_rows(ingestion_sql.READ_MOVIES_PIPE, "movie_id"),
-)
+
+def dialect_a_features(indexed_on: str | None = None) -> str:
+    """The features of dialect A, with occupations numbered over its own users or over ``indexed_on``."""
+    demographics = _indexed_demographics(kept_rows(ingestion_sql.READ_USERS_PIPE, "user_id"), indexed_on)
+    flags = kept_rows(ingestion_sql.READ_MOVIES_PIPE, "movie_id")
+    return _features(ingestion_sql.READ_RATINGS_TAB, demographics, flags)
+
+
+USER_FEATURES_DIALECT_A = dialect_a_features()
 
 USER_FEATURES_DIALECT_B = _features(
     ingestion_sql.READ_RATINGS_COLON,
@@ -85,8 +89,12 @@ USER_TAG_PREFS = """
 
 
 def complete_vectors(period: str = "true") -> str:
-    """The users without a null feature over the ratings of a period, with ``id`` and the list ``raw``."""
-    features = _features(f"{CLEAN_RATINGS} WHERE {period}", USER_DEMOGRAPHICS, MOVIE_GENRE_FLAGS)
+    """``vectors_of`` the features over the ratings of a period."""
+    return vectors_of(_features(f"{CLEAN_RATINGS} WHERE {period}", USER_DEMOGRAPHICS, MOVIE_GENRE_FLAGS))
+
+
+def vectors_of(features: str) -> str:
+    """The users without a null feature, with ``id`` and the list ``raw``."""
     return f"""
         SELECT *, user_id AS id, [{", ".join(FEATURE_NAMES)}] AS raw
         FROM ({features}) WHERE COLUMNS(*) IS NOT NULL"""

@@ -4,13 +4,16 @@ A data folder holds each file either as text under its usual name or as a Parque
 
 The ``read_`` jobs give one row for every line that is not blank, with null for each field that is
 missing, empty or no valid number, and never stop at a bad line. They count malformed lines in the
-pass that reads the rows: pass an ``Observation`` as ``tally`` and read it after the first action, or
-else the counts go to the session's query listeners under the file's source name.
+pass that reads the rows, and log a warning with the count once the first action has ended. Pass an
+``Observation`` as ``tally`` to read the count yourself instead.
 """
 
 import logging
+import threading
+from contextlib import suppress
 from functools import partial
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,7 +181,18 @@ def _load_keyed(lines: DataFrame, layout: Layout, output: TableFolder, partition
 
 
 def _read_counted(spark: SparkSession, data_dir: str, layout: Layout, tally: Observation | None) -> DataFrame:
-    return read_rows(spark, data_dir, layout, tally or layout.source)
+    own_tally = Observation()
+    rows = read_rows(spark, data_dir, layout, tally or own_tally)
+    if tally is None:
+        threading.Thread(target=_log_tally, args=(own_tally, layout.source), daemon=True).start()
+    return rows
+
+
+def _log_tally(tally: Observation, source: str) -> None:
+    """Wait for the first action on the rows. One that needs no row, such as ``limit(0)``, counts nothing."""
+    with suppress(Py4JError):
+        if (counts := tally.get).get("n_malformed"):
+            log.warning("%s: %d of %d rows came from malformed lines", source, counts["n_malformed"], counts["n_rows"])
 
 
 def _canonical_users(rows: DataFrame) -> DataFrame:

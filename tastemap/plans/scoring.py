@@ -1,5 +1,6 @@
-"""Jobs that train on past ratings and apply the model to later ones."""
+"""Jobs that put a fitted model to use: scoring other users, exporting members and recommending movies."""
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,34 +8,81 @@ from pyspark.sql import functions as F
 
 from tastemap.operators import profiles
 from tastemap.operators.demographics import OccupationIndex
+from tastemap.operators.exploration import users_per
 from tastemap.operators.kmeans import DEFAULT_K, REPEATABLE
 from tastemap.operators.model import SegmentModel
 from tastemap.operators.points import cached_points
+from tastemap.operators.quality import PRESENCE_COLUMNS, reasons_left_out
+from tastemap.operators.recommendations import recommend
 from tastemap.plans.features import DEFAULT_CUTOFF, user_vectors
+from tastemap.plans.segmentation import segment_users, segment_users_repeatable
 from tastemap.plans.staging import StagedFiles
-from tastemap.sources.layouts import Dialect
-from tastemap.sources.tables import RatingData, read_rating_data
-from tastemap.storage.folders import TableFolder
+from tastemap.sources.layouts import DIALECT_A, Dialect
+from tastemap.sources.tables import RatingData, read_rating_data, read_table
+from tastemap.storage.folders import TableFolder, materialize
+
+log = logging.getLogger(__name__)
 
 
 def score_users(
     spark: SparkSession,
     data_dir: str,
-    model_dir: str,
+    model_dir: str | None = None,
     output_dir: str | None = None,
     dialect: Dialect | None = None,
 ) -> DataFrame:
     """Write the table ``scores``: every user's segment under the model that a run saved in ``model_dir``.
 
-    The users come from typed tables, or from raw files if a ``dialect`` is given. Nothing is refitted.
+    The users come from typed tables, or from raw files if a ``dialect`` is given. Nothing is refitted, so
+    no user's row depends on the others. Those who cannot be scored are counted by reason, in the log and
+    in the table ``users_left_out``.
+
+    Without a model, a repeatable segmentation of the folder's typed tables saves one first, and the
+    folder's raw files (of dialect A by default) are scored with it.
     """
-    model = SegmentModel.load(TableFolder(spark, model_dir))
+    if model_dir is None:
+        model_dir, dialect = TableFolder(spark).root.uri, dialect or DIALECT_A
+        segment_users_repeatable(spark, data_dir, model_dir)
+    model, output = SegmentModel.load(TableFolder(spark, model_dir)), TableFolder(spark, output_dir)
     if dialect:
         data = StagedFiles(data_dir, dialect, TableFolder(spark)).rating_data()
     else:
         data = read_rating_data(spark, data_dir)
-    scores = model.score(data).select("user_id", "cluster", "sq_distance")
-    return TableFolder(spark, output_dir).write("scores", scores)
+    everyone = materialize(model.features(data, PRESENCE_COLUMNS, "full"))
+    left_out = output.write("users_left_out", users_per(reasons_left_out(everyone), "reason"))
+    log.info("Users left out, by reason: %s", dict(left_out.collect()))
+    scores = model.assign(everyone.where("user_id IS NOT NULL")).select("user_id", "cluster", "sq_distance")
+    return output.write("scores", scores)
+
+
+def export_segment_members(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Segment the users, load the saved model, and export every segment's members with their full profiles.
+
+    ``segment_users`` runs or resumes in ``model_dir``, scratch space by default. The loaded model places
+    the users whose features that run stored. They go to ``members/cluster=<id>``, and nothing of the last
+    export stays in the output folder; see ``TableFolder.export``.
+    """
+    run = TableFolder(spark, model_dir)
+    (best_k,) = segment_users(spark, data_dir, run.root.uri).select(F.max("best_k")).first()
+    placed = SegmentModel.load(run).assign(run.read("stages/features"))
+    members = placed.select(
+        "user_id", "cluster", "sq_distance", F.lit(best_k).cast("int").alias("best_k"), "avg_rating", "num_ratings"
+    )
+    rows = members.join(read_table(spark, data_dir, "user_profiles"), "user_id")
+    return TableFolder(spark, output_dir).export("members", rows, partition_by=["cluster"])
+
+
+def segment_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write ``recommendations``: for every user, the ten unrated movies that their segment rates highest.
+
+    The segments are those of ``segment_users_repeatable``. One row per user and ``place`` from 1, with the
+    movie's mean rating in the segment as ``score``. A movie needs five ``n_raters`` there to be offered.
+    """
+    data = read_rating_data(spark, data_dir)
+    lists = recommend(segment_users_repeatable(spark, data_dir), data.ratings, data.movies)
+    return TableFolder(spark, output_dir).write("recommendations", lists)
 
 
 def score_new_users(

@@ -1,7 +1,8 @@
 """DuckDB statements of what the jobs in ``scoring`` return."""
 
-from tastemap.plans.common_sql import CUTOFF, nearest, repeatable_fits, standardized, using
-from tastemap.plans.features_sql import complete_vectors
+from tastemap.plans.common_sql import CUTOFF, best_fit, nearest, repeatable_fits, standardized, using
+from tastemap.plans.features_sql import USER_POINTS, complete_vectors, dialect_a_features, vectors_of
+from tastemap.plans.segmentation_sql import SEGMENT_USERS_REPEATABLE
 
 
 def _trained_and_scored(period: str) -> dict[str, str]:
@@ -24,3 +25,26 @@ SEGMENT_MIGRATION = using(
        FROM members FULL JOIN scored USING (user_id) GROUP BY ALL""",
     **_trained_and_scored(f"ts >= {CUTOFF}"),
 )
+
+SCORE_USERS = using(
+    f"SELECT user_id, cluster, sq_distance FROM ({nearest('scaled', 'model')})",
+    **best_fit(USER_POINTS),
+    model="FROM centers SEMI JOIN winner USING (fit)",
+    trained=complete_vectors(),
+    others=vectors_of(dialect_a_features("FROM user_profiles")),
+    scaled=standardized("others", "trained"),
+)
+
+SEGMENT_RECOMMENDATIONS = using(
+    """SELECT user_id,
+              (row_number() OVER (PARTITION BY user_id ORDER BY round(score, 12) DESC, n_raters DESC, movie_id))::INT
+                  AS place,
+              cluster, movie_id, title, score, n_raters
+       FROM segments JOIN charts USING (cluster) ANTI JOIN ratings USING (user_id, movie_id)
+       QUALIFY place <= 10""",
+    segments=SEGMENT_USERS_REPEATABLE,
+    charts="""
+        SELECT cluster, movie_id, title, avg(rating) AS score, count(DISTINCT user_id) AS n_raters
+        FROM ratings JOIN segments USING (user_id) JOIN movies USING (movie_id)
+        WHERE isfinite(rating) GROUP BY ALL HAVING n_raters >= 5""",
+)

@@ -16,7 +16,6 @@ Started again on the same input with the same settings, a run keeps whatever was
 only the rest. If the input or the settings have changed, it starts afresh.
 """
 
-import hashlib
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -36,15 +35,15 @@ from tastemap.operators.points import cached_points
 from tastemap.operators.quality import PRESENCE_COLUMNS, reasons_left_out
 from tastemap.operators.scaling import Standardized
 from tastemap.operators.selection import DEFAULT_K_VALUES, Comparison, compare, sweep
-from tastemap.plans.features import standardize_users, user_vectors
+from tastemap.plans.features import log_preview, standardize_users, user_vectors
 from tastemap.plans.ingestion import repeats_in_files
 from tastemap.plans.staging import StagedFiles
 from tastemap.runtime import concurrently
 from tastemap.sources.layouts import DIALECT_A, DIALECT_B, Dialect, dialect_of
-from tastemap.sources.tables import RatingData, read_rating_data, table_path
+from tastemap.sources.tables import RatingData, rating_data_paths, read_rating_data
 from tastemap.sources.text_files import locate
 from tastemap.storage.folders import TableFolder, materialize
-from tastemap.storage.paths import SharedPath
+from tastemap.storage.paths import SharedPath, input_digest
 
 log = logging.getLogger(__name__)
 
@@ -125,7 +124,7 @@ class _Run:
 
     def on_tables(self, data_dir: str) -> DataFrame:
         spark = self.output.spark
-        self._claim_output([table_path(spark, data_dir, name) for name in ("ratings", "user_profiles", "movies")])
+        self._claim_output(rating_data_paths(spark, data_dir))
         data = read_rating_data(spark, data_dir)
         return self._segment(data, data.users, {})
 
@@ -142,9 +141,10 @@ class _Run:
 
     def _claim_output(self, inputs: list[SharedPath]) -> None:
         """Tie the output folder to this input and these settings, moving aside the results of another run."""
+        if self.output.is_scratch:
+            return
         root = self.output.root
-        run = repr(([path.fingerprint() for path in inputs], self.method.name, sorted(self.k_values)))
-        marker = root / "stages" / f"_run-{hashlib.sha256(run.encode()).hexdigest()}"
+        marker = root / "stages" / f"_run-{input_digest(inputs, self.method.name, sorted(self.k_values))}"
         if marker.exists():
             log.info("Resuming the run in %s", root.uri)
             return
@@ -173,7 +173,8 @@ class _Run:
             "reports/users_left_out": lambda: users_per(reasons_left_out(everyone), "reason"),
             **extra_reports,
         }
-        steps = [partial(output.write_missing, input_reports)]
+        featured = everyone.where("has_profile AND n_rows IS NOT NULL")
+        steps = [partial(output.write_missing, input_reports), partial(log_preview, featured)]
         if not all(map(output.has, ("assignments", "model", "reports/k_comparison", "reports/segments"))):
             steps.append(partial(self._cluster, everyone, data.users, occupations))
         concurrently(output.spark, *steps)
@@ -202,7 +203,7 @@ class _Run:
         stages = self.output.subfolder("stages")
         with cached_points(vectors) as points:
             stored = [k for k in self.k_values if stages.has(f"fit_k{k}")]
-            centers = {k: Centers.from_table(stages.read(f"fit_k{k}"), points.width) for k in stored}
+            centers = {k: Centers.from_rows(stages.read(f"fit_k{k}").collect(), "int", points.width) for k in stored}
             for k, fit in self.method.fit_each(points, [k for k in self.k_values if k not in stored]):
                 stages.write(f"fit_k{k}", fit.centers.to_table(stages.spark))
                 centers[k] = fit.centers

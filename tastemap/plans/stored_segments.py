@@ -1,6 +1,8 @@
-"""Jobs on the segments that the table ``given_centers`` defines. Nothing is fitted.
+"""Jobs on segments that exist already. No centers are fitted.
 
-The centers are standardized already and hold the 27 features in their usual order.
+With ``model_dir``, the output folder of a segmentation, they use that model's occupation labels, scaling
+and centers. Otherwise they use the table ``given_centers``, whose centers are standardized already and
+hold the 27 features in their usual order, and scale the users by their own statistics.
 """
 
 from collections.abc import Sequence
@@ -8,98 +10,107 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemap.operators import profiles
-from tastemap.operators.centers import Centers, assign_to_table
+from tastemap.operators.centers import Centers, CenterTable, report_unusable, usable_centers
 from tastemap.operators.features import FEATURE_NAMES, TOTAL_NAMES
+from tastemap.operators.model import SegmentModel
 from tastemap.operators.silhouettes import with_silhouettes
 from tastemap.plans.features import user_vectors
+from tastemap.runtime import concurrently
 from tastemap.sources.tables import read_rating_data, read_table
-from tastemap.storage.folders import TableFolder
+from tastemap.storage.folders import TableFolder, materialize
 
 
-def assign_to_given_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_to_given_centers(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Assign every user to the nearest stored center, the lowest id on a tie.
 
     Centers that do not hold 27 finite values are reported in the log and ignored.
     """
-    return _members(spark, data_dir).select("user_id", "cluster", "sq_distance")
+    return _members(spark, data_dir, model_dir).select("user_id", "cluster", "sq_distance")
 
 
-def user_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_silhouettes(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score how well each user fits their segment, from -1 (better off in another) to 1.
 
     One row per user, none sampled. The ``silhouette`` compares ``own_distance``, the mean squared distance
     to fellow members, with ``other_distance``, that to the nearest other segment.
     """
-    scored = with_silhouettes(_members(spark, data_dir), "cluster", len(FEATURE_NAMES))
+    scored = with_silhouettes(_members(spark, data_dir, model_dir), "cluster", len(FEATURE_NAMES))
     return scored.select("user_id", "cluster", "own_distance", "other_distance", "silhouette")
 
 
-def cluster_members(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cluster_members(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Export each segment's users with their demographics and rating habits to ``members/cluster=<id>``.
 
-    The folder ``members`` is swapped as a whole, so no user or segment of the last export stays in it.
+    Nothing of the last export stays in the output folder; see ``TableFolder.export``.
     """
-    rows = profiles.with_profiles(_members(spark, data_dir), read_table(spark, data_dir, "user_profiles"))
-    return TableFolder(spark, output_dir).write("members", rows, partition_by=["cluster"])
+    users = read_table(spark, data_dir, "user_profiles")
+    rows = profiles.with_profiles(_members(spark, data_dir, model_dir), users)
+    return TableFolder(spark, output_dir).export("members", rows, partition_by=["cluster"])
 
 
-def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_profile(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Profile each segment by size, mean age, share of women, mean rating and activity.
 
     One row per occupied segment. Every member weighs the same, however much they rate, and the figures are
     rounded for reading.
     """
-    return profiles.profile(_members(spark, data_dir))
+    return profiles.profile(_members(spark, data_dir, model_dir))
 
 
-def cluster_top_occupations(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_top_occupations(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """List the five most frequent occupations in each segment.
 
     One row per segment and ``place`` from 1. Null is an occupation too and wins ties; other ties go by code
     points.
     """
     users = read_table(spark, data_dir, "user_profiles")
-    return profiles.leading_occupations(_members(spark, data_dir), users)
+    return profiles.leading_occupations(_members(spark, data_dir, model_dir), users)
 
 
-def cluster_genre_taste(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_genre_taste(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Show what each segment watches and likes: ratings, raters, mean rating and lift per genre.
 
     One row per occupied segment and genre. A ``lift`` of 2 means that the genre has twice the share of the
     segment's ratings that it has of everyone's.
     """
-    return profiles.genre_taste(_members(spark, data_dir, keep=TOTAL_NAMES))
+    return profiles.genre_taste(_members(spark, data_dir, model_dir, keep=TOTAL_NAMES))
 
 
-def cluster_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_top_movies(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """List the ten movies that the most members of each segment have rated.
 
     One row per segment and ``place`` from 1. Movies rank by distinct raters, so one busy account cannot
     push a title up. An unlisted movie competes too, with a null title.
     """
     ratings, movies = (read_table(spark, data_dir, name) for name in ("ratings", "movies"))
-    return profiles.favorite_movies(_members(spark, data_dir), ratings, movies)
+    return profiles.favorite_movies(_members(spark, data_dir, model_dir), ratings, movies)
 
 
-def approx_cluster_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cluster_reach(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Estimate how much of the catalogue each segment rates, and how active its median member is.
 
     One row per occupied segment. ``n_users`` and their rating ``n_rows`` are exact, while ``n_movies`` and
     ``median_num_ratings`` come from sketches.
     """
-    return profiles.estimated_reach(_members(spark, data_dir), read_table(spark, data_dir, "ratings"))
-
-
-def read_given_centers(spark: SparkSession, data_dir: str) -> Centers:
-    """The usable stored centers as a model. Each unusable one is logged with its fault."""
-    return Centers.from_table(_center_table(spark, data_dir), len(FEATURE_NAMES))
+    return profiles.estimated_reach(_members(spark, data_dir, model_dir), read_table(spark, data_dir, "ratings"))
 
 
-def _center_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "given_centers").withColumnRenamed("center_id", "cluster")
+def read_given_centers(spark: SparkSession, data_dir: str) -> Centers | CenterTable:
+    """The usable stored centers, however many. The others are counted in the log by their fault."""
+    table = read_table(spark, data_dir, "given_centers").withColumnRenamed("center_id", "cluster")
+    report_unusable(table, len(FEATURE_NAMES))
+    return usable_centers(table, len(FEATURE_NAMES))
 
 
-def _members(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+def _members(spark: SparkSession, data_dir: str, model_dir: str | None, keep: Sequence[str] = ()) -> DataFrame:
     """Every user with complete features, with ``cluster`` and ``sq_distance``; ``keep`` adds totals."""
-    vectors = user_vectors(read_rating_data(spark, data_dir), keep=keep)
-    return assign_to_table(vectors.frame, _center_table(spark, data_dir), len(FEATURE_NAMES))
+    data = read_rating_data(spark, data_dir)
+    if model_dir:
+        model = SegmentModel.load(TableFolder(spark, model_dir))
+        return model.assign(materialize(model.features(data, keep)))
+    centers, vectors = concurrently(
+        spark, lambda: read_given_centers(spark, data_dir), lambda: user_vectors(data, keep=keep)
+    )
+    return centers.assign(vectors.frame)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tastemap.functions.genres import bits_from_text
 from tastemap.storage.paths import SharedPath
@@ -41,9 +42,15 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> SharedPath:
     return SharedPath(spark, str(data_dir)) / f"{name}.parquet"
 
 
+def rating_data_paths(spark: SparkSession, data_dir: str) -> list[SharedPath]:
+    """Where the tables of ``read_rating_data`` lie."""
+    return [table_path(spark, data_dir, name) for name in ("ratings", "user_profiles", "movies")]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name).uri)
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, without any undeclared partition columns."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return spark.read.schema(schema).parquet(table_path(spark, data_dir, name).uri).select(*schema.names)
 
 
 def read_movies(spark: SparkSession, data_dir: str) -> DataFrame:

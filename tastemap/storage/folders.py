@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import time
 import uuid
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 from tastemap.runtime import concurrently, is_local
 from tastemap.storage.paths import SharedPath
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -50,6 +53,7 @@ class TableFolder:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
+        self.is_scratch = path is None
         if path is None:
             self.root = SharedPath(spark, checkpoint_root(spark)) / f"tastemap-{_unique_name()}"
             self.root.make_temporary_folder()
@@ -96,6 +100,21 @@ class TableFolder:
         stored = self.read(name, frame.schema)
         return stored.select(*frame.columns) if partition_by else stored
 
+    def export(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """``write`` for a folder that is handed to others: it never holds any rows but the last good export's.
+
+        Drafts and the replaced export lie beside it, in ``<folder>.replaced``, for its owner to clear.
+        """
+        target = self.root / name
+        if not target.exists():
+            return self.write(name, frame, partition_by=partition_by)
+        aside = TableFolder(self.spark, f"{self.root.absolute_uri()}.replaced/{_unique_name()}")
+        aside.write("draft", frame, partition_by=partition_by)
+        target.move_to(aside.root / name)
+        (aside.root / "draft").move_to(target)
+        log.warning("The last export is now in %s; delete it there", aside.path(name))
+        return self.read(name, frame.schema).select(*frame.columns)
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Store several independent tables at the same time."""
         concurrently(self.spark, *(partial(self.write, name, frame) for name, frame in tables.items()))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -39,19 +41,13 @@ class SharedPath:
         """How many paths below this one match the pattern."""
         return len(self._system.globStatus((self / pattern)._path) or [])
 
-    def fingerprint(self) -> str:
-        """Text that changes when the file, or the set of files below the folder, changes."""
-        status = self._system.getFileStatus(self._path)
-        content = self._system.getContentSummary(self._path)
-        return f"{status.getPath()}:{status.getModificationTime()}:{content.getFileCount()}:{content.getLength()}"
+    def absolute_uri(self) -> str:
+        return self._system.makeQualified(self._path).toString()
 
     def touch(self) -> None:
         """Create an empty file unless there is one."""
         self._system.createNewFile(self._path)
 
-    def set_modified(self, epoch_millis: int) -> None:
-        self._system.setTimes(self._path, epoch_millis, -1)
-
     def move_to(self, target: SharedPath) -> None:
         """Rename to a path that does not exist yet."""
         self._system.mkdirs(target._path.getParent())
@@ -64,3 +60,14 @@ class SharedPath:
             raise FileExistsError(self.uri)
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+
+def input_digest(inputs: Sequence[SharedPath], *settings: object) -> str:
+    """A digest of the settings and of the path, length and time of every data file in or below the inputs.
+
+    Spark lists the files and adds up their hashes; none is opened.
+    """
+    reader = inputs[0].spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([path.uri for path in inputs])
+    listing = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return hashlib.sha256(repr((*listing, *settings)).encode()).hexdigest()[:32]

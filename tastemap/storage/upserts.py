@@ -1,24 +1,44 @@
 """A keyed Parquet table that takes batches of changed rows, each batch exactly once."""
 
 import re
+from bisect import bisect_left
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tastemap.storage.folders import TableFolder
 
-SNAPSHOT = "snapshot"
+BUCKET_ROWS_SETTING = "spark.tastemap.rowsPerBucket"
+DEFAULT_BUCKET_ROWS = 500_000
+RETENTION_SETTING = "spark.tastemap.retainedGenerations"
+DEFAULT_RETAINED = 1
+
+
+class _Part(NamedTuple):
+    """A subfolder with one batch or one snapshot. Its name is the other fields joined by hyphens."""
+
+    generation: int
+    version: int
+    n_buckets: int
+    source: str
+    label: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.generation:06d}/{self.version:04d}-{self.n_buckets}-{self.source}-{self.label}"
 
 
 class UpsertTable:
-    """Each batch adds one numbered subfolder with just its rows; the newest row of a key wins.
+    """Each batch adds one subfolder with just its rows; the newest row of a key wins.
 
-    A batch therefore costs what it changes, not what the table holds. A subfolder counts only once
-    it is completely written, and carries its batch's name, which is how a retry is recognized.
-    After ``snapshot_every`` batches the current rows are folded into a snapshot; the Parquet files
-    of lower-numbered subfolders are not read again. One writer at a time is assumed.
+    A subfolder counts only once it is completely written, and carries its batch's name, which is how
+    a retry is recognized. A large one is partitioned by the hash of the keys, so that looking up a few
+    keys reads only their buckets. After ``snapshot_every`` batches the current rows are folded into a
+    snapshot that opens a new *generation*; older generations are never listed or read again. One
+    writer at a time is assumed.
     """
 
     def __init__(self, folder: TableFolder, keys: Sequence[str], schema: str, snapshot_every: int = 24):
@@ -29,55 +49,120 @@ class UpsertTable:
 
     def is_empty(self) -> bool:
         """Whether no batch is in yet."""
-        return not self._folder.tables()
-
-    def has_batch(self, batch: str) -> bool:
-        """Whether a batch of this name is completely in."""
-        return f"batch-{batch}" in map(_label, self._folder.tables())
+        return not self._live_parts()
 
-    def upsert(self, batch: str, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, which hold each key once, unless this batch is already in."""
+    def has_batch(self, batch: str, source: str = "") -> bool:
+        """Whether a batch of this name is completely in. It is an error if it came from another ``source``."""
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch):
             raise ValueError(f"A batch name may hold only letters, digits and '_.-', not {batch!r}")
-        parts = self._folder.tables()
-        if f"batch-{batch}" in map(_label, parts):
+        if not re.fullmatch(r"[A-Za-z0-9]*", source):
+            raise ValueError(f"A source may hold only letters and digits, not {source!r}")
+        sources = [part.source for part in self._live_parts() if part.label == f"batch-{batch}"]
+        markers = (self._folder.root / "_folded" / f"batch-{batch}").glob("from-*")
+        sources += [marker.uri.rpartition("-")[2] for marker in markers]
+        if sources and source not in sources:
+            raise FileExistsError(f"{self._folder.root.uri} already holds a batch {batch!r} made from other input")
+        return bool(sources)
+
+    def upsert(self, batch: str, rows: DataFrame, source: str = "", n_rows: int = 0) -> None:
+        """Insert or replace ``rows``, which hold each key once, unless this batch is already in.
+
+        ``source`` is a digest of what the rows were made from. About ``n_rows`` rows decide the number
+        of buckets; a table that is never looked up by key needs none.
+        """
+        if self.has_batch(batch, source):
             return
-        parts.append(self._write_after(parts, f"batch-{batch}", rows))
-        if len(_since_snapshot(parts)) > self._snapshot_every:
-            self._write_after(parts, SNAPSHOT, self.read())
+        parts = self._live_parts()
+        if len(parts) > self._snapshot_every:
+            parts = [self._fold(parts)]
+        generation = parts[0].generation if parts else 0
+        self._write(_Part(generation, len(parts), self._n_buckets(n_rows), source, f"batch-{batch}"), rows)
 
-    def read(self) -> DataFrame:
-        """The current rows.
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``near``, only those that share a bucket with one of its keys.
 
         Only the later batches are ranked by age. The oldest live part, which holds most rows, is
         just filtered by their keys, and so stays where it lies for as long as those are few.
         """
-        parts = _since_snapshot(self._folder.tables())
-        base = self._scan(parts[:1]).drop("_version")
-        if len(parts) <= 1:
-            return base
-        changes = self._scan(parts[1:])
-        untouched = base.join(changes, [base[key].eqNullSafe(changes[key]) for key in self._keys], "left_anti")
-        if len(parts) > 2:
-            age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_version")))
-            changes = changes.withColumn("_age", age).where("_age = 1")
-        return untouched.unionByName(changes.select(*base.columns))
-
-    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        parts, buckets = self._live_parts(), None
+        if near is not None and (most := max((part.n_buckets for part in parts), default=1)) > 1:
+            buckets = [bucket for (bucket,) in near.select(self._bucket(most)).distinct().collect()]
+        rows = self._scan(parts[:1], buckets).drop("_version")
+        if len(parts) > 1:
+            changes = self._scan(parts[1:], buckets)
+            untouched = rows.join(changes, [rows[key].eqNullSafe(changes[key]) for key in self._keys], "left_anti")
+            if len(parts) > 2:
+                age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_version")))
+                changes = changes.withColumn("_age", age).where("_age = 1")
+            rows = untouched.unionByName(changes.select(*rows.columns))
+        if buckets and len(parts) > 1:
+            # A coarser part also yields keys whose newer rows lie in unread buckets.
+            rows = rows.where(self._bucket(most).isin(buckets))
+        return rows
+
+    def last_batch(self) -> DataFrame:
+        """The rows of the newest batch."""
+        return self._scan(self._live_parts()[-1:]).drop("_version")
+
+    def expired(self) -> list[str]:
+        """The folders that can be deleted without loss. The table itself deletes nothing.
+
+        They are the superseded generations but for the newest ``spark.tastemap.retainedGenerations``,
+        which are left to readers that are still at work.
+        """
+        retained = int(self._folder.spark.conf.get(RETENTION_SETTING, str(DEFAULT_RETAINED)))
+        first_kept = self._generation() - max(retained, 0)
+        return [folder.uri for folder in self._folder.root.glob("[0-9]" * 6) if int(folder.uri[-6:]) < first_kept]
+
+    def _generation(self) -> int:
+        """The number of the last generation with a marker, by bisection."""
+
+        def is_unused(number: int) -> bool:
+            return not (self._folder.root / "_generations" / str(number)).exists()
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+
+    def _live_parts(self) -> list[_Part]:
+        generation = self._generation()
+        names = (name.split("-", 3) for name in self._folder.subfolder(f"{generation:06d}").tables())
+        return sorted(_Part(generation, int(version), int(n_buckets), *rest) for version, n_buckets, *rest in names)
+
+    def _fold(self, parts: Sequence[_Part]) -> _Part:
+        snapshot = _Part(parts[0].generation + 1, 0, self._n_buckets(self._scan(parts).count()), "", "snapshot")
+        self._write(snapshot, self.read())
+        for part in parts:
+            (self._folder.root / "_folded" / part.label / f"from-{part.source}").touch()
+        (self._folder.root / "_generations" / str(snapshot.generation)).touch()
+        return snapshot
+
+    def _n_buckets(self, n_rows: int) -> int:
+        """A power of two, so that a key's bucket in a large part tells its bucket in every smaller one."""
+        bucket_rows = int(self._folder.spark.conf.get(BUCKET_ROWS_SETTING, str(DEFAULT_BUCKET_ROWS)))
+        return 1 << (n_rows // bucket_rows).bit_length()
+
+    def _bucket(self, n_buckets: int) -> Column:
+        keys = (F.col(key).cast(self._schema[key].dataType) for key in self._keys)
+        return F.pmod(F.xxhash64(*keys), F.lit(n_buckets))
+
+    def _scan(self, parts: Sequence[_Part], buckets: Sequence[int] | None = None) -> DataFrame:
+        paths = []
+        for part in parts:
+            wanted = range(part.n_buckets) if buckets is None else {bucket % part.n_buckets for bucket in buckets}
+            if len(wanted) == part.n_buckets:
+                paths.append(self._folder.path(part.name))
+            elif wanted:
+                found = (self._folder.root / part.name).glob(f"_bucket={{{','.join(map(str, wanted))}}}")
+                paths += [folder.uri for folder in found]
         schema = StructType([*self._schema, StructField("_version", IntegerType())])
-        return self._folder.spark.read.schema(schema).parquet(*map(self._folder.path, parts))
-
-    def _write_after(self, parts: Sequence[str], label: str, rows: DataFrame) -> str:
-        version = int(parts[-1].split("-")[0]) + 1 if parts else 0
-        name = f"{version:09d}-{label}"
-        self._folder.write(name, rows.to(self._schema).withColumn("_version", F.lit(version)))
-        return name
-
-
-def _label(part: str) -> str:
-    return part.split("-", 1)[1]
-
-
-def _since_snapshot(parts: list[str]) -> list[str]:
-    snapshots = [place for place, part in enumerate(parts) if _label(part) == SNAPSHOT]
-    return parts[max(snapshots, default=0) :]
+        return self._folder.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _write(self, part: _Part, rows: DataFrame) -> None:
+        rows = rows.to(self._schema).withColumn("_version", F.lit(part.version))
+        if part.n_buckets == 1:
+            self._folder.write(part.name, rows)
+        else:
+            bucketed = rows.withColumn("_bucket", self._bucket(part.n_buckets)).repartition("_bucket")
+            self._folder.write(part.name, bucketed, partition_by=["_bucket"])

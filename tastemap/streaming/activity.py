@@ -7,9 +7,10 @@ from tastemap.functions.dates import utc_day, utc_month_start
 from tastemap.operators.features import clean_ratings
 from tastemap.operators.joins import look_up
 from tastemap.plans.stored_segments import assign_to_given_centers
+from tastemap.runtime import stack
 from tastemap.storage.folders import TableFolder
 from tastemap.storage.upserts import UpsertTable
-from tastemap.streaming.feeds import Feed, replay_ratings
+from tastemap.streaming.feeds import Feed, replay_ratings, standing_table
 
 
 def stream_rating_distribution(
@@ -39,15 +40,25 @@ def stream_cluster_daily_activity(
     """
     output = TableFolder(spark, output_dir)
     feed = feed or replay_ratings(spark, data_dir, output)
-    members = output.write_once("assignments", lambda: assign_to_given_centers(spark, data_dir))
-    ratings = clean_ratings(feed.ratings(spark)).withColumn("rating_date", utc_day("ts"))
-    counted = ratings.where("rating IS NOT NULL AND rating_date IS NOT NULL")
-    keys = ["rating_date", "cluster"]
-    activity = (
-        look_up(counted, members.drop("sq_distance"), "user_id", typical_facts=feed.typical_ratings(spark, data_dir))
-        .groupBy(*keys)
-        .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("avg_rating"))
+    members = standing_table(
+        output, "assignments", "user_id BIGINT, cluster BIGINT", lambda: assign_to_given_centers(spark, data_dir)
     )
-    table = UpsertTable(output.subfolder("daily_activity"), keys, activity.schema.toDDL())
-    feed.run_updates(activity, table.upsert, output)
-    return table.read()
+    keys = ["rating_date", "cluster"]
+    schema = "rating_date DATE, cluster BIGINT, n_ratings BIGINT, rating_sum DOUBLE, avg_rating DOUBLE"
+    table = UpsertTable(output.subfolder("daily_activity"), keys, schema)
+
+    def add(batch: str, ratings: DataFrame) -> None:
+        if table.has_batch(batch):
+            return
+        dated = clean_ratings(ratings).select("user_id", "rating", utc_day("ts").alias("rating_date"))
+        counted = dated.where("rating IS NOT NULL AND rating_date IS NOT NULL")
+        new = look_up(counted, members.read(near=counted), "user_id")
+        totals = (
+            stack([new.selectExpr(*keys, "1L AS n_ratings", "rating AS rating_sum", "true AS is_new"), table.read()])
+            .groupBy(*keys)
+            .agg(*(F.sum(name).alias(name) for name in ("n_ratings", "rating_sum")), F.max("is_new").alias("is_new"))
+        )
+        table.upsert(batch, totals.where("is_new").withColumn("avg_rating", F.expr("rating_sum / n_ratings")))
+
+    feed.run_batches(add, output)
+    return table.read().drop("rating_sum")

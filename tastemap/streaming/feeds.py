@@ -2,20 +2,22 @@
 
 import math
 import threading
-import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tastemap.functions.dates import utc_day
 from tastemap.runtime import is_local
 from tastemap.sources.layouts import Layout
 from tastemap.sources.tables import SCHEMAS, read_table, table_path
 from tastemap.sources.text_files import decode_lines, read_lines
 from tastemap.storage.folders import TableFolder
 from tastemap.storage.paths import SharedPath
+from tastemap.storage.upserts import UpsertTable
 
 REPLAY_BATCHES = 3
 MIN_ROWS_PER_FILE = 100_000
@@ -24,15 +26,7 @@ _DATA_FILES = "[!_.]*"
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# State that grows with the number of users belongs on disk rather than on the executors' heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-# Receives a batch's name and the rows that the batch changed.
+# Receives a batch's name and its rows.
 Handler = Callable[[str, DataFrame], None]
 
 _settings_lock = threading.Lock()
@@ -54,37 +48,30 @@ class Feed:
         """The stream of a folder of Parquet rating files."""
         return spark.readStream.options(**self._options).schema(SCHEMAS["ratings"]).parquet(self.path)
 
-    def typical_ratings(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """A batch in which to look for hot users and movies: the stored ratings, or else what has arrived."""
-        if table_path(spark, data_dir, "ratings").exists():
-            return read_table(spark, data_dir, "ratings")
-        return spark.read.schema(SCHEMAS["ratings"]).parquet(self.path)
-
     def lines(self, spark: SparkSession, layout: Layout) -> DataFrame:
         """The stream of a folder of text files, as the column ``line``."""
         return decode_lines(spark.readStream.options(**self._options).text(self.path), layout)
 
-    def run(self, writer: DataStreamWriter, output: TableFolder, defaults: dict | None = None) -> None:
-        """Run a stream of this feed to its end, resuming from the checkpoint in ``output``.
-
-        ``defaults`` are settings for the stream; those that the session sets itself prevail.
-        """
+    def run(self, writer: DataStreamWriter, output: TableFolder) -> None:
+        """Run a stream of this feed to its end, resuming from the checkpoint in ``output``."""
         spark = output.spark
         if self.poll_seconds:
             writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        partitions = {SHUFFLE_PARTITIONS: str(_state_partitions(spark))}
-        with _session_defaults(spark, partitions | (defaults or {})):
+        with _session_defaults(spark, {SHUFFLE_PARTITIONS: str(_state_partitions(spark))}):
             query = writer.option("checkpointLocation", output.path("checkpoint")).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
-    def run_updates(
-        self, aggregate: DataFrame, handle: Handler, output: TableFolder, defaults: dict | None = None
-    ) -> None:
+    def run_batches(self, handle: Handler, output: TableFolder) -> None:
+        """Hand each batch of ratings to ``handle``. After a stop, it may get the last one again under the same name."""
+        writer = self.ratings(output.spark).writeStream
+        self.run(writer.foreachBatch(lambda ratings, batch_id: handle(str(batch_id), ratings)), output)
+
+    def run_updates(self, aggregate: DataFrame, handle: Handler, output: TableFolder) -> None:
         """Run a streaming aggregate, handing the rows that each batch changes to ``handle``.
 
         After a stop, ``handle`` may get the last batch again under the same name.
@@ -99,7 +86,7 @@ class Feed:
             finally:
                 changed.unpersist()
 
-        self.run(aggregate.writeStream.outputMode("update").foreachBatch(deliver), output, defaults)
+        self.run(aggregate.writeStream.outputMode("update").foreachBatch(deliver), output)
 
     @property
     def _options(self) -> dict[str, str]:
@@ -108,11 +95,41 @@ class Feed:
         return options | ({"maxFilesPerTrigger": str(self.files_per_batch)} if self.files_per_batch else {})
 
 
+def standing_table(output: TableFolder, name: str, schema: str, build: Callable[[], DataFrame]) -> UpsertTable:
+    """A table that a stream looks up by its first column. The first start builds and stores it."""
+    table = UpsertTable(output.subfolder(name), schema.split()[:1], schema)
+    if table.is_empty():
+        rows = build()
+        table.upsert("all", rows, n_rows=rows.count())
+    return table
+
+
 def replay_ratings(spark: SparkSession, data_dir: str, output: TableFolder) -> Feed:
-    """Feed the stored rating table in several batches."""
+    """Feed the stored rating table in several batches, for jobs whose result does not depend on their bounds."""
     return _replay(table_path(spark, data_dir, "ratings"), read_table(spark, data_dir, "ratings"), "parquet", output)
 
 
+def replay_ratings_by_time(spark: SparkSession, data_dir: str, output: TableFolder) -> Iterator[Feed]:
+    """Deliver the stored ratings in periods of whole days and about equal size, the undated ones first.
+
+    Run each feed to its end before taking the next. Every period is then one batch, whatever the order
+    of the rows, the table's files or the number of cores.
+    """
+    ratings, day = read_table(spark, data_dir, "ratings"), F.unix_date(utc_day("ts"))
+    if not output.has("periods"):
+        shares = [number / REPLAY_BATCHES for number in range(1, REPLAY_BATCHES)]
+        (bounds,) = ratings.select(F.percentile(day, shares)).first()
+        period = sum((F.when(day > bound, 1).otherwise(0) for bound in bounds or ()), F.lit(0))
+        output.write("periods", ratings.withColumn("period", period), partition_by=["period"])
+    inbox = output.root / "inbox"
+    feed = Feed((inbox / "*").uri)
+    if inbox.count("*"):
+        yield feed
+    for waiting in output.root.glob("periods/period=*"):
+        waiting.move_to(inbox / waiting.uri.rpartition("=")[2])
+        yield feed
+
+
 def replay_lines(spark: SparkSession, data_dir: str, layout: Layout, output: TableFolder) -> Feed:
     """Feed the lines of a stored raw file in several batches of text files."""
     source = SharedPath(spark, str(data_dir)) / layout.file_name
@@ -135,10 +152,6 @@ def _cut_into_files(rows: DataFrame, file_format: str, folder: SharedPath) -> No
     rows_per_batch = max(1, math.ceil(rows.count() / REPLAY_BATCHES))
     n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows_per_batch / MIN_ROWS_PER_FILE))
     rows.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / n_tasks)).save(folder.uri, file_format)
-    # Files are streamed oldest first; dating them by name keeps the table's own order.
-    now = int(time.time())
-    for age, file in enumerate(reversed(folder.glob(_DATA_FILES))):
-        file.set_modified((now - age) * 1000)
 
 
 def _state_partitions(spark: SparkSession) -> int:

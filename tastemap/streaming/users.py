@@ -1,34 +1,38 @@
 """Keeping features, assignments and centers current as ratings arrive.
 
-Each user's running totals live in Spark's state store, so a batch touches only its own users.
-Profiles and movies are read as they stand when the job starts.
+The first start stores the movies' genres and the users' encoded demographics in the output folder, in
+buckets by their keys. A batch reads only the buckets that it touches, of those and of the stored
+features, and splits its own hot keys.
 """
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemap.functions.dates import utc_day
+from tastemap.operators import online
 from tastemap.operators.demographics import OccupationIndex, encode_demographics
-from tastemap.operators.feature_store import frozen_demographics
-from tastemap.operators.features import (
-    FEATURE_NAMES,
-    FEATURES_SCHEMA,
-    build_features,
-    features_from_totals,
-    user_totals,
-    with_genres,
-)
+from tastemap.operators.feature_store import FeatureStore
+from tastemap.operators.features import FEATURE_NAMES, build_features
 from tastemap.operators.model import SegmentModel
-from tastemap.operators.online import ONLINE_SCHEMA, OnlineCenters
 from tastemap.operators.scaling import Scaler, assemble
 from tastemap.plans.features import DEFAULT_CUTOFF
 from tastemap.plans.stored_segments import read_given_centers
+from tastemap.runtime import concurrently
 from tastemap.sources.tables import read_movies, read_rating_data, read_table
 from tastemap.storage.folders import TableFolder
 from tastemap.storage.upserts import UpsertTable
-from tastemap.streaming.feeds import STATE_ON_DISK, Feed, Handler, replay_ratings
+from tastemap.streaming.feeds import Feed, replay_ratings, replay_ratings_by_time, standing_table
+
+# The days of rating time after which a center has lost half of its weight.
+DEFAULT_HALF_LIFE = 365.0
+
+_GENRES_SCHEMA = "movie_id BIGINT, genre_bits INT"
+_DEMOGRAPHICS_SCHEMA = "user_id BIGINT, age DOUBLE, gender_num DOUBLE, occupation_idx DOUBLE"
 
-# The share of its weight that a center keeps from one batch to the next.
-DEFAULT_DECAY = 0.5
+# Receives a batch's name, its ratings, and the up-to-date features of the users that it touches.
+Follower = Callable[[str, DataFrame, DataFrame], None]
 
 
 def stream_user_features(
@@ -36,10 +40,7 @@ def stream_user_features(
 ) -> DataFrame:
     """Keep the stored ``features`` equal to those built from all ratings so far."""
     output = TableFolder(spark, output_dir)
-    table = UpsertTable(output.subfolder("features"), ["user_id"], FEATURES_SCHEMA)
-    demographics = frozen_demographics(output, read_table(spark, data_dir, "user_profiles"))
-    _follow_features(data_dir, output, feed, demographics, table.upsert)
-    return table.read()
+    return _follow_features(data_dir, output, [feed or replay_ratings(spark, data_dir, output)]).read()
 
 
 def stream_segment_assignment(
@@ -59,11 +60,10 @@ def stream_segment_assignment(
     table = UpsertTable(output.subfolder("assignments"), ["user_id"], schema)
     model = _frozen_model(data_dir, output, cutoff)
 
-    def reassign(batch: str, features: DataFrame) -> None:
+    def reassign(batch: str, _: DataFrame, features: DataFrame) -> None:
         table.upsert(batch, model.assign(features))
 
-    demographics = encode_demographics(read_table(spark, data_dir, "user_profiles"), model.occupations)
-    _follow_features(data_dir, output, feed, demographics, reassign)
+    _follow_features(data_dir, output, [feed or replay_ratings(spark, data_dir, output)], model.occupations, reassign)
     return table.read()
 
 
@@ -73,46 +73,66 @@ def stream_kmeans_update(
     output_dir: str | None = None,
     feed: Feed | None = None,
     cutoff: int = DEFAULT_CUTOFF,
-    decay: float = DEFAULT_DECAY,
+    half_life_days: float = DEFAULT_HALF_LIFE,
 ) -> DataFrame:
     """Let the given centers follow changing tastes, moving them with each batch instead of refitting.
 
     The users whom a batch touches, with their features over all ratings so far, pull their nearest
-    center toward them; earlier batches fade by ``decay``. Scaling is frozen as for
-    ``stream_segment_assignment``. Returns each center with its faded ``weight``, the ``n_updates``
-    it has absorbed, and its Euclidean ``drift`` from the given center.
+    center toward them. What a center has absorbed fades with the ratings' own time, which is the
+    latest median day of any batch. Without a feed, the stored ratings are replayed in three periods,
+    so the result depends on the rows alone. Scaling is frozen as for ``stream_segment_assignment``.
+
+    Returns each center with its faded ``weight``, the ``n_updates`` it has absorbed, and its Euclidean
+    ``drift`` from the given center.
     """
     output = TableFolder(spark, output_dir)
-    table = UpsertTable(output.subfolder("centers"), ["cluster"], ONLINE_SCHEMA)
+    table = UpsertTable(output.subfolder("centers"), ["cluster"], f"{online.ONLINE_SCHEMA}, day DOUBLE")
     model = _frozen_model(data_dir, output, cutoff)
-    current = OnlineCenters.starting_at(model.centers)
-    if not table.is_empty():
-        current = current.resumed_from(table.read())
+    table.upsert("given", online.starting_at(model.centers.to_table(spark)))
 
-    def move_centers(batch: str, features: DataFrame) -> None:
-        nonlocal current
-        if not table.has_batch(batch):
-            current = current.absorb(model.standardize(features), decay)
-            table.upsert(batch, current.to_table(spark))
+    def move_centers(batch: str, ratings: DataFrame, features: DataFrame) -> None:
+        if table.has_batch(batch):
+            return
+        centers = table.last_batch()
+        (before,) = centers.select(F.max("day")).first()
+        (median,) = ratings.select(F.median(F.unix_date(utc_day("ts")))).first()
+        now = max((day for day in (before, median) if day is not None), default=None)
+        decay = 1.0 if before is None else 0.5 ** ((now - before) / half_life_days)
+        moved = online.absorb(centers, model.standardize(features), len(FEATURE_NAMES), decay)
+        table.upsert(batch, moved.withColumn("day", F.lit(now)))
 
-    demographics = encode_demographics(read_table(spark, data_dir, "user_profiles"), model.occupations)
-    _follow_features(data_dir, output, feed, demographics, move_centers)
-    return current.to_table(spark) if table.is_empty() else table.read()
+    feeds = [feed] if feed else replay_ratings_by_time(spark, data_dir, output)
+    _follow_features(data_dir, output, feeds, model.occupations, move_centers)
+    return online.with_drift(table.last_batch().drop("day"))
 
 
 def _follow_features(
-    data_dir: str, output: TableFolder, feed: Feed | None, demographics: DataFrame, handle: Handler
-) -> None:
-    """Hand the up-to-date features of the users in each batch to ``handle``."""
-    spark = output.spark
-    feed = feed or replay_ratings(spark, data_dir, output)
-    ratings = feed.ratings(spark).where("user_id IS NOT NULL")
-    totals = user_totals(with_genres(ratings, read_movies(spark, data_dir), feed.typical_ratings(spark, data_dir)))
-
-    def deliver(batch: str, changed_totals: DataFrame) -> None:
-        handle(batch, features_from_totals(changed_totals, demographics))
-
-    feed.run_updates(totals, deliver, output, STATE_ON_DISK)
+    data_dir: str,
+    output: TableFolder,
+    feeds: Iterable[Feed],
+    occupations: OccupationIndex | None = None,
+    follow: Follower | None = None,
+) -> FeatureStore:
+    """Merge each batch of the feeds into the feature store of ``output``, and then hand it to ``follow``."""
+    spark, store = output.spark, FeatureStore(output)
+
+    def encoded_users() -> DataFrame:
+        return encode_demographics(read_table(spark, data_dir, "user_profiles"), occupations)
+
+    genres, demographics = concurrently(
+        spark,
+        lambda: standing_table(output, "genres", _GENRES_SCHEMA, lambda: read_movies(spark, data_dir)),
+        lambda: standing_table(output, "demographics", _DEMOGRAPHICS_SCHEMA, encoded_users),
+    )
+
+    def merge(batch: str, ratings: DataFrame) -> None:
+        store.merge_looking_up(batch, ratings, genres.read, demographics.read)
+        if follow:
+            follow(batch, ratings, store.last_changes())
+
+    for feed in feeds:
+        feed.run_batches(merge, output)
+    return store
 
 
 def _frozen_model(data_dir: str, output: TableFolder, cutoff: int) -> SegmentModel:

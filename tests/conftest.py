@@ -25,6 +25,8 @@ def spark(shared_dir):
         .appName("tastemap-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # Thousands of tiny jobs gain nothing from the optimizing compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m")
         .config("spark.checkpoint.dir", shared_dir)
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
@@ -36,13 +38,20 @@ def spark(shared_dir):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the data folders sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_dir(data_root):
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(data_root):
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -92,6 +92,20 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(frame):
+    """For each shuffle of a collected frame, the last first: its rows, and the bytes of each partition."""
+
+    def walk(node):
+        if node.nodeName() == "ShuffleQueryStage":
+            n_rows = node.plan().metrics().apply("shuffleRecordsWritten").value()
+            yield n_rows, list(node.mapStats().get().bytesByPartitionId())
+        children = [node.children().apply(no) for no in range(node.children().size())]
+        for child in [node.plan()] if node.nodeName().endswith("QueryStage") else children:
+            yield from walk(child)
+
+    return list(walk(frame._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def plain_vectors(features_sql, data_dir):
     """The ids of the users without a null feature, in order, and the matrix of their standardized features."""
     rows = sorted(row for row in run_sql(features_sql, data_dir)[1] if None not in row)

@@ -9,11 +9,11 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 
 from tastemap.operators import centers as centers_module
-from tastemap.operators import evaluation, lloyd
+from tastemap.operators import evaluation, lloyd, online
 from tastemap.operators import points as points_module
-from tastemap.operators.centers import Centers
+from tastemap.operators.centers import Centers, CenterTable, report_unusable, usable_centers
 from tastemap.operators.kmeans import DEFAULT_SEED, RANDOM, REPEATABLE, TOLERANCE
-from tastemap.operators.online import OnlineCenters
+from tastemap.operators.model import SegmentModel
 from tastemap.operators.points import cached_points
 from tastemap.operators.scaling import assemble, standardize
 from tastemap.operators.selection import compare, sweep
@@ -141,19 +141,26 @@ def test_agreement_is_the_adjusted_rand_index(spark):
 
 def test_unusable_centers_are_reported_and_ties_go_to_the_lowest_id(spark, caplog):
     rows = [(9, [1.0]), (4, [-1.0]), (1, None), (2, [0.0, 0.0]), (3, [float("nan")])]
-    centers = Centers.from_table(small_table(spark, rows, "cluster BIGINT, center ARRAY<DOUBLE>"), 1)
-    assert [record.args for record in caplog.records] == [(1, "missing"), (2, "wrong_length"), (3, "not_finite")]
-    assert centers.assign(as_vectors(spark, [[0.0]]).frame).select("cluster", "sq_distance").collect() == [(4, 1.0)]
+    table = small_table(spark, [*rows, (12, None)], "cluster BIGINT, center ARRAY<DOUBLE>")
+    report_unusable(table, 1)
+    faults = [("missing", 2, 1, 12), ("not_finite", 1, 3, 3), ("wrong_length", 1, 2, 2)]
+    assert [record.args for record in caplog.records] == faults
+    assigned = usable_centers(table, 1).assign(as_vectors(spark, [[0.0]]).frame)
+    assert assigned.select("cluster", "sq_distance").collect() == [(4, 1.0)]
 
 
-def test_a_table_too_large_to_be_a_model_is_refused(spark, monkeypatch):
+def test_a_model_with_more_centers_than_a_task_can_take_loads_and_assigns(spark, output, monkeypatch):
+    vectors = as_vectors(spark, CLOUD)
+    SegmentModel(None, vectors.scaler, Centers.numbered(CLOUD[:5])).save(output)
     monkeypatch.setattr(centers_module, "MAX_COORDINATES", 8)
-    with pytest.raises(ValueError, match="at most 2 centers"):
-        Centers.from_table(Centers.numbered(CLOUD[:3]).to_table(spark), 4)
+    centers = SegmentModel.load(output).centers
+    assert isinstance(centers, CenterTable)
+    clusters = [row.cluster for row in centers.assign(vectors.frame).orderBy("id").collect()]
+    assert clusters == sq_distances(CLOUD, CLOUD[:5]).argmin(axis=1).tolist()
 
 
 def test_online_centers_move_to_a_faded_mean(spark):
-    online = OnlineCenters.starting_at(Centers.numbered([[0.0], [50.0]]))
-    online = online.absorb(as_vectors(spark, [[2.0], [3.0]]).frame, decay=0.5)
-    online = online.absorb(as_vectors(spark, [[11.0]]).frame, decay=0.5)
-    assert online.to_table(spark).collect() == [(0, [6.0], 2.25, 3, 6.0), (1, [50.0], 0.25, 0, 0.0)]
+    centers = online.starting_at(Centers.numbered([[0.0], [50.0]]).to_table(spark))
+    for batch in ([[2.0], [3.0]], [[11.0]]):
+        centers = online.absorb(centers, as_vectors(spark, batch).frame, 1, decay=0.5)
+    assert sorted(online.with_drift(centers).collect()) == [(0, [6.0], 2.25, 3, 6.0), (1, [50.0], 0.25, 0, 0.0)]

@@ -95,3 +95,10 @@ def test_a_refresh_that_stopped_midway_counts_its_batch_once(spark, awkward_dir,
     for _ in range(2):
         table = features.refresh_user_features(spark, awkward_dir, output.root.uri)
         assert_matches_sql(table, features_sql.REFRESH_USER_FEATURES, awkward_dir)
+
+
+def test_a_refresh_refuses_other_input_under_a_used_batch_name(spark, clones_dir, two_kinds_dir, output):
+    features.refresh_user_features(spark, clones_dir, output.root.uri)
+    for data_dir, cutoff in ((two_kinds_dir, features.DEFAULT_CUTOFF), (clones_dir, 5)):
+        with pytest.raises(FileExistsError, match="other input"):
+            features.refresh_user_features(spark, data_dir, output.root.uri, cutoff)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tastemap.catalog import JOBS
 from tastemap.operators import centers, silhouettes
-from tastemap.operators.features import FEATURE_NAMES
+from tastemap.operators.features import FEATURE_NAMES, user_totals
 from tastemap.operators.joins import BROADCAST_SETTING, look_up, size_in_bytes
 from tastemap.operators.points import MIN_ROWS_PER_PASS, spread
 from tastemap.operators.ranking import number, top, top_per_group
 from tests.statements import STATEMENTS
-from tests.support import assert_matches_sql, plan_of, session_settings
+from tests.support import assert_matches_sql, plan_of, session_settings, shuffles_of
 
 N_FACTS = 30_000
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -23,7 +23,7 @@ NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 @pytest.fixture
 def facts(spark):
     """A third of the rows have the key 7, and another third have none."""
-    return spark.range(N_FACTS, numPartitions=6).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    return spark.range(N_FACTS, numPartitions=6).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
 
 
 @pytest.fixture
@@ -33,7 +33,7 @@ def dimension(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_no_task_receives_a_whole_hot_key(spark, facts, dimension, nothing_fits_a_broadcast, how):
-    with session_settings(spark, NO_COALESCING):
+    with session_settings(spark, NO_COALESCING | {"spark.sql.shuffle.partitions": "24"}):
         joined, plain = look_up(facts, dimension, "key", how), facts.join(dimension, "key", how)
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < N_FACTS / 6
@@ -41,6 +41,28 @@ def test_no_task_receives_a_whole_hot_key(spark, facts, dimension, nothing_fits_
     assert joined.exceptAll(plain).isEmpty()
 
 
+def test_a_hot_key_finds_its_rows_under_another_type(spark, facts, dimension, nothing_fits_a_broadcast):
+    narrow = dimension.withColumn("key", F.col("key").cast("int"))
+    assert look_up(facts, narrow, "key", "inner").count() == facts.join(narrow, "key").count()
+
+
+def test_a_large_catalogue_costs_one_scan_and_about_one_wide_row_per_user(spark, output, nothing_fits_a_broadcast):
+    n_users, n_ratings = 500, 4 * N_FACTS
+    skewed = spark.range(n_ratings, numPartitions=6).selectExpr(
+        f"if(id % 3 = 0, 0, pmod(hash(id), {n_users})) AS user_id",
+        "if(id % 3 = 1, 0, pmod(hash(id, 1), 2000)) AS movie_id",
+        "double(id % 5) AS rating",
+    )
+    movies = spark.range(2000).selectExpr("id AS movie_id", "int(id) AS genre_bits")
+    with session_settings(spark, NO_COALESCING | {"spark.sql.shuffle.partitions": "24"}):
+        totals = user_totals(output.write("ratings", skewed), movies)
+        assert sum(row.n_rows for row in totals.collect()) == n_ratings
+    assert plan_of(totals).split("Initial Plan")[0].count("FileScan") == 1
+    (wide_rows, _), *narrow = shuffles_of(totals)
+    assert wide_rows < 1.1 * n_users
+    assert [max(sizes) < sum(sizes) / 6 for n_rows, sizes in narrow if n_rows == n_ratings] == [True, True]
+
+
 def test_a_dimension_is_broadcast_only_up_to_its_measured_size(spark, dimension, nothing_fits_a_broadcast):
     keys, size = dimension.select("key"), size_in_bytes(dimension)
     assert size == sum(24 + len(str(key)) for key in range(N_FACTS // 2))
@@ -86,7 +108,9 @@ def test_work_on_ratings_is_pruned_combined_and_free_of_python(spark, small_dir,
     assert not any(word in plan for word in ("Python", "Cartesian", "NestedLoop", "SinglePartition"))
 
 
-@pytest.mark.parametrize("job", ["assign_to_given_centers", "user_silhouettes"])
+@pytest.mark.parametrize(
+    "job", ["assign_to_given_centers", "user_silhouettes", "kmeans_warm_start", "stream_segment_assignment"]
+)
 def test_more_centers_than_a_task_can_take_give_the_same_result(spark, awkward_dir, monkeypatch, job):
     for module in (centers, silhouettes):
         monkeypatch.setattr(module, "MAX_COORDINATES", 2 * len(FEATURE_NAMES))
@@ -121,6 +145,7 @@ def test_executors_do_not_need_the_package(spark, awkward_dir, monkeypatch, job)
         "user_features_dialect_a",
         "refresh_user_features",
         "score_new_users",
+        "segment_recommendations",
         "cluster_top_movies",
         "stream_cluster_daily_activity",
         "stream_user_features",

@@ -1,9 +1,14 @@
 """What a whole run writes, how it resumes, and how its results are used afterwards."""
 
+import logging
+import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from tastemap.operators.features import FEATURE_NAMES
+from tastemap.operators.kmeans import REPEATABLE
 from tastemap.operators.model import SegmentModel
 from tastemap.plans import exploration_sql, ingestion_sql, scoring, segmentation, segmentation_sql, stored_segments
 from tastemap.sources.layouts import DIALECT_B
@@ -112,8 +117,45 @@ def test_a_run_leaves_folders_that_are_not_its_own_alone(spark, awkward_dir, out
     assert output.read("reports/sales").count() == 3
 
 
-def test_an_export_holds_nothing_of_the_last_one(spark, awkward_dir, clones_dir, output):
+def test_a_part_rewritten_at_the_same_length_starts_a_run_afresh(spark, tmp_path, output):
+    data_dir = Path(samples.write_text_files(tmp_path / "in", samples.cloned_tables(n_kinds=2)))
+    folder = tmp_path / "ml-1m"
+    (folder / "ratings.dat").mkdir(parents=True)
+    for name in ("users.dat", "movies.dat"):
+        shutil.copyfile(data_dir / name, folder / name)
+    for stars in (1, 5):
+        (folder / "ratings.dat" / "part-0").write_text("".join(f"{user}::1::{stars}::0\n" for user in range(9)))
+        members = segmentation.segment_files(spark, str(folder), output.root.uri, [2], method=REPEATABLE)
+        assert {row.avg_rating for row in members.collect()} == {stars}
+
+
+def test_an_export_leaves_nothing_of_the_last_one_in_the_output_folder(spark, awkward_dir, clones_dir, output):
     stored_segments.cluster_members(spark, awkward_dir, output.root.uri)
-    assert len(list(Path(output.path("members")).glob("cluster=*"))) > 1
-    assert stored_segments.cluster_members(spark, clones_dir, output.root.uri).count() == 9
-    assert [folder.name for folder in Path(output.path("members")).glob("cluster=*")] == ["cluster=1"]
+    root = Path(output.root.uri)
+    (root / "notes.txt").write_text("not ours")
+    assert len(list(root.glob("members/cluster=*"))) > 1
+    stored_segments.cluster_members(spark, clones_dir, output.root.uri)
+    assert [folder.name for folder in root.rglob("cluster=*")] == ["cluster=1"]
+    exported = [user for file in root.rglob("*.parquet") for user in pq.read_table(file)["user_id"].to_pylist()]
+    assert sorted(exported) == list(range(9)) and (root / "notes.txt").read_text() == "not ours"
+
+
+def test_exports_and_reports_can_use_the_saved_model(spark, awkward_dir, table_run, output, caplog):
+    with caplog.at_level(logging.INFO, "tastemap"):
+        members = scoring.export_segment_members(spark, awkward_dir, output.root.uri, table_run.root.uri)
+    assert ", ".join(FEATURE_NAMES) in caplog.text and caplog.text.count("'user_id'") == 5
+
+    assigned = table_run.read("assignments").select(*members.columns[:6])
+    profiles = {row[0]: row[1:] for row in samples.awkward_tables()["user_profiles"]}
+    assert_same_rows(members.collect(), [(*row, *profiles[row.user_id]) for row in assigned.collect()])
+    sizes = stored_segments.cluster_profile(spark, awkward_dir, table_run.root.uri).select("cluster", "n_users")
+    assert_same_rows(sizes.collect(), assigned.groupBy("cluster").count().collect())
+
+
+def test_without_a_winner_no_members_are_exported(spark, clones_dir):
+    assert scoring.export_segment_members(spark, clones_dir).collect() == []
+
+
+def test_scoring_counts_the_users_that_it_leaves_out(spark, awkward_dir, table_run, output):
+    scoring.score_users(spark, awkward_dir, table_run.root.uri, output.root.uri)
+    assert_same_rows(output.read("users_left_out").collect(), table_run.read("reports/users_left_out").collect())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemap.runtime import small_table
 from tastemap.storage import folders
-from tastemap.storage.upserts import UpsertTable
+from tastemap.storage.upserts import BUCKET_ROWS_SETTING, RETENTION_SETTING, UpsertTable
 from tests.support import Stop, session_settings, stopping_at_write
 
 SCHEMA = "key INT, value STRING"
@@ -65,7 +65,39 @@ def test_the_newest_row_of_a_key_wins_across_snapshots(spark, output):
         expected |= changes
         rows = table.read().collect()
         assert (len(rows), dict(rows)) == (len(expected), expected)
-    assert sum("snapshot" in part for part in output.tables()) == 1
+    assert output.root.count("*/*-snapshot") == 1
+
+
+def test_expired_generations_are_not_needed_to_read_or_to_recognize_a_retry(spark, output):
+    table = UpsertTable(output, ["key"], SCHEMA, snapshot_every=1)
+    for batch in range(5):
+        table.upsert(str(batch), small_table(spark, [(batch, "value")], SCHEMA), source="first")
+    assert [folder[-6:] for folder in table.expired()] == ["000000", "000001"]
+    with session_settings(spark, {RETENTION_SETTING: "0"}):
+        assert len(table.expired()) == 3
+    assert table.read().count() == 5 and all("/000003/" in file for file in table.read().inputFiles())
+    assert table.has_batch("0", "first") and not table.has_batch("5")
+    with pytest.raises(FileExistsError, match="other input"):
+        table.has_batch("0", "second")
+
+
+def test_a_key_is_looked_up_in_its_own_bucket_of_each_part(spark, output):
+    table = UpsertTable(output, ["key"], SCHEMA)
+    with session_settings(spark, {BUCKET_ROWS_SETTING: "20"}):
+        for batch, n_rows in (("few", 30), ("many", 100), ("some", 50)):
+            table.upsert(batch, small_table(spark, [(key, batch) for key in range(n_rows)], SCHEMA), n_rows=n_rows)
+    near = table.read(near=spark.range(7, 8).toDF("key"))
+    rows = dict(near.collect())
+    assert len(near.inputFiles()) == 3 and 7 in rows and len(rows) < 25
+    assert rows.items() <= dict(table.read().collect()).items()
+
+
+def test_a_failed_export_leaves_the_last_good_one_and_no_draft(spark, output):
+    output.export("numbers", spark.range(3))
+    with pytest.raises(Exception, match="broken on purpose"):
+        output.export("numbers", spark.range(5).where(F.assert_true(F.col("id") < 4, "broken on purpose").isNull()))
+    assert output.read("numbers").count() == 3
+    assert [path.name for path in Path(output.root.uri).iterdir()] == ["numbers"]
 
 
 def test_a_batch_counts_once_and_only_when_it_is_complete(spark, output):

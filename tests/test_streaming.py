@@ -6,12 +6,25 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tastemap.functions.dates import LAST_SECOND_OF_9999
+from tastemap.operators import centers as centers_module
+from tastemap.operators.feature_store import FeatureStore
+from tastemap.operators.features import FEATURE_NAMES
+from tastemap.operators.joins import HotKeys
 from tastemap.operators.model import SegmentModel
 from tastemap.plans import features_sql, ingestion_sql
+from tastemap.storage.upserts import BUCKET_ROWS_SETTING, UpsertTable
 from tastemap.streaming import activity, final_tables_sql, loading, users
 from tastemap.streaming.feeds import Feed
 from tests import samples
-from tests.support import assert_matches_sql, run_sql, sq_distances, stopping_at_write
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    run_sql,
+    session_settings,
+    sq_distances,
+    stopping_at_write,
+)
 
 TABLES = samples.awkward_tables()
 # Newest first, so that every file but the first is late.
@@ -19,18 +32,18 @@ RATINGS = sorted(TABLES["ratings"], key=lambda row: -(row[3] or 0))
 FILES = [RATINGS[:200], RATINGS[200:450], RATINGS[450:]]
 
 
-def _deliver(folder, no):
+def _deliver(folder, no, files=FILES):
     """Put one file into the feed, dated years before the one that came before it."""
     path = folder / f"ratings-{no}.parquet"
-    samples.write_table(path, "ratings", FILES[no])
+    samples.write_table(path, "ratings", files[no])
     os.utime(path, (0, samples.NEW_YEAR_2023 - no * 1000 * samples.DAY))
 
 
-def _run_with_a_crash(job, spark, data_dir, output, folder):
+def _run_with_a_crash(job, spark, data_dir, output, folder, files=FILES):
     """Start the job after each arriving file; the second start fails while it writes its batch."""
 
     def deliver_and_run(no):
-        _deliver(folder, no)
+        _deliver(folder, no, files)
         return job(spark, data_dir, output.root.uri, Feed(str(folder)))
 
     deliver_and_run(0)
@@ -65,7 +78,7 @@ def test_a_table_of_several_files_is_replayed_where_it_lies(spark, awkward_dir,
         _deliver(tmp_path / "ratings.parquet", no)
     table = activity.stream_rating_distribution(spark, str(tmp_path), output.root.uri)
     assert_matches_sql(table, final_tables_sql.STREAM_RATING_DISTRIBUTION, awkward_dir)
-    assert len(output.subfolder("rating_distribution").tables()) == len(FILES)
+    assert len(output.subfolder("rating_distribution/000000").tables()) == len(FILES)
     assert not output.has("replay")
 
 
@@ -74,23 +87,67 @@ def test_a_batch_writes_only_the_users_that_it_touches(spark, awkward_dir, outpu
     _deliver(feed, 0)
     samples.write_table(feed / "one-more.parquet", "ratings", [(5, 1, 3.0, None)])
     users.stream_user_features(spark, awkward_dir, output.root.uri, Feed(str(feed), files_per_batch=1))
-    stored = output.subfolder("features")
-    assert stored.read(stored.tables()[-1]).select("user_id").collect() == [(5,)]
+    assert FeatureStore(output).last_changes().select("user_id").collect() == [(5,)]
+
+
+def test_a_batch_of_one_user_reads_one_bucket_of_each_table(spark, awkward_dir, output, tmp_path, monkeypatch):
+    feed, read, files = tmp_path / "feed", UpsertTable.read, []
+
+    def recording(table, near=None):
+        rows = read(table, near)
+        files.extend(rows.inputFiles() if near is not None else [])
+        return rows
+
+    _deliver(feed, 0)
+    with session_settings(spark, {BUCKET_ROWS_SETTING: "10"}):
+        users.stream_user_features(spark, awkward_dir, output.root.uri, Feed(str(feed)))
+    samples.write_table(feed / "one-more.parquet", "ratings", [(5, 1, 3.0, None)])
+    monkeypatch.setattr(UpsertTable, "read", recording)
+    users.stream_user_features(spark, str(tmp_path / "not read again"), output.root.uri, Feed(str(feed)))
+    assert sorted(file.split("/")[-5] for file in files) == ["demographics", "features", "genres"]
+
+
+def test_a_key_that_turns_hot_later_is_split(spark, clones_dir, tmp_path, monkeypatch, nothing_fits_a_broadcast):
+    for no, rows in enumerate([[(1, 1, 3.0, 0)], [(user, 42, 3.0, 0) for user in range(5000)]]):
+        samples.write_table(tmp_path / f"{no}.parquet", "ratings", rows)
+        os.utime(tmp_path / f"{no}.parquet", (0, samples.NEW_YEAR_2023 + no))
+    join, splits = HotKeys.join, []
+    monkeypatch.setattr(HotKeys, "join", lambda hot, *sides: splits.append(hot) or join(hot, *sides))
+    users.stream_user_features(spark, clones_dir, feed=Feed(str(tmp_path), files_per_batch=1))
+    assert [len(hot.parts) for hot in splits if hot.key == "movie_id"] == [0, 1]
+
+
+def test_replayed_centers_depend_on_neither_the_files_nor_the_size_of_a_page(spark, awkward_dir, tmp_path, monkeypatch):
+    expected = users.stream_kmeans_update(spark, awkward_dir).collect()
+    for name in ("user_profiles", "movies", "given_centers"):
+        samples.write_table(tmp_path / f"{name}.parquet", name, TABLES[name])
+    for no in range(4):
+        samples.write_table(tmp_path / "ratings.parquet" / f"{no}.parquet", "ratings", RATINGS[no::4])
+    monkeypatch.setattr(centers_module, "MAX_COORDINATES", 2 * len(FEATURE_NAMES))
+    assert_same_rows(users.stream_kmeans_update(spark, str(tmp_path)).collect(), expected)
+    assert sum(row.n_updates for row in expected) > len(TABLES["user_profiles"])
+
+
+def _median_day(ratings):
+    return np.median([ts // samples.DAY for *_, ts in ratings if ts is not None and 0 <= ts <= LAST_SECOND_OF_9999])
 
 
 def test_centers_follow_the_batches_as_a_plain_loop_moves_them(spark, awkward_dir, output, tmp_path):
-    result = _run_with_a_crash(users.stream_kmeans_update, spark, awkward_dir, output, tmp_path / "feed")
+    # The second file advances the time and the third is late.
+    files = [FILES[2], FILES[0], FILES[1]]
+    result = _run_with_a_crash(users.stream_kmeans_update, spark, awkward_dir, output, tmp_path / "feed", files)
 
     model = SegmentModel.load(output)
     means, stds = np.array(model.scaler.means), np.array([std or np.inf for std in model.scaler.stds])
     centers, weights = model.centers.coordinates.copy(), np.ones(len(model.centers))
-    for no, file in enumerate(FILES):
-        so_far = samples.write_tables(tmp_path / f"after-{no}", TABLES | {"ratings": sum(FILES[: no + 1], [])})
+    days = np.maximum.accumulate([_median_day(file) for file in files])
+    for no, file in enumerate(files):
+        so_far = samples.write_tables(tmp_path / f"after-{no}", TABLES | {"ratings": sum(files[: no + 1], [])})
         touched = {row[0] for row in file}
         _, rows = run_sql(features_sql.USER_FEATURES, so_far)
         vectors = (np.array([row[1:] for row in rows if row[0] in touched and None not in row]) - means) / stds
         membership = np.eye(len(centers))[sq_distances(vectors, centers).argmin(axis=1)].T
-        faded = weights * users.DEFAULT_DECAY
+        faded = weights * 0.5 ** ((days[no] - days[max(no - 1, 0)]) / users.DEFAULT_HALF_LIFE)
         weights = faded + membership.sum(axis=1)
         centers = (centers * faded[:, None] + membership @ vectors) / weights[:, None]
 

@@ -2,6 +2,7 @@
 
 import gzip
 import re
+import threading
 from itertools import product
 
 import pytest
@@ -61,6 +62,16 @@ def test_malformed_lines_are_counted_while_the_rows_are_read(spark, tmp_path):
     assert tally.get == {"n_rows": 11, "n_malformed": 8}
 
 
+def test_without_a_tally_the_count_is_logged(spark, tmp_path, caplog):
+    (tmp_path / "ratings.dat").write_text("\n".join(RATING_LINES), encoding="utf-8")
+    running = set(threading.enumerate())
+    rows = ingestion.read_ratings_colon(spark, tmp_path)
+    (reporter,) = set(threading.enumerate()) - running
+    rows.collect()
+    reporter.join(timeout=60)
+    assert "8 of 11 rows came from malformed lines" in caplog.text
+
+
 def test_movie_files_are_latin_1_and_know_no_quoting(spark, tmp_path):
     lines = '1::Amélie::Comedy|Sci-Fi\r\n2::"Open quote::unknown|comedy\r\n'
     (tmp_path / "movies.dat").write_bytes(lines.encode("latin-1"))
