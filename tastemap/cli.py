@@ -47,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _segment(arguments: argparse.Namespace) -> None:
-    spark = _session()
+    spark = session()
     where = (spark, arguments.data_dir, arguments.output_dir, arguments.k_values)
     if dialect := _dialect_in(spark, arguments):
         segmentation.segment_files(*where, dialect, REPEATABLE if arguments.repeatable else RANDOM)
@@ -63,14 +63,14 @@ def _segment(arguments: argparse.Namespace) -> None:
 
 
 def _score(arguments: argparse.Namespace) -> None:
-    spark = _session()
+    spark = session()
     dialect = _dialect_in(spark, arguments)
     scored = scoring.score_users(spark, arguments.data_dir, arguments.model_dir, arguments.output_dir, dialect)
     _show("users per segment", scored.groupBy("cluster").count().orderBy("cluster"))
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
-    spark = _session()
+    spark = session()
     store = FeatureStore(TableFolder(spark, arguments.output_dir))
     source = input_digest(rating_data_paths(spark, arguments.data_dir))
     store.merge(arguments.batch, read_rating_data(spark, arguments.data_dir), source)
@@ -90,7 +90,7 @@ def _run(arguments: argparse.Namespace) -> None:
     if "output_dir" in accepted:
         options["output_dir"] = arguments.output_dir
 
-    spark = _session()
+    spark = session()
     if "tally" in accepted:
         options["tally"] = Observation()
     result = job(spark, arguments.data_dir, **options)
@@ -111,7 +111,7 @@ def _explain_jobs(arguments: argparse.Namespace) -> None:
         print(f"{name:32}{description(job).splitlines()[0]}")
 
 
-def _session() -> SparkSession:
+def session() -> SparkSession:
     """Under ``spark-submit`` its settings apply as they are; plain Python gets no web page or progress bar."""
     builder = SparkSession.builder.appName("tastemap")
     if "PYSPARK_GATEWAY_PORT" not in os.environ:
