@@ -96,8 +96,10 @@ def _name(contents: DataFrame, max_common: int) -> DataFrame:
     Common contents would crowd their bucket, so they get negative names from a bounded list instead.
     """
     sample = contents.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLE_ONE_IN)) == 0)
-    frequent = sample.groupBy("content").count().where(F.col("count") >= _MIN_SAMPLED)
-    common = frequent.orderBy(F.desc("count"), "content").take(max_common)
+    counts = sample.groupBy("content").count()
+    # No more than max_common contents can each have this share of the sample.
+    least = counts.select(F.greatest(F.sum("count") / max_common, F.lit(_MIN_SAMPLED))).scalar()
+    common = sorted(counts.where(F.col("count") >= least).collect())
     listed = ((row.content, -rank) for rank, row in enumerate(common, 1))
     common_names = small_table(contents.sparkSession, listed, "content BINARY, name BIGINT")
 
