@@ -134,12 +134,20 @@ def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode every document with a SentencePiece model, and decode it again as a check.
 
-    One row per document: doc_id, token_ids, n_tokens and decoded_sha256, the digest of the decoded text.
+    One row per document: doc_id, token_ids, n_tokens and round_trips (decoding gives the text back).
     """
     model = tokenization.load_model(spark, model_path)
-    return tokenization.encode(read_text_table(spark, data_dir, "documents"), model).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "decoded_sha256": F.sha2(tokenization.decode("token_ids", model), 256),
-        }
-    )
+    return tokenization.encode_and_verify(read_text_table(spark, data_dir, "documents"), model)
+
+
+JOBS = (
+    archive_round_trip,
+    extract_main_text,
+    score_quality,
+    find_exact_copies,
+    find_near_copies,
+    remove_repeated_passages,
+    find_benchmark_overlap,
+    pseudonymize_documents,
+    tokenize_documents,
+)

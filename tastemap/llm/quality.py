@@ -87,7 +87,7 @@ def fit_quality(
 
     Labels that are held out, null or of no document are not used, and of a document's differing labels
     the lower counts. Beyond ``max_training_rows``, documents are picked by the hash of their id, and
-    only their statistics are collected. Without any label the model scores every text 0.5.
+    only their statistics are collected. Without any label the model gives every text 0.5.
     """
 
     @F.arrow_udf("array<double>")
@@ -117,13 +117,14 @@ def fit_quality(
 def quality_score(text: str, forest: Forest) -> Column:
     """The probability, from 0 to 1, that a whole text is of good quality.
 
-    Null counts as empty and is scored like any text. No other column or row matters, so repeated rows
-    get equal scores.
+    A text without words, null too, scores 0. No other column or row matters, so repeated rows get equal
+    scores.
     """
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(forest.probabilities(_statistics_matrix(texts)))
+        rows = _statistics_matrix(texts)
+        return pa.array(forest.probabilities(rows) * (rows[:, STATISTICS.index("log_words")] > 0))
 
     return score(or_empty(text))
 

@@ -7,7 +7,7 @@ encoding the text in one go.
 """
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -38,8 +38,14 @@ def load_model(spark: SparkSession, path: str | None = None) -> Broadcast:
     return spark.sparkContext.broadcast(model)
 
 
-def encode(documents: DataFrame, model: Broadcast, chunk_chars: int = CHUNK_CHARS, fan_in: int = FAN_IN) -> DataFrame:
-    """Encode each row's text, without start or end ids. Takes doc_id and text; returns doc_id and token_ids.
+def encode(
+    documents: DataFrame,
+    model: Broadcast,
+    keep: Sequence[str] = ("doc_id",),
+    chunk_chars: int = CHUNK_CHARS,
+    fan_in: int = FAN_IN,
+) -> DataFrame:
+    """Encode each row's text, without start or end ids. Returns the small columns ``keep`` and token_ids.
 
     Null and empty texts give no ids. Every row gives one row, also if its id is null or repeated, and
     other columns are ignored. Texts of more than ``chunk_chars`` characters take the parallel scan,
@@ -54,10 +60,11 @@ def encode(documents: DataFrame, model: Broadcast, chunk_chars: int = CHUNK_CHAR
         for texts in batches:
             yield _id_lists(vocabulary.encode(vocabulary.processor.normalize(text.as_py())) for text in texts)
 
-    texts = documents.select("doc_id", or_empty("text").alias("text"))
+    texts = documents.select(F.struct(*keep).alias("kept"), or_empty("text").alias("text"))
     is_giant, valid_text = F.length("text") > chunk_chars, F.make_valid_utf8("text").alias("text")
-    ordinary = texts.where(~is_giant).select("doc_id", encode_whole(valid_text).alias("token_ids"))
-    return ordinary.unionByName(_scan(texts.where(is_giant).select("doc_id", valid_text), model, chunk_chars, fan_in))
+    ordinary = texts.where(~is_giant).select("kept", encode_whole(valid_text).alias("token_ids"))
+    giants = _scan(texts.where(is_giant).select("kept", valid_text), model, chunk_chars, fan_in)
+    return ordinary.unionByName(giants).select("kept.*", "token_ids")
 
 
 def decode(token_ids: str, model: Broadcast) -> Column:
@@ -84,6 +91,17 @@ def decode(token_ids: str, model: Broadcast) -> Column:
     return decode_ids(token_ids)
 
 
+def encode_and_verify(documents: DataFrame, model: Broadcast) -> DataFrame:
+    """``encode``, and decode again: doc_id, token_ids, n_tokens and whether the text ``round_trips`` exactly."""
+    digests = documents.select("doc_id", "text", F.sha2(or_empty("text"), 256).alias("digest"))
+    return encode(digests, model, ["doc_id", "digest"]).select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        (F.sha2(decode("token_ids", model), 256) == F.col("digest")).alias("round_trips"),
+    )
+
+
 def _scan(giants: DataFrame, model: Broadcast, chunk_chars: int, fan_in: int) -> DataFrame:
     @F.arrow_udf("array<struct<text: string, first: int, stop: int>>")
     def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -106,14 +124,14 @@ def _scan(giants: DataFrame, model: Broadcast, chunk_chars: int, fan_in: int) ->
 
     # Storing the chunks fixes the row numbers, which tell apart rows whose ids do not.
     numbered = giants.withColumn("row", F.monotonically_increasing_id())
-    chunks = stage(numbered.select("row", "doc_id", F.posexplode(split("text")).alias("place", "chunk")))
+    chunks = stage(numbered.select("row", "kept", F.posexplode(split("text")).alias("place", "chunk")))
     n_places = (chunks.select(F.max("place")).first()[0] or 0) + 1
     spread = chunks.repartition("row", "place")
     states = _resolve(stage(spread.select("row", "place", transfer("chunk").alias("matrix"))), n_places, fan_in)
     return (
         spread.join(stage(states), ["row", "place"])
-        .select("row", "doc_id", F.struct("place", backtrace("chunk", "entry", "exit").alias("ids")).alias("part"))
-        .groupBy("row", "doc_id")
+        .select("row", "kept", F.struct("place", backtrace("chunk", "entry", "exit").alias("ids")).alias("part"))
+        .groupBy("row", "kept")
         .agg(F.flatten(F.sort_array(F.collect_list("part")).ids).alias("token_ids"))
         .drop("row")
     )

@@ -17,7 +17,7 @@ from tastemap.llm.corpus import releasing_shuffles
 from tastemap.storage.paths import SharedPath
 
 CRLF = "\r\n"
-ROWS_PER_FILE = 2000
+ROWS_PER_FILE = 20_000
 
 _FIELDS = pa.map_(pa.string(), pa.string())
 _RECORD = pa.schema(

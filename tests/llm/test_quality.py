@@ -52,9 +52,10 @@ def test_no_more_rows_are_collected_than_the_bound(spark, monkeypatch):
     assert quality.fit_quality(documents(spark, TEXTS), labels, max_training_rows=10) == 10
 
 
-def test_without_labels_every_text_scores_one_half(spark):
+def test_without_labels_a_text_scores_one_half_unless_it_has_no_words(spark):
     forest = quality.fit_quality(documents(spark, []), small_table(spark, [], LABELS))
-    assert documents(spark, [None, "text"]).select(quality.quality_score("text", forest)).collect() == [(0.5,)] * 2
+    scored = documents(spark, [None, " \n", "text"]).withColumn("score", quality.quality_score("text", forest))
+    assert by_id(scored, "score") == {0: 0.0, 1: 0.0, 2: 0.5}
 
 
 def test_the_job_predicts_held_out_labels(spark, medium_dir):

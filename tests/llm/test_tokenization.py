@@ -1,6 +1,5 @@
 """The parallel scan gives exactly the ids of the SentencePiece library."""
 
-import hashlib
 import random
 import struct
 from collections import Counter
@@ -79,6 +78,11 @@ def test_every_row_is_encoded_as_in_one_go_through_a_tree_of_several_levels(spar
     assert Counter((doc_id, *ids) for doc_id, ids in encoded.collect()) == expected
 
 
+def test_a_text_with_the_models_own_space_mark_does_not_round_trip(spark, model):
+    verified = tokenization.encode_and_verify(documents(spark, ["a b", "a▁b", None]), model)
+    assert by_id(verified, "round_trips") == {0: True, 1: False, 2: True}
+
+
 def test_an_empty_table_gives_no_rows(spark, model):
     assert tokenization.encode(documents(spark, []), model).collect() == []
 
@@ -91,5 +95,5 @@ def test_decoding_gives_null_for_ids_that_are_no_tokens(spark, model, vocabulary
 
 def test_the_job_matches_the_library_and_decodes_to_the_texts(spark, small_dir, vocabulary):
     rows = stored_rows(small_dir, "documents", "doc_id", "text")
-    expected = {no: (vocabulary.processor.encode(text), hashlib.sha256(text.encode()).hexdigest()) for no, text in rows}
-    assert by_id(jobs.tokenize_documents(spark, small_dir), "token_ids", "decoded_sha256") == expected
+    expected = {no: (vocabulary.processor.encode(text), True) for no, text in rows}
+    assert by_id(jobs.tokenize_documents(spark, small_dir), "token_ids", "round_trips") == expected
