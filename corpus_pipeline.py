@@ -6,7 +6,6 @@ text counts as empty. The stages that drop copies leave one row per doc_id, and
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tastemap.llm import decontamination, exact_dedup, quality, simhash, tokenization
 from tastemap.llm.corpus import read_text_table, releasing_shuffles
@@ -35,9 +34,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every document: doc_id, token_ids and n_tokens."""
-    encoded = tokenization.encode(docs, tokenization.load_model(spark))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Encode every document and decode it as a check: doc_id, token_ids, n_tokens and round_trips."""
+    return tokenization.encode_and_verify(docs, tokenization.load_model(spark))
 
 
 STAGES = [
