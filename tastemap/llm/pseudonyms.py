@@ -1,7 +1,7 @@
 """Replacing personal data by keyed pseudonyms of the same format, in column expressions alone.
 
-A valid card number, social security number, phone number, IPv4 address or date is written as two
-numbers, each below a size that its format fixes. A Feistel network permutes such pairs (Black and
+A valid card, account, social security or phone number, an address or a date is written as a few
+numbers, each below a size that its format fixes. A Feistel network permutes such tuples (Black and
 Rogaway, "Ciphers with arbitrary finite domains", 2002), and the result is written back in the original
 layout. So a pseudonym is valid again, equal values get equal pseudonyms in every document and layout,
 different values never share one, and whoever has the key can undo it. Nothing is shuffled or stored.
@@ -19,6 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ROUNDS = 10
+_ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 _FIRST_DAY = "1900-01-01"
 # The days from 1900 to 2099 are 17 times 4297.
 _DAY_FACTORS = (17, 4297)
@@ -26,9 +27,10 @@ _DAY_FACTORS = (17, 4297)
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _EMAIL = r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]{1,64}+@(?=[\p{L}\d-]{1,63}+\.[\p{L}\d])"
 # A number stands alone if no letter, digit or decimal point joins it to its neighbours.
-_NUMBER_START, _NUMBER_END = r"(?=[\d+(])(?<![\p{L}\d_])(?<!\d\.)", r"(?![\p{L}\d_]|\.\d)"
+_NUMBER_START, _NUMBER_END = r"(?=[\dA-Z+(])(?<![\p{L}\d_])(?<!\d\.)", r"(?![\p{L}\d_]|\.\d)"
 _SHAPES = {
     "card": r"[1-9]\d{12,18}|[1-9]\d{3}(?:(?: \d{4}){3}|(?:-\d{4}){3}| \d{6} \d{5}|-\d{6}-\d{5})",
+    "iban": r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: (?![A-Z]{4})[A-Z\d]{4}){1,6}(?: \d{1,3})?)",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "ipv4": rf"{_OCTET}(?:\.{_OCTET}){{3}}",
     "date": r"\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4}",
@@ -43,6 +45,7 @@ def pseudonymize(text: str, key: str) -> Column:
     """A struct of the column's ``text`` with its personal data replaced, and the ``kinds`` replaced, in order.
 
     - card: 13 to 19 digits that pass the Luhn check. The first digit stays and the check digit is renewed.
+    - iban: a bank account whose remainder modulo 97 is 1. The country stays and the check digits are renewed.
     - ssn: AAA-GG-SSSS with an area, group and serial that can be issued.
     - ipv4: four octets up to 255, each of which keeps its number of digits.
     - date: a calendar day from 1900 to 2099, as yyyy-MM-dd, MM/dd/yyyy or dd.MM.yyyy.
@@ -106,9 +109,23 @@ class _Network:
         padded = F.zip_with(permuted, F.array(*widths), lambda half, width: F.lpad(half.cast("string"), width, "0"))
         return F.array_join(padded, "")
 
+    def permute_characters(self, kind: str, text: Column) -> Column:
+        """Permute a text's ASCII digits, small letters and capitals, each within its class."""
+
+        def alphabet_of(character: Column) -> Column:
+            return F.coalesce(*(F.when(F.lit(signs).contains(character), signs) for signs in _ALPHABETS), character)
+
+        def renamed(alphabets: Column) -> Column:
+            ranks = F.zip_with(F.split(text, ""), alphabets, lambda character, own: F.position(character, own) - 1)
+            sizes = F.transform(alphabets, lambda own: F.length(own))
+            permuted = _let(sizes, lambda known: self.permute(kind, ranks, known))
+            return F.zip_with(permuted, alphabets, lambda rank, own: F.substring(own, rank.cast("int") + 1, F.lit(1)))
+
+        return F.array_join(_let(F.transform(F.split(text, ""), alphabet_of), renamed), "")
+
 
 def _replace(text: Column, network: _Network) -> Column:
-    renamers = {"card": _card, "ssn": _ssn, "ipv4": _ipv4, "date": _date, "phone": _phone}
+    renamers = {"card": _card, "iban": _iban, "ssn": _ssn, "ipv4": _ipv4, "date": _date, "phone": _phone}
 
     def judged(token: Column) -> Column:
         def as_kind(kind: str, renamer: Callable[[Column, _Network], Column]) -> Column:
@@ -137,9 +154,9 @@ def _digits(token: Column) -> Column:
     return F.regexp_replace(token, r"\D", "")
 
 
-def _in_layout(token: Column, digits: Column) -> Column:
-    """The token with these digits in the places of its own."""
-    merged = F.zip_with(F.split(token, r"\d"), F.split(digits, ""), lambda gap, digit: F.concat_ws("", gap, digit))
+def _in_layout(token: Column, signs: Column) -> Column:
+    """The token with these digits and letters in the places of its own."""
+    merged = F.zip_with(F.split(token, r"\w"), F.split(signs, ""), lambda gap, sign: F.concat_ws("", gap, sign))
     return F.array_join(merged, "")
 
 
@@ -156,6 +173,21 @@ def _card(token: Column, network: _Network) -> Column:
     return _let(_digits(token), renamed)
 
 
+def _iban(token: Column, network: _Network) -> Column:
+    def append(remainder: Column, sign: Column) -> Column:
+        return (remainder * F.when(sign > "9", 100).otherwise(10) + F.conv(sign, 36, 10).cast("int")) % 97
+
+    def completed(account: Column) -> Column:
+        country = F.substring(token, 1, 2)
+        remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), append)
+        return _in_layout(token, F.format_string("%s%02d%s", country, 98 - remainder, account))
+
+    def renamed(account: Column) -> Column:
+        return F.when(completed(account) == token, _let(network.permute_characters("iban", account), completed))
+
+    return _let(F.substr(F.replace(token, F.lit(" ")), F.lit(5)), renamed)
+
+
 def _ssn(token: Column, network: _Network) -> Column:
     """Areas run from 1 to 899 without 666, groups from 1 to 99 and serials from 1 to 9999."""
 
@@ -219,15 +251,4 @@ def _phone(token: Column, network: _Network) -> Column:
 
 
 def _email(token: Column, network: _Network) -> Column:
-    alphabets = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
-
-    def alphabet_of(character: Column) -> Column:
-        return F.coalesce(*(F.when(F.lit(letters).contains(character), letters) for letters in alphabets), character)
-
-    def renamed(own_alphabets: Column) -> Column:
-        ranks = F.zip_with(F.split(token, ""), own_alphabets, lambda character, own: F.position(character, own) - 1)
-        sizes = F.transform(own_alphabets, lambda own: F.length(own))
-        permuted = _let(sizes, lambda known: network.permute("email", ranks, known))
-        return F.zip_with(permuted, own_alphabets, lambda rank, own: F.substring(own, rank.cast("int") + 1, F.lit(1)))
-
-    return F.array_join(_let(F.transform(F.split(token, ""), alphabet_of), renamed), "")
+    return network.permute_characters("email", token)

@@ -84,5 +84,4 @@ def test_no_pages_give_no_captures(spark, tmp_path):
 
 
 def test_the_job_matches_its_statement(spark, small_dir):
-    result = jobs.archive_round_trip(spark, small_dir).drop("request_line", "status_line")
-    assert_matches_sql(result, jobs_sql.ARCHIVED_PAYLOADS, small_dir)
+    assert_matches_sql(jobs.archive_round_trip(spark, small_dir), jobs_sql.ARCHIVE_ROUND_TRIP, small_dir)

@@ -14,6 +14,7 @@ from tests.support import plan_of, session_settings
 KEY = "a key made up for the tests"
 VALUES = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005", "4222222222222"],
+    "iban": ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00"],
     "ssn": ["123-45-6789", "665-01-0001", "899-99-9999"],
     "ipv4": ["192.0.2.17", "0.0.0.0", "255.255.255.255"],
     "date": ["2024-02-29", "02/29/2024", "29.02.2024", "1900-01-01", "2099-12-31"],
@@ -21,7 +22,7 @@ VALUES = {
     "email": ["Jo.Doe+7@example.org", "é1ab@mail.example.com"],
 }
 INVALID = """4111111111111112 a4111111111111111 666-12-3456 000-12-3456 256.1.1.1 1.2.3.4.5
-2023-02-29 13/13/2020 1899-12-31 3.14 @x"""
+2023-02-29 13/13/2020 1899-12-31 3.14 @x GB83 WEST 1234 5698 7654 32"""
 
 
 def replaced(spark, texts, key=KEY):
@@ -50,6 +51,9 @@ def test_pseudonyms_keep_their_format_stay_valid_and_link_across_layouts(spark,
         new[kind].append(pseudonym)
 
     assert all(passes_luhn(digits(card)) for card in new["card"]) and len(set(map(digits, new["card"][:3]))) == 1
+    accounts = [account.replace(" ", "") for account in new["iban"]]
+    assert all(int("".join(str(int(sign, 36)) for sign in one[4:] + one[:4])) % 97 == 1 for one in accounts)
+    assert accounts[0] == accounts[1] and accounts[0].startswith("GB")
     assert all(map(ipaddress.ip_address, new["ipv4"]))
     day = date.fromisoformat(new["date"][0])
     assert new["date"][1:3] == [f"{day:%m/%d/%Y}", f"{day:%d.%m.%Y}"]
