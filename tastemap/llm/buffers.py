@@ -1,17 +1,25 @@
 """Working on Arrow batches with NumPy, a bounded slice at a time."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
+_WHOLE_WORDS = re.compile(rb".{1,262144}\S*", re.DOTALL)
+
 
 def each_utf8(texts: pa.Array) -> Iterator[bytes]:
     """Every text as its bytes, with null as empty."""
     return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
 
 
+def word_batches(data: bytes) -> Iterator[list[bytes]]:
+    """The words between ASCII white space, with A to Z in lower case, never all of a giant text at once."""
+    return (part[0].lower().split() for part in _WHOLE_WORDS.finditer(data))
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values end to end, and the offsets of the values' starts and of the last one's end."""
     values = values.cast(pa.large_binary())

@@ -71,9 +71,11 @@ def drop_contaminated(
     return marked.where(F.size(F.col(unused).spans) == 0).drop(unused)
 
 
-def _spaced(words: Iterable[bytes]) -> str:
-    """Words between spaces, which make matches start and end with a word, as one character per byte."""
-    return f" {b' '.join(words).decode('latin-1')} "
+def _spaced(folded: bytes) -> str:
+    """The words between single spaces, which make matches start and end with a word, as one character per byte."""
+    padded = np.frombuffer(b" %s " % folded, np.uint8)
+    in_word = padded != ord(" ")
+    return " " + padded[1:][in_word[1:] | in_word[:-1]].tobytes().decode("latin-1")
 
 
 def _automaton(items: Iterable[tuple[str | None, str]], window_words: int) -> ahocorasick.Automaton:
@@ -82,7 +84,7 @@ def _automaton(items: Iterable[tuple[str | None, str]], window_words: int) -> ah
     for item_id, text in items:
         words = text.encode().translate(_FOLD).split()
         for first in range(max(len(words) - window_words + 1, 1) if words else 0):
-            owners[_spaced(words[first : first + window_words])].add(item_id)
+            owners[_spaced(b" ".join(words[first : first + window_words]))].add(item_id)
     automaton = ahocorasick.Automaton()
     for window, item_ids in owners.items():
         automaton.add_word(window, (window.count(" ") - 1, frozenset(item_ids - {None})))
@@ -102,8 +104,7 @@ def _scan(automaton: Broadcast, earlier: Column) -> Column:
 def _overlap(data: bytes, automaton: ahocorasick.Automaton, earlier: dict) -> dict:
     """What one text shares with the automaton's items, together with what earlier passes found."""
     folded = data.translate(_FOLD)
-    words = folded.split()
-    normalized = _spaced(words)
+    normalized = _spaced(folded)
     hits = [(span["first_word"], span["end_word"]) for span in earlier.get("spans", ())]
     owners, end_word, counted_to = set(), 0, 1
     for last_space, (n_words, item_ids) in automaton.iter(normalized) if len(automaton) else ():
@@ -112,7 +113,8 @@ def _overlap(data: bytes, automaton: ahocorasick.Automaton, earlier: dict) -> di
         hits.append((end_word - n_words, end_word))
         owners.add(item_ids)
     item_ids = sorted(set(earlier.get("item_ids", ())).union(*owners))
-    return {"n_words": len(words), "item_ids": item_ids, "spans": _spans(data, folded, hits) if hits else []}
+    spans = _spans(data, folded, hits) if hits else []
+    return {"n_words": normalized.count(" ") - 1, "item_ids": item_ids, "spans": spans}
 
 
 def _spans(data: bytes, folded: bytes, hits: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:

@@ -1,17 +1,19 @@
 """Scoring the quality of texts with boosted trees over statistics that need no knowledge of the language."""
 
+import io
 import math
 import string
+from array import array
 from collections import Counter
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tastemap.llm.boosting import Boosting, Forest, fit_forest
-from tastemap.llm.buffers import each_utf8
+from tastemap.llm.buffers import each_utf8, run_starts, word_batches
 from tastemap.llm.corpus import or_empty, stage
 
 MAX_TRAINING_ROWS = 50_000
@@ -49,22 +51,27 @@ def text_statistics(data: bytes) -> list[float]:
     """The ``STATISTICS`` of a whole text in UTF-8; all are 0 for an empty one."""
     byte_shares = np.bincount(np.frombuffer(data, np.uint8), minlength=256) / max(len(data), 1)
     present = byte_shares[byte_shares > 0]
-    words = data.lower().split()
-    word_counts = Counter(words)
-    lines = [line for line in map(bytes.strip, data.splitlines()) if line]
-    n_words, n_lines = max(len(words), 1), max(len(lines), 1)
+    hashes, longest_word = array("Q"), 0
+    for batch in word_batches(data):
+        hashes.extend(map(xxh3_64_intdigest, batch))
+        longest_word = max([longest_word, *map(len, batch)])
+    words = np.frombuffer(hashes, np.uint64)
+    word_counts = np.diff(run_starts(np.sort(words)), append=len(words))
+    n_distinct_pairs = len(run_starts(np.sort(words[:-1] * 3 + words[1:])))
+    lines = Counter(filter(None, map(bytes.strip, io.BytesIO(data))))
+    n_words, n_lines = max(len(words), 1), max(lines.total(), 1)
     return [
         *(_CLASS_MEMBERS @ byte_shares),
         -present @ np.log2(present),
         math.log1p(len(words)),
         len(data) / n_words,
-        max(map(len, word_counts), default=0),
+        longest_word,
         (len(words) - len(word_counts)) / n_words,
-        (max(word_counts.values(), default=1) - 1) / n_words,
-        (n_words - 1 - len(set(pairwise(words)))) / n_words,
+        (word_counts.max(initial=1) - 1) / n_words,
+        (n_words - 1 - n_distinct_pairs) / n_words,
         len(words) / n_lines,
-        (len(lines) - len(set(lines))) / n_lines,
-        sum(line.endswith(_SENTENCE_ENDS) for line in lines) / n_lines,
+        (lines.total() - len(lines)) / n_lines,
+        sum(count for line, count in lines.items() if line.endswith(_SENTENCE_ENDS)) / n_lines,
     ]
 
 

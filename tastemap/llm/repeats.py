@@ -174,8 +174,7 @@ def _anchor_runs(batches: Iterator[pa.RecordBatch], min_length: int, anchor_leng
             }
         )
 
-    for batch in filter(len, batches):
-        yield pa.concat_batches([runs_of(batch[rows]) for rows in even_slices(_sizes(batch), _SCAN_BYTES)])
+    return (runs_of(batch[rows]) for batch in batches for rows in even_slices(_sizes(batch), _SCAN_BYTES))
 
 
 def _sizes(rows: pa.RecordBatch) -> np.ndarray:

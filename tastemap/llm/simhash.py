@@ -9,7 +9,6 @@ d + 1. A crowded cell is cut by the next shared byte in the same way, as often a
 small at any corpus size and no link is lost. Tasks return a spanning forest, never the pairs.
 """
 
-import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain, islice, repeat, tee
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tastemap.llm.buffers import each_utf8, even_slices, ranges, whole_groups
+from tastemap.llm.buffers import each_utf8, even_slices, ranges, whole_groups, word_batches
 from tastemap.llm.components import component_roots
 from tastemap.llm.corpus import one_row_per_id, or_empty, stage, without
 from tastemap.operators.joins import HotKeys
@@ -32,7 +31,6 @@ CELL_SIZE = 2048
 
 _N_BYTES = 8
 _HASH_SEED = 42
-_WHOLE_WORDS = re.compile(rb".{1,262144}\S*", re.DOTALL)
 _SHINGLES_AT_ONCE = 1 << 15
 _ROWS_AT_ONCE = 1 << 13
 _PAIRS_AT_ONCE = 1 << 20
@@ -99,7 +97,7 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, cell
 
 
 def _simhash(data: bytes, shingle_words: int) -> int:
-    words = chain.from_iterable(part[0].lower().split() for part in _WHOLE_WORDS.finditer(data))
+    words = chain.from_iterable(word_batches(data))
     opening = list(islice(words, shingle_words))
     shifted = (islice(copy, shift, None) for shift, copy in enumerate(tee(chain(opening, words), len(opening))))
     hashes = map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(_HASH_SEED))
