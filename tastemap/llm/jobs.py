@@ -137,7 +137,7 @@ def tokenize_documents(spark: SparkSession, data_dir: str, model_path: str | Non
     One row per document: doc_id, token_ids, n_tokens and round_trips (decoding gives the text back).
     """
     model = tokenization.load_model(spark, model_path)
-    return tokenization.encode_and_verify(read_text_table(spark, data_dir, "documents"), model)
+    return tokenization.encode(read_text_table(spark, data_dir, "documents"), model, verify=True)
 
 
 JOBS = (

@@ -7,7 +7,7 @@ encoding the text in one go.
 """
 
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +25,7 @@ MAX_MODEL_BYTES = 64 << 20
 CHUNK_CHARS = 1 << 14
 FAN_IN = 64
 
+_ROWS_AT_ONCE = 256
 _CHUNK = pa.struct([("text", pa.string()), ("first", pa.int32()), ("stop", pa.int32())])
 _ENDS = pa.struct([("entry", pa.int32()), ("exit", pa.int32())])
 _MATRIX = pa.list_(pa.list_(pa.float64()))
@@ -39,13 +40,12 @@ def load_model(spark: SparkSession, path: str | None = None) -> Broadcast:
 
 
 def encode(
-    documents: DataFrame,
-    model: Broadcast,
-    keep: Sequence[str] = ("doc_id",),
-    chunk_chars: int = CHUNK_CHARS,
-    fan_in: int = FAN_IN,
+    documents: DataFrame, model: Broadcast, verify: bool = False, chunk_chars: int = CHUNK_CHARS, fan_in: int = FAN_IN
 ) -> DataFrame:
-    """Encode each row's text, without start or end ids. Returns the small columns ``keep`` and token_ids.
+    """Encode each row's text, without start or end ids.
+
+    Takes doc_id and text. Returns doc_id, token_ids and n_tokens, and with ``verify`` also round_trips:
+    whether decoding the ids gives the text back exactly.
 
     Null and empty texts give no ids. Every row gives one row, also if its id is null or repeated, and
     other columns are ignored. Texts of more than ``chunk_chars`` characters take the parallel scan,
@@ -54,17 +54,25 @@ def encode(
     if chunk_chars < 1 or fan_in < 2:
         raise ValueError("chunk_chars must be positive and fan_in at least 2")
 
-    @F.arrow_udf("array<int>")
-    def encode_whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(model.value)
-        for texts in batches:
-            yield _id_lists(vocabulary.encode(vocabulary.processor.normalize(text.as_py())) for text in texts)
-
-    texts = documents.select(F.struct(*keep).alias("kept"), or_empty("text").alias("text"))
-    is_giant, valid_text = F.length("text") > chunk_chars, F.make_valid_utf8("text").alias("text")
-    ordinary = texts.where(~is_giant).select("kept", encode_whole(valid_text).alias("token_ids"))
-    giants = _scan(texts.where(is_giant).select("kept", valid_text), model, chunk_chars, fan_in)
-    return ordinary.unionByName(giants).select("kept.*", "token_ids")
+        processor = vocabulary.processor
+        for batch in batches:
+            for first in range(0, len(batch), _ROWS_AT_ONCE):
+                rows = batch.slice(first, _ROWS_AT_ONCE)
+                texts = rows["text"].to_pylist()
+                ids = [vocabulary.encode(processor.normalize(text)) for text in texts]
+                intact = [verify and processor.decode(own.tolist()) == text for own, text in zip(ids, texts)]
+                yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": _id_lists(ids), "round_trips": intact})
+
+    is_giant, text = F.length(or_empty("text")) > chunk_chars, F.make_valid_utf8(or_empty("text")).alias("text")
+    schema = f"{documents.select('doc_id').schema.toDDL()}, token_ids ARRAY<INT>, round_trips BOOLEAN"
+    ordinary = documents.where(~is_giant).select("doc_id", text).mapInArrow(encode_whole, schema)
+    giants = _scan(documents.where(is_giant).select("doc_id", text), model, chunk_chars, fan_in)
+    round_trips = F.sha2(decode("token_ids", model), 256) == F.col("digest")
+    encoded = ordinary.unionByName(giants.select("doc_id", "token_ids", round_trips.alias("round_trips")))
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "token_ids", n_tokens, *(["round_trips"] if verify else []))
 
 
 def decode(token_ids: str, model: Broadcast) -> Column:
@@ -91,18 +99,9 @@ def decode(token_ids: str, model: Broadcast) -> Column:
     return decode_ids(token_ids)
 
 
-def encode_and_verify(documents: DataFrame, model: Broadcast) -> DataFrame:
-    """``encode``, and decode again: doc_id, token_ids, n_tokens and whether the text ``round_trips`` exactly."""
-    digests = documents.select("doc_id", "text", F.sha2(or_empty("text"), 256).alias("digest"))
-    return encode(digests, model, ["doc_id", "digest"]).select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.sha2(decode("token_ids", model), 256) == F.col("digest")).alias("round_trips"),
-    )
-
-
 def _scan(giants: DataFrame, model: Broadcast, chunk_chars: int, fan_in: int) -> DataFrame:
+    """Encode chunk by chunk: doc_id, the ``digest`` of the text, and token_ids."""
+
     @F.arrow_udf("array<struct<text: string, first: int, stop: int>>")
     def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = Vocabulary(model.value)
@@ -123,16 +122,16 @@ def _scan(giants: DataFrame, model: Broadcast, chunk_chars: int, fan_in: int) ->
             yield _id_lists(Chunk(**chunk).backtrace(vocabulary, *states) for chunk, *states in rows)
 
     # Storing the chunks fixes the row numbers, which tell apart rows whose ids do not.
-    numbered = giants.withColumn("row", F.monotonically_increasing_id())
-    chunks = stage(numbered.select("row", "kept", F.posexplode(split("text")).alias("place", "chunk")))
+    numbered = giants.withColumns({"row": F.monotonically_increasing_id(), "digest": F.sha2("text", 256)})
+    chunks = stage(numbered.select("row", "doc_id", "digest", F.posexplode(split("text")).alias("place", "chunk")))
     n_places = (chunks.select(F.max("place")).first()[0] or 0) + 1
     spread = chunks.repartition("row", "place")
     states = _resolve(stage(spread.select("row", "place", transfer("chunk").alias("matrix"))), n_places, fan_in)
     return (
         spread.join(stage(states), ["row", "place"])
-        .select("row", "kept", F.struct("place", backtrace("chunk", "entry", "exit").alias("ids")).alias("part"))
-        .groupBy("row", "kept")
-        .agg(F.flatten(F.sort_array(F.collect_list("part")).ids).alias("token_ids"))
+        .withColumn("ids", backtrace("chunk", "entry", "exit"))
+        .groupBy("row", "doc_id", "digest")
+        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("place", "ids"))).ids).alias("token_ids"))
         .drop("row")
     )
 

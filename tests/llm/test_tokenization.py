@@ -75,12 +75,13 @@ def test_every_row_is_encoded_as_in_one_go_through_a_tree_of_several_levels(spar
     rows = [*ODD_IDS, (4, ""), (5, " " * 150), (6, "a" * 301), (7, prose(0, 80)), (8, "".join(FRAGMENTS))]
     encoded = tokenization.encode(documents(spark, rows), model, chunk_chars=7, fan_in=5)
     expected = Counter((doc_id, *vocabulary.processor.encode(text or "")) for doc_id, text in rows)
-    assert Counter((doc_id, *ids) for doc_id, ids in encoded.collect()) == expected
+    assert Counter((doc_id, *ids) for doc_id, ids, _ in encoded.collect()) == expected
 
 
 def test_a_text_with_the_models_own_space_mark_does_not_round_trip(spark, model):
-    verified = tokenization.encode_and_verify(documents(spark, ["a b", "a▁b", None]), model)
-    assert by_id(verified, "round_trips") == {0: True, 1: False, 2: True}
+    table = documents(spark, ["a b", "a▁b", None, "a giant", "a▁giant"])
+    verified = tokenization.encode(table, model, verify=True, chunk_chars=4)
+    assert by_id(verified, "round_trips") == {0: True, 1: False, 2: True, 3: True, 4: False}
 
 
 def test_an_empty_table_gives_no_rows(spark, model):
