@@ -35,7 +35,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every document and decode it as a check: doc_id, token_ids, n_tokens and round_trips."""
-    return tokenization.encode_and_verify(docs, tokenization.load_model(spark))
+    return tokenization.encode(docs, tokenization.load_model(spark), verify=True)
 
 
 STAGES = [
