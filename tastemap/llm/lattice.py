@@ -11,6 +11,7 @@ The *state* at a cut is the piece that holds the last character before it.
 
 import re
 from array import array
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,7 @@ _SPACE = "▁"
 _WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
 _MAX_REMEMBERED = 300_000
 _MAX_REMEMBERED_CHARS = 64
+_MAX_REMEMBERED_PAIRS = 10_000
 
 Span = tuple[int, int]
 
@@ -47,21 +49,22 @@ class Vocabulary:
         ids = list(range(processor.get_piece_size()))
         if not any(processor.is_byte(ids)):
             raise ValueError("The SentencePiece model needs byte fallback")
-        self.pieces = set(processor.id_to_piece(ids))
-        self.longest = max(map(len, self.pieces))
-        self._words_stand_alone = not any(_SPACE in piece.lstrip(_SPACE) for piece in self.pieces)
+        self.scores = dict(zip(processor.id_to_piece(ids), processor.get_score(ids)))
+        self.longest = max(map(len, self.scores))
+        self._words_stand_alone = not any(_SPACE in piece.lstrip(_SPACE) for piece in self.scores)
         self._encodings = _Encodings(model)
+        self.fit = lru_cache(_MAX_REMEMBERED_PAIRS)(partial(_fit, self._encodings))
 
     def encode(self, normalized: str) -> np.ndarray:
         """The ids of a normalized text, word by word if no piece spans two words."""
         words = _WORD.findall(normalized) if self._words_stand_alone else [normalized]
         return np.frombuffer(b"".join(map(self._encodings.__getitem__, words)), np.int32)
 
-    def fit(self, left: str, right: str) -> bool:
-        """Whether the piece ``right`` can follow ``left`` in an encoding."""
-        ids = self._encodings
-        is_whole = len(right) == 1 or len(ids[right]) == 4
-        return is_whole and ids[left + right] == ids[left] + ids[right]
+
+def _fit(ids: _Encodings, left: str, right: str) -> bool:
+    """Whether the piece ``right`` can follow ``left`` in an encoding."""
+    is_whole = len(right) == 1 or len(ids[right]) == 4
+    return is_whole and ids[left + right] == ids[left] + ids[right]
 
 
 class Chunk(NamedTuple):
@@ -95,7 +98,7 @@ class Chunk(NamedTuple):
     def _piece_ends(self, vocabulary: Vocabulary, start: int) -> list[int]:
         """Where the pieces from ``start`` end. A single character always is one, in bytes if need be."""
         ends = range(start + 2, min(start + vocabulary.longest, len(self.text)) + 1)
-        return [start + 1, *(end for end in ends if self.text[start:end] in vocabulary.pieces)]
+        return [start + 1, *(end for end in ends if self.text[start:end] in vocabulary.scores)]
 
     def _states(self, vocabulary: Vocabulary, cut: int) -> list[Span]:
         starts = range(max(cut - vocabulary.longest, 0), cut)
@@ -106,26 +109,26 @@ class Chunk(NamedTuple):
         """From the first to the last place that no piece spans. All best paths run alike in between."""
 
         def is_clear(cut: int) -> bool:
-            return all(end == cut for _, end in self._states(vocabulary, cut))
+            starts = reversed(range(max(cut - vocabulary.longest, 0), cut))
+            return all(self._piece_ends(vocabulary, start)[-1] <= cut for start in starts)
 
         start = next(filter(is_clear, range(self.first, self.stop)), self.stop)
         return start, next(filter(is_clear, range(self.stop - 1, start, -1)), start)
 
     def _forward(self, vocabulary: Vocabulary, entries: list[Span]) -> dict[int, dict[int, dict[int, tuple]]]:
         """Viterbi from all entries at once: [end][start of a piece][entry] is a weight and the prior piece's start."""
-        text, processor = self.text, vocabulary.processor
-        shared = self._shared_part(vocabulary)
-        best = {}
+        text, shared, best = self.text, self._shared_part(vocabulary), {}
         for number, (start, end) in enumerate(entries):
             best.setdefault(end, {})[start] = {number: (0.0, start)}
         for start in filter(best.__contains__, range(self.first, self.stop)):
             leaps = start == shared[0] < shared[1]
+            priors = [(prior, "" if (prior, start) == shared else text[prior:start]) for prior in best[start]]
             for end in [shared[1]] if leaps else self._piece_ends(vocabulary, start):
                 piece, paths = text[start:end], {}
-                score = 0.0 if leaps else processor.get_score(processor.piece_to_id(piece))
-                for prior, arrivals in best[start].items():
-                    if leaps or vocabulary.fit("" if (prior, start) == shared else text[prior:start], piece):
-                        for entry, (weight, _) in arrivals.items():
+                score = vocabulary.scores.get(piece, 0.0)
+                for prior, before in priors:
+                    if leaps or vocabulary.fit(before, piece):
+                        for entry, (weight, _) in best[start][prior].items():
                             if entry not in paths or weight + score > paths[entry][0]:
                                 paths[entry] = weight + score, prior
                 if paths:

@@ -26,6 +26,7 @@ CHUNK_CHARS = 1 << 14
 FAN_IN = 64
 
 _ROWS_AT_ONCE = 256
+_MIN_CHUNKS = 4
 _CHUNK = pa.struct([("text", pa.string()), ("first", pa.int32()), ("stop", pa.int32())])
 _ENDS = pa.struct([("entry", pa.int32()), ("exit", pa.int32())])
 _MATRIX = pa.list_(pa.list_(pa.float64()))
@@ -124,8 +125,10 @@ def _scan(giants: DataFrame, model: Broadcast, chunk_chars: int, fan_in: int) ->
     # Storing the chunks fixes the row numbers, which tell apart rows whose ids do not.
     numbered = giants.withColumns({"row": F.monotonically_increasing_id(), "digest": F.sha2("text", 256)})
     chunks = stage(numbered.select("row", "doc_id", "digest", F.posexplode(split("text")).alias("place", "chunk")))
-    n_places = (chunks.select(F.max("place")).first()[0] or 0) + 1
-    spread = chunks.repartition("row", "place")
+    n_chunks, n_places = chunks.select(F.count("*"), F.zeroifnull(F.max("place")) + 1).first()
+    # A run of one letter weighs nothing but is the most work, so Spark must not coalesce chunks by their size.
+    n_tasks = min(int(giants.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_chunks // _MIN_CHUNKS + 1)
+    spread = chunks.repartition(n_tasks, "row", "place")
     states = _resolve(stage(spread.select("row", "place", transfer("chunk").alias("matrix"))), n_places, fan_in)
     return (
         spread.join(stage(states), ["row", "place"])
