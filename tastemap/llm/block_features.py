@@ -7,7 +7,23 @@ from collections.abc import Iterator
 from tastemap.llm.crf import Chain
 from tastemap.llm.html_blocks import HEADINGS, MAIN_TAGS, Block, Element
 
+# Phrases that are common in short notices, adverts and comment headers.
+NOTICE_PHRASES = (
+    "advertisement",
+    "all rights reserved",
+    "cookies",
+    "newsletter",
+    "posted by",
+    "privacy policy",
+    "share this",
+    "sign up",
+    "sponsored",
+    "subscribe",
+    "©",
+)
+_MAX_NOTICE_CHARS = 300
 _CONTAINER_TAGS = frozenset({"div", "form", "td"})
+_SUBHEADINGS = HEADINGS - {"h1"}
 # Headings that end an article and open what follows it.
 _SEQUEL = re.compile(
     r"(?:\d+ |reader |user )?(?:comments?|replies|responses)(?: \(\d+\)|:)?|leave a (?:reply|comment)"
@@ -23,58 +39,68 @@ def describe(blocks: list[Block]) -> Chain:
     """
     known = {}
     containers = [_container(block.element, known) for block in blocks]
-    densest = _densest(blocks, containers)
+    densest = _densest(blocks, containers) or Element("body")
     features, links = [], []
     for number, (block, container, zone) in enumerate(zip(blocks, containers, _zones(blocks))):
         element, text = block.element, block.text
-        if densest in (container, element):
+        if densest in (container, element) or container.names and _are_twins(container, densest):
             place = "densest"
         else:
             place = "nested" if densest.parent and densest.first <= number < densest.stop else "apart"
-        tag = "heading" if element.tag in HEADINGS - {"h1"} else element.tag
+        tag = "heading" if element.tag in _SUBHEADINGS else element.tag
+        is_notice = len(text) <= _MAX_NOTICE_CHARS and any(map(text.lower().__contains__, NOTICE_PHRASES))
         own = [
-            f"tag={tag}",
             f"place={place}",
             f"place={place},tag={tag}",
+            f"notice={is_notice},tag={tag}",
             f"links={-(-4 * block.n_link_chars // len(text))}",
             f"length={min(len(text).bit_length(), 9)}",
             f"sentence={text[-1] in '.!?。'}",
-            f"copyright={'©' in text}",
         ]
         within = (f"in={name}" for name in sorted(element.tags))
-        features.append([f"zone={zone}", *within, *(f"{zone}:{name}" for name in own)])
+        # A content element may wrap more than the article, so its blocks are weighed like unmarked ones.
+        kind = "unmarked" if zone == "content" else zone
+        features.append([f"zone={zone}", *within, *(f"{kind}:{name}" for name in own)])
         crosses_furniture = block.furniture is not blocks[number - 1].furniture
         links.append(2 if crosses_furniture else int(container is not containers[number - 1]))
     return Chain(features, links)
 
 
 def marked_main(blocks: list[Block]) -> list[Block]:
-    """The blocks that the page's own article or main element puts into its main text; none without one."""
+    """The blocks that the page's own article element puts into its main text; none without one."""
     zones = list(_zones(blocks))
-    return [block for block, zone in zip(blocks, zones) if zone in ("main", "headline")] if "main" in zones else []
+    wanted = ("article", "headline") if "article" in zones else ()
+    return [block for block, zone in zip(blocks, zones) if zone in wanted]
 
 
 def _zones(blocks: list[Block]) -> Iterator[str]:
     """What the markup makes of each block, given the most telling markup that the page has."""
-    free = [block.element for block in blocks if block.furniture is None]
-    marker = next((tag for tag in ("article", "main") if any(tag in element.tags for element in free)), None)
-    has_content = any(element.hint == "content" for element in free)
-    n_plain = sum(block.furniture is None and block.n_plain_chars > block.n_link_chars for block in blocks)
+    free = [block for block in blocks if block.furniture is None]
+    article = _densest(blocks, [block.element.article for block in blocks])
+    has_main = any("main" in block.element.tags for block in free)
+    has_content = any(block.element.hint == "content" for block in free)
+    n_plain = sum(block.n_plain_chars > block.n_link_chars for block in free)
     sequel_stop = 0
     for number, block in enumerate(blocks):
         element = block.element
-        if element.tag in HEADINGS - {"h1"} and _SEQUEL.fullmatch(block.text):
+        if element.tag in _SUBHEADINGS and _SEQUEL.fullmatch(block.text):
             sequel_stop = max(sequel_stop, element.parent.stop)
         if block.is_headline:
             yield "headline"
         elif block.furniture or number < sequel_stop:
             yield "furniture"
-        elif marker:
-            yield "main" if marker in element.tags else "outside"
+        elif article:
+            yield "article" if element.article and _are_twins(element.article, article) else "outside"
+        elif has_main:
+            yield "content" if "main" in element.tags else "outside"
         else:
             yield element.hint if has_content else "sole" if n_plain == 1 else "unmarked"
 
 
+def _are_twins(one: Element, other: Element) -> bool:
+    return (one.parent, one.tag, one.names) == (other.parent, other.tag, other.names)
+
+
 def _container(element: Element, known: dict[Element, Element]) -> Element:
     """The element that holds a block among its fellows. Lists, sections and lone wrappers only pass it on."""
     passed = []
@@ -82,7 +108,9 @@ def _container(element: Element, known: dict[Element, Element]) -> Element:
         passed.append(element)
         element = (element.parent or element).block
         holds_several = element.tag in _CONTAINER_TAGS and element.stop - element.first > 1
-        if holds_several or element.parent is None or element.tag in MAIN_TAGS or element.furniture is element:
+        is_part_of_page = element.tag == "section" and element.parent.tag == "body"
+        is_marked = element.tag in MAIN_TAGS or element.furniture is element
+        if holds_several or is_part_of_page or is_marked or element.parent is None:
             break
     else:
         element = known[element]
@@ -90,12 +118,12 @@ def _container(element: Element, known: dict[Element, Element]) -> Element:
     return element
 
 
-def _densest(blocks: list[Block], containers: list[Element]) -> Element:
-    """The container with the most running text. Paragraphs count double, and a title triples the lot."""
+def _densest(blocks: list[Block], holders: list[Element | None]) -> Element | None:
+    """The holder with the most running text. Paragraphs count double, and a title triples the lot."""
     weights, titled = Counter(), set()
-    for block, container in zip(blocks, containers):
-        if block.furniture is None:
-            weights[container] += block.n_plain_chars * (2 if block.element.tag == "p" else 1)
+    for block, holder in zip(blocks, holders):
+        if holder and block.furniture is None:
+            weights[holder] += block.n_plain_chars * (2 if block.element.tag == "p" else 1)
             if block.element.tag == "h1":
-                titled.add(container)
-    return max(weights, key=lambda holder: weights[holder] * (3 if holder in titled else 1), default=Element("body"))
+                titled.add(holder)
+    return max(weights, key=lambda holder: weights[holder] * (3 if holder in titled else 1), default=None)

@@ -25,9 +25,9 @@ _EXAMPLE = pa.struct(
 def main_text(html: str, model: Crf) -> Column:
     """The blocks of a whole page that the model's Viterbi path keeps, in page order, parted by blank lines.
 
-    Character references are decoded, white space within a block (``<br>`` too) becomes one space, and
-    scripts, styles, controls and hidden elements never count. Null, empty and textless pages give the
-    empty text, and broken markup is read as far as it goes. No other row or column matters.
+    Character references are decoded, white space within a block (a single ``<br>`` too) becomes one
+    space, and scripts, styles, controls and hidden elements never count. Null, empty and textless pages
+    give the empty text, and broken markup is read as far as it goes. No other row or column matters.
     """
 
     def text_of(data: bytes) -> str:

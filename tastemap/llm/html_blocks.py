@@ -41,15 +41,18 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Element:
     """An element and what it inherits.
 
-    ``tags`` are its own and its ancestors'. ``block`` is the nearest block element and ``furniture`` the
-    nearest that calls itself a menu, advert or the like. ``hint`` is the nearest self-description:
-    content, header, furniture or none. It holds the page's blocks from ``first`` to before ``stop``.
+    ``names`` are its class, id and role, and ``tags`` its own and its ancestors'. ``block`` and ``article``
+    are the nearest such elements, and ``furniture`` the nearest that calls itself a menu, advert or the
+    like. ``hint`` is the nearest self-description: content, header, furniture or none. It holds the
+    page's blocks from ``first`` to before ``stop``.
     """
 
     tag: str
     parent: "Element | None" = None
+    names: tuple[str, ...] = ()
     tags: frozenset[str] = frozenset()
     block: "Element | None" = None
+    article: "Element | None" = None
     furniture: "Element | None" = None
     hint: str = "none"
     is_hidden: bool = False
@@ -59,7 +62,7 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """A run of text that no block element interrupts. ``element`` is the nearest block around it."""
+    """A run of text that no block element or blank line interrupts. ``element`` is the nearest block around it."""
 
     text: str
     element: Element
@@ -87,7 +90,7 @@ class _BlockParser(HTMLParser):
         self.open = Element("body")
         self.open.block = self.open
         self.n_open = Counter()
-        self.blocks, self.parts = [], []
+        self.blocks, self.parts, self.after_break = [], [], False
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
@@ -98,8 +101,11 @@ class _BlockParser(HTMLParser):
             self.end_block()
         elif tag == "a":
             self.handle_endtag(tag)
-        elif tag == "br":
+        elif tag == "br" and not self.open.is_hidden:
+            if self.after_break:
+                self.end_block()
             self.handle_data(" ")
+            self.after_break = True
         if tag not in _VOID_TAGS:
             self.open = _child(self.open, tag, dict(attributes), len(self.blocks))
             self.n_open[tag] += 1
@@ -118,6 +124,7 @@ class _BlockParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open.is_hidden:
             self.parts.append((data, self.open))
+            self.after_break &= data.isspace()
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Browsers take ``<![...`` for a comment, where the standard parser may raise an error."""
@@ -144,23 +151,22 @@ def leaf_blocks(html: str) -> list[Block]:
 
 def _child(parent: Element, tag: str, attributes: dict[str, str | None], first: int) -> Element:
     # An article within an article is a comment on it.
-    is_comment = tag == "article" and tag in parent.tags and first > parent.first
-    hint = "furniture" if is_comment else _hint(tag, attributes)
+    is_comment = tag == "article" and parent.article and first > parent.article.first
+    names = tuple(" ".join([attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")]).split())
+    hint = "furniture" if is_comment else _hint(tag, names)
     is_hidden = parent.is_hidden or tag in _TEXTLESS_TAGS or "hidden" in attributes
     is_hidden = is_hidden or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     counts = tag in _BLOCK_TAGS or (tag == "a" and "href" in attributes)
     tags = parent.tags | {"main" if attributes.get("role") == "main" else tag} if counts else parent.tags
-    child = Element(tag, parent, tags, parent.block, parent.furniture, hint or parent.hint, is_hidden, first)
-    if tag in _BLOCK_TAGS:
-        child.block = child
-    if hint in ("furniture", "header"):
-        child.furniture = child
+    child = Element(tag, parent, names, tags, hint=hint or parent.hint, is_hidden=is_hidden, first=first)
+    child.block = child if tag in _BLOCK_TAGS else parent.block
+    child.article = child if tag == "article" else parent.article
+    child.furniture = child if hint in ("furniture", "header") else parent.furniture
     return child
 
 
-def _hint(tag: str, attributes: dict[str, str | None]) -> str | None:
+def _hint(tag: str, names: tuple[str, ...]) -> str | None:
     """What an element says of itself. A heading's names, and those like 'has-sidebar', speak of something else."""
-    names = " ".join([attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")]).split()
     split_names = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names if tag not in HEADINGS)
     words = {word for name in split_names if _STATE_WORDS.isdisjoint(name) for word in name}
     furniture = set(filter(_FURNITURE_WORDS.fullmatch, words)) | ({tag} & _FURNITURE_TAGS)

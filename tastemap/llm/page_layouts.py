@@ -4,17 +4,19 @@ import random
 import string
 from collections.abc import Callable
 
+from tastemap.llm.block_features import NOTICE_PHRASES
+
 # Opening tags by what they hold.
 _MAIN_TAGS = ("article", "article", "main", 'div role="main"', 'div class="post"', 'div id="content"', "div", "div")
 _TOP_TAGS = ("header", 'div id="header"', 'div class="masthead"', "div")
 _MENU_TAGS = ("nav", 'div class="menu"', 'div role="navigation"', "div")
-_SIDE_TAGS = ("aside", 'div class="sidebar"', 'section class="widget"', "div")
+_SIDE_TAGS = ("aside", 'div class="sidebar"', 'section class="widget"', "div", "section")
 _INSERT_TAGS = ("aside", "form", 'div class="ad"', 'div class="share"', 'p class="notice"', 'div id="cookie-banner"')
-_COMMENT_TAGS = ('section id="comments"', 'div class="comment-list"', "div")
+_COMMENT_TAGS = ('section id="comments"', 'div class="comment-list"', "div", "div")
 _BOTTOM_TAGS = ("footer", 'div class="site-footer"', "div")
 
 
-def composed_pages(n_pages: int = 400, seed: int = 0) -> list[tuple[str, str]]:
+def composed_pages(n_pages: int = 600, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of html and main text. The words are random letters, so only layout and shape can be learned."""
     chance = random.Random(seed)
     words = ["".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 9))) for _ in range(5000)]
@@ -29,15 +31,16 @@ class _Composer:
     """Draws one page part by part, noting in ``main_blocks`` the texts that belong to its article."""
 
     def __init__(self, chance: random.Random, words: list[str]):
-        self.chance, self.words, self.main_blocks = chance, words, []
+        self.chance, self.words, self.main_blocks, self.has_article_tag = chance, words, [], False
 
     def page(self) -> tuple[str, str]:
         if self.chance.random() < 0.12:
             return self.plain_page()
-        before = self.some(0.6, self.top, self.menu, self.insert) + self.some(0.25, self.links, self.blurb, self.side)
+        before = self.some(0.6, self.top, self.menu, self.insert)
+        before += self.some(0.25, self.links, self.blurb, self.notice, self.side)
         middle = self.some(0.93, self.article) + self.some(0.4, self.comments)
-        if self.chance.random() < 0.15:
-            middle = _wrap("main" if middle.startswith("<article") else "div", middle)
+        if self.main_blocks and self.chance.random() < 0.3:
+            middle = _wrap(self.chance.choice(("main", "div", 'div id="main"')), middle, self.some(0.3, self.side))
         after = self.some(0.35, self.side, self.insert, self.blurb, self.teasers) + self.some(0.8, self.bottom)
         return _wrap("body", before, middle, after), "\n\n".join(self.main_blocks)
 
@@ -74,6 +77,7 @@ class _Composer:
 
     def article(self) -> str:
         tag = self.chance.choice(_MAIN_TAGS)
+        self.has_article_tag = tag == "article"
         title = self.some(0.9, lambda: self.kept(self.chance.choice(("h1", "h1", "h2")), self.phrase(1, 10)))
         if tag != "div" and self.chance.random() < 0.25:
             title = _wrap("header", title, _wrap("p", self.phrase(3, 6)))
@@ -82,6 +86,8 @@ class _Composer:
         body = opening + self.several(lambda: self.article_part(paragraph), 8)
         if self.chance.random() < 0.25:
             body = _wrap(self.chance.choice(("div", "section")), body)
+        if self.has_article_tag and self.chance.random() < 0.3:
+            body += _wrap("div", self.several(lambda: self.article_part(paragraph), 3))
         is_bare = tag == "div" and paragraph == "p" and self.chance.random() < 0.3
         return title + body if is_bare else _wrap(tag, title, body)
 
@@ -99,6 +105,8 @@ class _Composer:
             lambda: _wrap("blockquote", self.kept("p", self.prose(40))): 1,
             lambda: self.kept(self.chance.choice(("pre", "figcaption", "dd")), self.phrase(2, 20)): 1,
             lambda: _wrap("table", self.several(row, 3)): 1,
+            lambda: self.kept("p", f"{self.prose(20)} {self.chance.choice(NOTICE_PHRASES)}."): 0.5,
+            self.notice: 0.5,
             self.insert: 2,
         }
         return self.chance.choices(list(parts), list(parts.values()))[0]()
@@ -111,8 +119,8 @@ class _Composer:
         return _wrap(self.chance.choice(_MENU_TAGS), self.links())
 
     def side(self) -> str:
-        about = self.some(0.5, lambda: _wrap("p", self.prose(25)))
-        return _wrap(self.chance.choice(_SIDE_TAGS), _wrap("h3", self.phrase(1, 3)), about, self.links(8))
+        contents = self.some(0.7, lambda: _wrap("p", self.prose(50)), lambda: self.links(8))
+        return _wrap(self.chance.choice(_SIDE_TAGS), _wrap("h3", self.phrase(1, 3)), contents)
 
     def insert(self) -> str:
         tag, text = self.chance.choice(_INSERT_TAGS), self.prose(60)
@@ -121,18 +129,21 @@ class _Composer:
     def blurb(self) -> str:
         return _wrap("div", self.prose(25), self.some(0.4, self.link))
 
+    def notice(self) -> str:
+        return _wrap("div", self.chance.choice(NOTICE_PHRASES), " ", self.some(0.6, lambda: self.prose(20)))
+
     def teasers(self) -> str:
         def teaser() -> str:
             return _wrap("article", _wrap("h3", self.link(8)), _wrap("p", self.prose(25)))
 
-        return _wrap('div class="related"', self.several(teaser, 3))
+        return _wrap("div" if self.has_article_tag else 'div class="related"', self.several(teaser, 3))
 
     def comments(self) -> str:
         tag = self.chance.choice(_COMMENT_TAGS if self.main_blocks else _COMMENT_TAGS[:2])
 
         def comment() -> str:
             inner = "div" if tag == "div" else self.chance.choice(("div", "article", "li"))
-            return _wrap(inner, _wrap("div", self.phrase(1, 4)), _wrap("p", self.prose(25 if tag == "div" else 120)))
+            return _wrap(inner, _wrap("div", self.phrase(1, 4)), _wrap("p", self.prose(70 if tag == "div" else 120)))
 
         return _wrap(tag, _wrap("h3", self.phrase(1, 2)), self.several(comment, 3))
 

@@ -30,6 +30,13 @@ LAYOUTS = [
     f"<form id=page><div class=menu>{MENU}</div><div id=content>{STORY}</div><div class=footer>Bye.</div></form>",
     f"<div class='layout sidebar-left'><article>{STORY}</article><div class=sidebar>{CHATTER}</div></div>",
     f"<div class=x1>{MENU}</div><div class=x2>{STORY}</div><div class=x3><h3>Comments</h3><div><p>{CHATTER}",
+    f"<div>We use cookies.</div><div>{STORY}</div><div>{f'<div><b>Someone</b><p>{CHATTER}</p></div>' * 6}</div>",
+    f"<main><div>{STORY}</div><div>{f'<div><p>Someone said</p><p>{CHATTER}</p></div>' * 3}</div></main>",
+    f"<section>{MENU}</section><section>{STORY}</section><section><h3>About</h3><p>{CHATTER}</section>",
+    f"<div class=x>{STORY.replace('<h2', '</div><div>Advertisement</div><div class=x><h2')}</div>",
+    f"<div>{MENU}</div><div><h1>Title</h1>{ONE}<br> <br><h2>Part two</h2>{TWO}<br><br>Yes.</div>",
+    f"<article>{STORY}</article><div><article><h3><a href='/'>Next</a></h3><p>{CHATTER}</article></div>",
+    f"<div>{STORY.replace('</h1>', '</h1><section>').replace('<h2', '</section><section><h2')}</div>",
     STORY,
 ]
 
