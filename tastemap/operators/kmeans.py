@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 
@@ -63,7 +64,8 @@ def _spark_ml_fits(points: Points, estimators: Mapping[int, KMeans]) -> Fits:
     spark = points.rows.sparkSession
     n_partitions = _partitions_for(points.n_rows)
     in_order = points.rows.repartition(n_partitions, "id").sortWithinPartitions("id")
-    arranged = in_order.withColumn("features", array_to_vector("features")).persist()
+    # A fit reads the layout once and iterates over its own copy, so the layout needs no memory.
+    arranged = in_order.withColumn("features", array_to_vector("features")).persist(StorageLevel.DISK_ONLY)
 
     def fit(estimator: KMeans) -> Fit:
         if not points.n_rows:
