@@ -32,12 +32,14 @@ def or_empty(text: str) -> Column:
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each query in the block as soon as that query has ended."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    was_on = spark.conf.get(_SHUFFLE_CLEANUP) == "true"
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        # Only whoever turned it on turns it off, so blocks that overlap in threads leave the session as it was.
+        if not was_on:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 def stage(frame: DataFrame) -> DataFrame:
