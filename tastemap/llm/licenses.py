@@ -21,6 +21,7 @@ _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/.]+(?:\.\d+)
 _CUES = ("licen", "copyright", "permission", "redistribut", "warrant", "public domain", "creative commons", "cc by")
 # Lines without a word part paragraphs, also inside a comment.
 _PARAGRAPH_BREAK = r"\n[^\w\n]*+\n"
+_SENTENCE_BREAK = r"\n|[.!?] "
 
 
 def scan_licenses(
@@ -33,11 +34,13 @@ def scan_licenses(
     similarity, declared_in (the doc_id of the file that says so) and origin: 'header', 'license_file',
     'inherited' or, with nulls in the other three, 'none'.
 
-    Every line and paragraph with a cue word is compared, wherever it stands, and so are those paragraphs
-    together, or the whole of a licence file. The most similar template wins, ties going to the first
-    licence by name and then to the smallest doc_id. A licence file that matches none is 'NOASSERTION',
-    which is inherited like any licence. A null text declares nothing, and a null path inherits nothing.
-    Null and repeated ids are treated as in ``one_row_per_id``. Other columns are ignored.
+    Every sentence and paragraph with a cue word is compared, wherever it stands, and so are those
+    paragraphs together, or the whole of a licence file. The most similar template wins, ties going to the
+    first licence by name and then to the smallest doc_id. A licence file that matches none is
+    'NOASSERTION', which is inherited like any licence.
+
+    A null text declares nothing, and a null path inherits nothing. Null and repeated ids are treated as
+    in ``one_row_per_id``. Other columns are ignored, and no files give no rows.
     """
     if templates is None:
         templates = small_table(files.sparkSession, TEMPLATES, "license STRING, text STRING")
@@ -79,7 +82,8 @@ def _passages(files: DataFrame) -> DataFrame:
     paragraphs = F.filter(F.split("text", _PARAGRAPH_BREAK), _has_cue)
     notice = F.array_join("paragraphs", "\n")
     whole = F.when(F.col("is_license_file"), F.col("text")).otherwise(notice)
-    passages = F.array_distinct(F.concat(F.array(whole), "paragraphs", F.filter(F.split(notice, "\n"), _has_cue)))
+    sentences = F.filter(F.split(notice, _SENTENCE_BREAK), _has_cue)
+    passages = F.array_distinct(F.concat(F.array(whole), "paragraphs", sentences))
     return (
         files.withColumn("text", F.lower("text"))
         .withColumn("paragraphs", F.when(_has_cue(F.col("text")), paragraphs).otherwise(F.array()))

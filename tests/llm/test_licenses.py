@@ -37,6 +37,7 @@ def test_files_declare_a_licence_or_inherit_the_nearest(spark, no_python_in_task
         "c/LICENSE-MIT": ("MIT License", "MIT", 14, "license_file"),
         "c/LICENSE-ISC": ("ISC License", "ISC", 15, "license_file"),
         "c/tie.py": ("", "ISC", 15, "inherited"),
+        "c/inline": (f"{prose(2, 40)}. Licensed under the MIT license. {prose(3, 40)}", "MIT", 17, "header"),
         None: ("no path", None, None, "none"),
     }
     rows = [(number, path, entry[0]) for number, (path, entry) in enumerate(tree.items())]
