@@ -11,6 +11,15 @@ from tastemap.storage.folders import TableFolder
 from tests import samples
 from tests.support import session_settings
 
+# Thousands of tiny jobs spend their time on compiling and bookkeeping, which these settings cut down.
+TINY_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def shared_dir(tmp_path_factory):
@@ -25,10 +34,8 @@ def spark(shared_dir):
         .appName("tastemap-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        # Thousands of tiny jobs gain nothing from the optimizing compiler.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m")
         .config("spark.checkpoint.dir", shared_dir)
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config(map=TINY_JOBS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
