@@ -38,7 +38,7 @@ _MERGE_BYTES = 48 << 10
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _RUNS = "anchor BIGINT, doc_id BIGINT, start BIGINT, first INT, stop INT, recurs BOOLEAN"
-_VERDICTS = "doc_id BIGINT, start BIGINT, end BIGINT, bytes BINARY"
+_FINDINGS = "doc_id BIGINT, start BIGINT, end BIGINT, bytes BINARY"
 
 
 def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, group_bytes: int = GROUP_BYTES) -> DataFrame:
@@ -73,14 +73,15 @@ def repeated_spans(texts: DataFrame, min_length: int = MIN_LENGTH, group_bytes:
     if not 1 <= min_length <= group_bytes // 4:
         raise ValueError("min_length must be between 1 and a quarter of group_bytes")
     stretches = _stretches(texts, min_length, min(group_bytes // (4 * min_length), _SHARD_BYTES))
-    anchor_length, found = (min_length + 1) // 2, []
+    anchor_length, min_part_bytes, found = (min_length + 1) // 2, _MERGE_BYTES, []
     while True:
         pieces = stage(_pieces(stretches, min_length, anchor_length))
-        verdicts = stage(_judge(pieces, min_length, group_bytes))
-        found.append(verdicts.where("bytes IS NULL").drop("bytes"))
-        stretches, anchor_length = verdicts.where("bytes IS NOT NULL").drop("end"), min_length
+        findings = stage(_judge(pieces, min_length, min_part_bytes, group_bytes))
+        found.append(findings.where("bytes IS NULL").drop("bytes"))
+        stretches = findings.where("bytes IS NOT NULL").drop("end")
         if stretches.isEmpty():
             return _unite(stack(found))
+        anchor_length, min_part_bytes = min_length, group_bytes
 
 
 def _stretches(texts: DataFrame, min_length: int, n_windows: int) -> DataFrame:
@@ -181,26 +182,32 @@ def _sizes(rows: pa.RecordBatch) -> np.ndarray:
     return pc.binary_length(rows["bytes"]).to_numpy().astype(np.int64)
 
 
-def _judge(pieces: DataFrame, min_length: int, group_bytes: int) -> DataFrame:
-    """Ranges of windows that repeat (bytes is null) or that need another pass (with their bytes)."""
+def _judge(pieces: DataFrame, min_length: int, min_part_bytes: int, max_part_bytes: int) -> DataFrame:
+    """Ranges of windows that repeat (bytes is null) or that need another pass (with their bytes).
+
+    Within the two bounds, a home is cut into parts no larger than a task's even share of the pieces.
+    """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches, ["home", "part"], _sizes, _MERGE_BYTES):
-            yield _verdicts(group, min_length)
+            yield _findings(group, min_length)
 
-    n_parts = F.ceil(F.sum(F.length("bytes")) / group_bytes)
-    crowded = stage(pieces.groupBy("home").agg(n_parts.alias("n_parts")).where("n_parts > 1"))
+    loads = pieces.groupBy("home").agg(F.sum(F.length("bytes")).alias("n_bytes"))
+    n_tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part_bytes = F.least(F.greatest(F.sum("n_bytes") / n_tasks, F.lit(min_part_bytes)), F.lit(max_part_bytes))
+    n_parts = F.ceil(F.col("n_bytes") / loads.select(part_bytes).scalar())
+    crowded = stage(loads.select("home", n_parts.alias("n_parts")).where("n_parts > 1"))
     return (
         look_up(pieces, crowded, "home")
         .fillna({"n_parts": 1})
         .withColumn("part", F.pmod(F.xxhash64("start", "doc_id"), F.col("n_parts")))
         .repartition("home", "part")
         .sortWithinPartitions("home", "part", F.length("bytes"))
-        .mapInArrow(judge, _VERDICTS)
+        .mapInArrow(judge, _FINDINGS)
     )
 
 
-def _verdicts(pieces: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
+def _findings(pieces: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
     sizes = _sizes(pieces)
     n_shards = min(len(pieces), max(2, sizes.sum() // _SHARD_BYTES))
     # Dealing pieces in turn parts their copies, and a shard without long repeats sorts in few rounds.
