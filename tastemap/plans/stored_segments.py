@@ -34,7 +34,8 @@ def user_silhouettes(spark: SparkSession, data_dir: str, model_dir: str | None =
     One row per user, none sampled. The ``silhouette`` compares ``own_distance``, the mean squared distance
     to fellow members, with ``other_distance``, that to the nearest other segment.
     """
-    scored = with_silhouettes(_members(spark, data_dir, model_dir), "cluster", len(FEATURE_NAMES))
+    members = materialize(_members(spark, data_dir, model_dir).select("user_id", "cluster", "features"))
+    scored = with_silhouettes(members, "cluster", len(FEATURE_NAMES))
     return scored.select("user_id", "cluster", "own_distance", "other_distance", "silhouette")
 
 
