@@ -43,7 +43,7 @@ from tastemap.sources.layouts import DIALECT_A, DIALECT_B, Dialect, dialect_of
 from tastemap.sources.tables import RatingData, rating_data_paths, read_rating_data
 from tastemap.sources.text_files import locate
 from tastemap.storage.folders import TableFolder, materialize
-from tastemap.storage.paths import SharedPath, input_digest
+from tastemap.storage.paths import SharedPath
 
 log = logging.getLogger(__name__)
 
@@ -140,20 +140,7 @@ class _Run:
         return self._segment(files.rating_data(), files.rows_as_listed(dialect.users), file_reports)
 
     def _claim_output(self, inputs: list[SharedPath]) -> None:
-        """Tie the output folder to this input and these settings, moving aside the results of another run."""
-        if self.output.is_scratch:
-            return
-        root = self.output.root
-        marker = root / "stages" / f"_run-{input_digest(inputs, self.method.name, sorted(self.k_values))}"
-        if marker.exists():
-            log.info("Resuming the run in %s", root.uri)
-            return
-        taken = [name for name in _OUTPUT_NAMES if (root / name).exists()]
-        if taken and not root.count("stages/_run-*"):
-            raise FileExistsError(f"{root.uri} already holds {taken[0]!r}, which no segmentation wrote")
-        for name in taken:
-            self.output.retire(name)
-        marker.touch()
+        self.output.claim("segmentation", _OUTPUT_NAMES, inputs, self.method.name, sorted(self.k_values))
 
     def _segment(
         self, data: RatingData, listed_users: DataFrame, extra_reports: Mapping[str, Callable[[], DataFrame]]

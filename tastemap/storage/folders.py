@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tastemap.runtime import concurrently, is_local
-from tastemap.storage.paths import SharedPath
+from tastemap.storage.paths import SharedPath, input_digest
 
 log = logging.getLogger(__name__)
 
@@ -128,6 +128,25 @@ class TableFolder:
         steps = (partial(self.write_once, name, build) for name, build in builders.items())
         return dict(zip(builders, concurrently(self.spark, *steps)))
 
+    def claim(self, job: str, names: Sequence[str], inputs: Sequence[SharedPath], *settings: object) -> None:
+        """Tie a job's ``names`` to its input files and settings, so that it never resumes another run's tables.
+
+        Another run's results are retired, and names that the job did not write are refused. The last name
+        is a subfolder that holds the run's marker.
+        """
+        if self.is_scratch:
+            return
+        marker = self.root / names[-1] / f"_run-{input_digest(inputs, *settings)}"
+        if marker.exists():
+            log.info("Resuming the run in %s", self.root.uri)
+            return
+        taken = [name for name in names if (self.root / name).exists()]
+        if taken and not self.root.count(f"{names[-1]}/_run-*"):
+            raise FileExistsError(f"{self.root.uri} already holds {taken[0]!r}, which no {job} wrote")
+        for name in taken:
+            self.retire(name)
+        marker.touch()
+
     def retire(self, name: str) -> None:
         """Free a name by moving what holds it, if anything, to ``_replaced/``."""
         current = self.root / name
