@@ -7,23 +7,28 @@ scanned once, whatever the number of items, and nothing is shuffled.
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tastemap.llm.buffers import each_utf8
 from tastemap.llm.corpus import or_empty, stage
+from tastemap.operators.ranking import pages
 
 WINDOW_WORDS = 10
 # An automaton takes about 400 times the bytes of its items in each Python worker.
 MAX_AUTOMATON_BYTES = 2 << 20
 
+_PIECE_WINDOWS = 256
+_PIECES_AT_ONCE = 10_000
+_WORD = r"[0-9A-Za-z\P{ASCII}]+"
 _FOLD = re.sub(rb"[^0-9a-z\x80-\xff]", b" ", bytes(range(256)).lower())
 _SPAN = pa.struct([(name, pa.int64()) for name in ("first_word", "end_word", "start", "end")])
 _OVERLAP = pa.struct([("n_words", pa.int64()), ("item_ids", pa.list_(pa.string())), ("spans", pa.list_(_SPAN))])
@@ -47,16 +52,14 @@ def mark_overlap(
 
     Null and empty texts have no words, on either side. Repeated items count once, and an item without
     an id marks words but is not listed. Every row of ``documents`` gives one row, whatever its id; a
-    column named like ``output`` is replaced. A benchmark measured to exceed ``max_automaton_bytes`` is
-    split among several automata that take a pass each, with the same result.
+    column named like ``output`` is replaced. No automaton is built from more than ``max_automaton_bytes``
+    or, if that is less, one piece of an item. A larger benchmark takes a pass per automaton, with the
+    same result.
     """
-    texts = F.explode(F.array(*map(or_empty, item_texts))).alias("text")
-    items = benchmark.select(F.col("item_id").cast("string"), texts).distinct()
-    n_bytes = items.select(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
-    n_passes = -(-n_bytes // max_automaton_bytes)
+    if window_words < 1:
+        raise ValueError("window_words must be positive")
     marked = documents.withColumn(output, F.lit(None).cast(from_arrow_type(_OVERLAP)))
-    for number in range(n_passes):
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_passes)) == number).collect()
+    for number, share in enumerate(_shares(_pieces(benchmark, item_texts, window_words), max_automaton_bytes)):
         automaton = documents.sparkSession.sparkContext.broadcast(_automaton(share, window_words))
         marked = (stage(marked) if number else marked).withColumn(output, _scan(automaton, F.col(output)))
     return marked
@@ -71,6 +74,32 @@ def drop_contaminated(
     return marked.where(F.size(F.col(unused).spans) == 0).drop(unused)
 
 
+def _pieces(benchmark: DataFrame, item_texts: Sequence[str], window_words: int) -> DataFrame:
+    """Distinct rows of item_id and text. A long item is cut into overlapping pieces that keep every window whole."""
+    last_window = F.greatest(F.size("words") - window_words, F.lit(0))
+    piece = F.slice("words", F.col("first") + 1, _PIECE_WINDOWS + window_words - 1)
+    return (
+        benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*map(or_empty, item_texts))).alias("text"))
+        .select("item_id", F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words"))
+        .withColumn("first", F.explode_outer(F.sequence(F.lit(0), last_window, F.lit(_PIECE_WINDOWS))))
+        .select("item_id", F.array_join(piece, " ").alias("text"))
+        .distinct()
+    )
+
+
+def _shares(pieces: DataFrame, max_bytes: int) -> Iterator[list[Row]]:
+    """Fetch the pieces in lists that weigh at most ``max_bytes`` or hold a single one; no pieces are one list."""
+    share, n_bytes = [], 0
+    for piece in chain.from_iterable(pages(pieces, ["text", "item_id"], _PIECES_AT_ONCE)):
+        weight = len(f"{piece.item_id} {piece.text}".encode())
+        if share and n_bytes + weight > max_bytes:
+            yield share
+            share, n_bytes = [], 0
+        share.append(piece)
+        n_bytes += weight
+    yield share
+
+
 def _spaced(folded: bytes) -> str:
     """The words between single spaces, which make matches start and end with a word, as one character per byte."""
     padded = np.frombuffer(b" %s " % folded, np.uint8)

@@ -32,6 +32,13 @@ def brute_force(rows, items):
     return expected
 
 
+def summaries(marked):
+    return {
+        doc_id: (overlap.n_words, sum(span.end_word - span.first_word for span in overlap.spans), overlap.item_ids)
+        for doc_id, overlap in by_id(marked, "overlap").items()
+    }
+
+
 @pytest.fixture
 def benchmark(spark):
     return small_table(spark, ITEMS, "item_id BIGINT, text STRING")
@@ -43,11 +50,25 @@ def test_windows_match_whole_words_in_one_automaton_or_several(spark, benchmark,
     texts += ["la la la"]
     texts += [f"blue_whale {QUESTION} la\nla", "same row", "blue whale", f"{prose(0, 200_000)} blue whale"]
     marked = decontamination.mark_overlap(documents(spark, texts), benchmark, max_automaton_bytes=max_automaton_bytes)
-    found = {
-        doc_id: (overlap.n_words, sum(span.end_word - span.first_word for span in overlap.spans), overlap.item_ids)
-        for doc_id, overlap in by_id(marked, "overlap").items()
-    }
-    assert found == brute_force(enumerate(texts), ITEMS)
+    assert summaries(marked) == brute_force(enumerate(texts), ITEMS)
+
+
+def test_one_long_item_is_split_among_bounded_automata_and_loses_no_window(spark, monkeypatch):
+    weights, build = [], decontamination._automaton
+
+    def weighing(share, window_words):
+        weights.append(sum(len(text.encode()) for _, text in share))
+        return build(share, window_words)
+
+    monkeypatch.setattr(decontamination, "_automaton", weighing)
+    monkeypatch.setattr(decontamination, "_PIECES_AT_ONCE", 2)
+    words = prose(1, 778).split()
+    items = [(1, ", ".join(words)), (None, "😀 Ω\x7f_Z")]
+    texts = [" ".join(words[first : first + 10]) for first in range(len(words))] + ["😀 Ω z", "😀 ω z"]
+    benchmark = small_table(spark, items, "item_id BIGINT, text STRING")
+    marked = decontamination.mark_overlap(documents(spark, texts), benchmark, max_automaton_bytes=2000)
+    assert summaries(marked) == brute_force(enumerate(texts), items)
+    assert len(weights) > 2 and max(weights) <= 2000
 
 
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
