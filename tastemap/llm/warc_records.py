@@ -46,6 +46,11 @@ _COLUMNS_OF_FIELDS = {
 }
 _BATCH_BYTES = 4 << 20
 _HEADER_BYTES = 1024
+_STEP_BYTES = 16 << 10
+_BUFFER_BYTES = 256 << 10
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
+_GZIP_HEAD = re.compile(rb"\x1f\x8b\x08")
+_PADDING = re.compile(rb"\0*")
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _RECORD_ID = re.compile(r"<[^>]*>")
@@ -60,15 +65,15 @@ def read_records(spark: SparkSession, path: str, with_payloads: bool = True) ->
     payload_sha256 of what follows the HTTP headers, as stored. Field names are in lower case, and the
     values of a repeated field are joined by commas. Without ``with_payloads``, payload is null.
 
-    Damage gives a row with only file, position and ``error``. Reading goes on at the next record if the
-    file can still be decompressed. A folder without files gives no rows.
+    Damage gives a row with only file, position and ``error``. Reading goes on at the next record, or at
+    the next gzip member if one cannot be decompressed. A folder without files gives no rows.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, weight = [], 0
         for batch in batches:
             for file, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for position, row in enumerate(_parse_file(content.as_py())):
+                for position, row in enumerate(_parse_file(content.as_buffer())):
                     weight += row.get("payload_bytes", 0) + _HEADER_BYTES
                     payload = row.get("payload") if with_payloads else None
                     rows.append(row | {"file": file, "position": position, "payload": payload})
@@ -81,12 +86,50 @@ def read_records(spark: SparkSession, path: str, with_payloads: bool = True) ->
     return files.mapInArrow(parse, from_arrow_schema(_RECORD))
 
 
-def _parse_file(content: bytes) -> Iterator[dict]:
-    stream = io.BytesIO(content)
-    try:
-        yield from _parse_records(gzip.GzipFile(fileobj=stream) if content.startswith(b"\x1f\x8b") else stream)
-    except (EOFError, gzip.BadGzipFile, zlib.error) as damage:
-        yield {"error": f"cannot decompress: {damage}"}
+class _GzipMembers(io.RawIOBase):
+    """The decompressed bytes of the gzip members from ``start`` on, which follows the member being read."""
+
+    def __init__(self, content: memoryview, start: int):
+        self.content, self.start, self.offset = content, start, start
+        self.member = zlib.decompressobj(_GZIP_FORMAT)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while not data:
+            if self.member.eof:
+                self.start = self.offset = _PADDING.match(self.content, self.offset).end()
+                if self.offset == len(self.content):
+                    return 0
+                self.member = zlib.decompressobj(_GZIP_FORMAT)
+            packed = self.content[self.offset : self.offset + _STEP_BYTES]
+            data = self.member.decompress(packed, len(buffer))
+            unread = self.member.unused_data if self.member.eof else self.member.unconsumed_tail
+            self.offset += len(packed) - len(unread)
+            if not (packed or data):
+                raise zlib.error("the file ends inside a member")
+        buffer[: len(data)] = data
+        return len(data)
+
+
+def _parse_file(content: pa.Buffer) -> Iterator[dict]:
+    if member := _GZIP_HEAD.match(content):
+        in_damage = False
+        while member:
+            members = _GzipMembers(memoryview(content), member.start())
+            try:
+                for row in _parse_records(io.BufferedReader(members, _BUFFER_BYTES)):
+                    in_damage = False
+                    yield row
+                return
+            except zlib.error as damage:
+                if not in_damage:
+                    yield {"error": f"cannot decompress: {damage}"}
+                in_damage, member = True, _GZIP_HEAD.search(content, members.start + 1)
+    else:
+        yield from _parse_records(io.BufferedReader(pa.BufferReader(content), _BUFFER_BYTES))
 
 
 def _parse_records(stream: BinaryIO) -> Iterator[dict]:

@@ -1,7 +1,9 @@
 """Writing, reading and assembling web archives. The records and their damage are made up for the tests."""
 
 import gzip
+import random
 import zlib
+from itertools import groupby
 from pathlib import Path
 
 from tastemap.llm import jobs, jobs_sql
@@ -55,6 +57,17 @@ def test_damage_is_reported_and_the_sound_records_are_read(spark, tmp_path):
     assert [row.record_id or row.error.split()[0] for row in rows] == ["bytes", "<a>", "no", "no", "<c>", "cannot"]
 
 
+def test_a_broken_gzip_member_costs_only_its_own_record(spark, tmp_path):
+    noise = random.Random(0).randbytes(600_000)
+    a, b, c, d, e, f, g = (gzip.compress(record("response", name, block=noise)) for name in "abcdefg")
+    flipped, cut_short, headless = b[:-99] + bytes([b[-99] ^ 1]) + b[-98:], d[:300], f[5:]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join([a, flipped, c, cut_short, e, headless, g, bytes(512)]))
+    rows = read_records(spark, str(tmp_path)).orderBy("position").collect()
+    names = [name for name, _ in groupby(row.record_id for row in rows)]
+    assert names == ["<a>", None, "<c>", None, "<e>", None, "<g>"]
+    assert all(row.error or row.payload == noise for row in rows)
+
+
 def test_pages_come_back_byte_for_byte_from_ordinary_gzip_members(spark, tmp_path):
     tricky = "\r\n\r\nWARC/1.1\r\n\0é😀" * 10
     rows = [(7, "https://a.example/x?y#z", tricky), (3, None, tricky), (-1, "a\r\nb: c", None), (4, "", "")]
