@@ -23,8 +23,27 @@ _ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 _FIRST_DAY = "1900-01-01"
 # The days from 1900 to 2099 are 17 times 4297.
 _DAY_FACTORS = (17, 4297)
+# Six days in ten lie after the 12th, so a walk to the next such day is as good as never this long.
+_MAX_WALK = 64
+
+_MONTHS = "January February March April May June July August September October November December".split()
+_MONTH = f"(?:{'|'.join(_MONTHS)})"
+_DAY_FIRST = r"(?:1[3-9]|[23]\d)/\d\d/\d{4}"
+# Each shape of a date, the order of its fields, and its format of year, month, day and month name, which
+# unlike ``date_format`` knows no time zone. The first shape that fits counts.
+_DATE_LAYOUTS = {
+    r"\d{4}-\d\d-\d\d": ("ymd", "%1$04d-%2$02d-%3$02d"),
+    r"\d{4}/\d\d/\d\d": ("ymd", "%1$04d/%2$02d/%3$02d"),
+    _DAY_FIRST: ("dmy", "%3$02d/%2$02d/%1$04d"),
+    r"\d\d/\d\d/\d{4}": ("mdy", "%2$02d/%3$02d/%1$04d"),
+    r"\d\d\.\d\d\.\d{4}": ("dmy", "%3$02d.%2$02d.%1$04d"),
+    rf"{_MONTH} \d\d?, \d{{4}}": ("mdy", "%4$s %3$d, %1$04d"),
+    rf"\d\d? {_MONTH} \d{{4}}": ("dmy", "%3$d %4$s %1$04d"),
+}
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_HEXTET = r"\p{XDigit}{1,4}"
+_SIGNIFICANT_HEX = r"(?<=:0{0,3})[1-9a-fA-F]\p{XDigit}*"
 _EMAIL = r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]{1,64}+@(?=[\p{L}\d-]{1,63}+\.[\p{L}\d])"
 # A number stands alone if no letter, digit or decimal point joins it to its neighbours.
 _NUMBER_START, _NUMBER_END = r"(?=[\dA-Z+(])(?<![\p{L}\d_])(?<!\d\.)", r"(?![\p{L}\d_]|\.\d)"
@@ -33,10 +52,10 @@ _SHAPES = {
     "iban": r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: (?![A-Z]{4})[A-Z\d]{4}){1,6}(?: \d{1,3})?)",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "ipv4": rf"{_OCTET}(?:\.{_OCTET}){{3}}",
-    "date": r"\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4}",
+    "ipv6": rf"[23]\p{{XDigit}}{{3}}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,6}}:(?:(?::{_HEXTET}){{1,6}}|:))",
+    "date": "|".join(_DATE_LAYOUTS),
     "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+[1-9](?:[ -]?\d){7,14}",
 }
-_DATE_LAYOUTS = {"-": "yyyy-MM-dd", "/": "MM/dd/yyyy", ".": "dd.MM.yyyy"}
 _DAY_OF_TIMESTAMP = r"\d{4}-\d\d-\d\d(?=T\d\d:)"
 _CANDIDATE = f"{_EMAIL}|{_NUMBER_START}(?:(?:{'|'.join(_SHAPES.values())}){_NUMBER_END}|{_DAY_OF_TIMESTAMP})"
 
@@ -48,19 +67,25 @@ def pseudonymize(text: str, key: str) -> Column:
     - iban: a bank account whose remainder modulo 97 is 1. The country stays and the check digits are renewed.
     - ssn: AAA-GG-SSSS with an area, group and serial that can be issued.
     - ipv4: four octets up to 255, each of which keeps its number of digits.
-    - date: a calendar day from 1900 to 2099, as yyyy-MM-dd, MM/dd/yyyy or dd.MM.yyyy.
+    - ipv6: a global address, in full or shortened. The first group and all leading zeros stay.
+    - date: a calendar day from 1900 to 2099, as yyyy-MM-dd, yyyy/MM/dd, MM/dd/yyyy, dd.MM.yyyy,
+      'May 4, 2021' or '4 May 2021'. With a day above 12, dd/MM/yyyy counts too. It must get such a day
+      again, so it is sure to be linked, and told from other dates, only within its own layout.
     - phone: a North American number, or 8 to 15 digits after a plus. The last ten digits change, but
       never the first three of an international number outside North America.
     - email: each ASCII letter and digit before the @ changes within its class. The domain stays.
 
-    Candidates that fail their check stay as they are, and a text keeps its length. A null text stays
-    null, with no kinds. No other row or column matters.
+    Candidates that fail their check stay as they are, and only dates with month names change a text's
+    length. A null text stays null, with no kinds. No other row or column matters.
     """
     return _replace(F.col(text).cast("string"), _Network.keyed(key, inverse=False))
 
 
 def restore(text: str, key: str) -> Column:
-    """The text that ``pseudonymize`` turned into this one under the same key."""
+    """The text that ``pseudonymize`` turned into this one under the same key.
+
+    Every value comes back, but '04 May 2021' loses its zero and an IPv6 address may lose its capitals.
+    """
     return _replace(F.col(text).cast("string"), _Network.keyed(key, inverse=True)).text
 
 
@@ -125,7 +150,7 @@ class _Network:
 
 
 def _replace(text: Column, network: _Network) -> Column:
-    renamers = {"card": _card, "iban": _iban, "ssn": _ssn, "ipv4": _ipv4, "date": _date, "phone": _phone}
+    renamers = dict(card=_card, iban=_iban, ssn=_ssn, ipv4=_ipv4, ipv6=_ipv6, date=_date, phone=_phone)
 
     def judged(token: Column) -> Column:
         def as_kind(kind: str, renamer: Callable[[Column, _Network], Column]) -> Column:
@@ -213,33 +238,57 @@ def _ipv4(token: Column, network: _Network) -> Column:
     return F.array_join(_let(F.split(token, r"\."), renamed), ".")
 
 
+def _ipv6(token: Column, network: _Network) -> Column:
+    def least(group: Column) -> Column:
+        return F.pow(16, F.length(group) - 1).cast("int")
+
+    def renamed(groups: Column) -> Column:
+        ranks = F.transform(groups, lambda group: F.conv(group, 16, 10).cast("int") - least(group))
+        permuted = network.permute("ipv6", ranks, F.transform(groups, lambda group: 15 * least(group)))
+        new_groups = F.zip_with(permuted, groups, lambda rank, group: F.hex(rank + least(group)))
+        parts = F.zip_with(F.split(token, _SIGNIFICANT_HEX), new_groups, lambda gap, group: F.concat_ws("", gap, group))
+        is_valid = F.regexp_count(token, F.lit(f"{_HEXTET}|::")) <= 8
+        return F.when(is_valid & (F.size(groups) > 0), _let(F.array_join(parts, ""), in_same_case))
+
+    def in_same_case(address: Column) -> Column:
+        return F.when(token.rlike("[A-F]"), address).otherwise(F.lower(address))
+
+    return _let(F.regexp_extract_all(token, F.lit(_SIGNIFICANT_HEX), 0), renamed)
+
+
 def _date(token: Column, network: _Network) -> Column:
     first_day, (n_rows, n_columns) = F.lit(_FIRST_DAY).cast("date"), _DAY_FACTORS
 
-    def by_layout(convert: Callable[[str], Column]) -> Column:
-        return F.coalesce(*(F.when(token.contains(mark), convert(layout)) for mark, layout in _DATE_LAYOUTS.items()))
+    def by_layout(convert: Callable[[str, str], Column]) -> Column:
+        cases = (F.when(token.rlike(f"^{shape}$"), convert(*layout)) for shape, layout in _DATE_LAYOUTS.items())
+        return F.coalesce(*cases)
+
+    def parsed(order: str, _: str) -> Column:
+        year, month, day = (F.split(token, r"\W+")[order.index(field)] for field in "ymd")
+        named_month = F.nullifzero(F.array_position(F.lit(_MONTHS), month)).cast("string")
+        return F.concat_ws("-", year, F.coalesce(named_month, month), day).try_cast("date")
 
-    def parsed(layout: str) -> Column:
-        fields = (F.substring(token, layout.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd"))
-        return F.concat_ws("-", *fields).try_cast("date")
+    def day_of(pair: Column) -> Column:
+        return F.date_add(first_day, (pair[0] * n_columns + pair[1]).cast("int"))
+
+    def walk(pair: Column, step: Column) -> Column:
+        """Permute once, and again for as long as the day would be read as a month."""
+        goes_on = (step == 0) | ((F.dayofmonth(day_of(pair)) <= 12) & token.rlike(_DAY_FIRST))
+        return F.when(goes_on, network.permute("date", pair, F.lit([n_rows, n_columns]))).otherwise(pair)
 
     def written(pair: Column) -> Column:
-        day = F.date_add(first_day, (pair[0] * n_columns + pair[1]).cast("int"))
-        return by_layout(lambda layout: F.format_string(_printf(layout), F.year(day), F.month(day), F.dayofmonth(day)))
+        day = day_of(pair)
+        fields = F.year(day), F.month(day), F.dayofmonth(day), F.element_at(F.lit(_MONTHS), F.month(day))
+        return by_layout(lambda _, form: F.format_string(form, *fields))
 
     def renamed(rank: Column) -> Column:
-        pair = F.array(F.floor(rank / n_columns), rank % n_columns)
-        permuted = network.permute("date", pair, F.lit([n_rows, n_columns]))
-        return F.when(rank.between(0, n_rows * n_columns - 1), _let(permuted, written))
+        pair = F.array(F.floor(rank / n_columns), rank % n_columns).cast("array<long>")
+        walked = F.aggregate(F.sequence(F.lit(0), F.lit(_MAX_WALK)), pair, walk, written)
+        return F.when(rank.between(0, n_rows * n_columns - 1), walked)
 
     return _let(F.datediff(by_layout(parsed), first_day), renamed)
 
 
-def _printf(layout: str) -> str:
-    """A date layout as a format of year, month and day, which unlike ``date_format`` knows no time zone."""
-    return layout.replace("dd", "%3$02d").replace("MM", "%2$02d").replace("yyyy", "%1$04d")
-
-
 def _phone(token: Column, network: _Network) -> Column:
     def renamed(digits: Column) -> Column:
         n_country = F.when(token.startswith("+1"), 1).when(token.startswith("+"), 3).otherwise(0)

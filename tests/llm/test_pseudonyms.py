@@ -2,7 +2,7 @@
 
 import ipaddress
 import re
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -70,6 +70,32 @@ def test_a_format_is_permuted_one_to_one_and_by_the_key(spark):
     assert replaced(spark, days, "another key")[0][0] != new_days
 
 
+def test_dates_with_month_names_get_the_same_pseudonym_as_their_numbers(spark):
+    def layouts(day):
+        return f"{day} | {day:%Y/%m/%d} | {day:%B} {day.day}, {day.year} | on {day.day} {day:%B %Y}."
+
+    days = [date(1999, 12, 1) + timedelta(days) for days in range(0, 400, 7)]
+    for day, (text, kinds) in zip(days, replaced(spark, list(map(layouts, days)))):
+        assert layouts(day) != text == layouts(date.fromisoformat(text[:10])) and kinds == ["date"] * 4
+
+
+def test_dates_with_the_day_first_stay_recognizable_as_such(spark):
+    days = [day for days in range(1500) if (day := date(2020, 1, 1) + timedelta(days)).day > 12]
+    [(text, kinds)] = replaced(spark, [" ".join(f"{day:%d/%m/%Y}" for day in days)])
+    new_days = {datetime.strptime(word, "%d/%m/%Y") for word in text.split()}
+    assert len(new_days) == len(kinds) == len(days) and min(day.day for day in new_days) == 13
+
+
+def test_ipv6_addresses_are_linked_however_they_are_shortened(spark):
+    address = ipaddress.ip_address("2001:db8:85a3::8a2e:370:7334")
+    spellings = [address.compressed, address.exploded, address.exploded.upper()]
+    others = ["2001:db8::", "2001::", "std::vector", "12:30:45", "2001:1:2:3::4:5:6:7", "2001:db8:1"]
+    texts, kinds = zip(*replaced(spark, spellings + others))
+    assert kinds == (["ipv6"],) * 4 + ([],) * 5 and list(texts[4:]) == others[1:]
+    pseudonym = ipaddress.ip_address(texts[0])
+    assert pseudonym != address and texts[:3] == (pseudonym.compressed, pseudonym.exploded, pseudonym.exploded.upper())
+
+
 def test_invalid_numbers_and_odd_texts_stay_as_they_are(spark):
     texts = [INVALID, None, "", "plain words", "7" * 300_000, "a" * 300_000 + "@", *(text for _, text in ODD_IDS)]
     assert replaced(spark, texts) == [(text, []) for text in texts]
