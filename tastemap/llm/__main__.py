@@ -14,7 +14,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     jobs = {job.__name__: job for job in JOBS}
     parser = argparse.ArgumentParser(prog="tastemap.llm", description="Prepare text for training language models.")
     parser.add_argument("job", choices=jobs)
-    parser.add_argument("data_dir", help="a folder with the tables documents, labels, benchmark or pages")
+    parser.add_argument("data_dir", help="a folder with the tables documents, labels, benchmark, pages or files")
     parser.add_argument("output_dir", help="where the result goes")
     arguments = parser.parse_args(argv)
 

@@ -14,6 +14,7 @@ COLUMNS = {
     "labels": ("doc_id", "quality"),
     "benchmark": ("item_id", "text"),
     "pages": ("page_id", "url", "html"),
+    "files": ("doc_id", "path", "text"),
 }
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

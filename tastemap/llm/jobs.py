@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tastemap.llm import captures, decontamination, exact_dedup, extraction, quality, repeats, simhash, tokenization
 from tastemap.llm.boosting import Forest
 from tastemap.llm.corpus import one_row_per_id, read_text_table
+from tastemap.llm.licenses import scan_licenses
 from tastemap.llm.pseudonyms import pseudonymize
 from tastemap.llm.warc_records import read_records
 from tastemap.storage.folders import TableFolder
@@ -131,6 +132,14 @@ def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return replaced.selectExpr("doc_id", "new.text", "bigint(size(new.kinds)) AS n_replaced", "new.kinds")
 
 
+def scan_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the licence of every row of the table ``files``, from its header or the nearest licence file above it.
+
+    One row per file: doc_id, path, license, similarity, declared_in (the file that says so) and origin.
+    """
+    return scan_licenses(read_text_table(spark, data_dir, "files"))
+
+
 def tokenize_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode every document with a SentencePiece model, and decode it again as a check.
 
@@ -149,5 +158,6 @@ JOBS = (
     remove_repeated_passages,
     find_benchmark_overlap,
     pseudonymize_documents,
+    scan_source_files,
     tokenize_documents,
 )

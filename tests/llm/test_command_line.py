@@ -1,8 +1,17 @@
 """The text jobs' command line, run inside the tests' own Spark session."""
 
 from tastemap.llm.__main__ import main
+from tastemap.runtime import small_table
+from tests.llm.support import by_id
 
 
 def test_a_job_stores_its_result_under_its_name(small_dir, output, capsys):
     main(["find_benchmark_overlap", small_dir, output.root.uri])
     assert capsys.readouterr().out.startswith(f"{output.read('find_benchmark_overlap').count()} rows in ")
+
+
+def test_licences_are_scanned_from_a_table_of_files(spark, tmp_path, output):
+    files = [(1, "a/LICENSE", "MIT License"), (2, "a/b/main.py", "pass"), (3, "c/main.py", "pass")]
+    small_table(spark, files, "doc_id BIGINT, path STRING, text STRING").write.parquet(str(tmp_path / "files.parquet"))
+    main(["scan_source_files", str(tmp_path), output.root.uri])
+    assert by_id(output.read("scan_source_files"), "license") == {1: "MIT", 2: "MIT", 3: None}
