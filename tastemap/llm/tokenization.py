@@ -32,12 +32,17 @@ _ENDS = pa.struct([("entry", pa.int32()), ("exit", pa.int32())])
 _MATRIX = pa.list_(pa.list_(pa.float64()))
 
 
-def load_model(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Send a model file to the executors; by default ``MODEL_FILE`` in the folder that TOKENIZER_DIR names."""
+def read_model(path: str | None = None) -> bytes:
+    """The bytes of a model file; by default ``MODEL_FILE`` in the folder that TOKENIZER_DIR names."""
     model = Path(path or Path(os.environ["TOKENIZER_DIR"], MODEL_FILE)).read_bytes()
     if len(model) > MAX_MODEL_BYTES:
         raise ValueError(f"A SentencePiece model may have at most {MAX_MODEL_BYTES} bytes")
-    return spark.sparkContext.broadcast(model)
+    return model
+
+
+def load_model(spark: SparkSession, path: str | None = None) -> Broadcast:
+    """Send what ``read_model`` reads to the executors."""
+    return spark.sparkContext.broadcast(read_model(path))
 
 
 def encode(
