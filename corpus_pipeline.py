@@ -5,11 +5,16 @@ the last return the columns that they were given, extra ones too, and no documen
 text counts as empty. The stages that drop copies leave one row per doc_id, and pass on rows without one.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemap.cli import session
 from tastemap.llm import decontamination, exact_dedup, quality, simhash, tokenization
 from tastemap.llm.corpus import read_text_table, releasing_shuffles
 from tastemap.llm.jobs import quality_model
+from tastemap.sources.tables import table_path
 from tastemap.storage.folders import TableFolder
 
 
@@ -48,11 +53,38 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet under the stage's name."""
+    """Apply the stages to the folder's documents, storing each result as Parquet under the stage's name.
+
+    Started again with the same ``output_dir``, it runs only the stages that are unfinished. If an input
+    file or the tokenizer has changed, it starts afresh.
+    """
     output = TableFolder(spark, output_dir)
+    inputs = [table_path(spark, sf_dir, name) for name in ("documents", "labels", "benchmark")]
+    output.claim("corpus pipeline", [*dict(STAGES), "_markers"], inputs, tokenization.read_model())
     docs = read_text_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
+        if output.has(name):
+            docs = output.read(name)
+            continue
         result = stage(spark, docs, sf_dir)
         with releasing_shuffles(spark):
             docs = output.write(name, result)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many documents each stage has kept."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data_dir", help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="where each stage's table goes")
+    arguments = parser.parse_args(argv)
+
+    spark = session()
+    run(spark, arguments.data_dir, arguments.output_dir)
+    output = TableFolder(spark, arguments.output_dir)
+    for name, _ in STAGES:
+        print(f"{output.read(name).count()} documents in {output.path(name)}")
+
+
+if __name__ == "__main__":
+    main()
