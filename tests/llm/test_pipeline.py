@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.support import by_id, stored_rows
+from tests.support import Stop, stopping_at_write
 
 
 def data_folder(source, folder, documents):
@@ -24,7 +25,7 @@ def stored(small_dir):
     return pq.read_table(Path(small_dir, "documents.parquet"))
 
 
-def test_planted_documents_go_at_their_stage(spark, small_dir, stored, tmp_path, output):
+def test_planted_documents_go_at_their_stage(spark, small_dir, stored, tmp_path, output, capsys):
     good = {doc_id for doc_id, label in stored_rows(small_dir, "labels", "doc_id", "quality") if label}
     texts = sorted((row["text"] for row in stored.to_pylist() if row["doc_id"] in good), key=len)
     clean, other = (" ".join(reversed(text.split(" "))) for text in (texts[-1], texts[len(texts) // 2]))
@@ -47,6 +48,27 @@ def test_planted_documents_go_at_their_stage(spark, small_dir, stored, tmp_path,
         assert {row.doc_id for row in kept.where("doc_id >= 1000").collect()} == survivors
     assert tokens.keys() == by_id(kept, "text").keys() and len(tokens) > len(stored) / 2 and min(tokens.values()) > 0
 
+    corpus_pipeline.main([folder, output.root.uri])
+    assert capsys.readouterr().out.splitlines()[-1].startswith(f"{len(tokens)} documents in ")
+
+
+def test_a_stopped_run_resumes_unless_its_input_has_changed(spark, small_dir, stored, tmp_path, output, monkeypatch):
+    started = []
+
+    def noting(name):
+        return lambda spark, docs, sf_dir: started.append(name) or docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, noting(name)) for name in ("first", "second", "third")])
+    folder = data_folder(small_dir, tmp_path / "in", stored)
+    with stopping_at_write("second"), pytest.raises(Stop):
+        corpus_pipeline.run(spark, folder, output.root.uri)
+    assert corpus_pipeline.run(spark, folder, output.root.uri).count() == len(stored)
+    assert started == ["first", "second", "second", "third"]
+
+    pq.write_table(stored[:7], Path(folder, "documents.parquet"))
+    assert corpus_pipeline.run(spark, folder, output.root.uri).count() == 7
+    assert started[4:] == ["first", "second", "third"]
+
 
 def test_an_empty_corpus_gives_no_tokens(spark, small_dir, stored, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(small_dir, tmp_path / "in", stored[:0])).collect() == []
