@@ -85,7 +85,8 @@ def _zones(blocks: list[Block]) -> Iterator[str]:
         element = block.element
         if element.tag in _SUBHEADINGS and _SEQUEL.fullmatch(block.text):
             sequel_stop = max(sequel_stop, element.parent.stop)
-        if block.is_headline:
+        opens_article = article and number == article.first - 1 and element.tag == "h1" and "main" in element.tags
+        if block.is_headline or opens_article:
             yield "headline"
         elif block.furniture or number < sequel_stop:
             yield "furniture"

@@ -9,7 +9,8 @@ from html.parser import HTMLParser
 # Elements by their part in a page, after the HTML standard.
 HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 MAIN_TAGS = frozenset({"article", "main"})
-_FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "form", "header", "menu", "nav", "search"})
+_MARGIN_TAGS = frozenset({"aside", "dialog", "footer"})
+_FURNITURE_TAGS = _MARGIN_TAGS | {"form", "header", "menu", "nav", "search"}
 _BLOCK_TAGS = frozenset(
     """address blockquote caption center dd details div dl dt fieldset figcaption figure hgroup hr legend li ol p pre
     section summary table tbody td tfoot th thead tr ul""".split()
@@ -24,7 +25,7 @@ _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": _CELLS, "th
 
 # Words by which a class, id or role commonly tells what an element is for.
 _FURNITURE_WORDS = re.compile(
-    r"""ads?|ad(?:vert|sense|slot|box|unit).*|alert|banner|bottom|breadcrumbs?|byline|comments?|comment(?:list|form)
+    r"""ads?|ad(?:vert|sby|sense|slot|box|unit).*|alert|banner|bottom|breadcrumbs?|byline|comment(?:s|list|form)?
     |complementary|consent|contentinfo|cookies?|copyright|dialog|disclaimer|disqus|foot|footer|gdpr|header|legal|login
     |masthead|menu.*|modal|nav|nav(?:bar|igation)|newsletter|notice|pager|pagination|popup|promo.*|recommended|related
     |repl(?:y|ies)|respond|search|share|sharing|side|sidebar|signup|social|sponsor.*|subscribe|tags|toolbar|topbar
@@ -32,7 +33,8 @@ _FURNITURE_WORDS = re.compile(
     re.VERBOSE,
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-_STATE_WORDS = frozenset("category has is no tag with".split())
+_STATE_WORDS = frozenset("align border category closed disabled enabled has is margin no open padding tag with".split())
+_MIN_WRAPPED_CHARS = 200
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -41,7 +43,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Element:
     """An element and what it inherits.
 
-    ``names`` are its class, id and role, and ``tags`` its own and its ancestors'. ``block`` and ``article``
+    ``names`` are what it calls itself, and ``tags`` its own and its ancestors'. ``block`` and ``article``
     are the nearest such elements, and ``furniture`` the nearest that calls itself a menu, advert or the
     like. ``hint`` is the nearest self-description: content, header, furniture or none. It holds the
     page's blocks from ``first`` to before ``stop``.
@@ -152,7 +154,7 @@ def leaf_blocks(html: str) -> list[Block]:
 def _child(parent: Element, tag: str, attributes: dict[str, str | None], first: int) -> Element:
     # An article within an article is a comment on it.
     is_comment = tag == "article" and parent.article and first > parent.article.first
-    names = tuple(" ".join([attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")]).split())
+    names = _names(tag, attributes)
     hint = "furniture" if is_comment else _hint(tag, names)
     is_hidden = parent.is_hidden or tag in _TEXTLESS_TAGS or "hidden" in attributes
     is_hidden = is_hidden or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
@@ -165,10 +167,22 @@ def _child(parent: Element, tag: str, attributes: dict[str, str | None], first:
     return child
 
 
+def _names(tag: str, attributes: dict[str, str | None]) -> tuple[str, ...]:
+    """An element's class, id, role and item property, a label of one word, and the tag of a custom element."""
+    names = " ".join([attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")]).split()
+    if (label := attributes.get("aria-label") or "").isalpha():
+        names.append(label)
+    return (*names, tag) if "-" in tag else tuple(names)
+
+
 def _hint(tag: str, names: tuple[str, ...]) -> str | None:
-    """What an element says of itself. A heading's names, and those like 'has-sidebar', speak of something else."""
-    split_names = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names if tag not in HEADINGS)
-    words = {word for name in split_names if _STATE_WORDS.isdisjoint(name) for word in name}
+    """What an element says of itself. A heading's names, and those like 'has-sidebar', speak of something else.
+
+    A name as plain as 'article-body' outweighs all the others.
+    """
+    split_names = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names if tag not in HEADINGS)
+    telling = [name for name in split_names if _STATE_WORDS.isdisjoint(name)]
+    words = set().union(*([name for name in telling if len(name) > 1 and name <= _CONTENT_WORDS] or telling))
     furniture = set(filter(_FURNITURE_WORDS.fullmatch, words)) | ({tag} & _FURNITURE_TAGS)
     if furniture and tag != "main":
         return "header" if furniture == {"header"} else "furniture"
@@ -176,17 +190,29 @@ def _hint(tag: str, names: tuple[str, ...]) -> str | None:
 
 
 def _free_wrapped_text(blocks: list[Block]) -> None:
-    """Some sites wrap all in a form or a 'sidebar-layout'. What holds the title and most text is no furniture."""
-    n_chars = Counter()
-    for block in blocks:
-        n_chars[block.furniture] += block.n_plain_chars
-    titled = {block.furniture for block in blocks if block.element.tag == "h1" or "main" in block.element.tags}
-    least = max(200, 2 * n_chars[None])
-    wrappers = {
-        element
-        for element in titled - {None}
-        if element.tag in ("div", "form") and not element.tags & MAIN_TAGS and n_chars[element] > least
-    }
-    for block in blocks:
-        if block.furniture in wrappers and block.furniture.hint != "header":
+    """Some sites wrap all in a form, a 'sidebar-layout' or a row of 'widgets', or forget to close their menu.
+
+    Unless a titled article stands free, furniture of a kind that holds the title and most text is none.
+    """
+    if any(block.furniture is None and block.element.tag == "h1" and block.element.article for block in blocks):
+        return
+    kinds = [block.furniture and (block.furniture.tag, block.furniture.names) for block in blocks]
+    n_chars, least = Counter(), {}
+    for block, kind in zip(blocks, kinds):
+        n_chars[kind] += block.n_plain_chars
+        if kind and _belies_furniture(block):
+            least[kind] = 0 if block.element.tags & MAIN_TAGS else _MIN_WRAPPED_CHARS
+    for block, kind in zip(blocks, kinds):
+        if kind in least and n_chars[kind] > max(least[kind], 2 * n_chars[None]):
             block.furniture = None
+
+
+def _belies_furniture(block: Block) -> bool:
+    """Whether the block is a page's title or main part, which true furniture does not hold."""
+    element, furniture = block.element, block.furniture
+    if element.tags & _MARGIN_TAGS:
+        return False
+    if "main" in element.tags - furniture.tags:
+        return True
+    may_name_the_site = furniture.hint == "header" or furniture.tag in ("header", "nav")
+    return element.tag == "h1" and (element.hint == "content" or not may_name_the_site)

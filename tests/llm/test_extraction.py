@@ -39,6 +39,25 @@ LAYOUTS = [
     f"<div>{STORY.replace('</h1>', '</h1><section>').replace('<h2', '</section><section><h2')}</div>",
     STORY,
 ]
+BODY = STORY.removeprefix("<h1>Title</h1>")
+# Markup that says the wrong thing, or says it in an unusual place.
+MISLEADING_LAYOUTS = [
+    f"<nav>{MENU}</nav><article class='story comments-open'>{STORY}</article><footer>Bye.</footer>",
+    f"<nav>{MENU}</nav><article class=section-legal>{STORY}</article><footer>Bye.</footer>",
+    f"<article><h1>Title</h1><div class='article-body js-share-selection'>{BODY}</div></article>",
+    f"<main><div class=content-sidebar-wrap><article>{STORY}</article><aside>{CHATTER}</aside></div></main>",
+    f"<nav>{MENU}</nav><main><div class=widget><h1>Title</h1></div><div class=widget>{BODY}</div></main>",
+    f"<nav>{MENU}<article>{STORY}</article><footer>Bye.</footer>",
+    f"<header>{MENU}<main><article>{STORY}</article></main><footer>Bye.</footer>",
+    f"<div class=ads-enabled><div class=sticky-header><header>{MENU}</header><div class=post>{STORY}</div></div></div>",
+    f"<cookie-banner>{CHATTER}</cookie-banner><article>{STORY}<comment-list><p>{CHATTER}</p></comment-list></article>",
+    f"<article>{STORY.replace('<h2', '<div aria-label=Advertisement><p>Buy our shoes today.</p></div><h2')}</article>",
+    f"<nav>{MENU}</nav><article>{STORY.replace('<p>', '<p class=margin-bottom-2>')}</article>",
+    f"<nav>{MENU}</nav><main><h1>Title</h1><article>{BODY}</article></main>",
+    f"<article>{STORY}</article><section class=comments>{f'<article class=comment><h1>Re</h1>{CHATTER}</article>' * 9}",
+    f"<div class=modal><h1>Subscribe</h1><p>{CHATTER}</p></div><div class=post>{STORY}</div>",
+    f"<header><div class=content><h1>Site</h1>{CHATTER}</div></header><article>{STORY.replace('h1>', 'h2>')}</article>",
+]
 
 
 def path_score(weights, transitions, chain, labels):
@@ -95,9 +114,10 @@ def test_viterbi_and_the_gradient_agree_with_listing_all_labellings():
             assert tuple(crf.viterbi(chain)) == max(table, key=table.get)
 
 
-def test_the_article_is_found_in_handwritten_layouts(spark, model):
+@pytest.mark.parametrize("layouts", [LAYOUTS, MISLEADING_LAYOUTS], ids=["plain", "misleading"])
+def test_the_article_is_found_in_handwritten_layouts(spark, model, layouts):
     article = "\n\n".join(["Title", ONE, "Part two", TWO, "Yes."])
-    assert dict(enumerate(extracted(spark, model, LAYOUTS))) == dict.fromkeys(range(len(LAYOUTS)), article)
+    assert dict(enumerate(extracted(spark, model, layouts))) == dict.fromkeys(range(len(layouts)), article)
 
 
 def test_most_held_out_pages_come_out_exactly(spark, model):
