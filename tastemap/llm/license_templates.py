@@ -41,6 +41,21 @@ _GNU_HEADER = """This program is free software: you can redistribute it and/or m
 as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
 version."""
 
+_0BSD_TEXT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+hereby granted."""
+
+_ZLIB_TEXT = """Permission is granted to anyone to use this software for any purpose, including commercial applications,
+and to alter it and redistribute it freely, subject to the following restrictions:"""
+
+# The Creative Commons licences by their short and long names.
+_CC_TERMS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
 # SPDX identifier: the licence's names.
 _NAMES = {
     "MIT": ["MIT License"],
@@ -48,20 +63,28 @@ _NAMES = {
     "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License"],
     "ISC": ["ISC License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    "PSF-2.0": ["Python Software Foundation License Version 2"],
+    "EPL-1.0": ["Eclipse Public License v1.0"],
+    "EPL-2.0": ["Eclipse Public License v2.0"],
+    "MPL-1.1": ["Mozilla Public License Version 1.1"],
     "MPL-2.0": ["Mozilla Public License Version 2.0"],
     "Unlicense": ["Unlicense"],
+    "GPL-1.0": ["GNU General Public License, version 1"],
     "GPL-2.0": ["GNU General Public License, version 2"],
     "GPL-3.0": ["GNU General Public License, version 3"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3"],
+    "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
     "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal Public Domain Dedication"],
-    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License"],
-    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 License"],
+    **{
+        f"CC-{code}-{version}": [f"CC {code} {version}", f"Creative Commons {terms} {version} {scope} License"]
+        for code, terms in _CC_TERMS.items()
+        for version, scope in (("3.0", "Unported"), ("4.0", "International"))
+    },
 }
 _NOTICES = ("{}", "Licensed under {}", "This work is licensed under the {}", "Released under the {}")
 _GNU_LICENSES = {spdx: names[0].split(", version ") for spdx, names in _NAMES.items() if "GPL" in spdx}
@@ -74,6 +97,9 @@ TEMPLATES = (
     ("BSD-2-Clause", _BSD_TEXT.format(third_clause="")),
     ("BSD-3-Clause", _BSD_TEXT.format(third_clause=_BSD_THIRD_CLAUSE)),
     ("ISC", _ISC_TEXT),
+    ("0BSD", _0BSD_TEXT),
+    ("Zlib", _ZLIB_TEXT),
+    ("CC0-1.0", "Affirmer understands and acknowledges that Creative Commons is not a party to this document"),
     ("Apache-2.0", _APACHE_HEADER),
     ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
     ("MPL-2.0", _MPL_HEADER),

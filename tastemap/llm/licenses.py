@@ -36,8 +36,9 @@ def scan_licenses(
 
     Every sentence and paragraph with a cue word is compared, wherever it stands, and so are those
     paragraphs together, or the whole of a licence file. The most similar template wins, ties going to the
-    first licence by name and then to the smallest doc_id. A licence file that matches none is
-    'NOASSERTION', which is inherited like any licence.
+    earlier paragraph or sentence, then to the first licence by name and to the smallest doc_id. So of a
+    file that bundles several licences, only one is told. A licence file that matches none is 'NOASSERTION',
+    which is inherited like any licence.
 
     A null text declares nothing, and a null path inherits nothing. Null and repeated ids are treated as
     in ``one_row_per_id``. Other columns are ignored, and no files give no rows.
@@ -130,7 +131,7 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: flo
         .where(F.col("similarity") >= min_similarity)
         .groupBy("doc_id")
         .agg(
-            F.min_by("license", F.struct(-F.col("similarity"), "license")).alias("license"),
+            F.min_by("license", F.struct(-F.col("similarity"), "passage", "license")).alias("license"),
             F.max("similarity").alias("similarity"),
         )
     )

@@ -47,6 +47,17 @@ def test_files_declare_a_licence_or_inherit_the_nearest(spark, no_python_in_task
     assert by_id(scanned, "license", "declared_in", "origin") == expected
 
 
+def test_every_wording_is_told_from_those_of_related_licences(spark):
+    rows = [(number, f"{number}/LICENSE", text) for number, (_, text) in enumerate(TEMPLATES)]
+    scanned = scan_licenses(small_table(spark, rows, FILES))
+    assert by_id(scanned, "license") == {number: spdx for number, (spdx, _) in enumerate(TEMPLATES)}
+
+
+def test_of_equally_clear_licences_the_first_in_the_file_wins(spark):
+    rows = [(1, "a/LICENSE", "MIT License\n\nThis package bundles another one.\n\nISC License")]
+    assert by_id(scan_licenses(small_table(spark, rows, FILES)), "license") == {1: "MIT"}
+
+
 def test_similarity_is_the_cosine_of_tf_idf_vectors(spark, nothing_fits_a_broadcast):
     templates = {"open": "licence to share and share alike", "closed": "licence to look"}
     text = "a licence to share and share again"
