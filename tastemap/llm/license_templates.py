@@ -88,10 +88,24 @@ _NAMES = {
 }
 _NOTICES = ("{}", "Licensed under {}", "This work is licensed under the {}", "Released under the {}")
 _GNU_LICENSES = {spdx: names[0].split(", version ") for spdx, names in _NAMES.items() if "GPL" in spdx}
+_TAGS = ("SPDX-License-Identifier: {}", "License: {}", "Licensed under {}", "{} License", "{} licensed")
+_GNU_SPELLINGS = (
+    "{name} v{version}",
+    "{name} v{number}",
+    "{name} version {number}",
+    "{short}v{version}",
+    "{short} v{version}",
+    "{short} version {version}",
+)
 
 TEMPLATES = (
     *((spdx, notice.format(name)) for spdx, names in _NAMES.items() for name in names for notice in _NOTICES),
-    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
+    *((spdx, tag.format(spdx)) for spdx in _NAMES for tag in _TAGS),
+    *(
+        (spdx, spelling.format(name=name, version=version, short=spdx.split("-")[0], number=spdx.split("-")[1]))
+        for spdx, (name, version) in _GNU_LICENSES.items()
+        for spelling in _GNU_SPELLINGS
+    ),
     *((spdx, _GNU_HEADER.format(name=name, version=version)) for spdx, (name, version) in _GNU_LICENSES.items()),
     ("MIT", _MIT_TEXT),
     ("BSD-2-Clause", _BSD_TEXT.format(third_clause="")),

@@ -5,7 +5,7 @@ TF-IDF vectors over words and word pairs. A file that declares nothing inherits
 directory above it that has a licence file.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap.llm.corpus import one_row_per_id, or_empty, stage
@@ -40,6 +40,9 @@ def scan_licenses(
     file that bundles several licences, only one is told. A licence file that matches none is 'NOASSERTION',
     which is inherited like any licence.
 
+    Words around a notice do not hide it: if no passage matches as a whole, its windows of a template's length
+    are compared. A window must state the template's version, and then also beats a passage that does not.
+
     A null text declares nothing, and a null path inherits nothing. Null and repeated ids are treated as
     in ``one_row_per_id``. Other columns are ignored, and no files give no rows.
     """
@@ -47,7 +50,7 @@ def scan_licenses(
         templates = small_table(files.sparkSession, TEMPLATES, "license STRING, text STRING")
     files = one_row_per_id(files.select("doc_id", F.col("path").cast("string"), or_empty("text").alias("text")))
     files = files.withColumn("is_license_file", or_empty("path").rlike(_LICENSE_FILE))
-    matches = _best_matches(_passages(files), templates, min_similarity)
+    matches = _best_matches(_passages(files), _TemplateIndex(templates), min_similarity)
 
     license_name = F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNIZED))
     own = F.struct(license_name.alias("license"), "similarity", F.col("doc_id").alias("declared_in"))
@@ -92,51 +95,130 @@ def _passages(files: DataFrame) -> DataFrame:
     )
 
 
-def _term_frequencies(texts: DataFrame) -> DataFrame:
-    """Replace text by a row per distinct term with its damped frequency ``tf``; a version is one word."""
-    pairs = F.expr("zip_with(words, slice(words, 2, size(words)), (word, next) -> word || ' ' || next)")
+def _words(text: Column) -> Column:
+    """A version is one word."""
+    spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    return F.regexp_extract_all(spelled, F.lit(r"[a-z]+|\d+(?:\.\d+)?"), 0)
+
+
+def _pairs(words: Column) -> Column:
+    """The word pair that starts at each word; null at the last."""
+    return F.zip_with(words, F.slice(words, 2, F.size(words)), lambda word, after: F.concat(word, F.lit(" "), after))
+
+
+def _terms(texts: DataFrame) -> DataFrame:
+    """Replace text by a row per word and word pair: term, and the places ``first`` and ``last`` of its words."""
     keys = [column for column in texts.columns if column != "text"]
     return (
-        texts.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(r"[a-z]+|\d+(?:\.\d+)?"), 0))
-        .select(*keys, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
-        .groupBy(*keys, "term")
-        .agg((1 + F.log(F.count("*"))).alias("tf"))
+        texts.withColumn("words", _words(F.col("text")))
+        .select(*keys, F.size("words").alias("n"), F.posexplode(F.concat("words", _pairs(F.col("words")))))
+        .where("col IS NOT NULL")
+        .selectExpr(*keys, "col AS term", "pos % n AS first", "pos % n + int(pos >= n) AS last")
     )
 
 
-def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """Rows of doc_id, license and similarity. A term weighs the more, the fewer licences use it."""
-    wordings = templates.select("license", "text").dropna().distinct().withColumn("template", F.xxhash64("text"))
-    template_terms = stage(_term_frequencies(wordings))
-    n_licenses = template_terms.select("license").distinct().count()
-    usage = template_terms.groupBy("term").agg(F.countDistinct("license").alias("n_using"))
-    weight = F.col("tf") * F.log((n_licenses + 1) / F.coalesce("n_using", F.lit(1)))
-
-    weighted = template_terms.join(usage, "term").withColumn("weight", weight)
-    lengths = weighted.groupBy("license", "template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    posting = F.struct("license", "template", (F.col("weight") / F.col("length")).alias("unit_weight"))
-    index = weighted.join(lengths, ["license", "template"]).groupBy("term", "n_using")
-    index = stage(index.agg(F.collect_list(posting).alias("postings")))
-    index_bytes = template_terms.selectExpr("ifnull(sum(64 + octet_length(term || license)), 0)").first()[0]
-
-    terms = _term_frequencies(stage(passages).repartition("doc_id"))
-    terms = look_up(terms, index, "term", dimension_bytes=index_bytes).withColumn("weight", weight)
-    norms = terms.groupBy("doc_id", "passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+def _frequencies(terms: DataFrame, *keys: str) -> DataFrame:
+    """A row per distinct term of each key, with its damped frequency ``tf``."""
+    return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+
+
+class _TemplateIndex:
+    """The templates as unit vectors. A term weighs the more, the fewer licences use it."""
+
+    def __init__(self, templates: DataFrame):
+        wordings = templates.select("license", "text").dropna().distinct()
+        terms = stage(_terms(wordings.withColumn("template", F.xxhash64("license", "text"))))
+        n_licenses, self._bytes = terms.selectExpr(
+            "count(DISTINCT license)", "ifnull(sum(96 + octet_length(term || license)), 0)"
+        ).first()
+        self._weight = F.col("tf") * F.log((n_licenses + 1) / F.coalesce("n_using", F.lit(1)))
+        self._usage = stage(terms.groupBy("term").agg(F.countDistinct("license").alias("n_using")))
+
+        template = Window.partitionBy("template")
+        version = F.min_by("term", F.when(F.col("term").rlike(r"^[\d.]+$"), F.col("first"))).over(template)
+        self._terms = terms.withColumns({"n_words": F.max("last").over(template) + 1, "version": version})
+        weighted = _frequencies(self._terms, "license", "template", "version").join(self._usage, "term")
+        self._postings = stage(
+            weighted.select(
+                "term",
+                "license",
+                "template",
+                (self._weight / F.sqrt(F.sum(self._weight**2).over(template))).alias("unit_weight"),
+                F.expr("version IS NULL OR term = version").alias("has_version"),
+            )
+        )
+
+    def compare_passages(self, passages: DataFrame) -> DataFrame:
+        """A row of ``_cosines`` for each passage and each template that shares a term with it."""
+        keys = ["doc_id", "passage"]
+        terms = self._weigh(_terms(passages.repartition("doc_id")), keys)
+        return _cosines(terms, self._look_up(terms, self._postings, "term"), keys)
+
+    def compare_windows(self, passages: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Rows of ``_cosines``, with start and n_words, for ``candidates`` of doc_id, passage and template.
+
+        The template is laid over the passage in every way that puts one of its word pairs, or its only
+        word, on the same one. A window is the words that it then covers.
+        """
+        passage = ["doc_id", "passage"]
+        terms = _terms(stage(passages.join(candidates, passage, "left_semi")).repartition("doc_id"))
+        seams = self._terms.where("last > first OR n_words = 1")
+        seams = seams.selectExpr("template", "term", "first AS offset", "n_words")
+        windows = (
+            self._look_up(candidates, seams, "template")
+            .join(terms, [*passage, "term"])
+            .selectExpr(*passage, "template AS laid", "first - offset AS start", "n_words")
+            .distinct()
+        )
+        keys = windows.columns
+        places = windows.withColumn("first", F.explode(F.expr("sequence(start, start + n_words - 1)")))
+        covered = self._weigh(places.join(terms, [*passage, "first"]).where("last < start + n_words"), keys)
+        covered = stage(covered).withColumn("entry", F.concat_ws(" ", "laid", "term"))
+        entries = self._postings.withColumn("entry", F.concat_ws(" ", "template", "term")).drop("term")
+        return _cosines(covered, self._look_up(covered, entries, "entry"), keys).drop("laid")
+
+    def _weigh(self, terms: DataFrame, keys: list[str]) -> DataFrame:
+        return self._look_up(_frequencies(terms, *keys), self._usage, "term", "left").withColumn("weight", self._weight)
+
+    def _look_up(self, rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        return look_up(rows, table, key, how, dimension_bytes=self._bytes)
+
+
+def _cosines(terms: DataFrame, shared: DataFrame, keys: list[str]) -> DataFrame:
+    """From the weighted ``terms`` of texts and their ``shared`` postings, a row per text and template.
+
+    Besides similarity it has ``reach``, which no part of the text can exceed (Cauchy-Schwarz), and
+    ``has_version``: whether the text has the template's first number, if there is one.
+    """
+    norms = terms.groupBy(*keys).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     return (
-        terms.select("doc_id", "passage", "weight", F.inline("postings"))
-        .groupBy("doc_id", "passage", "license", "template")
-        .agg(F.sum(F.col("weight") * F.col("unit_weight")).alias("product"))
-        .join(norms, ["doc_id", "passage"])
-        .withColumn("similarity", F.round(F.col("product") / F.col("length"), 6))
-        .where(F.col("similarity") >= min_similarity)
-        .groupBy("doc_id")
+        shared.groupBy(*keys, "license", "template")
         .agg(
-            F.min_by("license", F.struct(-F.col("similarity"), "passage", "license")).alias("license"),
-            F.max("similarity").alias("similarity"),
+            F.sum(F.col("weight") * F.col("unit_weight")).alias("product"),
+            F.round(F.sqrt(F.sum(F.col("unit_weight") ** 2)), 6).alias("reach"),
+            F.max("has_version").alias("has_version"),
         )
+        .join(norms, keys)
+        .withColumn("similarity", F.round(F.col("product") / F.col("length"), 6))
+        .drop("product", "length")
     )
 
 
+def _best_matches(passages: DataFrame, index: _TemplateIndex, min_similarity: float) -> DataFrame:
+    """Rows of doc_id, license and similarity. Windows are compared only where one could win."""
+    passages, is_match = stage(passages), F.col("similarity") >= min_similarity
+    whole = stage(index.compare_passages(passages).where(F.col("reach") >= min_similarity))
+    settled = whole.where(is_match & F.col("has_version")).select("doc_id")
+    candidates = whole.where("has_version").join(settled, "doc_id", "left_anti")
+    windows = index.compare_windows(passages, stage(candidates.select("doc_id", "passage", "template")))
+    matches = whole.unionByName(windows, allowMissingColumns=True).where(is_match)
+
+    kind = F.struct(~F.col("has_version"), F.col("start").isNotNull())
+    preference = F.struct(kind, -F.col("similarity"), "passage", "start", -F.col("n_words"), "license")
+    best = F.min_by(F.struct("license", "similarity"), preference)
+    return matches.groupBy("doc_id").agg(best.alias("best")).select("doc_id", "best.*")
+
+
 def _inherit(directories: DataFrame, license_files: DataFrame) -> DataFrame:
     """Rows of directory and ``above``: the finding of the best licence file in its nearest ancestor, or in itself."""
     preference = F.struct(-F.coalesce("own.similarity", F.lit(0.0)), "own.license", "own.declared_in")

@@ -12,6 +12,22 @@ from tests.llm.support import by_id, prose
 
 FILES = "doc_id BIGINT, path STRING, text STRING"
 LONGEST = {spdx: text for spdx, text in sorted(TEMPLATES, key=lambda template: len(template[1]))}
+NOTICES = {
+    "This project is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+    "SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+    "SPDX-License-Identifier: LGPL-2.1-only": "LGPL-2.1",
+    "This project is licensed under the terms of the MIT license.": "MIT",
+    "This source code is licensed under the MIT license found in the\n"
+    "LICENSE file in the root directory of this source tree.": "MIT",
+    "Widgets may be shared under the terms of the GNU General Public License\nversion 3, as shipped here.": "GPL-3.0",
+    "Our parser comes to you under the GNU Lesser General Public License v3.0 or newer.": "LGPL-3.0",
+    "Icons were drawn by Someone and are offered under CC BY-NC-SA 4.0 to everybody.": "CC-BY-NC-SA-4.0",
+    "Distributed under the Apache 2.0 licence, like our other tools.": "Apache-2.0",
+    "Author: Someone. License: ISC. Status: stable": "ISC",
+    "They studied at the MIT campus and got a driving license there.": None,
+    "Our old tools came under the Apache License, Version 1.1, many years ago.": None,
+    "The license server answers on port 3, in version 2.0 of the protocol.": None,
+}
 
 
 def commented(text):
@@ -53,6 +69,11 @@ def test_every_wording_is_told_from_those_of_related_licences(spark):
     assert by_id(scanned, "license") == {number: spdx for number, (spdx, _) in enumerate(TEMPLATES)}
 
 
+def test_words_around_a_notice_do_not_hide_it(spark, no_python_in_tasks):
+    rows = [(number, f"{number}/main.py", commented(text)) for number, text in enumerate(NOTICES)]
+    assert by_id(scan_licenses(small_table(spark, rows, FILES)), "license") == dict(enumerate(NOTICES.values()))
+
+
 def test_of_equally_clear_licences_the_first_in_the_file_wins(spark):
     rows = [(1, "a/LICENSE", "MIT License\n\nThis package bundles another one.\n\nISC License")]
     assert by_id(scan_licenses(small_table(spark, rows, FILES)), "license") == {1: "MIT"}
