@@ -1,5 +1,8 @@
 """Wordings by which common licences are recognized: short notices, standard headers and short full texts."""
 
+# Stands for terms that grant no known licence.
+UNRECOGNIZED = "NOASSERTION"
+
 _MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
@@ -123,4 +126,5 @@ TEMPLATES = (
     ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
     ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
     ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    (UNRECOGNIZED, "All rights reserved."),
 )

@@ -9,16 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap.llm.corpus import one_row_per_id, or_empty, stage
-from tastemap.llm.license_templates import TEMPLATES
+from tastemap.llm.license_templates import TEMPLATES, UNRECOGNIZED
 from tastemap.operators.joins import HotKeys, look_up, salted_join
 from tastemap.runtime import small_table
 
 MIN_SIMILARITY = 0.7
-UNRECOGNIZED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/.]+(?:\.\d+)?)?(?:\.(?:txt|md|rst|lesser))?$"
-# Stems, in lower case, of which every licence notice has one.
-_CUES = ("licen", "copyright", "permission", "redistribut", "warrant", "public domain", "creative commons", "cc by")
+# How a header, in lower case, leaves its terms to a licence file.
+_POINTER = r"(?:licen[cs]e|copying)(?:\.\w+)?\W+file|\b(?:see|file)\W+(?:the\W+)?(?:licen[cs]e|copying)\b"
 # Lines without a word part paragraphs, also inside a comment.
 _PARAGRAPH_BREAK = r"\n[^\w\n]*+\n"
 _SENTENCE_BREAK = r"\n|[.!?] "
@@ -34,14 +33,18 @@ def scan_licenses(
     similarity, declared_in (the doc_id of the file that says so) and origin: 'header', 'license_file',
     'inherited' or, with nulls in the other three, 'none'.
 
-    Every sentence and paragraph with a cue word is compared, wherever it stands, and so are those
+    Every sentence and paragraph that could match a template is compared, wherever it stands, and so are those
     paragraphs together, or the whole of a licence file. The most similar template wins, ties going to the
     earlier paragraph or sentence, then to the first licence by name and to the smallest doc_id. So of a
     file that bundles several licences, only one is told. A licence file that matches none is 'NOASSERTION',
-    which is inherited like any licence.
+    which is inherited like any licence. So is a file that only reserves all rights, unless it points to a
+    licence file.
 
-    Words around a notice do not hide it: if no passage matches as a whole, its windows of a template's length
-    are compared. A window must state the template's version, and then also beats a passage that does not.
+    Words around a notice do not hide it: a passage's windows of a template's length are compared too, but not
+    with templates shorter than the one that best matches a whole passage, so that a mere mention does not beat
+    a full text. Windows come from passages that state the template's version, and a match that states it beats
+    one that does not. Fragments, like the German word 'mit', are no notices: a match shares the word 'license'
+    with its template, or three words, or all, unless it is a whole licence file.
 
     A null text declares nothing, and a null path inherits nothing. Null and repeated ids are treated as
     in ``one_row_per_id``. Other columns are ignored, and no files give no rows.
@@ -50,7 +53,8 @@ def scan_licenses(
         templates = small_table(files.sparkSession, TEMPLATES, "license STRING, text STRING")
     files = one_row_per_id(files.select("doc_id", F.col("path").cast("string"), or_empty("text").alias("text")))
     files = files.withColumn("is_license_file", or_empty("path").rlike(_LICENSE_FILE))
-    matches = _best_matches(_passages(files), _TemplateIndex(templates), min_similarity)
+    index = _TemplateIndex(templates)
+    matches = _best_matches(_passages(files, index.cues(min_similarity)), index, min_similarity)
 
     license_name = F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNIZED))
     own = F.struct(license_name.alias("license"), "similarity", F.col("doc_id").alias("declared_in"))
@@ -77,21 +81,24 @@ def scan_licenses(
     )
 
 
-def _has_cue(lowered: Column) -> Column:
-    return F.greatest(*(lowered.contains(cue) for cue in _CUES))
+def _passages(files: DataFrame, cues: list[str]) -> DataFrame:
+    """Rows of doc_id, is_license_file, passage (a number) and text: what of each file is compared."""
 
+    def has_cue(text: Column) -> Column:
+        def in_words(words: Column) -> Column:
+            return F.exists(F.concat(words, _pairs(words)), lambda term: term.isin(cues))
+
+        # The array of one binds the words, which would else be extracted anew at each use.
+        return F.exists(F.array(_words(text)), in_words)
 
-def _passages(files: DataFrame) -> DataFrame:
-    """Rows of doc_id, passage (a number) and text: what of each file is compared with the templates."""
-    paragraphs = F.filter(F.split("text", _PARAGRAPH_BREAK), _has_cue)
     notice = F.array_join("paragraphs", "\n")
     whole = F.when(F.col("is_license_file"), F.col("text")).otherwise(notice)
-    sentences = F.filter(F.split(notice, _SENTENCE_BREAK), _has_cue)
+    sentences = F.filter(F.split(notice, _SENTENCE_BREAK), has_cue)
     passages = F.array_distinct(F.concat(F.array(whole), "paragraphs", sentences))
     return (
         files.withColumn("text", F.lower("text"))
-        .withColumn("paragraphs", F.when(_has_cue(F.col("text")), paragraphs).otherwise(F.array()))
-        .select("doc_id", F.posexplode(F.array_remove(passages, "")).alias("passage", "text"))
+        .withColumn("paragraphs", F.filter(F.split("text", _PARAGRAPH_BREAK), has_cue))
+        .select("doc_id", "is_license_file", F.posexplode(F.array_remove(passages, "")).alias("passage", "text"))
     )
 
 
@@ -137,25 +144,44 @@ class _TemplateIndex:
         template = Window.partitionBy("template")
         version = F.min_by("term", F.when(F.col("term").rlike(r"^[\d.]+$"), F.col("first"))).over(template)
         self._terms = terms.withColumns({"n_words": F.max("last").over(template) + 1, "version": version})
-        weighted = _frequencies(self._terms, "license", "template", "version").join(self._usage, "term")
+        weighted = _frequencies(self._terms, "license", "template", "n_words", "version").join(self._usage, "term")
+        is_word = ~F.col("term").contains(" ")
+        word_share = 1 / F.least(F.count_if(is_word).over(template), F.lit(3))
+        evidence = F.when(F.col("term").rlike(r"^licen\w*$"), 1.0).when(is_word, word_share).otherwise(0.0)
         self._postings = stage(
             weighted.select(
                 "term",
                 "license",
                 "template",
+                "n_words",
+                evidence.alias("evidence"),
                 (self._weight / F.sqrt(F.sum(self._weight**2).over(template))).alias("unit_weight"),
                 F.expr("version IS NULL OR term = version").alias("has_version"),
             )
         )
 
+    def cues(self, min_similarity: float) -> list[str]:
+        """Terms of which every matching passage or window has one.
+
+        Each template spares its short and light terms, the likeliest in other text, for as long as all of
+        those together could not make a match. Their order changes only how much text is compared.
+        """
+        rarity = F.col("unit_weight") * F.length("term") ** 2
+        is_long_word = F.col("term").rlike(r"^\w{7,}$")
+        so_far = Window.partitionBy("template").orderBy(is_long_word, rarity, "term")
+        reach = F.round(F.sqrt(F.sum(F.col("unit_weight") ** 2).over(so_far)), 6)
+        could_match = (reach >= min_similarity) & (F.sum("evidence").over(so_far) >= 1)
+        cues = self._postings.withColumn("is_cue", could_match).where("is_cue")
+        return [term for (term,) in cues.select("term").distinct().collect()]
+
     def compare_passages(self, passages: DataFrame) -> DataFrame:
         """A row of ``_cosines`` for each passage and each template that shares a term with it."""
-        keys = ["doc_id", "passage"]
+        keys = ["doc_id", "is_license_file", "passage"]
         terms = self._weigh(_terms(passages.repartition("doc_id")), keys)
         return _cosines(terms, self._look_up(terms, self._postings, "term"), keys)
 
     def compare_windows(self, passages: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Rows of ``_cosines``, with start and n_words, for ``candidates`` of doc_id, passage and template.
+        """Rows of ``_cosines``, with their start, for ``candidates`` of doc_id, passage and template.
 
         The template is laid over the passage in every way that puts one of its word pairs, or its only
         word, on the same one. A window is the words that it then covers.
@@ -163,16 +189,16 @@ class _TemplateIndex:
         passage = ["doc_id", "passage"]
         terms = _terms(stage(passages.join(candidates, passage, "left_semi")).repartition("doc_id"))
         seams = self._terms.where("last > first OR n_words = 1")
-        seams = seams.selectExpr("template", "term", "first AS offset", "n_words")
+        seams = seams.selectExpr("template", "term", "first AS offset", "n_words AS width")
         windows = (
             self._look_up(candidates, seams, "template")
             .join(terms, [*passage, "term"])
-            .selectExpr(*passage, "template AS laid", "first - offset AS start", "n_words")
+            .selectExpr(*passage, "template AS laid", "first - offset AS start", "width")
             .distinct()
         )
         keys = windows.columns
-        places = windows.withColumn("first", F.explode(F.expr("sequence(start, start + n_words - 1)")))
-        covered = self._weigh(places.join(terms, [*passage, "first"]).where("last < start + n_words"), keys)
+        places = windows.withColumn("first", F.explode(F.expr("sequence(start, start + width - 1)")))
+        covered = self._weigh(places.join(terms, [*passage, "first"]).where("last < start + width"), keys)
         covered = stage(covered).withColumn("entry", F.concat_ws(" ", "laid", "term"))
         entries = self._postings.withColumn("entry", F.concat_ws(" ", "template", "term")).drop("term")
         return _cosines(covered, self._look_up(covered, entries, "entry"), keys).drop("laid")
@@ -187,15 +213,16 @@ class _TemplateIndex:
 def _cosines(terms: DataFrame, shared: DataFrame, keys: list[str]) -> DataFrame:
     """From the weighted ``terms`` of texts and their ``shared`` postings, a row per text and template.
 
-    Besides similarity it has ``reach``, which no part of the text can exceed (Cauchy-Schwarz), and
-    ``has_version``: whether the text has the template's first number, if there is one.
+    Besides similarity it has ``reach``, which no part of the text can exceed (Cauchy-Schwarz), ``is_fragment``
+    and ``has_version``: whether the text has the template's first number, if there is one.
     """
     norms = terms.groupBy(*keys).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     return (
-        shared.groupBy(*keys, "license", "template")
+        shared.groupBy(*keys, "license", "template", "n_words")
         .agg(
             F.sum(F.col("weight") * F.col("unit_weight")).alias("product"),
             F.round(F.sqrt(F.sum(F.col("unit_weight") ** 2)), 6).alias("reach"),
+            (F.sum("evidence") < 1).alias("is_fragment"),
             F.max("has_version").alias("has_version"),
         )
         .join(norms, keys)
@@ -205,23 +232,37 @@ def _cosines(terms: DataFrame, shared: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _best_matches(passages: DataFrame, index: _TemplateIndex, min_similarity: float) -> DataFrame:
-    """Rows of doc_id, license and similarity. Windows are compared only where one could win."""
+    """Rows of doc_id, license and similarity: that of a whole passage, if one matches the winning licence.
+
+    Windows are compared only where one could win.
+    """
     passages, is_match = stage(passages), F.col("similarity") >= min_similarity
-    whole = stage(index.compare_passages(passages).where(F.col("reach") >= min_similarity))
-    settled = whole.where(is_match & F.col("has_version")).select("doc_id")
-    candidates = whole.where("has_version").join(settled, "doc_id", "left_anti")
+    is_notice = F.expr("NOT is_fragment OR is_license_file AND passage = 0")
+    only_reserves = F.col("license") == UNRECOGNIZED
+    whole = stage(index.compare_passages(passages).where((F.col("reach") >= min_similarity) & is_notice))
+
+    to_beat = F.max(F.struct("similarity", "n_words")).alias("to_beat")
+    leaders = whole.where(is_match & F.col("has_version") & ~only_reserves).groupBy("doc_id").agg(to_beat)
+    candidates = whole.where("has_version").join(leaders, "doc_id", "left")
+    candidates = candidates.where("to_beat IS NULL OR reach > to_beat.similarity AND n_words >= to_beat.n_words")
     windows = index.compare_windows(passages, stage(candidates.select("doc_id", "passage", "template")))
-    matches = whole.unionByName(windows, allowMissingColumns=True).where(is_match)
+    matches = whole.unionByName(stage(windows), allowMissingColumns=True).where(is_match & is_notice)
 
-    kind = F.struct(~F.col("has_version"), F.col("start").isNotNull())
-    preference = F.struct(kind, -F.col("similarity"), "passage", "start", -F.col("n_words"), "license")
-    best = F.min_by(F.struct("license", "similarity"), preference)
-    return matches.groupBy("doc_id").agg(best.alias("best")).select("doc_id", "best.*")
+    pointing = passages.where(F.col("text").contains("licen") | F.col("text").contains("copying"))
+    pointing = stage(pointing.where(F.col("text").rlike(_POINTER)).select("doc_id"))
+    matches = matches.where(~only_reserves).unionByName(matches.where(only_reserves).join(pointing, "doc_id", "anti"))
+    quality = F.struct(only_reserves, ~F.col("has_version"), -F.col("similarity"), F.col("start").isNotNull())
+    preference = F.struct(quality, "passage", "start", -F.col("n_words"), "license")
+    finding = F.struct("license", "similarity")
+    best, best_whole = F.min_by(finding, preference), F.min_by(finding, F.when(F.col("start").isNull(), preference))
+    told = F.when(best_whole.license == best.license, best_whole).otherwise(best)
+    return matches.groupBy("doc_id").agg(told.alias("told")).select("doc_id", "told.*")
 
 
 def _inherit(directories: DataFrame, license_files: DataFrame) -> DataFrame:
     """Rows of directory and ``above``: the finding of the best licence file in its nearest ancestor, or in itself."""
-    preference = F.struct(-F.coalesce("own.similarity", F.lit(0.0)), "own.license", "own.declared_in")
+    clarity = F.coalesce("own.similarity", F.lit(0.0))
+    preference = F.struct(F.col("own.license") == UNRECOGNIZED, -clarity, "own.license", "own.declared_in")
     declared = license_files.groupBy(F.col("directory").alias("ancestor")).agg(F.min_by("own", preference).alias("own"))
     parts = F.array_remove(F.split("directory", "/"), "")
     ancestors = (

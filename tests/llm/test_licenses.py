@@ -21,12 +21,16 @@ NOTICES = {
     "LICENSE file in the root directory of this source tree.": "MIT",
     "Widgets may be shared under the terms of the GNU General Public License\nversion 3, as shipped here.": "GPL-3.0",
     "Our parser comes to you under the GNU Lesser General Public License v3.0 or newer.": "LGPL-3.0",
+    "The whole toolkit is available under GPLv2 from our home page.": "GPL-2.0",
+    "Released under CC-BY-SA 4.0": "CC-BY-SA-4.0",
+    "CC-BY-NC-4.0": "CC-BY-NC-4.0",
     "Icons were drawn by Someone and are offered under CC BY-NC-SA 4.0 to everybody.": "CC-BY-NC-SA-4.0",
     "Distributed under the Apache 2.0 licence, like our other tools.": "Apache-2.0",
     "Author: Someone. License: ISC. Status: stable": "ISC",
     "They studied at the MIT campus and got a driving license there.": None,
     "Our old tools came under the Apache License, Version 1.1, many years ago.": None,
     "The license server answers on port 3, in version 2.0 of the protocol.": None,
+    "Kaffee mit Milch? Mit. Die Software kommt\nmit": None,
 }
 
 
@@ -69,6 +73,35 @@ def test_every_wording_is_told_from_those_of_related_licences(spark):
     assert by_id(scanned, "license") == {number: spdx for number, (spdx, _) in enumerate(TEMPLATES)}
 
 
+def test_every_wording_is_found_as_the_header_of_an_ordinary_file(spark):
+    rows = [(number, f"{number}/main.py", commented(text)) for number, (_, text) in enumerate(TEMPLATES)]
+    expected = {number: (spdx, "header") for number, (spdx, _) in enumerate(TEMPLATES)}
+    assert by_id(scan_licenses(small_table(spark, rows, FILES)), "license", "origin") == expected
+
+
+def test_given_templates_decide_what_is_compared(spark):
+    templates = small_table(spark, [("open", "share and enjoy"), ("closed", "Hush")], "license STRING, text STRING")
+    rows = [(1, "a/b", "Dear friends from far away, share-and-enjoy our little gift"), (2, "a/c", "hush")]
+    assert by_id(scan_licenses(small_table(spark, rows, FILES), templates), "license") == {1: "open", 2: "closed"}
+
+
+def test_reserved_rights_stop_inheritance_but_yield_to_a_licence(spark):
+    reserved = "Copyright 2020 Someone. All rights reserved."
+    bsd = LONGEST["BSD-3-Clause"].replace("THIS SOFTWARE IS", "\n\nTHIS SOFTWARE IS").replace("holder nor", "Acme nor")
+    tree = {
+        "a/LICENSE": (f"{reserved} {LONGEST['MIT']}".replace("merge", "blend"), "MIT", "license_file"),
+        "a/COPYING": (reserved, "NOASSERTION", "license_file"),
+        "a/closed.py": (commented("All rights reserved."), "NOASSERTION", "header"),
+        "a/inline.py": ("# (c) Someone and Partners Ltd, all rights reserved worldwide", "NOASSERTION", "header"),
+        "a/open.py": (f"{reserved}\n\nOur tools come under the ISC license for now", "ISC", "header"),
+        "a/long.c": (f"{reserved}\n\n{bsd}\n\nThe documentation {prose(4, 2000)}", "BSD-3-Clause", "header"),
+        "a/pointing.go": (f"// {reserved}\n// Its terms can be found in the LICENSE file.", "MIT", "inherited"),
+    }
+    rows = [(number, path, entry[0]) for number, (path, entry) in enumerate(tree.items())]
+    expected = {number: entry[1:] for number, entry in enumerate(tree.values())}
+    assert by_id(scan_licenses(small_table(spark, rows, FILES)), "license", "origin") == expected
+
+
 def test_words_around_a_notice_do_not_hide_it(spark, no_python_in_tasks):
     rows = [(number, f"{number}/main.py", commented(text)) for number, text in enumerate(NOTICES)]
     assert by_id(scan_licenses(small_table(spark, rows, FILES)), "license") == dict(enumerate(NOTICES.values()))
