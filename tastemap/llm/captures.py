@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemap.llm.components import component_roots
 from tastemap.llm.corpus import one_row_per_id, or_empty, stage
 from tastemap.llm.warc_records import CRLF, field_lines, record, write_records
 from tastemap.operators.joins import HotKeys, salted_join
@@ -24,8 +25,9 @@ def assemble_captures(records: DataFrame, max_companions: int = MAX_COMPANIONS)
     record_id, target_uri, warc_fields and payload columns of the record that a revisit refers to.
 
     A request or metadata record belongs to a response if either names the other, or else to the
-    capture of a record that it names; of several, to that with the least id. One that belongs to none
-    is a capture without a response. Of records that share an id the first counts, and one without an
+    capture of a record that it names, or else to one that a chain of links, in either direction, leads
+    to; of several, to that with the least id. Linked records that reach none are one capture without a
+    response, under their least id. Of records that share an id the first counts, and one without an
     id is known by its file and position. Other record types and error rows are no captures. Beyond
     about ``max_companions`` such records, a capture goes on in rows with a ``part`` above 0.
     """
@@ -68,7 +70,7 @@ def _first_of_each_id(records: DataFrame) -> DataFrame:
 
 
 def _memberships(records: DataFrame, is_response: Column, max_companions: int) -> DataFrame:
-    """Rows of record_id, capture_id and part for the requests and metadata that belong to a response."""
+    """Rows of record_id, capture_id and part for the requests and metadata that are linked to other records."""
     links = records.select("record_id", is_response.alias("is_response"), F.explode("concurrent_to").alias("named"))
     naming = links.where("NOT is_response").drop("is_response")
     responses = records.where(is_response).selectExpr("record_id AS named", "record_id AS capture_id")
@@ -81,9 +83,10 @@ def _memberships(records: DataFrame, is_response: Column, max_companions: int) -
         .agg(F.min("capture_id").alias("capture_id"))
         .join(records.where(~is_response), "record_id", "left_semi")
     )
-    loose = naming.join(direct, "record_id", "left_anti")
-    indirect = salted_join(stage(loose), direct.withColumnRenamed("record_id", "named"), "named", "inner")
-    members = direct.unionByName(indirect.groupBy("record_id").agg(F.min("capture_id").alias("capture_id")))
+    loose = _loose_links(links, direct.unionByName(responses.withColumnRenamed("named", "record_id")))
+    members = direct
+    if not loose.isEmpty():
+        members = direct.unionByName(_distant_members(loose, records.where(~is_response).select("record_id")))
 
     crowded = stage(members.groupBy("capture_id").count().where(F.col("count") > max_companions))
     part = F.pmod(F.xxhash64("record_id"), F.ceil(F.col("count") / max_companions))
@@ -91,6 +94,33 @@ def _memberships(records: DataFrame, is_response: Column, max_companions: int) -
     return sized.select("record_id", "capture_id", part.alias("part"))
 
 
+def _loose_links(links: DataFrame, placed: DataFrame) -> DataFrame:
+    """The links with an end that is not ``placed``: record_id, named, and their captures ``own`` and ``other``."""
+    ends = salted_join(links, placed.selectExpr("record_id AS named", "capture_id AS other"), "named")
+    ends = ends.join(placed.selectExpr("record_id", "capture_id AS own"), "record_id", "left")
+    return stage(ends.where("own IS NULL OR other IS NULL").select("record_id", "named", "own", "other"))
+
+
+def _distant_members(loose: DataFrame, companions: DataFrame) -> DataFrame:
+    """Rows of record_id and capture_id for the ``companions`` at the unplaced ends of the ``loose`` links.
+
+    Chains also pass through ids whose record is missing, so the companions of a lost response stay together.
+    """
+    ends = loose.where("own IS NULL").selectExpr("record_id", "other AS names", "other AS touches")
+    ends = ends.union(loose.where("other IS NULL").selectExpr("named", "NULL", "own"))
+    ends = ends.groupBy("record_id").agg(F.min("names").alias("names"), F.min("touches").alias("touches"))
+    chains = loose.where("own IS NULL AND other IS NULL AND record_id != named")
+    chains = chains.selectExpr("greatest(record_id, named) AS node", "least(record_id, named) AS parent")
+    nodes = stage(
+        ends.join(component_roots(chains).withColumnRenamed("node", "record_id"), "record_id", "left")
+        .join(companions.withColumn("present", F.col("record_id")), "record_id", "left")
+        .withColumn("root", F.coalesce("root", "record_id"))
+    )
+    reached = nodes.groupBy("root").agg(F.coalesce(F.min("touches"), F.min("present")).alias("reached"))
+    members = salted_join(nodes.where("present IS NOT NULL"), reached, "root", "inner")
+    return members.select("record_id", F.coalesce("names", "reached").alias("capture_id"))
+
+
 def _originals(records: DataFrame) -> DataFrame:
     revisits = records.where("record_type = 'revisit'").selectExpr("record_id AS capture_id", "0L AS part", "refers_to")
     original = F.struct("record_id", "target_uri", "warc_fields", "payload", "payload_bytes", "payload_sha256")

@@ -39,6 +39,20 @@ def test_records_join_across_files_whichever_names_the_other(spark, tmp_path):
     }
 
 
+def test_links_are_followed_both_ways_however_long_the_chain(spark, tmp_path):
+    records = [record("response", "r"), record("metadata", "m0", "r", "q"), record("request", "q")]
+    records += [record("metadata", f"m{number}", f"m{number - 1}") for number in range(1, 6)]
+    records += [record("request", "a", "b"), record("metadata", "b", "a", "b")]
+    records += [record("request", "x", "lost"), record("metadata", "y", "lost")]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    captures = assemble_captures(read_records(spark, str(tmp_path)))
+    assert by_id(captures, "response.record_id", "requests.record_id", "metadata.record_id") == {
+        "<r>": ("<r>", ["<q>"], [f"<m{number}>" for number in range(6)]),
+        "<a>": (None, ["<a>"], ["<b>"]),
+        "<x>": (None, ["<x>"], ["<y>"]),
+    }
+
+
 def test_a_crowded_capture_is_cut_into_parts_and_loses_nothing(spark, tmp_path):
     notes = [record("metadata", f"m{number}", "r") for number in range(1500)]
     (tmp_path / "a.warc").write_bytes(b"".join([record("response", "r"), *notes]))
